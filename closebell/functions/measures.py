@@ -53,22 +53,3 @@ def value_at(ordered: Column, position: Column) -> Column:
     below = F.get(ordered, F.floor(position).cast("int"))
     above = F.get(ordered, F.ceil(position).cast("int"))
     return below + (above - below) * (position - F.floor(position))
-
-
-def price_extremes(price: Column) -> Column:
-    """Aggregate: the few prices of a day that can form its highest or lowest return.
-
-    A day may have any number of conflicting prices. A quotient is monotonic on either side of
-    zero, so the ends of the negative and of the positive prices, and zero itself, stand for all
-    of them. The array holds null where a day has no such price.
-    """
-    negative, positive = F.when(price < 0, price), F.when(price > 0, price)
-    zero = F.when(price == 0, price)
-    return F.array(F.min(negative), F.max(negative), F.min(positive), F.max(positive), F.max(zero))
-
-
-def extreme_returns(later: Column, earlier: Column) -> Column:
-    """An array holding the highest and the lowest return between two days' ``price_extremes``."""
-    prices = [F.array_min(later), F.array_max(later)]
-    divisors = [earlier[place] for place in range(4)]
-    return F.array([F.try_divide(price, divisor) - 1 for price in prices for divisor in divisors])

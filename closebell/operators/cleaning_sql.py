@@ -89,7 +89,7 @@ WITH {DAILY_STAGES}
 SELECT symbol, count(ret) AS n_returns, max(ret) AS max_ret,
     count(*) FILTER (ret > 1) AS n_over_limit, min(trade_date) FILTER (ret > 1) AS first_over_date,
     n_over_limit = 0 AS kept
-FROM returns
+FROM (SELECT DISTINCT symbol FROM complete) LEFT JOIN returns USING (symbol)
 GROUP BY symbol
 """
 

@@ -127,21 +127,21 @@ def risk_profile_clusters(
         .dropna()
         .checkpoint()
     )
-    n_assets, n_distinct, *scales = profiles.agg(
-        F.count("*"),
-        F.count_distinct(*measures),
-        *[F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in measures],
+    n_assets, *scales = profiles.agg(
+        F.count("*"), *[F.array(F.avg(name), F.stddev_pop(name)) for name in measures]
     ).first()
-    n_clusters = min(n_clusters, n_distinct)
-    if n_clusters <= 1:
+    if n_assets == 0:
         return profiles.withColumn("cluster_no", F.lit(1))
 
+    # Rounding makes copies of a series one point, whatever order their returns were summed in.
     point = F.array(
         [
-            (F.col(name) - mean) / deviation if varies else F.lit(0.0)
-            for name, (mean, deviation, varies) in zip(measures, scales)
+            F.round((F.col(name) - mean) / deviation, 9) if deviation > 1e-14 else F.lit(0.0)
+            for name, (mean, deviation) in zip(measures, scales)
         ]
     )
+    n_clusters = min(n_clusters, profiles.select(point).distinct().count())
+
     # The first bands take one more asset each if the assets do not divide evenly.
     size, n_larger = divmod(n_assets, n_clusters)
     index = F.col("position") - 1

@@ -10,8 +10,11 @@ Statistics skip null returns, and running products carry on past them.
 import math
 from dataclasses import replace
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from closebell.functions.measures import (
     NOISE,
@@ -20,11 +23,56 @@ from closebell.functions.measures import (
     value_at,
     without_noise,
 )
-from closebell.functions.student_t import correlation_p_value, t_critical
 from closebell.operators.cleaning import clean_returns
 from closebell.study import Study
 
 
+def t_central_mass(angle: float, freedom: int) -> float:
+    """P(|T| < t) under Student's t distribution, which Spark lacks, for angle = atan(t / sqrt(freedom)).
+
+    This is the finite series for whole degrees of freedom (Abramowitz and Stegun, 26.7.3 and
+    26.7.4). The jobs apply it to one aggregated row per series.
+    """
+    sine, cosine = math.sin(angle), math.cos(angle)
+    steps = np.arange(2 + freedom % 2, freedom, 2)
+    series = 1 + np.cumprod(cosine**2 * (steps - 1) / steps).sum()
+    if freedom % 2 == 0:
+        return sine * series
+    return (angle + (sine * cosine * series if freedom > 1 else 0)) * 2 / math.pi
+
+
+def t_quantile(confidence: float, freedom: int) -> float:
+    """The t with P(|T| < t) = confidence, by bisection on the angle."""
+    low, high = 0.0, math.pi / 2
+    for _ in range(60):
+        middle = (low + high) / 2
+        if t_central_mass(middle, freedom) < confidence:
+            low = middle
+        else:
+            high = middle
+    return math.tan(high) * math.sqrt(freedom)
+
+
+@F.pandas_udf(DoubleType())
+def t_critical(confidence: pd.Series, freedom: pd.Series) -> pd.Series:
+    """Half the width of a confidence interval in standard errors; null without any freedom."""
+    cases = list(zip(confidence, freedom))
+    solved = {case: t_quantile(*case) for case in set(cases) if case[1] >= 1}
+    return pd.Series([solved.get(case) for case in cases], dtype="float64")
+
+
+@F.pandas_udf(DoubleType())
+def correlation_p_value(correlation: pd.Series, n_obs: pd.Series) -> pd.Series:
+    """The two-sided probability of a sample correlation this strong between unrelated series.
+
+    The statistic r * sqrt((n - 2) / (1 - r^2)) has the angle asin(r), which stays finite for a
+    perfect fit.
+    """
+    angles = np.arcsin(correlation.abs().clip(upper=1.0))
+    masses = [t_central_mass(angle, n - 2) if n > 2 else None for angle, n in zip(angles, n_obs)]
+    return (1 - pd.Series(masses, dtype="float64")).clip(lower=0.0)
+
+
 def return_stats(
     spark: SparkSession, data_dir: str, study: Study = Study(), confidence: float = 0.95
 ) -> DataFrame:

@@ -12,17 +12,60 @@ from pyspark.sql import functions as F
 from closebell.functions.measures import finite
 from closebell.functions.partitioning import number_rows
 from closebell.operators.cleaning import clean_returns, pool_prices
-from closebell.plans.warehouse import (
-    find_exclusions,
-    find_incomplete,
-    pair_prices,
-    summarize_daily_returns,
-)
+from closebell.plans.warehouse import find_exclusions, find_incomplete, pair_prices
 from closebell.sources import schemas
-from closebell.sources.calendars import trading_days
+from closebell.sources.calendars import link_trading_days, trading_days
 from closebell.study import Study
 
 
+def summarize_daily_returns(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per symbol and day, the count, sum and extremes of the returns in ``pair_prices``.
+
+    Two days with many conflicting prices form many pairs, but these figures follow from a few
+    totals of each day. So a price is counted under its own day, and again as the base of the days
+    that follow it, and a single aggregation stands in for the self-join.
+    """
+    roles = link_trading_days(calendar).select(
+        F.col("cal_date").alias("return_date"),
+        F.explode(F.array("cal_date", "prev_trading_day")).alias("trade_date"),
+    )
+    is_own = F.col("trade_date") == F.col("return_date")
+    price, base = F.when(is_own, F.col("adj_close")), F.when(~is_own, F.col("adj_close"))
+    positive, negative = F.when(base > 0, base), F.when(base < 0, base)
+    inverse = F.try_divide(F.lit(1.0), base)
+    days = (
+        prices.join(F.broadcast(roles), "trade_date")
+        .groupBy("symbol", "return_date")
+        .agg(
+            (F.count_if(is_own) * F.count_if(~is_own)).alias("n_pairs"),
+            (F.count(price) * F.count(inverse)).alias("n_returns"),
+            (F.sum(price) * F.sum(inverse)).alias("sum_ratios"),
+            F.min(price).alias("low"),
+            F.max(price).alias("high"),
+            F.min(negative).alias("low_negative"),
+            F.max(negative).alias("high_negative"),
+            F.min(positive).alias("low_positive"),
+            F.max(positive).alias("high_positive"),
+        )
+    )
+
+    # A quotient is monotonic on either side of zero, so its extremes lie at these corners.
+    corners = [
+        F.col(price) / F.col(base)
+        for price in ("low", "high")
+        for base in ("low_negative", "high_negative", "low_positive", "high_positive")
+    ]
+    return days.select(
+        "symbol",
+        F.col("return_date").alias("trade_date"),
+        "n_pairs",
+        "n_returns",
+        (F.col("sum_ratios") - F.col("n_returns")).alias("sum_ret"),
+        (F.least(*corners) - 1).alias("min_ret"),
+        (F.greatest(*corners) - 1).alias("max_ret"),
+    ).where(F.col("n_pairs") > 0)
+
+
 def return_summary(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The smallest, mean and largest return of the market, before and after the outlier screen."""
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")

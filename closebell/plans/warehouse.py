@@ -12,10 +12,9 @@ prices are all kept. Each table is versioned (``closebell.sources.folders``), so
 be stopped and run again without losing or doubling a row.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.measures import extreme_returns, price_extremes
 from closebell.operators.cleaning import pool_prices
 from closebell.operators.corrections import winning_messages
 from closebell.sources import schemas
@@ -53,59 +52,26 @@ def find_incomplete(rows: DataFrame, symbol: str, calendar: DataFrame, study: St
     )
 
 
-def summarize_daily_returns(prices: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per symbol and day, the count, sum and extremes of the returns in ``pair_prices``.
+def find_outliers(prices: DataFrame, calendar: DataFrame, study: Study) -> DataFrame:
+    """``EXCLUSIONS`` for the symbols with a return above the limit. No loss is ever too large.
 
-    Two days with many conflicting prices form many pairs, but these figures follow from a few
-    totals of each day. No pair is formed, and the window sees one row per symbol and day.
+    A gain needs two prices of the same sign, and is highest from the smallest earlier one to the
+    largest later one. So each price is filed under its own day and under the previous trading day,
+    and one aggregation finds the highest gain from each day, however many prices conflict.
     """
-    days = link_trading_days(calendar).select(
-        F.col("cal_date").alias("trade_date"), "trading", "prev_trading_day"
-    )
-    price = F.col("adj_close")
-    inverse = F.try_divide(F.lit(1.0), price)
-    daily = (
-        prices.groupBy("symbol", "trade_date")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(price).alias("n_prices"),
-            F.sum(price).alias("sum_prices"),
-            F.count(inverse).alias("n_inverses"),
-            F.zeroifnull(F.sum(inverse)).alias("sum_inverses"),
-            price_extremes(price).alias("extremes"),
-        )
-        .join(F.broadcast(days), "trade_date")
-    )
-
-    # The symbol's latest earlier row on a trading day; it counts if that is the previous one.
-    before = (
-        Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    earlier = {
-        f"prev_{name}": F.last(F.when(F.col("trading") == 1, F.col(name)), True).over(before)
-        for name in ("trade_date", "n_rows", "n_inverses", "sum_inverses", "extremes")
-    }
-    paired = daily.withColumns(earlier).where(F.col("prev_trade_date") == F.col("prev_trading_day"))
-
-    n_returns = F.col("n_prices") * F.col("prev_n_inverses")
-    extremes = extreme_returns(F.col("extremes"), F.col("prev_extremes"))
-    return paired.select(
-        "symbol",
-        "trade_date",
-        (F.col("n_rows") * F.col("prev_n_rows")).alias("n_pairs"),
-        n_returns.alias("n_returns"),
-        (F.col("sum_prices") * F.col("prev_sum_inverses") - n_returns).alias("sum_ret"),
-        F.array_min(extremes).alias("min_ret"),
-        F.array_max(extremes).alias("max_ret"),
+    base_days = link_trading_days(calendar).select(
+        F.col("cal_date").alias("trade_date"),
+        F.explode(F.array("cal_date", "prev_trading_day")).alias("base_day"),
     )
-
-
-def find_outliers(prices: DataFrame, calendar: DataFrame, study: Study) -> DataFrame:
-    """``EXCLUSIONS`` for the symbols with a return above the limit. No loss is ever too large."""
+    price, is_base = F.col("adj_close"), F.col("trade_date") == F.col("base_day")
+    highest_ret = F.max(F.when(~is_base, F.abs(price))) / F.min(F.when(is_base, F.abs(price))) - 1
     reason = OUTLIER_REASON.format(100 * study.max_return)
     return (
-        summarize_daily_returns(prices, calendar)
-        .where(F.col("max_ret") > study.max_return)
+        prices.where(price != 0)
+        .join(F.broadcast(base_days), "trade_date")
+        .groupBy("symbol", "base_day", price > 0)
+        .agg(highest_ret.alias("ret"))
+        .where(F.col("ret") > study.max_return)
         .select("symbol", F.lit(reason).alias("reason"))
         .distinct()
     )
@@ -236,14 +202,13 @@ def exclusion_list_merge(
 def clean_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
-    """Refresh the snapshot ``prices``: the period's distinct prices of all symbols not excluded."""
+    """Refresh the exclusions, then the snapshot ``prices``: the other symbols' distinct prices."""
     out_dir = out_dir or scratch_folder(spark, "warehouse")
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
 
+    exclusions = exclusion_list(spark, data_dir, out_dir, study)
     prices = pool_prices(quotes, indices, (study.start, study.end)).distinct()
-    exclusions = find_exclusions(quotes, indices, calendar, study)
 
     path = next_version(spark, f"{out_dir}/prices")
     prices.join(exclusions, "symbol", "left_anti").write.parquet(path)
@@ -470,7 +435,10 @@ def incremental_warehouse_refresh(
     if latest_version(spark, record) is None:
         standings(out_dir).write.parquet(next_version(spark, record))
 
-    winners = winning_messages(updates)
+    # Once they are written, Spark knows the size of the corrections and can broadcast a few.
+    redone_dir = scratch_folder(spark, "corrected-tickers")
+    winning_messages(updates).write.parquet(f"{redone_dir}/winners")
+    winners = spark.read.parquet(f"{redone_dir}/winners")
     touched = winners.select(F.col("ticker").alias("symbol")).distinct()
     corrected_quotes = (
         quotes.join(touched, F.col("ticker") == F.col("symbol"), "left_semi")
@@ -478,7 +446,6 @@ def incremental_warehouse_refresh(
         .select("ticker", "trade_date", "adj_close")
         .unionByName(winners.where(F.col("is_present")).select("ticker", "trade_date", "adj_close"))
     )
-    redone_dir = scratch_folder(spark, "corrected-tickers")
     derive_tables(corrected_quotes, indices.join(touched, "symbol", "left_semi"), redone_dir)
 
     for name, schema in table_schemas.items():

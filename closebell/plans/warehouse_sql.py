@@ -122,13 +122,15 @@ FULL JOIN (
 ) USING (symbol)
 """
 
+CORRECTED_QUOTES = f"""
+WITH winners AS MATERIALIZED ({WINNING_MESSAGES})
+SELECT ticker, trade_date, adj_close FROM eod_quotes ANTI JOIN winners USING (ticker, trade_date)
+UNION ALL
+SELECT ticker, trade_date, adj_close FROM winners WHERE NOT withdrawn
+"""
+
 INCREMENTAL_WAREHOUSE_REFRESH = f"""
-WITH winners AS MATERIALIZED ({WINNING_MESSAGES}),
-corrected_quotes AS MATERIALIZED (
-    SELECT ticker, trade_date, adj_close FROM eod_quotes ANTI JOIN winners USING (ticker, trade_date)
-    UNION ALL
-    SELECT ticker, trade_date, adj_close FROM winners WHERE NOT withdrawn
-)
+WITH winners AS ({WINNING_MESSAGES}), corrected_quotes AS MATERIALIZED ({CORRECTED_QUOTES})
 SELECT ticker, old.reason AS old_reason, new.reason AS new_reason,
     coalesce(old.n_prices, 0) AS old_price_rows, coalesce(new.n_prices, 0) AS new_price_rows,
     coalesce(old.n_returns, 0) AS old_return_rows, coalesce(new.n_returns, 0) AS new_return_rows,

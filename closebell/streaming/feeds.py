@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from closebell.functions.measures import finite
 from closebell.operators.corrections import CURRENT_PRICES, delivered_prices, merge_messages
-from closebell.plans.warehouse import pair_prices, summarize_daily_returns
+from closebell.plans.screen_review import summarize_daily_returns
+from closebell.plans.warehouse import pair_prices
 from closebell.sources import schemas
 from closebell.sources.calendars import link_trading_days, trading_days
 from closebell.sources.folders import finished_versions, latest_partitions, next_version

@@ -1,17 +1,24 @@
 """Builds small markets as Parquet tables, and compares results with SQL run by DuckDB."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from closebell import Study
 from closebell.sources import schemas
+from closebell.sources.folders import next_version
 
 TABLES = {
     "eod_quotes": schemas.QUOTES,
@@ -80,6 +87,41 @@ def index_rows(symbol: str, days: list[date], prices: list) -> list[tuple]:
     return [(symbol, day, *[price] * 5, 0.0) for day, price in zip(days, prices) if price is not ...]
 
 
+def store_returns(spark: SparkSession, folder: Path, returns: pd.DataFrame) -> Study:
+    """Store a day-by-symbol frame as cleaned returns, and give the study that reads them."""
+    n_days = len(returns)
+    day_no = np.tile(np.arange(1, n_days + 1, dtype=np.int32), len(returns.columns))
+    rows = {
+        "symbol": np.repeat(returns.columns.to_numpy(), n_days),
+        "trade_date": np.datetime64("2015-01-01") + day_no,
+        "day_no": day_no,
+        "days_left": n_days - day_no,
+        "ret": pa.array(returns.to_numpy().T.ravel(), from_pandas=True),
+    }
+    table = f"{folder}/filled_returns"
+    spark.createDataFrame(pa.table(rows)).write.parquet(next_version(spark, table))
+    return Study(stored_returns=table)
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stop_at_write(write_no: int) -> Iterator[None]:
+    """Stop a job in its n-th Parquet write, when the files are there but not yet marked finished."""
+    write, numbers = DataFrameWriter.parquet, count(1)
+
+    def write_or_stop(writer: DataFrameWriter, path: str, **options: object) -> None:
+        if next(numbers) != write_no:
+            return write(writer, path, **options)
+        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False), path, **options)
+        raise Stopped(path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_or_stop):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
