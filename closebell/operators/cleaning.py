@@ -210,6 +210,68 @@ def max_return_screen(spark: SparkSession, data_dir: str, study: Study = Study()
     )
 
 
+def outlier_diagnosis(
+    spark: SparkSession, data_dir: str, study: Study = Study(), tolerance: float = 0.15
+) -> DataFrame:
+    """The likely cause of every return over the limit, so that a dropped series can be repaired.
+
+    A ``spike`` is gone the next day, and a ``rebound`` undoes the fall of the day before; both point
+    at one misprinted price. A ``reverse_split`` is a lasting step by a whole factor that the vendor
+    has not adjusted for. ``tolerance`` is the ordinary move that may come on top of each pattern.
+    """
+    prices, days = fetch_prices(spark, data_dir, study)
+    in_order = Window.partitionBy("symbol").orderBy("day_no")
+    jumps = (
+        align_and_fill(prices, days, study)
+        .where(~F.col("kept"))
+        .withColumns(
+            {
+                "prev_adj_close": F.lag("adj_close").over(in_order),
+                "prev_ret": F.lag("ret").over(in_order),
+                "next_ret": F.lead("ret").over(in_order),
+            }
+        )
+        .where(F.col("ret") > study.max_return)
+    )
+
+    factor = 1 + F.col("ret")
+    cause = (
+        F.when(F.abs(factor * (1 + F.col("next_ret")) - 1) <= tolerance, "spike")
+        .when(F.abs(factor * (1 + F.col("prev_ret")) - 1) <= tolerance, "rebound")
+        .when(
+            (F.abs("next_ret") <= tolerance) & (F.abs(factor / F.round(factor) - 1) <= tolerance),
+            "reverse_split",
+        )
+        .otherwise("unexplained")
+    )
+    return jumps.select("symbol", "trade_date", "prev_adj_close", "adj_close", "ret", cause.alias("cause"))
+
+
+def stale_price_runs(
+    spark: SparkSession, data_dir: str, study: Study = Study(), min_days: int = 5
+) -> DataFrame:
+    """Every run of at least ``min_days`` days on which a cleaned series did not move at all.
+
+    A frozen feed passes both screens, and then looks like the safest asset to an optimiser.
+    """
+    # Along consecutive days, the day number and the row number rise together.
+    run = F.col("day_no") - F.row_number().over(Window.partitionBy("symbol").orderBy("day_no"))
+    return (
+        clean_returns(spark, data_dir, study)
+        .where(F.col("ret") == 0)
+        .withColumn("run", run)
+        .groupBy("symbol", "run")
+        .agg(
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+            F.count("*").alias("n_days"),
+            (F.min("days_left") == 0).alias("ongoing"),
+        )
+        .where(F.col("n_days") >= min_days)
+        .drop("run")
+    )
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Rows, missing values, series and dates that are left after each step of the cleaning."""
     prices, days = fetch_prices(spark, data_dir, study)

@@ -93,6 +93,37 @@ FROM (SELECT DISTINCT symbol FROM complete) LEFT JOIN returns USING (symbol)
 GROUP BY symbol
 """
 
+OUTLIER_DIAGNOSIS = f"""
+WITH {DAILY_STAGES},
+neighbours AS (
+    SELECT *, lag(adj_close) OVER in_order AS prev_adj_close, 1 + ret AS factor,
+        lag(ret) OVER in_order AS prev_ret, lead(ret) OVER in_order AS next_ret
+    FROM filled LEFT JOIN returns USING (symbol, trade_date)
+    WINDOW in_order AS (PARTITION BY symbol ORDER BY trade_date)
+)
+SELECT symbol, trade_date, prev_adj_close, adj_close, ret,
+    CASE WHEN factor * (1 + next_ret) BETWEEN 0.85 AND 1.15 THEN 'spike'
+        WHEN factor * (1 + prev_ret) BETWEEN 0.85 AND 1.15 THEN 'rebound'
+        WHEN abs(next_ret) <= 0.15 AND factor / round(factor) BETWEEN 0.85 AND 1.15
+            THEN 'reverse_split'
+        ELSE 'unexplained' END AS cause
+FROM neighbours
+WHERE ret > 1
+"""
+
+STALE_PRICE_RUNS = f"""
+SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS n_days,
+    last_date = final_date AS ongoing
+FROM (
+    SELECT *, max(trade_date) OVER () AS final_date,
+        count(*) FILTER (ret IS DISTINCT FROM 0) OVER (PARTITION BY symbol ORDER BY trade_date) AS run
+    FROM ({FILLED_RETURNS})
+)
+WHERE ret = 0
+GROUP BY symbol, run, final_date
+HAVING n_days >= 5
+"""
+
 CLEANING_FUNNEL = f"WITH {DAILY_STAGES}" + "UNION ALL".join(
     f"""
     SELECT '{stage}' AS stage, count(*) AS n_rows, count(*) - count({value}) AS n_missing,

@@ -1,8 +1,8 @@
 """Performance and risk of each cleaned series, on its own and against the benchmark.
 
-Every job here groups or windows by symbol. The cleaning leaves its returns partitioned that way
-with one row per day, so the jobs add no shuffle and no group is longer than the calendar. The
-benchmark is one such series, which is what makes it safe to broadcast.
+Every job here groups or windows by symbol. A cleaned series has one row per day, so no group is
+longer than the calendar, and the benchmark is safe to broadcast. The cleaning ends partitioned by
+symbol, so a job that follows it directly adds no shuffle.
 
 Statistics skip null returns, and running products carry on past them.
 """
@@ -415,7 +415,8 @@ def rolling_risk(spark: SparkSession, data_dir: str, study: Study = Study()) ->
     block_so_far = block.orderBy("day_no").rowsBetween(Window.unboundedPreceding, 0)
     in_order = Window.partitionBy("symbol").orderBy("block", "day_no")
     halves = (
-        returns.withColumn("rest", totals(rest_of_block))
+        returns.repartition("symbol")
+        .withColumn("rest", totals(rest_of_block))
         .withColumn("newer", totals(block_so_far))
         .withColumn("older", F.lag("rest", span).over(in_order))
         .where(F.col("day_no") >= span)

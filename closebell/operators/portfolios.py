@@ -13,6 +13,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.measures import annual_measures, compound_rate, finite, without_noise
 from closebell.functions.partitioning import spread_over_tiles
-from closebell.operators.cleaning import clean_returns, return_vectors
+from closebell.operators.cleaning import align_and_fill, clean_returns, fetch_prices, return_vectors
 from closebell.sources import schemas
 from closebell.sources.calendars import number_days, trading_days
 from closebell.sources.folders import next_version, scratch_folder
@@ -32,6 +33,8 @@ SINGULAR_RATIO = 1e-10
 # Mean returns that are closer than this differ only by the order in which they were summed.
 MEAN_TOLERANCE = 1e-15
 
+# These two only size the tasks: how many holders share a copy of a series, and how many assets of
+# a large portfolio are handled together.
 HOLDERS_PER_COPY = 200
 ASSETS_PER_BLOCK = 500
 
@@ -39,11 +42,23 @@ ASSETS_PER_BLOCK = 500
 Solver = Callable[[np.ndarray, np.ndarray, float], np.ndarray | None]
 
 FITS = (
-    "portfolio_id bigint, symbol string, n_assets bigint, fold int, target_return double, "
+    "portfolio_id bigint, symbol string, n_assets bigint, trial int, target_return double, "
     "status string, weight double, target_binds boolean, portfolio_sd double, rets array<double>"
 )
 
 
+class Trial(NamedTuple):
+    """One way to fit a portfolio: the solver, the days it may see, and the days to test it on."""
+
+    solve: Solver
+    training: slice
+    testing: slice
+
+    @classmethod
+    def holdout(cls, solve: Solver, study: Study) -> "Trial":
+        return cls(solve, slice(-study.holdout_days), slice(-study.holdout_days, None))
+
+
 def load_holdings(members: DataFrame, series: DataFrame) -> DataFrame:
     """One row per portfolio and asset: ``held_weight``, ``n_assets`` and the columns of its series.
 
@@ -92,8 +107,9 @@ def weigh_returns(holdings: DataFrame, *keys: str) -> DataFrame:
 
 def centre(returns: np.ndarray) -> np.ndarray:
     """Each row minus its mean. Taking off its first value first makes a constant row exactly 0."""
-    shifted = returns - returns[:, :1]
-    return shifted - shifted.mean(axis=1, keepdims=True)
+    deviations = returns - returns[:, :1]
+    deviations -= deviations.mean(axis=1, keepdims=True)
+    return deviations
 
 
 def training_moments(returns: np.ndarray, n_assets: int) -> tuple[np.ndarray, np.ndarray] | None:
@@ -166,6 +182,7 @@ def solve_long_only(means: np.ndarray, covariance: np.ndarray, target: float) ->
         weights[eligible.argmax()] = 1.0
     held = weights > 0
 
+    # The method takes a few steps per asset. The bound only keeps rounding from making it circle.
     for _ in range(100 * len(means)):
         goal = np.zeros(len(means))
         safest, tilt = two_funds(excess[held], covariance[np.ix_(held, held)])
@@ -201,26 +218,18 @@ def in_bounded_groups(holdings: DataFrame) -> GroupedData:
     )
 
 
-def fit_portfolios(
-    members: DataFrame,
-    series: DataFrame,
-    study: Study,
-    solve: Solver = solve_exact_target,
-    folds: dict[int, tuple[slice, slice]] | None = None,
-) -> DataFrame:
-    """Fit every portfolio on every fold, giving a ``FITS`` row per portfolio, fold and asset.
+def fit_portfolios(members: DataFrame, series: DataFrame, study: Study, trials: list[Trial]) -> DataFrame:
+    """Fit every portfolio in every trial, giving a ``FITS`` row per portfolio, trial and asset.
 
-    A fold is a number with a slice of training days and a slice of test days; by default there is
-    one, which holds out the study's latest days. The target is the benchmark's mean training
-    return. ``rets`` passes the asset's test returns on; the solver never sees them.
+    ``trial`` is the place in the list. The target is the benchmark's mean training return.
+    ``rets`` passes the asset's test returns on; the solver never sees them.
     """
-    folds = folds or {0: (slice(-study.holdout_days), slice(-study.holdout_days, None))}
-    benchmark = series.where(F.col("symbol") == study.benchmark).collect()
-    bench_rets = np.array(benchmark[0].rets if benchmark else [], dtype=float)
-    targets = {}
-    for fold, (training, _) in folds.items():
-        known = bench_rets[training][~np.isnan(bench_rets[training])]
-        targets[fold] = float(known.mean()) if known.size else None
+    benchmark = series.where(F.col("symbol") == study.benchmark).agg(F.first("rets")).first()[0]
+    bench_rets = np.array(benchmark or [], dtype=float)
+    targets = []
+    for trial in trials:
+        known = bench_rets[trial.training][~np.isnan(bench_rets[trial.training])]
+        targets.append(float(known.mean()) if known.size else None)
 
     def fit(group: pa.Table) -> pa.Table:
         group = group.sort_by("symbol")
@@ -230,10 +239,9 @@ def fit_portfolios(
             return pa.repeat(pa.scalar(value, kind), len(group))
 
         fits = []
-        for fold, (training, testing) in folds.items():
-            target = targets[fold]
-            moments = training_moments(returns[:, training], group["n_assets"][0].as_py())
-            weights = solve(*moments, target) if moments and target is not None else None
+        for number, (trial, target) in enumerate(zip(trials, targets)):
+            moments = training_moments(returns[:, trial.training], group["n_assets"][0].as_py())
+            weights = trial.solve(*moments, target) if moments and target is not None else None
             if weights is None:
                 status = "infeasible" if moments else "singular"
                 weights, binds, risk = [None] * len(group), None, None
@@ -246,13 +254,13 @@ def fit_portfolios(
                 "portfolio_id": group["portfolio_id"],
                 "symbol": group["symbol"],
                 "n_assets": group["n_assets"],
-                "fold": on_each_row(fold, pa.int32()),
+                "trial": on_each_row(number, pa.int32()),
                 "target_return": on_each_row(target, pa.float64()),
                 "status": on_each_row(status, pa.string()),
                 "weight": pa.array(weights, pa.float64()),
                 "target_binds": on_each_row(binds, pa.bool_()),
                 "portfolio_sd": on_each_row(risk, pa.float64()),
-                "rets": pa.array(list(returns[:, testing]), pa.list_(pa.float64()), from_pandas=True),
+                "rets": pa.array(list(returns[:, trial.testing]), pa.list_(pa.float64()), from_pandas=True),
             }
             fits.append(pa.table(columns))
         return pa.concat_tables(fits).combine_chunks()
@@ -260,6 +268,18 @@ def fit_portfolios(
     return in_bounded_groups(load_holdings(members, series)).applyInArrow(fit, FITS)
 
 
+def score_trials(fits: DataFrame, study: Study) -> DataFrame:
+    """Per portfolio and trial: the status, the number of test returns and their annual measures."""
+    # An unsolved portfolio or an empty test period keeps its row through a single missing return.
+    tested = (F.col("status") == "ok") & (F.size("rets") > 0)
+    holdings = fits.withColumn("rets", F.when(tested, F.col("rets")).otherwise(F.array(F.lit(None))))
+    return (
+        weigh_returns(holdings, "portfolio_id", "trial", "status")
+        .groupBy("portfolio_id", "trial", "status")
+        .agg(F.count("ret").alias("n_days"), *annual_measures(F.col("ret"), study))
+    )
+
+
 def min_variance_weights(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Every portfolio's least-variance weights that earn the benchmark's mean training return.
 
@@ -268,7 +288,7 @@ def min_variance_weights(spark: SparkSession, data_dir: str, study: Study = Stud
     """
     members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
     series = return_vectors(clean_returns(spark, data_dir, study))
-    fits = fit_portfolios(members, series, study, solve_exact_target)
+    fits = fit_portfolios(members, series, study, [Trial.holdout(solve_exact_target, study)])
     return fits.select("portfolio_id", "symbol", "target_return", "weight", "status")
 
 
@@ -276,7 +296,7 @@ def floor_target_weights(spark: SparkSession, data_dir: str, study: Study = Stud
     """Least-variance weights that earn at least the target, and whether the target held them back."""
     members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
     series = return_vectors(clean_returns(spark, data_dir, study))
-    fits = fit_portfolios(members, series, study, solve_floor_target)
+    fits = fit_portfolios(members, series, study, [Trial.holdout(solve_floor_target, study)])
     return fits.select("portfolio_id", "symbol", "weight", "target_binds", "status")
 
 
@@ -284,7 +304,7 @@ def long_only_weights(spark: SparkSession, data_dir: str, study: Study = Study()
     """Least-variance weights at the target without short selling, and the daily risk they leave."""
     members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
     series = return_vectors(clean_returns(spark, data_dir, study))
-    fits = fit_portfolios(members, series, study, solve_long_only)
+    fits = fit_portfolios(members, series, study, [Trial.holdout(solve_long_only, study)])
     return fits.select("portfolio_id", "symbol", "weight", "portfolio_sd", "status")
 
 
@@ -380,7 +400,7 @@ def asset_moments(
     n_blocks = F.ceil(F.col("n_assets") / block_size)
     return (
         spread_over_tiles(holdings.join(unusable, "portfolio_id", "left"), n_blocks)
-        .groupBy("portfolio_id", "low_block", "high_block")
+        .groupBy("portfolio_id", "tile_no")
         .applyInArrow(
             tile_moments,
             "portfolio_id bigint, symbol_a string, symbol_b string, n_days bigint, "
@@ -462,7 +482,7 @@ def portfolio_backtest(
     members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
     series = return_vectors(clean_returns(spark, data_dir, study))
 
-    fits = fit_portfolios(members, series, study).checkpoint()
+    fits = fit_portfolios(members, series, study, [Trial.holdout(solve_exact_target, study)]).checkpoint()
     weights = fits.select("portfolio_id", "symbol", "target_return", "weight", "status")
     weights.write.parquet(next_version(spark, f"{out_dir}/weights"))
 
@@ -505,13 +525,13 @@ def backtest_curves(spark: SparkSession, data_dir: str, study: Study = Study())
         .select(F.posexplode("rets").alias("index", "bench_ret"))
         .select((F.col("index") + 1).alias("day_no"), "bench_ret")
     )
-    solved = fit_portfolios(members, series, study).where(F.col("status") == "ok")
+    fits = fit_portfolios(members, series, study, [Trial.holdout(solve_exact_target, study)])
 
     so_far = (
         Window.partitionBy("portfolio_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        weigh_returns(solved, "portfolio_id")
+        weigh_returns(fits.where(F.col("status") == "ok"), "portfolio_id")
         .withColumn("day_no", F.col("step") + n_training)
         .join(F.broadcast(number_days(spark, days, study)), "day_no")
         .join(F.broadcast(benchmark), "day_no", "left")
@@ -537,19 +557,14 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, study: Study = Stu
     series = return_vectors(clean_returns(spark, data_dir, study))
 
     days = trading_days(calendar, study, study.monthly)
-    folds = {}
+    trials = []
     for year in range(study.start.year + 1, study.end.year + 1):
         first, end = bisect_left(days, date(year, 1, 1)), bisect_left(days, date(year + 1, 1, 1))
-        folds[year] = (slice(first), slice(first, end))
-    fits = fit_portfolios(members, series, study, folds=folds)
-
-    # An unsolved portfolio or an empty year keeps its row through a single missing return.
-    tested = (F.col("status") == "ok") & (F.size("rets") > 0)
-    fits = fits.withColumn("rets", F.when(tested, F.col("rets")).otherwise(F.array(F.lit(None))))
+        trials.append(Trial(solve_exact_target, slice(first), slice(first, end)))
     results = (
-        weigh_returns(fits, "portfolio_id", "fold", "status")
-        .groupBy("portfolio_id", F.col("fold").alias("test_year"), "status")
-        .agg(F.count("ret").alias("n_days"), *annual_measures(F.col("ret"), study))
+        score_trials(fit_portfolios(members, series, study, trials), study)
+        .withColumn("trial", F.col("trial") + study.start.year + 1)
+        .withColumnRenamed("trial", "test_year")
     )
     benchmark = (
         series.where(F.col("symbol") == study.benchmark)
@@ -561,3 +576,54 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, study: Study = Stu
     return results.join(F.broadcast(benchmark), "test_year", "left").select(
         *results.columns, "bench_ann_return"
     )
+
+
+def strategy_comparison(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """Backtest every portfolio under each rule for choosing weights, on the same held-out days.
+
+    It shows what the return target and short selling gain or cost out of sample, next to two rules
+    that ignore the estimated means. A singular portfolio stays unsolved under all of them.
+    """
+    members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
+    series = return_vectors(clean_returns(spark, data_dir, study))
+
+    solvers = {
+        "exact_target": solve_exact_target,
+        "floor_target": solve_floor_target,
+        "long_only": solve_long_only,
+        "no_target": lambda means, covariance, target: two_funds(means, covariance)[0],
+        "equal_weight": lambda means, covariance, target: np.full(len(means), 1 / len(means)),
+    }
+    trials = [Trial.holdout(solve, study) for solve in solvers.values()]
+    return (
+        score_trials(fit_portfolios(members, series, study, trials), study)
+        .withColumn("trial", F.get(F.lit(list(solvers)), "trial"))
+        .withColumnRenamed("trial", "strategy")
+    )
+
+
+def portfolio_coverage(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """How much of each portfolio the other jobs really see, and why they leave out the rest.
+
+    A member is an asset, an outlier, incomplete, or unknown if it has no price row at all.
+    ``weight_covered`` is the assets' share in the portfolio's absolute weights.
+    """
+    members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
+    prices, days = fetch_prices(spark, data_dir, study)
+
+    quoted = prices.select("symbol", F.lit(True).alias("quoted")).distinct()
+    screened = align_and_fill(prices, days, study).where(F.col("day_no") == 0).select("symbol", "kept")
+    kept, exposure = F.col("kept"), F.col("exposure")
+    return (
+        members.groupBy("portfolio_id", "symbol")
+        .agg(F.abs(F.sum(finite("held_weight"))).alias("exposure"))
+        .join(quoted.join(screened, "symbol", "left"), "symbol", "left")
+        .groupBy("portfolio_id")
+        .agg(
+            F.count_if(kept).alias("n_assets"),
+            F.count_if(~kept).alias("n_outliers"),
+            F.count_if(F.col("quoted") & kept.isNull()).alias("n_incomplete"),
+            F.count_if(F.col("quoted").isNull()).alias("n_unknown"),
+            F.try_divide(F.sum(F.when(kept, exposure).otherwise(0)), F.sum(exposure)).alias("weight_covered"),
+        )
+    )

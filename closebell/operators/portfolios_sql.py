@@ -1,7 +1,7 @@
 """What the jobs of ``portfolios`` and ``comovement`` return for the default study, stated in DuckDB
 SQL for the tests. The jobs that invert or decompose a matrix have no such statement."""
 
-from closebell.operators.cleaning_sql import FILLED_RETURNS, LABELLED_RETURNS
+from closebell.operators.cleaning_sql import DAILY_STAGES, FILLED_RETURNS, LABELLED_RETURNS
 
 ASSET_MOMENTS = f"""
 WITH returns AS MATERIALIZED ({LABELLED_RETURNS}),
@@ -66,6 +66,23 @@ FROM parts
 WINDOW whole AS (PARTITION BY portfolio_id)
 """
 
+PORTFOLIO_COVERAGE = f"""
+WITH {DAILY_STAGES},
+members AS (
+    SELECT *, CASE WHEN symbol IN (SELECT symbol FROM returns WHERE ret > 1) THEN 'outlier'
+        WHEN symbol IN (SELECT symbol FROM complete) THEN 'asset'
+        WHEN symbol IN (SELECT symbol FROM fetched) THEN 'incomplete' ELSE 'unknown' END AS fate
+    FROM ({HELD_WEIGHTS})
+)
+SELECT portfolio_id, count(*) FILTER (fate = 'asset') AS n_assets,
+    count(*) FILTER (fate = 'outlier') AS n_outliers,
+    count(*) FILTER (fate = 'incomplete') AS n_incomplete,
+    count(*) FILTER (fate = 'unknown') AS n_unknown,
+    sum(abs(weight) * (fate = 'asset')::INT) / nullif(sum(abs(weight)), 0) AS weight_covered
+FROM members
+GROUP BY portfolio_id
+"""
+
 ALL_CORRELATIONS = f"""
 WITH deviations AS MATERIALIZED (
     SELECT symbol, [ret - mean FOR ret IN rets] AS deviation

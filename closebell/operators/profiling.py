@@ -153,6 +153,32 @@ def quote_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ticker_variants(spark: SparkSession, data_dir: str, stray_share: float = 0.1) -> DataFrame:
+    """Tickers that differ from a more common one only by case or by white space around them.
+
+    Jobs match tickers exactly, so a mistyped row goes missing from its series. ``likely_stray``
+    marks the variants with few rows; the others tend to be real, such as preferred shares.
+    """
+    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
+
+    tickers = (
+        quotes.where(F.col("ticker").isNotNull())
+        .groupBy("ticker")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("folded", F.upper(F.regexp_replace("ticker", r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", "")))
+    )
+    most_common = F.min(F.struct(-F.col("n_rows"), "ticker"))["ticker"]
+    usual = tickers.groupBy("folded").agg(
+        most_common.alias("usual_ticker"), F.max("n_rows").alias("usual_rows")
+    )
+    return (
+        tickers.join(usual, "folded")
+        .where(F.col("ticker") != F.col("usual_ticker"))
+        .withColumn("likely_stray", F.col("n_rows") / F.col("usual_rows") < stray_share)
+        .drop("folded")
+    )
+
+
 def conflicting_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol and day that came with different prices, and the mean that cleaning uses.
 

@@ -51,6 +51,17 @@ UNION ALL SELECT 'duplicate_key', * FROM keys
 WHERE ticker IS NOT NULL AND trade_date IS NOT NULL AND n_rows > 1
 """
 
+TICKER_VARIANTS = r"""
+SELECT ticker, n_rows, first(ticker) OVER spellings AS usual_ticker,
+    first(n_rows) OVER spellings AS usual_rows, n_rows < 0.1 * usual_rows AS likely_stray
+FROM (SELECT ticker, count(*) AS n_rows FROM eod_quotes WHERE ticker IS NOT NULL GROUP BY ticker)
+WINDOW spellings AS (
+    PARTITION BY upper(regexp_replace(ticker, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+    ORDER BY n_rows DESC, ticker
+)
+QUALIFY ticker <> usual_ticker
+"""
+
 CONFLICTING_PRICES = f"""
 SELECT symbol, trade_date, count(*) AS n_rows,
     count(DISTINCT adj_close) + (count(adj_close) < count(*))::INT AS n_versions,

@@ -5,6 +5,7 @@ the draw is bounded by the sample size, so each report is written as a single fi
 versioned like tables: a rerun adds a version that takes the place of the earlier one.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from closebell.functions.measures import annual_measures, without_noise
 from closebell.operators import performance
 from closebell.operators.cleaning import clean_returns, filled_returns, return_vectors, sample_symbols
-from closebell.operators.portfolios import fit_portfolios
+from closebell.operators.portfolios import Trial, fit_portfolios, solve_exact_target
 from closebell.sources import schemas
 from closebell.sources.folders import next_version, scratch_folder
 from closebell.study import Study
@@ -55,12 +56,18 @@ def sample_performance_report(
         "box_chart": performance.box_stats(spark, data_dir, study),
         "relative_performance_chart": performance.relative_performance(spark, data_dir, study),
     }
-    for name, report in reports.items():
-        path = next_version(spark, f"{out_dir}/{name}_csv")
-        report.coalesce(1).write.csv(path, **schemas.CSV_WRITE_OPTIONS)
+    # Each report is a single small task, so they are written side by side.
+    with ThreadPoolExecutor() as pool:
+        writes = []
+        for name, report in reports.items():
+            path = next_version(spark, f"{out_dir}/{name}_csv")
+            writes.append(pool.submit(report.coalesce(1).write.csv, path, **schemas.CSV_WRITE_OPTIONS))
+        for write in writes:
+            write.result()
 
     returns = clean_returns(spark, data_dir, study)
     ret = F.col("ret")
+    excess, bench_excess = ret - study.risk_free_rate, F.col("bench_ret") - study.risk_free_rate
     benchmark = returns.where(F.col("symbol") == study.benchmark).select("day_no", ret.alias("bench_ret"))
     deepest = reports["drawdown_chart"].groupBy("symbol").agg(F.min("drawdown").alias("deepest"))
     summary = (
@@ -74,8 +81,8 @@ def sample_performance_report(
             (F.product(1 + ret) - 1).alias("cum_return"),
             *annual_measures(ret, study),
             F.when(F.count(ret) > 0, F.first("deepest")).alias("max_drawdown"),
-            F.regr_intercept(ret - study.risk_free_rate, F.col("bench_ret") - study.risk_free_rate).alias("alpha"),
-            F.regr_slope(ret, "bench_ret").alias("beta"),
+            F.regr_intercept(excess, bench_excess).alias("alpha"),
+            F.regr_slope(excess, bench_excess).alias("beta"),
         )
     )
     measures = [name for name, kind in summary.dtypes if kind == "double"]
@@ -99,7 +106,7 @@ def sample_portfolio_backtest(
     members = series.where(F.col("symbol").isin(drawn)).select(
         F.lit(1).cast("bigint").alias("portfolio_id"), "symbol", F.lit(0.0).alias("held_weight")
     )
-    fits = fit_portfolios(members, series, study)
+    fits = fit_portfolios(members, series, study, [Trial.holdout(solve_exact_target, study)])
     weights = fits.select("symbol", "target_return", "weight", "status").checkpoint()
     status = weights.agg(F.first("status")).first()[0] or "empty"
 
@@ -128,7 +135,8 @@ def sample_portfolio_backtest(
         report.coalesce(1).write.csv(path, **schemas.CSV_WRITE_OPTIONS)
 
     # Both rows are reported even if a series has no return at all.
-    both = spark.range(1, numPartitions=1).select(F.explode(F.lit(["portfolio", "benchmark"])).alias("series"))
+    names = F.explode(F.lit(["portfolio", "benchmark"]))
+    both = spark.range(1, numPartitions=1).select(names.alias("series"))
     series_status = F.when(F.col("series") == "portfolio", status).otherwise("ok")
     return (
         tested.unionByName(both, allowMissingColumns=True)

@@ -44,10 +44,10 @@ def next_version(spark: SparkSession, table: str, number: int | None = None) ->
     return f"{table}/v{number:06d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+def latest_version(spark: SparkSession, table: str) -> str | None:
     """The path of the newest finished version, or None if the table has none yet."""
-    for number, path in reversed(_versions(spark, table)):
-        if (before is None or number < before) and "_SUCCESS" in _names_in(spark, path):
+    for _, path in reversed(_versions(spark, table)):
+        if "_SUCCESS" in _names_in(spark, path):
             return path
     return None
 

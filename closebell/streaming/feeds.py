@@ -12,8 +12,6 @@ Batch n reads the versions below n + 1 and writes version n + 1 (``closebell.sou
 batch that is repeated after a stop thus starts from the same state and arrives at the same result.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,27 +43,26 @@ BOARD = (
 )
 
 
-def touched_months(batch: DataFrame) -> set[date]:
-    """The first days of the months that the batch's rows are dated in."""
+def touched_months(batch: DataFrame) -> set[str]:
+    """The months that the batch's rows are dated in, named like their partitions: ``2021-02-01``."""
     months = batch.select(F.trunc("trade_date", "month").alias("month")).dropna().distinct()
-    return {row.month for row in months.collect()}
+    return {row.month for row in months.select(F.col("month").cast("string")).collect()}
 
 
-def month_folders(spark: SparkSession, table: str, months: set[date], before: int) -> list[str]:
+def month_folders(spark: SparkSession, table: str, months: set[str], before: int) -> list[str]:
     """The folders that hold the given months of a table, as it stood before a version."""
-    stored = latest_partitions(spark, table, before)
-    return [stored[str(month)] for month in sorted(months) if str(month) in stored]
+    return [folder for month, folder in latest_partitions(spark, table, before).items() if month in months]
 
 
-def month_links(calendar: DataFrame) -> list[tuple[date, date]]:
+def month_links(calendar: DataFrame) -> list[tuple[str, str]]:
     """Each month of the calendar, paired with every month that its returns take a base price from."""
     links = link_trading_days(calendar).select(
-        F.trunc("cal_date", "month"), F.trunc("prev_trading_day", "month")
+        F.trunc("cal_date", "month").cast("string"), F.trunc("prev_trading_day", "month").cast("string")
     )
     return [tuple(row) for row in links.dropna().distinct().collect()]
 
 
-def merge_latest_prices(batch: DataFrame, table: str, version: int) -> set[date]:
+def merge_latest_prices(batch: DataFrame, table: str, version: int) -> set[str]:
     """Merge quotes into a ``LATEST_PRICES`` table, and return the months that were rewritten.
 
     The latest delivery of a ticker and day wins, and within one delivery the highest price.
@@ -95,7 +92,7 @@ def merge_latest_prices(batch: DataFrame, table: str, version: int) -> set[date]
     return months
 
 
-def merge_distinct_prices(batch: DataFrame, table: str, version: int) -> set[date]:
+def merge_distinct_prices(batch: DataFrame, table: str, version: int) -> set[str]:
     """Add the finite prices that a ``DISTINCT_PRICES`` table lacks, and return the months touched."""
     spark = batch.sparkSession
     arrivals = batch.select("ticker", "trade_date", finite("adj_close").alias("adj_close")).dropna()

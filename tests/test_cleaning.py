@@ -26,6 +26,8 @@ DEFINITIONS = {
     cleaning.monthly_returns: cleaning_sql.MONTHLY_RETURNS,
     cleaning.filled_price_panel: cleaning_sql.FILLED_PRICE_PANEL,
     cleaning.max_return_screen: cleaning_sql.MAX_RETURN_SCREEN,
+    cleaning.outlier_diagnosis: cleaning_sql.OUTLIER_DIAGNOSIS,
+    cleaning.stale_price_runs: cleaning_sql.STALE_PRICE_RUNS,
     cleaning.cleaning_funnel: cleaning_sql.CLEANING_FUNNEL,
     cleaning.sample_symbols: cleaning_sql.SAMPLE_SYMBOLS,
     cleaning.train_test_split: cleaning_sql.TRAIN_TEST_SPLIT,
@@ -33,6 +35,7 @@ DEFINITIONS = {
     profiling.yearly_coverage: profiling_sql.YEARLY_COVERAGE,
     profiling.ticker_completeness: profiling_sql.TICKER_COMPLETENESS,
     profiling.quote_constraint_check: profiling_sql.QUOTE_CONSTRAINT_CHECK,
+    profiling.ticker_variants: profiling_sql.TICKER_VARIANTS,
     profiling.conflicting_prices: profiling_sql.CONFLICTING_PRICES,
     profiling.series_head_tail: profiling_sql.SERIES_HEAD_TAIL,
     profiling.price_gap_runs: profiling_sql.PRICE_GAP_RUNS,
@@ -82,6 +85,21 @@ def test_values_exactly_on_a_threshold_pass(spark, tmp_path):
     assert dict(kept) == dict.fromkeys(["ROWS_99", "ROWS_98_AND_ANCHOR", "DOUBLES", "CRASHES"], 100)
 
 
+def test_each_kind_of_jump_is_told_apart(spark, tmp_path):
+    series = {
+        "spike": [10.0, 10.0, 100.0, 10.2],
+        "rebound": [10.0, 0.1, 9.9, 10.0],
+        "reverse_split": [10.0, 10.0, 51.0, 50.0],
+        "unexplained": [10.0, 10.0, 25.0, 26.0],
+    }
+    quotes = [row for ticker, prices in series.items() for row in quote_rows(ticker, DAYS, prices)]
+    folder = write_market(tmp_path, eod_quotes=quotes, custom_calendar=CALENDAR)
+
+    found = cleaning.outlier_diagnosis(spark, folder, replace(SPRING, end=DAYS[3])).collect()
+
+    assert sorted((row.symbol, row.cause) for row in found) == sorted(zip(series, series))
+
+
 @pytest.mark.parametrize("max_gap", [0, 1, 5])
 def test_random_gaps_match_a_day_by_day_fill(spark, tmp_path, max_gap):
     random = np.random.default_rng(max_gap)

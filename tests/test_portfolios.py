@@ -21,6 +21,7 @@ DEFINITIONS = {
     portfolios.asset_moments: portfolios_sql.ASSET_MOMENTS,
     portfolios.held_portfolio_returns: portfolios_sql.HELD_PORTFOLIO_RETURNS,
     portfolios.portfolio_risk_shares: portfolios_sql.PORTFOLIO_RISK_SHARES,
+    portfolios.portfolio_coverage: portfolios_sql.PORTFOLIO_COVERAGE,
     comovement.top_correlated_peers: portfolios_sql.TOP_CORRELATED_PEERS,
     comovement.correlation_groups: portfolios_sql.CORRELATION_GROUPS,
 }
@@ -170,7 +171,8 @@ def test_efficient_frontier_matches_a_solution_per_point(spark, market):
     found = portfolios.efficient_frontier(spark, market.folder, market.study).toPandas()
     training = market.returns.iloc[:-253]
 
-    solvable = [key for key, assets in market.portfolios.items() if assets and fit(training, assets)[0] == "ok"]
+    statuses = {key: fit(training, assets)[0] for key, assets in market.portfolios.items() if assets}
+    solvable = [key for key, status in statuses.items() if status == "ok"]
     assert sorted(found.portfolio_id) == sorted(solvable * 11)
     for point in found.itertuples():
         usable = training[market.portfolios[point.portfolio_id]].dropna()
@@ -217,6 +219,24 @@ def test_walk_forward_fits_each_year_on_the_earlier_ones(spark, market):
         assert_close(row[3:], [*annualize(test[assets].to_numpy() @ weights), annualize(test.BENCH)[1]])
 
 
+def test_every_strategy_is_scored_on_the_same_days(spark, awkward):
+    solvers = {
+        "exact_target": exact_weights,
+        "floor_target": floor_weights,
+        "long_only": long_weights,
+        "no_target": lambda means, covariance, target: floor_weights(means, covariance, -1),
+        "equal_weight": lambda means, covariance, target: np.ones(len(means)) / len(means),
+    }
+    found = portfolios.strategy_comparison(spark, awkward.folder, awkward.study).collect()
+
+    assert len(found) == len(solvers) * sum(map(bool, awkward.portfolios.values()))
+    for row in found:
+        assets = awkward.portfolios[row.portfolio_id]
+        status, weights = fit(awkward.returns.iloc[:-253], assets, solvers[row.strategy])
+        assert row.status == status
+        assert_close(row[3:], annualize(awkward.returns.iloc[-253:][assets].to_numpy() @ weights))
+
+
 def test_sample_portfolio_runs_from_raw_tables_to_reports(spark, market, tmp_path):
     found = reports.sample_portfolio_backtest(spark, market.folder, str(tmp_path)).orderBy("series").collect()
     assets = sorted(run_sql(SAMPLE_SYMBOLS, market.folder)["symbol"].to_pylist())

@@ -62,7 +62,11 @@ def test_an_anchor_in_the_sheet_stays_as_it_is(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("line", "error"),
-    [("2021-05-28,,,,,0", ValueError), (",2021,6,2,Wed,1", ValueError), ("2021-06-02,x,6,2,Wed,1", Py4JJavaError)],
+    [
+        ("2021-05-28,,,,,0", ValueError),
+        (",2021,6,2,Wed,1", ValueError),
+        ("2021-06-02,x,6,2,Wed,1", Py4JJavaError),
+    ],
 )
 def test_a_broken_sheet_stores_no_calendar(spark, tmp_path, line, error):
     (tmp_path / "sheet.csv").write_text(f"{SHEET}{line}\n")
@@ -99,7 +103,8 @@ def test_any_csv_reader_gets_the_returns_back_from_the_sheets(spark, awkward, tm
         assert [record[0] for record in records] == list(map(str, expected.index))
         cells = [[float(cell or "nan") for cell in record[1:]] for record in records]
         np.testing.assert_allclose(cells, expected, atol=1e-14)
-        np.testing.assert_array_equal(np.array(own_lines.sort_values("trade_date").rets.tolist(), float), cells)
+        returned = np.array(own_lines.sort_values("trade_date").rets.tolist(), float)
+        np.testing.assert_array_equal(returned, cells)
         assert set(zip(own_lines.first_symbol, own_lines.last_symbol)) == {(header[1], header[-1])}
 
 
@@ -121,7 +126,8 @@ def test_only_finished_versions_count(spark, tmp_path):
     assert latest_version(spark, f"{table}/absent") is None
 
     paths = []
-    for number, months, finished in ((None, "ab", True), (None, "b", False), (2, "bc", True), (None, "a", False)):
+    attempts = [(None, "ab", True), (None, "b", False), (2, "bc", True), (None, "a", False)]
+    for number, months, finished in attempts:
         paths.append(next_version(spark, table, number))
         for month in months:
             (tmp_path / paths[-1] / f"month={month}").mkdir(parents=True)

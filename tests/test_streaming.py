@@ -118,12 +118,16 @@ def test_an_older_message_never_revives_a_withdrawn_quote(spark, tmp_path):
     job = partial(feeds.apply_corrections, spark, folder, f"{tmp_path}/in", str(tmp_path))
     new_day = date(2021, 4, 1)
     files = [
-        [(1, "A", MONDAY, None, True, LATE), (2, "C", new_day, 5.0, None, EARLY), (3, None, MONDAY, 1.0, None, LATE)],
+        [(1, "A", MONDAY, None, True, LATE), (2, "C", new_day, 5.0, None, EARLY)],
+        [(3, None, MONDAY, 1.0, None, LATE)],
         [(9, "A", MONDAY, 13.0, False, EARLY), (4, "C", new_day, None, False, EARLY)],
     ]
-    _, corrected = feed(job, tmp_path / "in", files, schemas.QUOTE_UPDATES, 2)
+    *_, corrected = feed(job, tmp_path / "in", files, schemas.QUOTE_UPDATES, 2)
 
-    assert corrected == [("A", MONDAY, 1, True, 12.0, False, None), ("C", new_day, 4, False, None, True, None)]
+    assert corrected == [
+        ("A", MONDAY, 1, True, 12.0, False, None),
+        ("C", new_day, 4, False, None, True, None),
+    ]
     assert logged(spark, f"{tmp_path}/quarantined_messages", "update_id") == [3]
     table = spark.read.parquet(*latest_partitions(spark, f"{tmp_path}/current_prices").values())
     assert sorted(row.adj_close for row in table.collect() if row.update_id is None) == [9.0, 10.0, 30.0]

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -160,8 +161,9 @@ def test_the_live_view_sees_new_files_without_a_refresh(spark, tmp_path):
     warehouse.live_price_view(spark, str(tmp_path))
     assert [row.symbol for row in spark.table("live_prices").collect()] == ["A"]
 
-    pq.write_table(to_table([("B", day, 2.0, EVENING)], schemas.QUOTES), tmp_path / "eod_quotes.parquet/new")
-    pq.write_table(to_table([("A", None)], schemas.PRIOR_EXCLUSIONS), tmp_path / "prior_exclusions.parquet/new")
+    quote, exclusion = ("B", day, 2.0, EVENING), ("A", None)
+    pq.write_table(to_table([quote], schemas.QUOTES), tmp_path / "eod_quotes.parquet/new")
+    pq.write_table(to_table([exclusion], schemas.PRIOR_EXCLUSIONS), tmp_path / "prior_exclusions.parquet/new")
 
     assert [row.symbol for row in spark.table("live_prices").collect()] == ["B"]
 
@@ -171,7 +173,7 @@ def test_return_quantiles_are_within_their_rank_error(spark, market):
     returns = run_sql(warehouse_sql.CALENDAR_RETURNS, market.folder).to_pandas().dropna()
     years = pd.to_datetime(returns.trade_date).dt.year
 
-    assert [row[:2] for row in found] == [(y, p) for y in range(2015, 2021) for p in (1, 5, 25, 50, 75, 95, 99)]
+    assert [row[:2] for row in found] == list(product(range(2015, 2021), (1, 5, 25, 50, 75, 95, 99)))
     for row in found:
         own = returns.ret[years == row.y].to_numpy()
         assert row.n_returns == len(own)
@@ -192,5 +194,6 @@ def test_the_sample_report_writes_its_tables_and_matches_its_sql(spark, any_mark
 
     assert_same_rows(summary, run_sql(warehouse_sql.SAMPLE_PERFORMANCE_SUMMARY, any_market.folder))
     assert len(list(tmp_path.glob("*_csv/*/*.csv"))) == 9
-    statistics = spark.read.csv(latest_version(spark, f"{tmp_path}/statistics_csv"), **schemas.CSV_READ_OPTIONS)
+    path = latest_version(spark, f"{tmp_path}/statistics_csv")
+    statistics = spark.read.csv(path, **schemas.CSV_READ_OPTIONS)
     assert sorted(row.symbol for row in statistics.collect()) == sorted(summary["symbol"].to_pylist())
