@@ -1,16 +1,18 @@
-"""Two ways to spread work that would otherwise land in a single task."""
+"""Ways to spread work that would otherwise land in a single task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.sources.folders import scratch_folder
 
+ROWS_PER_CHUNK = 10_000
 
-def number_rows(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame:
-    """Number all rows 1, 2, 3, ... in the given order, without sorting them in one task.
+
+def number_rows(rows: DataFrame, order: list[Column | str]) -> DataFrame:
+    """Give all rows a ``position`` 1, 2, 3, ... in the given order, without sorting them in one task.
 
     The rows are sorted into ranges and given ids that rise by one within each range. A row's
-    number is its id minus the first id of its range, plus the size of all earlier ranges. The
+    position is its id minus the first id of its range, plus the size of all earlier ranges. The
     order should be close to unique, since equal rows share a range.
 
     Range bounds come from a sample and may differ when a lost task is run again, so the sorted
@@ -34,8 +36,23 @@ def number_rows(rows: DataFrame, order: list[Column | str], name: str) -> DataFr
         .select("range_no", (F.sum("size").over(running) - F.col("last_id")).alias("id_offset"))
     )
     return stored.join(F.broadcast(offsets), "range_no").select(
-        (F.col("row_id") + F.col("id_offset")).alias(name), *rows.columns
+        (F.col("row_id") + F.col("id_offset")).alias("position"), *rows.columns
+    )
+
+
+def add_first_position(numbered: DataFrame, group: list[str]) -> DataFrame:
+    """Give numbered rows the ``first_position`` of their group, whose columns must lead the order.
+
+    A group of any size covers one range of positions. Its first position is copied to each chunk
+    of that range, and the chunk becomes part of the join key, so a large group spreads over tasks.
+    """
+    chunk = F.floor(F.col("position") / ROWS_PER_CHUNK)
+    firsts = (
+        numbered.groupBy(*group)
+        .agg(F.min("position").alias("first_position"), F.sequence(F.min(chunk), F.max(chunk)).alias("chunk"))
+        .withColumn("chunk", F.explode("chunk"))
     )
+    return numbered.withColumn("chunk", chunk).join(firsts, [*group, "chunk"]).drop("chunk")
 
 
 def spread_over_tiles(series: DataFrame, n_blocks: Column) -> DataFrame:

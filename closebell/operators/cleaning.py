@@ -275,58 +275,59 @@ def stale_price_runs(
 def cleaning_funnel(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Rows, missing values, series and dates that are left after each step of the cleaning."""
     prices, days = fetch_prices(spark, data_dir, study)
-    complete, kept = F.col("complete"), F.col("kept")
-
-    # Both halves of the funnel are first reduced to one row per date and stage.
-    def stage(name: str, rows: Column, missing: Column, once_per_series: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("stage"),
-            F.count_if(rows).alias("n_rows"),
-            F.count_if(rows & missing).alias("n_missing"),
-            F.count_if(rows & once_per_series).alias("n_symbols"),
-        )
+    n_days = len(days)
 
-    series = prices.groupBy("symbol").agg(
-        (F.count("*") >= study.required_rows(len(days))).alias("complete")
-    )
-    every_row, no_row, no_price = F.lit(True), F.lit(False), F.col("adj_close").isNull()
-    price_stages = F.array(
-        stage("fetched", every_row, no_price, no_row),
-        stage("complete", complete, no_price, no_row),
-    )
-    price_counts = prices.join(series, "symbol").groupBy("trade_date").agg(price_stages.alias("stages"))
-    series_counts = series.agg(
-        F.count("*").alias("fetched"), F.count_if(complete).alias("complete")
-    ).unpivot([], ["fetched", "complete"], "stage", "n_symbols")
-
-    has_return, no_return = F.col("day_no") > 0, F.col("ret").isNull()
-    last_day = F.col("days_left") == 0
-    panel_stages = F.array(
-        stage("aligned", every_row, F.col("origin") != "observed", last_day),
-        stage("filled", every_row, no_price, last_day),
-        stage("returns", has_return, no_return, last_day),
-        stage("screened", has_return & kept, no_return, last_day),
+    # Before they are aligned, the series differ in their dates.
+    is_complete = F.col("n_rows") >= study.required_rows(n_days)
+    once_per_series = (F.col("date_no") == 0).cast("int")
+    delivered = (
+        prices.groupBy("symbol")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("adj_close").isNull()).alias("n_missing"),
+            F.collect_set("trade_date").alias("dates"),
+        )
+        .withColumn("stage", F.explode(F.array(F.lit("fetched"), F.when(is_complete, "complete"))))
+        .select("stage", "n_rows", "n_missing", F.posexplode("dates").alias("date_no", "trade_date"))
+        .groupBy("stage")
+        .agg(
+            F.sum(F.col("n_rows") * once_per_series).alias("n_rows"),
+            F.sum(F.col("n_missing") * once_per_series).alias("n_missing"),
+            F.sum(once_per_series).alias("n_symbols"),
+            F.count_distinct("trade_date").alias("n_dates"),
+        )
     )
-    panel = align_and_fill(prices, days, study)
-    panel_counts = panel.groupBy("trade_date").agg(panel_stages.alias("stages"))
 
-    names = ["fetched", "complete", "aligned", "filled", "returns", "screened"]
-    all_stages = spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("stage"))
-    return (
-        price_counts.unionByName(panel_counts)
+    # From then on, every series has one value for each date of a stage.
+    no_return = F.col("ret").isNull() & (F.col("day_no") > 0)
+    later_stages = [
+        F.struct(name.alias("stage"), F.lit(n_dates).alias("n_dates"), F.count_if(missing).alias("n_missing"))
+        for name, n_dates, missing in (
+            (F.lit("aligned"), n_days + 1, F.col("origin") != "observed"),
+            (F.lit("filled"), n_days + 1, F.col("origin") == "missing"),
+            (F.lit("returns"), n_days, no_return),
+            (F.when(F.bool_and("kept"), "screened"), n_days, no_return),
+        )
+    ]
+    aligned = (
+        align_and_fill(prices, days, study)
+        .groupBy("symbol")
+        .agg(F.array(later_stages).alias("stages"))
         .select(F.inline("stages"))
-        .unionByName(series_counts, allowMissingColumns=True)
-        .unionByName(all_stages, allowMissingColumns=True)
-        .fillna(0)
+        .where(F.col("n_dates") > 0)
         .groupBy("stage")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_dates").alias("n_rows"),
             F.sum("n_missing").alias("n_missing"),
-            F.sum("n_symbols").alias("n_symbols"),
-            F.count_if(F.col("n_rows") > 0).alias("n_dates"),
+            F.count("*").alias("n_symbols"),
+            F.max("n_dates").alias("n_dates"),
         )
     )
 
+    names = ["fetched", "complete", "aligned", "filled", "returns", "screened"]
+    stages = spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("stage"))
+    return stages.join(F.broadcast(delivered.unionByName(aligned)), "stage", "left").fillna(0)
+
 
 def sample_symbols(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Draw cleaned series without replacement: those with the lowest MD5 of seed and symbol.

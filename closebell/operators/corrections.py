@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import finite
-from closebell.functions.partitioning import number_rows
+from closebell.functions.partitioning import add_first_position, number_rows
 from closebell.sources import schemas
-from closebell.sources.folders import latest_version, next_version, scratch_folder
+from closebell.sources.folders import ensure_checkpoint_folder, latest_version, next_version, scratch_folder
 
 # One row per key. It remembers what the feed delivered and which message it last obeyed. A
 # withdrawn quote stays as a row that is not present, so an older message cannot revive it.
@@ -20,6 +20,9 @@ CURRENT_PRICES = (
     "issued_at timestamp_ntz, update_id bigint, is_present boolean, adj_close double"
 )
 
+# A million messages make a broadcast table of about 100 MB, which spares the quotes a shuffle.
+MAX_BROADCAST_MESSAGES = 1_000_000
+
 
 def winning_messages(updates: DataFrame) -> DataFrame:
     """The last word on each key, as ``is_present`` and ``adj_close`` with its message's time and id."""
@@ -65,6 +68,8 @@ def merge_messages(prices: DataFrame, updates: DataFrame) -> DataFrame:
     """
     key = ["ticker", "trade_date"]
     winners = winning_messages(updates)
+    if updates.count() <= MAX_BROADCAST_MESSAGES:
+        winners = F.broadcast(winners)
     untouched = prices.join(winners, key, "left_anti")
 
     # A row that has obeyed no message yet has a null issued_at, which loses against any message.
@@ -99,9 +104,38 @@ def quote_price_update(spark: SparkSession, data_dir: str, out_dir: str | None =
         delivered.write.parquet(next_version(spark, table))
     stored = spark.read.schema(table_schema).parquet(latest_version(spark, table))
 
+    key = ["ticker", "trade_date"]
     winners = winning_messages(updates).withColumnRenamed("adj_close", "new_price")
+    if updates.count() <= MAX_BROADCAST_MESSAGES:
+        joined = stored.join(F.broadcast(winners), key, "left")
+    else:
+        # Every copy of a quote must stay, so the keys with the most copies are salted instead of
+        # aggregated. A sample finds them, and gives each one salt value per sampled row.
+        hashed = stored.withColumn("key_hash", F.xxhash64(*key))
+        ensure_checkpoint_folder(spark)
+        crowded = F.broadcast(
+            hashed.sample(fraction=0.001, seed=0)
+            .groupBy("key_hash")
+            .agg(F.count("*").alias("n_salts"))
+            .orderBy(F.desc("n_salts"))
+            .limit(10_000)
+            .checkpoint()
+        )
+        n_salts = F.coalesce("n_salts", F.lit(1))
+        copies = (
+            winners.withColumn("key_hash", F.xxhash64(*key))
+            .join(crowded, "key_hash", "left")
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        )
+        joined = (
+            hashed.withColumn("row_hash", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+            .join(crowded, "key_hash", "left")
+            .withColumn("salt", F.pmod("row_hash", n_salts))
+            .join(copies, [*key, "salt"], "left")
+        )
+
     matched = F.col("update_id").isNotNull()
-    corrected = stored.join(winners, ["ticker", "trade_date"], "left").select(
+    corrected = joined.select(
         "ticker",
         "trade_date",
         F.when(matched, F.col("new_price")).otherwise(F.col("adj_close")).alias("adj_close"),
@@ -164,14 +198,13 @@ def correction_history(spark: SparkSession, data_dir: str, out_dir: str | None =
         .withColumn("adj_close", F.when(~F.col("withdrawn"), finite("adj_close")))
         .distinct()
     )
-    numbered = number_rows(messages, [*key, "issued_at", "update_id"], "position")
+    numbered = number_rows(messages, [*key, "issued_at", "update_id"])
 
-    firsts = numbered.groupBy(*key).agg(F.min("position").alias("first_position"))
     successors = numbered.select(
         *key, (F.col("position") - 1).alias("position"), F.col("issued_at").alias("valid_to")
     )
     history = (
-        numbered.join(firsts, key)
+        add_first_position(numbered, key)
         .join(successors, [*key, "position"], "left")
         .select(
             "update_id",

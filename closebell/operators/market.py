@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import without_noise
-from closebell.functions.partitioning import number_rows
+from closebell.functions.partitioning import add_first_position, number_rows
 from closebell.operators.cleaning import clean_returns
 from closebell.sources import schemas
 from closebell.sources.folders import ensure_checkpoint_folder, scratch_folder
@@ -100,15 +100,14 @@ def yearly_return_ranking(spark: SparkSession, data_dir: str, study: Study = Stu
         .withColumn("score", F.round("year_return", 8))
         .checkpoint()
     )
-    numbered = number_rows(years, ["y", F.desc("score"), "symbol"], "position")
+    numbered = number_rows(years, ["y", F.desc("score"), "symbol"])
 
-    ties = numbered.groupBy("y", "score").agg(F.min("position").alias("first_of_tie"))
     bench_return = F.when(F.col("symbol") == study.benchmark, F.col("year_return"))
     per_year = numbered.groupBy("y").agg(
         F.min("position").alias("first_of_year"), F.max(bench_return).alias("bench_return")
     )
     return (
-        numbered.join(ties, ["y", "score"])
+        add_first_position(numbered, ["y", "score"])
         .join(F.broadcast(per_year), "y")
         .select(
             "symbol",
@@ -116,6 +115,6 @@ def yearly_return_ranking(spark: SparkSession, data_dir: str, study: Study = Stu
             "n_obs",
             without_noise(F.col("year_return")).alias("year_return"),
             without_noise(F.col("year_return") - F.col("bench_return")).alias("excess_return"),
-            (F.col("first_of_tie") - F.col("first_of_year") + 1).alias("place"),
+            (F.col("first_position") - F.col("first_of_year") + 1).alias("place"),
         )
     )

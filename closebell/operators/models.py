@@ -147,7 +147,7 @@ def risk_profile_clusters(
     index = F.col("position") - 1
     band = F.greatest(F.floor(index / (size + 1)), F.floor((index - n_larger) / size))
     points = (
-        number_rows(profiles, ["stdev", "symbol"], "position")
+        number_rows(profiles, ["stdev", "symbol"])
         .select("symbol", *measures, point.alias("point"), (band + 1).alias("band"))
         .checkpoint()
     )

@@ -123,7 +123,7 @@ def ranked_returns(spark: SparkSession, data_dir: str, study: Study = Study()) -
         F.asc_nulls_last("adj_close"),
         F.asc_nulls_last("prev_adj_close"),
     ]
-    return number_rows(pairs, order, "place")
+    return number_rows(pairs, order).withColumnRenamed("position", "place")
 
 
 def approx_return_quantiles(

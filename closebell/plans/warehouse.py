@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators.cleaning import pool_prices
-from closebell.operators.corrections import winning_messages
+from closebell.operators.corrections import MAX_BROADCAST_MESSAGES, winning_messages
 from closebell.sources import schemas
 from closebell.sources.calendars import (
     LINKED_CALENDAR,
@@ -39,15 +39,17 @@ OUTLIER_REASON = "Return higher than {:g}%"
 def find_incomplete(rows: DataFrame, symbol: str, calendar: DataFrame, study: Study) -> DataFrame:
     """``EXCLUSIONS`` for the symbols that have too few rows in the period.
 
-    Rows count as delivered: repeats, missing prices and closed days are all included.
+    Rows count as delivered: repeats, missing prices and closed days are all included. Repeats that
+    were collapsed beforehand are counted from the column ``n_copies``.
     """
+    n_rows = F.sum("n_copies") if "n_copies" in rows.columns else F.count("*")
     required_rows = study.required_rows(len(trading_days(calendar, study)))
     reason = INCOMPLETE_REASON.format(100 * (1 - study.min_complete))
     return (
         rows.where(F.col(symbol).isNotNull() & F.col("trade_date").between(study.start, study.end))
         .groupBy(F.col(symbol).alias("symbol"))
-        .count()
-        .where(F.col("count") < required_rows)
+        .agg(n_rows.alias("n_rows"))
+        .where(F.col("n_rows") < required_rows)
         .select("symbol", F.lit(reason).alias("reason"))
     )
 
@@ -435,18 +437,27 @@ def incremental_warehouse_refresh(
     if latest_version(spark, record) is None:
         standings(out_dir).write.parquet(next_version(spark, record))
 
-    # Once they are written, Spark knows the size of the corrections and can broadcast a few.
     redone_dir = scratch_folder(spark, "corrected-tickers")
-    winning_messages(updates).write.parquet(f"{redone_dir}/winners")
-    winners = spark.read.parquet(f"{redone_dir}/winners")
-    touched = winners.select(F.col("ticker").alias("symbol")).distinct()
+    winners = winning_messages(updates).checkpoint()
+    tickers = touched = winners.select(F.col("ticker").alias("symbol")).distinct()
+    if updates.count() <= MAX_BROADCAST_MESSAGES:
+        winners, touched = F.broadcast(winners), F.broadcast(touched)
+
+    # Copies are collapsed first, so that the most delivered quote does not weigh on the joins.
+    quote = ["ticker", "trade_date", "adj_close"]
     corrected_quotes = (
-        quotes.join(touched, F.col("ticker") == F.col("symbol"), "left_semi")
+        quotes.groupBy(*quote)
+        .agg(F.count("*").alias("n_copies"))
+        .join(touched, F.col("ticker") == F.col("symbol"), "left_semi")
         .join(winners, ["ticker", "trade_date"], "left_anti")
-        .select("ticker", "trade_date", "adj_close")
-        .unionByName(winners.where(F.col("is_present")).select("ticker", "trade_date", "adj_close"))
+        .unionByName(winners.where(F.col("is_present")).select(*quote, F.lit(1).alias("n_copies")))
+    )
+    corrected_quotes.write.parquet(f"{redone_dir}/quotes")
+    derive_tables(
+        spark.read.schema(corrected_quotes.schema).parquet(f"{redone_dir}/quotes"),
+        indices.join(touched, "symbol", "left_semi"),
+        redone_dir,
     )
-    derive_tables(corrected_quotes, indices.join(touched, "symbol", "left_semi"), redone_dir)
 
     for name, schema in table_schemas.items():
         stored = spark.read.schema(schema).parquet(latest_version(spark, f"{out_dir}/{name}"))
@@ -457,7 +468,7 @@ def incremental_warehouse_refresh(
     old = spark.read.parquet(latest_version(spark, record)).alias("old")
     new = standings(redone_dir).alias("new")
     return (
-        touched.join(old, "symbol", "left")
+        tickers.join(old, "symbol", "left")
         .join(new, "symbol", "left")
         .select(
             F.col("symbol").alias("ticker"),

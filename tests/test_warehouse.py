@@ -1,7 +1,7 @@
 """The warehouse, the review of its screens, the vendor's corrections and the sample report."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
@@ -181,6 +181,22 @@ def test_return_quantiles_are_within_their_rank_error(spark, market):
         assert np.sum(own <= row.quantile_ret) >= (row.pct / 100 - 0.001) * len(own) - 1
 
 
+@pytest.mark.parametrize(
+    "job", [corrections.quote_price_update, corrections.quote_upsert, corrections.correction_history]
+)
+def test_a_flood_for_one_quote_is_split_and_kept_whole(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(corrections, "MAX_BROADCAST_MESSAGES", 1000)
+    day = date(2015, 1, 2)
+    quotes = [("A", day, 1.0, EVENING), (None, None, 2.0, EVENING)] * 20_000 + [("B", day, 3.0, EVENING)]
+    updates = [
+        (number, "A" if number > 2 else "B", day, float(number), None, EVENING - timedelta(number % 7))
+        for number in range(25_000)
+    ]
+    folder = write_market(tmp_path, eod_quotes=quotes, quote_updates=updates)
+
+    assert_same_rows(job(spark, folder), run_sql(DEFINITIONS[job], folder))
+
+
 def test_the_upsert_quarantines_what_has_no_key(spark, awkward, tmp_path):
     corrections.quote_upsert(spark, awkward.folder, str(tmp_path))
 
