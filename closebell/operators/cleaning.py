@@ -10,7 +10,7 @@ The warehouse (``closebell.plans.warehouse``) defines returns differently: it ne
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import finite
@@ -27,6 +27,11 @@ from closebell.study import Study
 # day_no counts the study's days from 1, and days_left is the number of days after this one.
 CLEAN_RETURNS = "symbol string, trade_date date, day_no int, days_left int, ret double"
 
+# A symbol with more rows than this is crowded. Beyond the largest thousand, none can hold more
+# than 0.1% of all rows, so the rest take the ordinary way.
+CROWDED_ROWS = 10_000
+MAX_CROWDED_SYMBOLS = 1000
+
 
 def pool_prices(
     quotes: DataFrame, indices: DataFrame, period: tuple[date, date] | None = None
@@ -46,82 +51,123 @@ def pool_prices(
     )
 
 
-def fetch_prices(spark: SparkSession, data_dir: str, study: Study) -> tuple[DataFrame, list[date]]:
-    """The distinct prices from the anchor on, with the benchmark's base, and the study's days."""
+def average_by_day(rows: DataFrame, crowded_symbols: list[str], required_rows: int) -> DataFrame:
+    """Reduce price rows to one per symbol and date, in a single shuffle by symbol.
+
+    Copies count once. ``n_rows`` and ``n_missing`` count a day's distinct and missing prices, and
+    ``price`` is their mean unless one is missing. ``complete`` tells whether the series has enough
+    rows, and ``is_first`` marks its earliest date. The result stays sorted by symbol and date.
+
+    A fund that comes with every delivery would swamp the task that gets its symbol. So the rows of
+    the crowded symbols are first aggregated across the cluster, down to a row or two per day. Both
+    ways give the same result; the list decides nothing but speed.
+    """
+    is_crowded = F.col("symbol").isin(crowded_symbols)
+    price = F.col("adj_close")
+    crowded = (
+        rows.where(is_crowded)
+        .distinct()
+        .groupBy("symbol", "trade_date", price.isNull().alias("no_price"))
+        .agg(F.count("*").alias("n_rows"), F.avg(price).alias("adj_close"))
+    )
+    versions = Window.partitionBy("symbol").orderBy("trade_date", price, "is_base")
+    distinct_rows = (
+        rows.where(~is_crowded)
+        .withColumn("n_rows", F.lit(1))
+        .unionByName(crowded, allowMissingColumns=True)
+        .withColumn("is_copy", F.row_number().over(versions) > F.rank().over(versions))
+        .where(~F.col("is_copy"))
+    )
+
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    same_day = by_date.rangeBetween(Window.currentRow, Window.currentRow)
+    whole_series = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        distinct_rows.select(
+            "symbol",
+            "trade_date",
+            F.lag("trade_date").over(by_date).alias("prev_date"),
+            F.sum("n_rows").over(same_day).alias("n_rows"),
+            F.count_if(price.isNull()).over(same_day).alias("n_missing"),
+            F.avg(price).over(same_day).alias("price"),
+            (F.sum("n_rows").over(whole_series) >= required_rows).alias("complete"),
+        )
+        .withColumn("price", F.when(F.col("n_missing") == 0, F.col("price")))
+        .withColumn("is_first", F.col("prev_date").isNull())
+        .where(F.col("is_first") | (F.col("prev_date") < F.col("trade_date")))
+        .drop("prev_date")
+    )
+
+
+def fetch_daily_prices(spark: SparkSession, data_dir: str, study: Study) -> tuple[DataFrame, list[date]]:
+    """The prices from the anchor on, with the benchmark's base, averaged by day; and the study's days."""
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
 
     days = trading_days(calendar, study, month_ends_only=study.monthly)
-    prices = pool_prices(quotes, indices, (study.anchor, study.end))
+    rows = pool_prices(quotes, indices, (study.anchor, study.end)).withColumn("is_base", F.lit(False))
     if study.monthly:
-        prices = prices.where(F.col("trade_date").isin([study.anchor, *days]))
-    prices = prices.distinct()
+        rows = rows.where(F.col("trade_date").isin([study.anchor, *days]))
 
+    # The base is marked because it counts even where the tables hold an equal row.
     if study.benchmark_base is not None:
         base = spark.range(1, numPartitions=1).select(
             F.lit(study.benchmark).alias("symbol"),
             F.lit(study.anchor).alias("trade_date"),
             F.lit(float(study.benchmark_base)).alias("adj_close"),
+            F.lit(True).alias("is_base"),
         )
-        prices = prices.unionByName(base)
-    return prices, days
+        rows = rows.unionByName(base)
+
+    # Only a ticker can be crowded, since the indices have a key.
+    sampled = quotes.sample(fraction=0.01, seed=0).groupBy("ticker").count().dropna()
+    largest = sampled.where(F.col("count") > 0.01 * CROWDED_ROWS).orderBy(F.desc("count"))
+    crowded_symbols = [row.ticker for row in largest.take(MAX_CROWDED_SYMBOLS)]
+    return average_by_day(rows, crowded_symbols, study.required_rows(len(days))), days
 
 
-def align_and_fill(prices: DataFrame, days: list[date], study: Study) -> DataFrame:
+def align_and_fill(daily: DataFrame, days: list[date], study: Study) -> DataFrame:
     """One row per complete series and day, the anchor included, with its price and return.
 
     ``origin`` tells whether ``adj_close`` was observed, filled or is missing. A gap is filled
     wholly or not at all, and never before the first price. ``kept`` tells whether all returns of
     the series are within the limit.
 
-    Prices are reduced to one row per symbol and date before anything is partitioned by symbol, so
-    the most often delivered series weighs no more than any other. The missing days then come from
-    expanding each observed day up to the next one, which needs no join to a symbol-by-day grid.
+    The missing days come from expanding each observed day up to the next one. That needs no join
+    to a symbol-by-day grid, and so neither a shuffle nor a sort beyond that of the daily prices.
     """
     n_days = len(days)
-    day_numbers = F.broadcast(number_days(prices.sparkSession, days, study))
+    day_numbers = F.broadcast(number_days(daily.sparkSession, days, study))
     price, seen_no, day_no = F.col("price"), F.col("seen_no"), F.col("day_no")
 
-    # A day is observed if it is one of the study's days and none of its rows lacks a price.
-    daily = (
-        prices.groupBy("symbol", "trade_date")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.when(F.count("adj_close") == F.count("*"), F.avg("adj_close")).alias("price"),
-        )
+    # A series' first row stays even if it is no observation: it stands for the days before any.
+    observations = (
+        daily.where(F.col("complete"))
         .join(day_numbers, "trade_date", "left")
-        .select("symbol", "n_rows", "price", F.when(price.isNotNull(), day_no).alias("seen_no"))
+        .withColumn("seen_no", F.when(price.isNotNull(), day_no))
+        .where(seen_no.isNotNull() | F.col("is_first"))
     )
-
-    # Each observed day stands for the days up to the next one. A series' first row also stands
-    # for the days before it, and for all days if the series was never observed.
-    in_order = Window.partitionBy("symbol").orderBy(seen_no.asc_nulls_last())
-    whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    gap_before = seen_no - F.lag(seen_no).over(in_order) - 1
-    runs = (
-        daily.select(
-            "symbol",
-            "seen_no",
-            "price",
-            F.sum("n_rows").over(whole_series).alias("series_rows"),
-            F.when(F.row_number().over(in_order) == 1, 0).otherwise(seen_no).alias("first_no"),
-            F.coalesce(F.lead(seen_no).over(in_order) - 1, F.lit(n_days)).alias("last_no"),
-            F.when(gap_before <= study.max_gap, F.lag(price).over(in_order)).alias("prev_price"),
-        )
-        .where(F.col("series_rows") >= study.required_rows(n_days))
-        .where(F.col("first_no").isNotNull())
-        .withColumn("seen_ret", F.try_divide("price", "prev_price") - 1)
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    gap_before = seen_no - F.lag(seen_no).over(by_date) - 1
+    prev_price = F.when(gap_before <= study.max_gap, F.lag(price).over(by_date))
+    runs = observations.withColumns(
+        {
+            "first_no": F.when(F.col("is_first"), 0).otherwise(seen_no),
+            "last_no": F.coalesce(F.lead(seen_no).over(by_date) - 1, F.lit(n_days)),
+            "seen_ret": F.try_divide(price, prev_price) - 1,
+        }
     )
 
     # A filled day returns nothing, so the observed days alone decide the screen.
-    highest_ret = F.max("seen_ret").over(whole_series)
+    highest_ret = F.max("seen_ret").over(Window.partitionBy("symbol"))
     screened = runs.withColumn("kept", F.coalesce(highest_ret <= study.max_return, F.lit(True)))
 
     observed = day_no == seen_no
     filled = (day_no > seen_no) & (F.col("last_no") - seen_no <= study.max_gap)
     return (
         screened.withColumn("day_no", F.explode(F.sequence("first_no", "last_no")))
+        .drop("trade_date")
         .join(day_numbers, "day_no")
         .select(
             "symbol",
@@ -148,9 +194,9 @@ def clean_returns(spark: SparkSession, data_dir: str, study: Study) -> DataFrame
             raise FileNotFoundError(f"{study.stored_returns} holds no finished table of returns")
         return spark.read.schema(CLEAN_RETURNS).parquet(path)
 
-    prices, days = fetch_prices(spark, data_dir, study)
+    daily, days = fetch_daily_prices(spark, data_dir, study)
     return (
-        align_and_fill(prices, days, study)
+        align_and_fill(daily, days, study)
         .where(F.col("kept") & (F.col("day_no") > 0))
         .select("symbol", "trade_date", "day_no", "days_left", "ret")
     )
@@ -189,16 +235,16 @@ def monthly_returns(spark: SparkSession, data_dir: str, study: Study = Study())
 
 def filled_price_panel(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Every complete series' price on every day, marked as observed, filled or missing."""
-    prices, days = fetch_prices(spark, data_dir, study)
-    return align_and_fill(prices, days, study).select("symbol", "trade_date", "adj_close", "origin")
+    daily, days = fetch_daily_prices(spark, data_dir, study)
+    return align_and_fill(daily, days, study).select("symbol", "trade_date", "adj_close", "origin")
 
 
 def max_return_screen(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Every complete series' largest return, and how often and since when it broke the limit."""
-    prices, days = fetch_prices(spark, data_dir, study)
+    daily, days = fetch_daily_prices(spark, data_dir, study)
     over_limit = F.col("ret") > study.max_return
     return (
-        align_and_fill(prices, days, study)
+        align_and_fill(daily, days, study)
         .groupBy("symbol")
         .agg(
             F.count("ret").alias("n_returns"),
@@ -219,10 +265,10 @@ def outlier_diagnosis(
     at one misprinted price. A ``reverse_split`` is a lasting step by a whole factor that the vendor
     has not adjusted for. ``tolerance`` is the ordinary move that may come on top of each pattern.
     """
-    prices, days = fetch_prices(spark, data_dir, study)
+    daily, days = fetch_daily_prices(spark, data_dir, study)
     in_order = Window.partitionBy("symbol").orderBy("day_no")
     jumps = (
-        align_and_fill(prices, days, study)
+        align_and_fill(daily, days, study)
         .where(~F.col("kept"))
         .withColumns(
             {
@@ -274,26 +320,18 @@ def stale_price_runs(
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Rows, missing values, series and dates that are left after each step of the cleaning."""
-    prices, days = fetch_prices(spark, data_dir, study)
+    daily, days = fetch_daily_prices(spark, data_dir, study)
     n_days = len(days)
 
     # Before they are aligned, the series differ in their dates.
-    is_complete = F.col("n_rows") >= study.required_rows(n_days)
-    once_per_series = (F.col("date_no") == 0).cast("int")
+    early_stages = F.array(F.lit("fetched"), F.when(F.col("complete"), "complete"))
     delivered = (
-        prices.groupBy("symbol")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("adj_close").isNull()).alias("n_missing"),
-            F.collect_set("trade_date").alias("dates"),
-        )
-        .withColumn("stage", F.explode(F.array(F.lit("fetched"), F.when(is_complete, "complete"))))
-        .select("stage", "n_rows", "n_missing", F.posexplode("dates").alias("date_no", "trade_date"))
+        daily.withColumn("stage", F.explode(early_stages))
         .groupBy("stage")
         .agg(
-            F.sum(F.col("n_rows") * once_per_series).alias("n_rows"),
-            F.sum(F.col("n_missing") * once_per_series).alias("n_missing"),
-            F.sum(once_per_series).alias("n_symbols"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_missing").alias("n_missing"),
+            F.count_if("is_first").alias("n_symbols"),
             F.count_distinct("trade_date").alias("n_dates"),
         )
     )
@@ -310,7 +348,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, study: Study = Study())
         )
     ]
     aligned = (
-        align_and_fill(prices, days, study)
+        align_and_fill(daily, days, study)
         .groupBy("symbol")
         .agg(F.array(later_stages).alias("stages"))
         .select(F.inline("stages"))

@@ -189,8 +189,8 @@ def risk_profile_clusters(
 def forecast_prices(prices: DataFrame, horizon: int) -> DataFrame:
     """Forecast each symbol's month-end price for the months after its last one.
 
-    Three models of the monthly change in log price compete on the corrected Akaike criterion: a
-    random walk, a random walk with drift, and an ARIMA(1,1,0) with drift, in which a part of each
+    Three models of the monthly change in log price compete on the Bayesian information criterion:
+    a random walk, a random walk with drift, and an ARIMA(1,1,0) with drift, in which a part of each
     change carries over into the next (Hyndman and Athanasopoulos, Forecasting: Principles and
     Practice, chapter 9). ``forecast`` is the median of the predicted price.
 
@@ -224,7 +224,7 @@ def forecast_prices(prices: DataFrame, horizon: int) -> DataFrame:
 
     def criterion(squared_errors: Column, n_parameters: int) -> Column:
         fit = n * F.log(F.greatest(squared_errors / n, F.lit(1e-20)))
-        return fit + 2 * n_parameters * n / (n - n_parameters - 1)
+        return fit + n_parameters * F.log(n)
 
     arima_errors = F.greatest(syy - slope * F.col("sxy"), F.lit(0.0))
     walk_score, drift_score = criterion(syy + n * mean_change * mean_change, 1), criterion(syy, 2)

@@ -14,7 +14,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from closebell.functions.measures import (
     NOISE,
@@ -53,7 +52,6 @@ def t_quantile(confidence: float, freedom: int) -> float:
     return math.tan(high) * math.sqrt(freedom)
 
 
-@F.pandas_udf(DoubleType())
 def t_critical(confidence: pd.Series, freedom: pd.Series) -> pd.Series:
     """Half the width of a confidence interval in standard errors; null without any freedom."""
     cases = list(zip(confidence, freedom))
@@ -61,7 +59,6 @@ def t_critical(confidence: pd.Series, freedom: pd.Series) -> pd.Series:
     return pd.Series([solved.get(case) for case in cases], dtype="float64")
 
 
-@F.pandas_udf(DoubleType())
 def correlation_p_value(correlation: pd.Series, n_obs: pd.Series) -> pd.Series:
     """The two-sided probability of a sample correlation this strong between unrelated series.
 
@@ -94,6 +91,7 @@ def return_stats(
     )
 
     n_obs = F.col("n_obs")
+    critical_value = F.pandas_udf(t_critical, "double")(F.lit(confidence), n_obs - 1)
     shares = {"min_ret": 0.0, "q1": 0.25, "median_ret": 0.5, "q3": 0.75, "max_ret": 1.0}
     stats = (
         moments.withColumns(
@@ -101,7 +99,7 @@ def return_stats(
         )
         .withColumn("stdev", F.sqrt("var_ret"))
         .withColumn("se_mean", F.try_divide("stdev", F.sqrt(n_obs)))
-        .withColumn("margin", F.col("se_mean") * t_critical(F.lit(confidence), n_obs - 1))
+        .withColumn("margin", F.col("se_mean") * critical_value)
         .withColumn("lcl_mean", F.col("mean_ret") - F.col("margin"))
         .withColumn("ucl_mean", F.col("mean_ret") + F.col("margin"))
     )
@@ -366,6 +364,7 @@ def capm_table(spark: SparkSession, data_dir: str, study: Study = Study()) -> Da
         (compound_rate(ret, periods) - compound_rate(bench, periods)).alias("active_premium"),
         compound_rate(excess, periods).alias("ann_excess"),
     )
+    p_value = F.pandas_udf(correlation_p_value, "double")("correlation", "n_obs")
     measures = {
         "alpha": F.col("alpha"),
         "beta": F.col("beta"),
@@ -373,7 +372,7 @@ def capm_table(spark: SparkSession, data_dir: str, study: Study = Study()) -> Da
         "beta_bear": F.col("beta_bear"),
         "correlation": F.col("correlation"),
         "r_squared": F.pow("correlation", 2),
-        "corr_p_value": F.round(correlation_p_value("correlation", "n_obs"), 4),
+        "corr_p_value": F.round(p_value, 4),
         "ann_alpha": F.pow(1 + F.col("alpha"), periods) - 1,
         "tracking_error": F.col("tracking_error"),
         "active_premium": F.col("active_premium"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.measures import annual_measures, compound_rate, finite, without_noise
 from closebell.functions.partitioning import spread_over_tiles
-from closebell.operators.cleaning import align_and_fill, clean_returns, fetch_prices, return_vectors
+from closebell.operators.cleaning import align_and_fill, clean_returns, fetch_daily_prices, return_vectors
 from closebell.sources import schemas
 from closebell.sources.calendars import number_days, trading_days
 from closebell.sources.folders import next_version, scratch_folder
@@ -609,10 +609,10 @@ def portfolio_coverage(spark: SparkSession, data_dir: str, study: Study = Study(
     ``weight_covered`` is the assets' share in the portfolio's absolute weights.
     """
     members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
-    prices, days = fetch_prices(spark, data_dir, study)
+    daily, days = fetch_daily_prices(spark, data_dir, study)
 
-    quoted = prices.select("symbol", F.lit(True).alias("quoted")).distinct()
-    screened = align_and_fill(prices, days, study).where(F.col("day_no") == 0).select("symbol", "kept")
+    quoted = daily.where(F.col("is_first")).select("symbol", F.lit(True).alias("quoted"))
+    screened = align_and_fill(daily, days, study).where(F.col("day_no") == 0).select("symbol", "kept")
     kept, exposure = F.col("kept"), F.col("exposure")
     return (
         members.groupBy("portfolio_id", "symbol")

@@ -8,6 +8,7 @@ versioned like tables: a rerun adds a version that takes the place of the earlie
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,14 +57,15 @@ def sample_performance_report(
         "box_chart": performance.box_stats(spark, data_dir, study),
         "relative_performance_chart": performance.relative_performance(spark, data_dir, study),
     }
+
+    @inheritable_thread_target(spark)
+    def write_report(name: str) -> None:
+        path = next_version(spark, f"{out_dir}/{name}_csv")
+        reports[name].coalesce(1).write.csv(path, **schemas.CSV_WRITE_OPTIONS)
+
     # Each report is a single small task, so they are written side by side.
     with ThreadPoolExecutor() as pool:
-        writes = []
-        for name, report in reports.items():
-            path = next_version(spark, f"{out_dir}/{name}_csv")
-            writes.append(pool.submit(report.coalesce(1).write.csv, path, **schemas.CSV_WRITE_OPTIONS))
-        for write in writes:
-            write.result()
+        list(pool.map(write_report, reports))
 
     returns = clean_returns(spark, data_dir, study)
     ret = F.col("ret")

@@ -1,7 +1,7 @@
 """Reports for whoever chooses the warehouse's thresholds: what the screens see and what they drop.
 
-The jobs store nothing. They apply the rules of ``closebell.plans.warehouse`` to the raw tables,
-so a threshold can be tried before the warehouse is rebuilt with it.
+The jobs apply the rules of ``closebell.plans.warehouse`` to the raw tables and leave the warehouse
+alone, so a threshold can be tried before the warehouse is rebuilt with it.
 """
 
 from dataclasses import replace
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closebell.functions.measures import finite
 from closebell.functions.partitioning import number_rows
 from closebell.operators.cleaning import clean_returns, pool_prices
-from closebell.plans.warehouse import find_exclusions, find_incomplete, pair_prices
+from closebell.plans.warehouse import clean_prices, find_exclusions, find_incomplete, pair_prices
 from closebell.sources import schemas
 from closebell.sources.calendars import link_trading_days, trading_days
 from closebell.study import Study
@@ -115,7 +115,7 @@ def ranked_returns(spark: SparkSession, data_dir: str, study: Study = Study()) -
 
     prices = pool_prices(quotes, indices, (study.start, study.end)).distinct()
     incomplete = find_incomplete(quotes, "ticker", calendar, study)
-    pairs = pair_prices(prices, calendar).join(incomplete, "symbol", "left_anti")
+    pairs = pair_prices(prices.join(incomplete, "symbol", "left_anti"), calendar)
     order = [
         F.desc_nulls_first("ret"),
         F.asc("symbol"),
@@ -133,16 +133,12 @@ def approx_return_quantiles(
     percents: tuple[int, ...] = (1, 5, 25, 50, 75, 95, 99),
 ) -> DataFrame:
     """Each year's distribution of the screened returns, to within 0.05% in rank."""
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
-    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
+    prices = clean_prices(spark, data_dir, study=study)
 
-    prices = pool_prices(quotes, indices, (study.start, study.end)).distinct()
-    exclusions = find_exclusions(quotes, indices, calendar, study)
     shares = [percent / 100 for percent in percents]
     return (
         pair_prices(prices, calendar)
-        .join(exclusions, "symbol", "left_anti")
         .groupBy(F.year("trade_date").alias("y"))
         .agg(
             F.count("ret").alias("n_returns"),
@@ -250,27 +246,42 @@ def return_path_reconciliation(
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
 
-    # All of a day's warehouse returns are near the filled one if their two extremes are.
-    calendar_days = (
-        summarize_daily_returns(pool_prices(quotes, indices, (study.start, study.end)), calendar)
-        .join(find_exclusions(quotes, indices, calendar, study), "symbol", "left_anti")
-        .select("symbol", "trade_date", "min_ret", "max_ret", F.lit(True).alias("in_calendar"))
-    )
-    filled_days = clean_returns(spark, data_dir, study).select(
-        "symbol", "trade_date", "ret", F.lit(True).alias("in_filled")
-    )
+    prices = pool_prices(quotes, indices, (study.start, study.end))
+    calendar_days = summarize_daily_returns(prices, calendar)
+    filled_days = clean_returns(spark, data_dir, study)
 
+    # All of a day's warehouse returns are near the filled one if their two extremes are.
     ret, min_ret, max_ret = F.col("ret"), F.col("min_ret"), F.col("max_ret")
     distance = F.greatest(F.abs(max_ret - ret), F.abs(min_ret - ret))
-    return (
+    symbols = (
         calendar_days.join(filled_days, ["symbol", "trade_date"], "full")
         .groupBy("symbol")
         .agg(
-            (F.count("in_calendar") > 0).alias("in_calendar"),
-            (F.count("in_filled") > 0).alias("in_filled"),
+            F.count("n_pairs").alias("paired_days"),
+            F.count(max_ret).alias("calendar_days"),
             F.count_if(distance <= tolerance).alias("agreeing_days"),
             F.count_if(distance > tolerance).alias("differing_days"),
-            F.count_if(max_ret.isNotNull() & ret.isNull()).alias("calendar_only_days"),
-            F.count_if(max_ret.isNull() & ret.isNotNull()).alias("filled_only_days"),
+            F.max(max_ret).alias("max_ret"),
+            F.count(ret).alias("filled_days"),
+            (F.count("day_no") > 0).alias("in_filled"),
+        )
+    )
+
+    # The warehouse's screens are applied to these totals, which spares them a pass of their own.
+    excluded = F.col("reason").isNotNull() | (max_ret > study.max_return)
+    calendar_counts = ["paired_days", "calendar_days", "agreeing_days", "differing_days"]
+    shared_days = F.col("agreeing_days") + F.col("differing_days")
+    return (
+        symbols.join(find_incomplete(quotes, "ticker", calendar, study), "symbol", "left")
+        .withColumns({name: F.when(excluded, 0).otherwise(F.col(name)) for name in calendar_counts})
+        .select(
+            "symbol",
+            (F.col("paired_days") > 0).alias("in_calendar"),
+            "in_filled",
+            "agreeing_days",
+            "differing_days",
+            (F.col("calendar_days") - shared_days).alias("calendar_only_days"),
+            (F.col("filled_days") - shared_days).alias("filled_only_days"),
         )
+        .where(F.col("in_calendar") | F.col("in_filled"))
     )

@@ -85,6 +85,21 @@ def test_values_exactly_on_a_threshold_pass(spark, tmp_path):
     assert dict(kept) == dict.fromkeys(["ROWS_99", "ROWS_98_AND_ANCHOR", "DOUBLES", "CRASHES"], 100)
 
 
+@pytest.mark.parametrize("n_copies", [1, 20_000])
+def test_conflicts_average_alike_in_ordinary_and_crowded_series(spark, tmp_path, n_copies):
+    versions = [(DAYS[0], 1000.0), (DAYS[0], 400.0), (DAYS[1], 900.0), (DAYS[1], None), (DAYS[2], 700.0)]
+    quotes = [("BENCH", day, price, EVENING) for day, price in versions] * n_copies
+    quotes.append(("BENCH", DAYS[2], 500.0, EVENING))
+    folder = write_market(tmp_path, eod_quotes=quotes, custom_calendar=CALENDAR)
+    study = replace(SPRING, end=DAYS[2])
+
+    panel = cleaning.filled_price_panel(spark, folder, study).orderBy("trade_date").collect()
+    fetched = cleaning.cleaning_funnel(spark, folder, study).where(F.col("stage") == "fetched").first()
+
+    assert [row[2:] for row in panel] == [(800.0, "observed"), (800.0, "filled"), (600.0, "observed")]
+    assert fetched[1:] == (7, 1, 1, 3)
+
+
 def test_each_kind_of_jump_is_told_apart(spark, tmp_path):
     series = {
         "spike": [10.0, 10.0, 100.0, 10.2],

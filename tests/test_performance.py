@@ -48,12 +48,14 @@ def test_job_matches_its_sql(spark, any_market, job):
     assert_same_rows(result, run_sql(DEFINITIONS[job], any_market.folder))
 
 
-def test_raw_tables_give_the_same_as_stored_returns_and_no_further_shuffle(spark, awkward):
+def test_raw_tables_give_the_same_as_stored_returns(spark, awkward):
     from_raw = performance.capm_table(spark, awkward.folder)
     assert_same_rows(from_raw, performance.capm_table(spark, awkward.folder, awkward.study))
 
-    plan = performance.drawdown_episodes(spark, awkward.folder)._jdf.queryExecution().executedPlan()
-    assert plan.toString().count("Exchange hashpartitioning") == 3
+
+def test_cleaning_and_analysis_share_one_shuffle(spark, given, capsys):
+    performance.drawdown_episodes(spark, given.folder).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
 def test_six_months_worked_by_hand(spark, tmp_path):
