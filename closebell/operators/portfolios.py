@@ -187,6 +187,9 @@ def solve_long_only(means: np.ndarray, covariance: np.ndarray, target: float) ->
         goal = np.zeros(len(means))
         safest, tilt = two_funds(excess[held], covariance[np.ix_(held, held)])
         goal[held] = safest if tilt is None else safest - (safest @ excess[held]) * tilt
+        if np.count_nonzero(excess[held]) == 1:
+            # Nothing could offset the only asset that misses the target, so its weight is exactly 0.
+            goal[excess != 0] = 0.0
 
         short = np.flatnonzero(goal < -1e-12)
         if short.size:

@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given as for_all
 from hypothesis import settings, strategies
 
+from closebell import Study
 from closebell.operators import comovement, portfolios, portfolios_sql
-from closebell.operators.cleaning_sql import SAMPLE_SYMBOLS
+from closebell.operators.cleaning_sql import MONTHLY_RETURNS, SAMPLE_SYMBOLS
 from closebell.plans import reports
 from closebell.sources.folders import ensure_checkpoint_folder, latest_version
 from closebell.sources.schemas import CSV_READ_OPTIONS
@@ -219,6 +220,18 @@ def test_walk_forward_fits_each_year_on_the_earlier_ones(spark, market):
         assert_close(row[3:], [*annualize(test[assets].to_numpy() @ weights), annualize(test.BENCH)[1]])
 
 
+def test_a_monthly_study_fits_and_tests_on_month_ends(spark, awkward):
+    study = Study(monthly=True, holdout_days=12)
+    curves = portfolios.backtest_curves(spark, awkward.folder, study).orderBy("trade_date").toPandas()
+
+    rows = run_sql(MONTHLY_RETURNS, awkward.folder).to_pandas()
+    months = rows.pivot(index="trade_date", columns="symbol", values="ret").sort_index()
+    _, weights = fit(months.iloc[:-12], awkward.portfolios[1])
+    expected = months[awkward.portfolios[1]].iloc[-12:] @ weights
+    assert curves[curves.portfolio_id == 1].trade_date.tolist() == expected.index.tolist()
+    assert_close(curves[curves.portfolio_id == 1].ret, expected)
+
+
 def test_every_strategy_is_scored_on_the_same_days(spark, awkward):
     solvers = {
         "exact_target": exact_weights,

@@ -2,6 +2,8 @@
 
 import csv
 from datetime import date
+from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -10,7 +12,13 @@ from py4j.protocol import Py4JJavaError
 
 from closebell import Study
 from closebell.sources import calendars, exchange, index_files, schemas, sources_sql
-from closebell.sources.folders import finished_versions, latest_partitions, latest_version, next_version
+from closebell.sources.folders import (
+    finished_versions,
+    latest_partitions,
+    latest_version,
+    next_version,
+    scratch_folder,
+)
 from tests.support import EVENING, assert_same_rows, run_sql, write_market
 
 DEFINITIONS = {
@@ -121,6 +129,30 @@ def test_the_csv_dialect_keeps_every_symbol(spark, tmp_path):
     assert_same_rows(spark.read.csv(f"{tmp_path}/csv", rows.schema, **schemas.CSV_READ_OPTIONS), rows)
 
 
+def test_the_fetch_pushes_its_period_into_the_database(spark, awkward, capsys):
+    study = Study(start=date(2016, 3, 1), end=date(2016, 3, 31), anchor=date(2016, 2, 29))
+    with exchange.embedded_database(spark) as url:
+        exchange.load_price_database(spark, awkward.folder, url, {}, connections=1)
+        prices = exchange.fetch_database_prices(spark, url, {}, study)
+        prices.explain("formatted")
+        dates = prices.toPandas().trade_date
+
+    assert capsys.readouterr().out.count("*LessThanOrEqual(trade_date,2016-03-31)") == 2
+    assert (dates.min(), dates.max()) == (study.anchor, study.end)
+    assert not Path(url.removeprefix("jdbc:derby:")).exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    # The session and its folder are made up for the test.
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "prices")
+
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert scratch_folder(cluster, "prices").startswith("hdfs:///shared/prices-")
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+
+
 def test_only_finished_versions_count(spark, tmp_path):
     table = str(tmp_path)
     assert latest_version(spark, f"{table}/absent") is None
