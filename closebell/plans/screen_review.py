@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from closebell.functions.measures import finite
 from closebell.functions.partitioning import number_rows
 from closebell.operators.cleaning import clean_returns, pool_prices
-from closebell.plans.warehouse import clean_prices, find_exclusions, find_incomplete, pair_prices
+from closebell.plans.warehouse import (
+    clean_prices,
+    find_exclusions,
+    find_incomplete,
+    highest_gains,
+    pair_prices,
+)
 from closebell.sources import schemas
 from closebell.sources.calendars import link_trading_days, trading_days
 from closebell.study import Study
@@ -176,11 +182,8 @@ def screen_sensitivity(
         .agg(F.count("ticker").alias("n_quotes"))
     )
     # Rounding lets a gain such as 0.2 to 0.3 sit exactly on a limit of 50%.
-    highest = (
-        summarize_daily_returns(pool_prices(quotes, indices, (study.start, study.end)), calendar)
-        .groupBy("symbol")
-        .agg(F.round(F.max("max_ret"), 9).alias("max_ret"))
-    )
+    prices = pool_prices(quotes, indices, (study.start, study.end))
+    highest = highest_gains(prices, calendar).withColumn("max_ret", F.round("max_ret", 9))
 
     n_days = len(trading_days(calendar, study))
     outcomes = []

@@ -54,12 +54,12 @@ def find_incomplete(rows: DataFrame, symbol: str, calendar: DataFrame, study: St
     )
 
 
-def find_outliers(prices: DataFrame, calendar: DataFrame, study: Study) -> DataFrame:
-    """``EXCLUSIONS`` for the symbols with a return above the limit. No loss is ever too large.
+def highest_gains(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per symbol, ``max_ret``: its highest return between two nonzero prices of the same sign.
 
-    A gain needs two prices of the same sign, and is highest from the smallest earlier one to the
-    largest later one. So each price is filed under its own day and under the previous trading day,
-    and one aggregation finds the highest gain from each day, however many prices conflict.
+    Only such prices can form a gain, and it is highest from the smallest earlier one to the largest
+    later one. So each price is filed under its own day and under the previous trading day, and one
+    aggregation finds the highest gain from each day, however many prices conflict.
     """
     base_days = link_trading_days(calendar).select(
         F.col("cal_date").alias("trade_date"),
@@ -67,15 +67,23 @@ def find_outliers(prices: DataFrame, calendar: DataFrame, study: Study) -> DataF
     )
     price, is_base = F.col("adj_close"), F.col("trade_date") == F.col("base_day")
     highest_ret = F.max(F.when(~is_base, F.abs(price))) / F.min(F.when(is_base, F.abs(price))) - 1
-    reason = OUTLIER_REASON.format(100 * study.max_return)
     return (
         prices.where(price != 0)
         .join(F.broadcast(base_days), "trade_date")
         .groupBy("symbol", "base_day", price > 0)
         .agg(highest_ret.alias("ret"))
-        .where(F.col("ret") > study.max_return)
+        .groupBy("symbol")
+        .agg(F.max("ret").alias("max_ret"))
+    )
+
+
+def find_outliers(prices: DataFrame, calendar: DataFrame, study: Study) -> DataFrame:
+    """``EXCLUSIONS`` for the symbols with a return above the limit. No loss is ever too large."""
+    reason = OUTLIER_REASON.format(100 * study.max_return)
+    return (
+        highest_gains(prices, calendar)
+        .where(F.col("max_ret") > study.max_return)
         .select("symbol", F.lit(reason).alias("reason"))
-        .distinct()
     )
 
 
