@@ -6,7 +6,7 @@ alone, so a threshold can be tried before the warehouse is rebuilt with it.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import finite
@@ -25,51 +25,50 @@ from closebell.study import Study
 
 
 def summarize_daily_returns(prices: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per symbol and day, the count, sum and extremes of the returns in ``pair_prices``.
+    """Per symbol and day, the count, sum and extremes of the returns that ``pair_prices`` gives.
 
     Two days with many conflicting prices form many pairs, but these figures follow from a few
-    totals of each day. So a price is counted under its own day, and again as the base of the days
-    that follow it, and a single aggregation stands in for the self-join.
+    totals of each day. No pair is formed, and the window sees one row per symbol and day.
     """
-    roles = link_trading_days(calendar).select(
-        F.col("cal_date").alias("return_date"),
-        F.explode(F.array("cal_date", "prev_trading_day")).alias("trade_date"),
+    days = link_trading_days(calendar).select(
+        F.col("cal_date").alias("trade_date"), "trading", "prev_trading_day"
     )
-    is_own = F.col("trade_date") == F.col("return_date")
-    price, base = F.when(is_own, F.col("adj_close")), F.when(~is_own, F.col("adj_close"))
-    positive, negative = F.when(base > 0, base), F.when(base < 0, base)
-    inverse = F.try_divide(F.lit(1.0), base)
-    days = (
-        prices.join(F.broadcast(roles), "trade_date")
-        .groupBy("symbol", "return_date")
+    price = F.col("adj_close")
+    positive, negative = F.when(price > 0, price), F.when(price < 0, price)
+    inverse = F.try_divide(F.lit(1.0), price)
+    daily = (
+        prices.groupBy("symbol", "trade_date")
         .agg(
-            (F.count_if(is_own) * F.count_if(~is_own)).alias("n_pairs"),
-            (F.count(price) * F.count(inverse)).alias("n_returns"),
-            (F.sum(price) * F.sum(inverse)).alias("sum_ratios"),
+            F.count("*").alias("n_rows"),
+            F.count(price).alias("n_prices"),
+            F.sum(price).alias("sum_prices"),
             F.min(price).alias("low"),
             F.max(price).alias("high"),
-            F.min(negative).alias("low_negative"),
-            F.max(negative).alias("high_negative"),
-            F.min(positive).alias("low_positive"),
-            F.max(positive).alias("high_positive"),
+            F.count(inverse).alias("n_inverses"),
+            F.sum(inverse).alias("sum_inverses"),
+            F.array(F.min(negative), F.max(negative), F.min(positive), F.max(positive)).alias("divisors"),
         )
+        .join(F.broadcast(days), "trade_date")
     )
 
+    # The base is the symbol's latest earlier trading day, if that is the calendar's previous one.
+    earlier = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    as_base = F.struct("trade_date", "n_rows", "n_inverses", "sum_inverses", "divisors")
+    base = F.last(F.when(F.col("trading") == 1, as_base), ignorenulls=True).over(earlier)
+    paired = daily.withColumn("base", base).where(F.col("base.trade_date") == F.col("prev_trading_day"))
+
     # A quotient is monotonic on either side of zero, so its extremes lie at these corners.
-    corners = [
-        F.col(price) / F.col(base)
-        for price in ("low", "high")
-        for base in ("low_negative", "high_negative", "low_positive", "high_positive")
-    ]
-    return days.select(
+    corners = [F.col(end) / F.col("base.divisors")[place] for end in ("low", "high") for place in range(4)]
+    n_returns = F.col("n_prices") * F.col("base.n_inverses")
+    return paired.select(
         "symbol",
-        F.col("return_date").alias("trade_date"),
-        "n_pairs",
-        "n_returns",
-        (F.col("sum_ratios") - F.col("n_returns")).alias("sum_ret"),
+        "trade_date",
+        (F.col("n_rows") * F.col("base.n_rows")).alias("n_pairs"),
+        n_returns.alias("n_returns"),
+        (F.col("sum_prices") * F.col("base.sum_inverses") - n_returns).alias("sum_ret"),
         (F.least(*corners) - 1).alias("min_ret"),
         (F.greatest(*corners) - 1).alias("max_ret"),
-    ).where(F.col("n_pairs") > 0)
+    )
 
 
 def return_summary(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
