@@ -101,6 +101,47 @@ def volatility_forecast(
     )
 
 
+def k_means(points: DataFrame, start: Column, n_clusters: int, n_axes: int, max_moves: float) -> Column:
+    """Improve the clustering ``start`` of the column ``point`` by Lloyd's algorithm.
+
+    Each round is one aggregation, of which only the centres reach the driver. The result gives the
+    cluster numbers from 1, once at most ``max_moves`` points are nearer to another cluster's mean.
+    """
+
+    def squared_distances(centres: list[list[float]]) -> Column:
+        def to_centre(centre: Column) -> Column:
+            squares = F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))
+            return F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
+
+        return F.transform(F.lit(centres), to_centre)
+
+    def nearest(centres: list[list[float]]) -> Column:
+        distances = squared_distances(centres)
+        return F.array_position(distances, F.array_min(distances))
+
+    # Each round counts the points that a new assignment moves, and averages its clusters.
+    current, proposed = F.lit(0), start
+    while True:
+        clusters = (
+            points.groupBy(proposed.alias("cluster_no"))
+            .agg(
+                F.count_if(current != proposed).alias("n_moved"),
+                F.array([F.avg(F.col("point")[axis]) for axis in range(n_axes)]).alias("centre"),
+            )
+            .collect()
+        )
+        centres = [cluster.centre for cluster in sorted(clusters)]
+        if len(centres) < n_clusters:
+            # An emptied cluster starts again at the point that is farthest from the other centres.
+            remoteness = F.array_min(squared_distances(centres))
+            centres.append(points.orderBy(remoteness.desc(), "symbol").first().point)
+            current, proposed = F.lit(0), nearest(centres)
+        elif sum(cluster.n_moved for cluster in clusters) <= max_moves:
+            return current
+        else:
+            current, proposed = proposed, nearest(centres)
+
+
 def risk_profile_clusters(
     spark: SparkSession,
     data_dir: str,
@@ -152,50 +193,17 @@ def risk_profile_clusters(
         .checkpoint()
     )
 
-    def squared_distances(centres: list[list[float]]) -> Column:
-        def to_centre(centre: Column) -> Column:
-            squares = F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))
-            return F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
-
-        return F.transform(F.lit(centres), to_centre)
-
-    def nearest(centres: list[list[float]]) -> Column:
-        distances = squared_distances(centres)
-        return F.array_position(distances, F.array_min(distances))
-
-    # Each round counts the assets that a new assignment moves, and averages its clusters.
-    current, proposed = F.lit(0), F.col("band")
-    while True:
-        clusters = (
-            points.groupBy(proposed.alias("cluster_no"))
-            .agg(
-                F.count_if(current != proposed).alias("n_moved"),
-                F.array([F.avg(F.col("point")[axis]) for axis in range(len(measures))]).alias("centre"),
-            )
-            .collect()
-        )
-        centres = [cluster.centre for cluster in sorted(clusters)]
-        if len(centres) < n_clusters:
-            # An emptied cluster starts again at the asset that is farthest from all the others.
-            remoteness = F.array_min(squared_distances(centres))
-            centres.append(points.orderBy(remoteness.desc(), "symbol").first().point)
-            current, proposed = F.lit(0), nearest(centres)
-        elif sum(cluster.n_moved for cluster in clusters) <= tolerance * n_assets:
-            return points.select("symbol", *measures, current.cast("int").alias("cluster_no"))
-        else:
-            current, proposed = proposed, nearest(centres)
-
+    cluster_no = k_means(points, F.col("band"), n_clusters, len(measures), tolerance * n_assets)
+    return points.select("symbol", *measures, cluster_no.cast("int").alias("cluster_no"))
 
-def forecast_prices(prices: DataFrame, horizon: int) -> DataFrame:
-    """Forecast each symbol's month-end price for the months after its last one.
 
-    Three models of the monthly change in log price compete on the Bayesian information criterion:
-    a random walk, a random walk with drift, and an ARIMA(1,1,0) with drift, in which a part of each
-    change carries over into the next (Hyndman and Athanasopoulos, Forecasting: Principles and
-    Practice, chapter 9). ``forecast`` is the median of the predicted price.
+def fit_price_models(prices: DataFrame) -> DataFrame:
+    """Choose and fit a model of the monthly change in log price for each symbol.
 
-    A series with under a year of usable changes stays a random walk. One with a single price gets
-    no intervals.
+    Three models compete on the Bayesian information criterion: a random walk, a random walk with
+    ``drift``, and an ARIMA(1,1,0) with drift, in which the share ``carry`` of each surprise carries
+    over into the next month (Box and Jenkins, 1970). ``variance`` is that of a month's surprise.
+    A series with under a year of usable changes stays a random walk.
     """
     in_order = Window.partitionBy("symbol").orderBy("trade_date")
     month_no = 12 * F.year("trade_date") + F.month("trade_date")
@@ -236,7 +244,7 @@ def forecast_prices(prices: DataFrame, horizon: int) -> DataFrame:
         .otherwise("random_walk")
     )
     is_arima, is_drift = F.col("model") == "arima_110", F.col("model") == "drift"
-    models = fits.withColumn("model", model).withColumns(
+    return fits.withColumn("model", model).withColumns(
         {
             "carry": F.when(is_arima, slope).otherwise(0.0),
             "drift": F.when(is_arima, F.col("intercept") / (1 - slope))
@@ -248,6 +256,13 @@ def forecast_prices(prices: DataFrame, horizon: int) -> DataFrame:
         }
     )
 
+
+def forecast_prices(models: DataFrame, horizon: int) -> DataFrame:
+    """Run each symbol's model for the months after its last price.
+
+    ``forecast`` is the median of the predicted price. The intervals allow for future surprises and
+    for the error in the estimated drift; a series with a single price has none.
+    """
     ahead, carry, drift = F.col("months_ahead"), F.col("carry"), F.col("drift")
 
     def lasting_effect(months: Column) -> Column:
@@ -258,7 +273,8 @@ def forecast_prices(prices: DataFrame, horizon: int) -> DataFrame:
     shocks = F.aggregate(
         F.sequence(F.lit(1), ahead), F.lit(0.0), lambda total, age: total + lasting_effect(age) ** 2
     )
-    drift_doubt = F.when(is_arima | is_drift, (ahead / (1 - carry)) ** 2 / n).otherwise(0.0)
+    has_drift = F.col("model") != "random_walk"
+    drift_doubt = F.when(has_drift, (ahead / (1 - carry)) ** 2 / F.col("n")).otherwise(0.0)
     paths = (
         models.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("forecast", F.col("last_price") * F.exp(ahead * drift + momentum))
@@ -286,7 +302,7 @@ def monthly_price_forecast(
 ) -> DataFrame:
     """Forecast every stock's and index's month-end price, with 80% and 95% prediction intervals.
 
-    A month's price is the mean of its positive prices. See ``forecast_prices`` for the models.
+    A month's price is the mean of its positive prices. See ``fit_price_models`` for the models.
     """
     prices = (
         month_end_prices(spark, data_dir, study)
@@ -294,7 +310,7 @@ def monthly_price_forecast(
         .groupBy("symbol", "trade_date")
         .agg(F.avg("adj_close").alias("price"))
     )
-    return forecast_prices(prices, horizon)
+    return forecast_prices(fit_price_models(prices), horizon)
 
 
 def monthly_forecast_accuracy(
@@ -319,7 +335,7 @@ def monthly_forecast_accuracy(
         level: price.between(F.col(f"lower_{level}"), F.col(f"upper_{level}")) for level in (80, 95)
     }
     return (
-        forecast_prices(prices.where(known), horizon)
+        forecast_prices(fit_price_models(prices.where(known)), horizon)
         .join(actuals, ["symbol", "forecast_month"])
         .groupBy("model", "months_ahead")
         .agg(

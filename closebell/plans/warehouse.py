@@ -397,6 +397,37 @@ def warehouse_build(
     )
 
 
+def derive_tables(
+    quotes: DataFrame, indices: DataFrame, calendar: DataFrame, folder: str, study: Study
+) -> None:
+    """Store ``exclusions``, ``prices`` and ``returns`` in one pass, with both screens up front."""
+    spark = quotes.sparkSession
+    path = next_version(spark, f"{folder}/exclusions")
+    find_exclusions(quotes, indices, calendar, study).write.parquet(path)
+    exclusions = spark.read.schema(EXCLUSIONS).parquet(path)
+
+    path = next_version(spark, f"{folder}/prices")
+    prices = pool_prices(quotes, indices, (study.start, study.end)).distinct()
+    prices.join(exclusions, "symbol", "left_anti").write.parquet(path)
+    pairs = pair_prices(spark.read.schema(PRICES).parquet(path), calendar)
+
+    path = next_version(spark, f"{folder}/returns")
+    pairs.select("symbol", "trade_date", "ret").write.parquet(path)
+
+
+def stored_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """What the three tables hold of each symbol: its reason, or its row counts and mean return."""
+    exclusions = spark.read.schema(EXCLUSIONS).parquet(latest_version(spark, f"{folder}/exclusions"))
+    prices = spark.read.schema(PRICES).parquet(latest_version(spark, f"{folder}/prices"))
+    returns = spark.read.schema(RETURNS).parquet(latest_version(spark, f"{folder}/returns"))
+
+    price_totals = prices.groupBy("symbol").agg(F.count("*").alias("price_rows"))
+    return_totals = returns.groupBy("symbol").agg(
+        F.count("*").alias("return_rows"), F.avg("ret").alias("avg_ret")
+    )
+    return price_totals.join(return_totals, "symbol", "left").join(exclusions, "symbol", "full")
+
+
 def incremental_warehouse_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
@@ -411,39 +442,13 @@ def incremental_warehouse_refresh(
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
     updates = spark.read.schema(schemas.QUOTE_UPDATES).parquet(f"{data_dir}/quote_updates.parquet")
-    period = (study.start, study.end)
-    table_schemas = {"exclusions": EXCLUSIONS, "prices": PRICES, "returns": RETURNS}
-
-    def derive_tables(quotes: DataFrame, indices: DataFrame, folder: str) -> None:
-        path = next_version(spark, f"{folder}/exclusions")
-        find_exclusions(quotes, indices, calendar, study).write.parquet(path)
-        exclusions = spark.read.schema(EXCLUSIONS).parquet(path)
-
-        path = next_version(spark, f"{folder}/prices")
-        prices = pool_prices(quotes, indices, period).distinct()
-        prices.join(exclusions, "symbol", "left_anti").write.parquet(path)
-
-        pairs = pair_prices(spark.read.schema(PRICES).parquet(path), calendar)
-        path = next_version(spark, f"{folder}/returns")
-        pairs.select("symbol", "trade_date", "ret").write.parquet(path)
-
-    def standings(folder: str) -> DataFrame:
-        exclusions, prices, returns = (
-            spark.read.schema(schema).parquet(latest_version(spark, f"{folder}/{name}"))
-            for name, schema in table_schemas.items()
-        )
-        price_totals = prices.groupBy("symbol").agg(F.count("*").alias("price_rows"))
-        return_totals = returns.groupBy("symbol").agg(
-            F.count("*").alias("return_rows"), F.avg("ret").alias("avg_ret")
-        )
-        return price_totals.join(return_totals, "symbol", "left").join(exclusions, "symbol", "full")
 
     # The standings are recorded once, before any table changes, so a restart reports the same.
     if latest_version(spark, f"{out_dir}/returns") is None:
-        derive_tables(quotes, indices, out_dir)
+        derive_tables(quotes, indices, calendar, out_dir, study)
     record = f"{out_dir}/uncorrected_standings"
     if latest_version(spark, record) is None:
-        standings(out_dir).write.parquet(next_version(spark, record))
+        stored_standings(spark, out_dir).write.parquet(next_version(spark, record))
 
     redone_dir = scratch_folder(spark, "corrected-tickers")
     winners = winning_messages(updates).checkpoint()
@@ -461,20 +466,18 @@ def incremental_warehouse_refresh(
         .unionByName(winners.where(F.col("is_present")).select(*quote, F.lit(1).alias("n_copies")))
     )
     corrected_quotes.write.parquet(f"{redone_dir}/quotes")
-    derive_tables(
-        spark.read.schema(corrected_quotes.schema).parquet(f"{redone_dir}/quotes"),
-        indices.join(touched, "symbol", "left_semi"),
-        redone_dir,
-    )
+    own_quotes = spark.read.schema(corrected_quotes.schema).parquet(f"{redone_dir}/quotes")
+    own_indices = indices.join(touched, "symbol", "left_semi")
+    derive_tables(own_quotes, own_indices, calendar, redone_dir, study)
 
-    for name, schema in table_schemas.items():
+    for name, schema in (("exclusions", EXCLUSIONS), ("prices", PRICES), ("returns", RETURNS)):
         stored = spark.read.schema(schema).parquet(latest_version(spark, f"{out_dir}/{name}"))
         redone = spark.read.schema(schema).parquet(latest_version(spark, f"{redone_dir}/{name}"))
         merged = stored.join(touched, "symbol", "left_anti").unionByName(redone)
         merged.write.parquet(next_version(spark, f"{out_dir}/{name}"))
 
     old = spark.read.parquet(latest_version(spark, record)).alias("old")
-    new = standings(redone_dir).alias("new")
+    new = stored_standings(spark, redone_dir).alias("new")
     return (
         tickers.join(old, "symbol", "left")
         .join(new, "symbol", "left")

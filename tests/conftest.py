@@ -255,6 +255,6 @@ def market(request) -> Market:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="session", params=["given", "awkward", "empty"])
-def any_market(request) -> Market:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def markets(given, awkward, empty) -> list[Market]:
+    return [given, awkward, empty]

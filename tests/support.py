@@ -1,7 +1,8 @@
 """Builds small markets as Parquet tables, and compares results with SQL run by DuckDB."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from itertools import count
@@ -154,3 +155,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             )
         else:
             assert left.equals(right), f"values differ in {name}"
+
+
+def assert_matches_sql(run: Callable[..., DataFrame], sql: str, markets: list) -> None:
+    """Compare a job with its SQL on each market. Jobs this small mostly wait, so they run side by side."""
+
+    def compare(market) -> None:
+        try:
+            assert_same_rows(run(market), run_sql(sql, market.folder))
+        except AssertionError as error:
+            raise AssertionError(f"the job differs from its SQL on {market.folder}") from error
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, markets))

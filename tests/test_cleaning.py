@@ -13,6 +13,7 @@ from closebell.operators import cleaning, cleaning_sql, profiling, profiling_sql
 from closebell.sources.folders import latest_version
 from tests.support import (
     EVENING,
+    assert_matches_sql,
     assert_same_rows,
     calendar_rows,
     open_days,
@@ -51,8 +52,8 @@ DAYS = [SPRING.anchor, *open_days(CALENDAR)]
 
 
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_sql(spark, any_market, job):
-    assert_same_rows(job(spark, any_market.folder), run_sql(DEFINITIONS[job], any_market.folder))
+def test_job_matches_its_sql(spark, markets, job):
+    assert_matches_sql(lambda market: job(spark, market.folder), DEFINITIONS[job], markets)
 
 
 def test_gaps_are_filled_wholly_or_not_at_all(spark, tmp_path):

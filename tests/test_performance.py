@@ -12,11 +12,11 @@ from closebell import Study
 from closebell.operators import market as market_jobs
 from closebell.operators import models, performance, performance_sql
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     calendar_rows,
     open_days,
     quote_rows,
-    run_sql,
     store_returns,
     write_market,
 )
@@ -43,9 +43,8 @@ DEFINITIONS = {
 
 
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_sql(spark, any_market, job):
-    result = job(spark, any_market.folder, any_market.study)
-    assert_same_rows(result, run_sql(DEFINITIONS[job], any_market.folder))
+def test_job_matches_its_sql(spark, markets, job):
+    assert_matches_sql(lambda market: job(spark, market.folder, market.study), DEFINITIONS[job], markets)
 
 
 def test_raw_tables_give_the_same_as_stored_returns(spark, awkward):

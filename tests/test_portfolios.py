@@ -16,7 +16,7 @@ from closebell.operators.cleaning_sql import MONTHLY_RETURNS, SAMPLE_SYMBOLS
 from closebell.plans import reports
 from closebell.sources.folders import ensure_checkpoint_folder, latest_version
 from closebell.sources.schemas import CSV_READ_OPTIONS
-from tests.support import assert_same_rows, run_sql, store_returns, write_market
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, store_returns, write_market
 
 DEFINITIONS = {
     portfolios.asset_moments: portfolios_sql.ASSET_MOMENTS,
@@ -82,9 +82,8 @@ def assert_close(actual, expected) -> None:
 
 
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_sql(spark, any_market, job):
-    result = job(spark, any_market.folder, any_market.study)
-    assert_same_rows(result, run_sql(DEFINITIONS[job], any_market.folder))
+def test_job_matches_its_sql(spark, markets, job):
+    assert_matches_sql(lambda market: job(spark, market.folder, market.study), DEFINITIONS[job], markets)
 
 
 @pytest.mark.parametrize(

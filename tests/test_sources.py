@@ -19,7 +19,7 @@ from closebell.sources.folders import (
     next_version,
     scratch_folder,
 )
-from tests.support import EVENING, assert_same_rows, run_sql, write_market
+from tests.support import EVENING, assert_matches_sql, assert_same_rows, run_sql, write_market
 
 DEFINITIONS = {
     calendars.build_market_calendars: sources_sql.MARKET_CALENDARS,
@@ -42,8 +42,8 @@ LONG_WEEKEND = Study(start=date(2021, 5, 28), end=date(2021, 6, 1), anchor=date(
 
 
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_sql(spark, any_market, job):
-    assert_same_rows(job(spark, any_market.folder), run_sql(DEFINITIONS[job], any_market.folder))
+def test_job_matches_its_sql(spark, markets, job):
+    assert_matches_sql(lambda market: job(spark, market.folder), DEFINITIONS[job], markets)
 
 
 def test_a_loaded_calendar_gets_its_anchor_and_links_once(spark, tmp_path):

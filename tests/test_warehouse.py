@@ -17,6 +17,7 @@ from closebell.sources.folders import latest_version
 from tests.support import (
     EVENING,
     Stopped,
+    assert_matches_sql,
     assert_same_rows,
     calendar_rows,
     index_rows,
@@ -39,7 +40,6 @@ DEFINITIONS = {
     warehouse.snapshot_refresh_audit: warehouse_sql.SNAPSHOT_REFRESH_AUDIT,
     warehouse.warehouse_build: warehouse_sql.WAREHOUSE_ACCOUNT,
     warehouse.incremental_warehouse_refresh: warehouse_sql.INCREMENTAL_WAREHOUSE_REFRESH,
-    warehouse.live_price_view: warehouse_sql.LIVE_PRICE_LOOKUP,
     screen_review.return_summary: warehouse_sql.RETURN_SUMMARY,
     screen_review.ranked_returns: warehouse_sql.RANKED_RETURNS,
     screen_review.screen_sensitivity: warehouse_sql.SCREEN_SENSITIVITY,
@@ -48,12 +48,13 @@ DEFINITIONS = {
     corrections.quote_price_update: corrections_sql.QUOTE_PRICE_UPDATE,
     corrections.quote_upsert: corrections_sql.QUOTE_UPSERT,
     corrections.correction_history: corrections_sql.CORRECTION_HISTORY,
+    reports.sample_performance_report: warehouse_sql.SAMPLE_PERFORMANCE_SUMMARY,
 }
 
 
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_sql(spark, any_market, job):
-    assert_same_rows(job(spark, any_market.folder), run_sql(DEFINITIONS[job], any_market.folder))
+def test_job_matches_its_sql(spark, markets, job):
+    assert_matches_sql(lambda market: job(spark, market.folder), DEFINITIONS[job], markets)
 
 
 @pytest.mark.parametrize(
@@ -148,6 +149,12 @@ def test_the_build_refuses_broken_inputs_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_the_live_views_are_replaced_and_match_their_sql(spark, markets):
+    for market in markets:
+        found = warehouse.live_price_view(spark, market.folder)
+        assert_same_rows(found, run_sql(warehouse_sql.LIVE_PRICE_LOOKUP, market.folder))
+
+
 def test_the_live_view_sees_new_files_without_a_refresh(spark, tmp_path):
     day = date(2015, 1, 2)
     for table, schema, rows in (
@@ -205,10 +212,11 @@ def test_the_upsert_quarantines_what_has_no_key(spark, awkward, tmp_path):
     assert sorted(messages.update_id) == [8, 10] and len(quotes) == 4
 
 
-def test_the_sample_report_writes_its_tables_and_matches_its_sql(spark, any_market, tmp_path):
-    summary = reports.sample_performance_report(spark, any_market.folder, str(tmp_path)).toArrow()
+@pytest.mark.parametrize("name", ["given", "awkward", "empty"])
+def test_the_sample_report_writes_its_tables(spark, request, tmp_path, name):
+    market = request.getfixturevalue(name)
+    summary = reports.sample_performance_report(spark, market.folder, str(tmp_path), market.study).toArrow()
 
-    assert_same_rows(summary, run_sql(warehouse_sql.SAMPLE_PERFORMANCE_SUMMARY, any_market.folder))
     assert len(list(tmp_path.glob("*_csv/*/*.csv"))) == 9
     path = latest_version(spark, f"{tmp_path}/statistics_csv")
     statistics = spark.read.csv(path, **schemas.CSV_READ_OPTIONS)
