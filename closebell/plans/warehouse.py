@@ -118,15 +118,17 @@ def export_snapshot(
 ) -> DataFrame:
     """Store a snapshot's rows on trading days as a table and as CSV, and return the CSV's rows.
 
-    The anchor counts as a trading day. A day without any row is exported as one row that holds
+    The anchor is always one of the days. A day without any row is exported as one row that holds
     only its date, so that whoever reads the export misses no day.
     """
     spark = snapshot.sparkSession
     flag = F.col("eom" if month_ends_only else "trading")
+    anchor = spark.range(1, numPartitions=1).select(F.lit(study.anchor).alias("trade_date"))
     days = (
-        complete_calendar(calendar, study)
-        .where((flag == 1) | (F.col("cal_date") == study.anchor))
+        link_trading_days(calendar)
+        .where((flag == 1) & (F.col("cal_date") != study.anchor))
         .select(F.col("cal_date").alias("trade_date"))
+        .unionByName(anchor)
     )
 
     # A left join from the days would have to shuffle the whole snapshot by date.
@@ -374,9 +376,9 @@ def warehouse_build(
 
     _, tables = build_snapshots(quotes, indices, calendar, out_dir, study)
     prices, returns = tables["prices"], tables["returns"]
-    export_snapshot(prices, calendar, study, f"{out_dir}/export_daily_prices")
-    export_snapshot(prices, calendar, study, f"{out_dir}/export_monthly_prices", month_ends_only=True)
-    export_snapshot(returns, calendar, study, f"{out_dir}/export_daily_returns")
+    export_snapshot(prices, sheet, study, f"{out_dir}/export_daily_prices")
+    export_snapshot(prices, sheet, study, f"{out_dir}/export_monthly_prices", month_ends_only=True)
+    export_snapshot(returns, sheet, study, f"{out_dir}/export_daily_returns")
 
     counted = {"price_rows": prices, "return_rows": returns}
     for column, name in (

@@ -132,6 +132,13 @@ def test_the_build_follows_the_period_and_thresholds_given(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("last_listed", [date(2014, 12, 30), date(2014, 12, 31)])
+def test_the_anchor_is_exported_once_beside_the_calendars_own_month_ends(spark, tmp_path, last_listed):
+    folder = write_market(tmp_path, custom_calendar=calendar_rows(date(2014, 12, 29), last_listed))
+    export = warehouse.export_monthly_prices(spark, folder)
+    assert_same_rows(export, run_sql(warehouse_sql.EXPORT_MONTHLY_PRICES, folder))
+
+
 def test_the_build_refuses_broken_inputs_before_it_writes(spark, tmp_path):
     day = date(2015, 1, 2)
     repeated_bar = write_market(tmp_path / "bars", eod_indices=index_rows("IX", [day, day], [1.0, 2.0]))
