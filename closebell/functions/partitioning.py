@@ -55,6 +55,38 @@ def add_first_position(numbered: DataFrame, group: list[str]) -> DataFrame:
     return numbered.withColumn("chunk", chunk).join(firsts, [*group, "chunk"]).drop("chunk")
 
 
+def connect(links: DataFrame, node_column: str) -> DataFrame:
+    """Turn distinct links from a node to a smaller ``root`` into links to its component's first node.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014), which need few rounds
+    even on long chains. A star's centre is found by aggregation and stored before it is joined back,
+    which lets adaptive execution split the join, so no task holds a whole star.
+    """
+    node, root, first = F.col(node_column), F.col("root"), F.col("first")
+    while True:
+        both_ways = links.unionByName(links.select(root.alias(node_column), node.alias("root")))
+        nodes = (
+            both_ways.groupBy(node)
+            .agg(F.least(node, F.min(root)).alias("first"), F.count("*").alias("degree"))
+            .checkpoint()
+        )
+        # The components are stars once every node with a smaller neighbour has no other.
+        if nodes.where((first < node) & (F.col("degree") > 1)).count() == 0:
+            return links
+
+        # Large star: each node hands its larger neighbours to its first neighbour.
+        links = links.join(nodes.select(node.alias("root"), first), "root").select(node, first.alias("root"))
+
+        # Small star: each node hands its smaller neighbours, and itself, to the first of them.
+        firsts = links.groupBy(node).agg(F.min(root).alias("first"))
+        links = (
+            links.join(firsts, node_column)
+            .select(F.when(root == first, node).otherwise(root).alias(node_column), first.alias("root"))
+            .distinct()
+            .checkpoint()
+        )
+
+
 def spread_over_tiles(series: DataFrame, n_blocks: Column) -> DataFrame:
     """Send series to tiles such that every two of them are compared in exactly one tile.
 

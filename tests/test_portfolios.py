@@ -11,6 +11,7 @@ from hypothesis import given as for_all
 from hypothesis import settings, strategies
 
 from closebell import Study
+from closebell.functions.partitioning import connect
 from closebell.operators import comovement, portfolios, portfolios_sql
 from closebell.operators.cleaning_sql import MONTHLY_RETURNS, SAMPLE_SYMBOLS
 from closebell.plans import reports
@@ -271,7 +272,7 @@ def test_a_long_chain_is_one_component(spark):
     chains = [names[:100], names[100:]]
     links = [(max(pair), min(pair)) for chain in chains for pair in zip(chain, chain[1:])]
 
-    stars = comovement.connect(spark.createDataFrame(links, "symbol string, root string")).collect()
+    stars = connect(spark.createDataFrame(links, "symbol string, root string"), "symbol").collect()
 
     expected = [(name, min(chain)) for chain in chains for name in chain if name != min(chain)]
     assert sorted(map(tuple, stars)) == sorted(expected)
