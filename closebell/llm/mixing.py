@@ -85,7 +85,7 @@ def round_in_tree(leaves: DataFrame, n_leaves: int, fan_in: int, seed: int) -> D
         nodes = (
             undecided.withColumn("draw", draw)
             .groupBy("source_key", "node")
-            .agg(F.sort_array(F.collect_list(F.struct("draw", "doc_id", "size", "mass"))).alias("entrants"))
+            .agg(F.sort_array(F.collect_list(F.struct("doc_id", "size", "mass", "draw"))).alias("entrants"))
             .withColumn("outcome", F.aggregate(F.slice(entrants, 2, F.size(entrants)), opening, duel))
             .select("source_key", "node", "outcome.*")
             .checkpoint()
