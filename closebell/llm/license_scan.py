@@ -6,7 +6,6 @@ and small insertions do not matter. Words are ordered by their frequency in the
 prefix, length and positional filters of Xiao et al. (2008) discard blocks without losing a match.
 """
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 
 from closebell.sources.folders import ensure_checkpoint_folder
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Only ASCII characters other than letters and digits separate words.
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 # Names that give a label wherever their words stand together.
 LICENSE_NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -66,9 +66,8 @@ NOTICES = [
 
 
 def words_of(text: str) -> Column:
-    """A text column's words. Only A to Z are lower-cased, and only ASCII characters separate words."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    """A text column's words in lower case. Lowering beyond A to Z moves no boundary and forms no name."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
 
 
 def find_notices(
