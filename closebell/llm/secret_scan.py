@@ -10,6 +10,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+ALPHABET = string.ascii_letters + string.digits + "+/_-"
+
 # Each kind's pattern, the group that holds the secret (it ends the match), and its least length.
 # A match whose group is shorter is dropped. Matches of the last kind must also look random.
 KINDS = {
@@ -20,9 +22,8 @@ KINDS = {
     ),
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
-    "random": (r"[A-Za-z0-9+/_-]{16,}", 0, 16),
+    "random": (f"[{ALPHABET}]{{16,}}", 0, 16),
 }
-ALPHABET = string.ascii_letters + string.digits + "+/_-"
 
 # Phrases of the kind that identifiers are made of. They add to those that the corpus supplies.
 STOCK_PHRASES = """
