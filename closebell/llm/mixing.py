@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.partitioning import number_rows
-from closebell.sources.folders import ensure_checkpoint_folder
+from closebell.sources.folders import scratch_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_SOURCES = 100_000
@@ -125,7 +125,7 @@ def plan_mix(
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    ensure_checkpoint_folder(docs.sparkSession)
+    scratch = scratch_folder(docs.sparkSession, "source-targets")
 
     # A struct equals itself even when its field is null, so the null source joins like the others.
     source_key = F.struct("source").alias("source_key")
@@ -146,6 +146,9 @@ def plan_mix(
     targets = share_out(sources, budget_share * (corpus_size or 0), max_copies).withColumn(
         "rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     )
+    # Too many sources to broadcast are shuffled from these files, so Spark can split a hot one's join.
+    targets.write.parquet(scratch)
+    targets = docs.sparkSession.read.schema(targets.schema).parquet(scratch)
     if n_sources <= MAX_BROADCAST_SOURCES:
         targets = F.broadcast(targets)
 
