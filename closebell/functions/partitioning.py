@@ -59,17 +59,20 @@ def connect(links: DataFrame, node_column: str) -> DataFrame:
     """Turn distinct links from a node to a smaller ``root`` into links to its component's first node.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need few rounds
-    even on long chains. A star's centre is found by aggregation and stored before it is joined back,
-    which lets adaptive execution split the join, so no task holds a whole star.
+    even on long chains. A star's centre is found by aggregation and written before it is joined back.
+    That lets adaptive execution split the join, so no task holds a whole star. A checkpoint would not
+    do, since it keeps the aggregate's partitioning and Spark splits only what it shuffles on both sides.
     """
+    spark = links.sparkSession
     node, root, first = F.col(node_column), F.col("root"), F.col("first")
     while True:
         both_ways = links.unionByName(links.select(root.alias(node_column), node.alias("root")))
-        nodes = (
-            both_ways.groupBy(node)
-            .agg(F.least(node, F.min(root)).alias("first"), F.count("*").alias("degree"))
-            .checkpoint()
+        nodes = both_ways.groupBy(node).agg(
+            F.least(node, F.min(root)).alias("first"), F.count("*").alias("degree")
         )
+        path = scratch_folder(spark, "component-nodes")
+        nodes.write.parquet(path)
+        nodes = spark.read.schema(nodes.schema).parquet(path)
         # The components are stars once every node with a smaller neighbour has no other.
         if nodes.where((first < node) & (F.col("degree") > 1)).count() == 0:
             return links
