@@ -10,7 +10,7 @@ The warehouse (``closebell.plans.warehouse``) defines returns differently: it ne
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import finite
@@ -27,10 +27,8 @@ from closebell.study import Study
 # day_no counts the study's days from 1, and days_left is the number of days after this one.
 CLEAN_RETURNS = "symbol string, trade_date date, day_no int, days_left int, ret double"
 
-# A symbol with more rows than this is crowded. Beyond the largest thousand, none can hold more
-# than 0.1% of all rows, so the rest take the ordinary way.
-CROWDED_ROWS = 10_000
-MAX_CROWDED_SYMBOLS = 1000
+# The settings that shape the cleaned returns. They are stored with them, and checked on every read.
+CLEANING_SETTINGS = "start end anchor benchmark benchmark_base min_complete max_gap max_return monthly"
 
 
 def pool_prices(
@@ -51,46 +49,33 @@ def pool_prices(
     )
 
 
-def average_by_day(rows: DataFrame, crowded_symbols: list[str], required_rows: int) -> DataFrame:
-    """Reduce price rows to one per symbol and date, in a single shuffle by symbol.
+def average_by_day(rows: DataFrame, required_rows: int) -> DataFrame:
+    """Reduce price rows to one per symbol and date, partitioned by symbol and sorted by date.
 
-    Copies count once. ``n_rows`` and ``n_missing`` count a day's distinct and missing prices, and
-    ``price`` is their mean unless one is missing. ``complete`` tells whether the series has enough
-    rows, and ``is_first`` marks its earliest date. The result stays sorted by symbol and date.
+    ``n_rows`` and ``n_missing`` count a day's distinct and missing prices, and ``price`` is their
+    mean unless one is missing. ``complete`` tells whether the series has enough rows, and
+    ``is_first`` marks its earliest date.
 
-    A fund that comes with every delivery would swamp the task that gets its symbol. So the rows of
-    the crowded symbols are first aggregated across the cluster, down to a row or two per day. Both
-    ways give the same result; the list decides nothing but speed.
+    Repeats are removed on the map side, so a fund that comes with every delivery swamps no task. A
+    day's prices are added up in ascending order, which makes the mean the same to the last bit
+    however often and in whatever order they were delivered.
     """
-    is_crowded = F.col("symbol").isin(crowded_symbols)
     price = F.col("adj_close")
-    crowded = (
-        rows.where(is_crowded)
-        .distinct()
-        .groupBy("symbol", "trade_date", price.isNull().alias("no_price"))
-        .agg(F.count("*").alias("n_rows"), F.avg(price).alias("adj_close"))
-    )
-    versions = Window.partitionBy("symbol").orderBy("trade_date", price, "is_base")
-    distinct_rows = (
-        rows.where(~is_crowded)
-        .withColumn("n_rows", F.lit(1))
-        .unionByName(crowded, allowMissingColumns=True)
-        .withColumn("is_copy", F.row_number().over(versions) > F.rank().over(versions))
-        .where(~F.col("is_copy"))
-    )
-
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
     same_day = by_date.rangeBetween(Window.currentRow, Window.currentRow)
     whole_series = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        distinct_rows.select(
+        rows.distinct()
+        # This window's sort also serves the next ones, and hands them each day in price order.
+        .withColumn("prev_date", F.lag("trade_date").over(by_date.orderBy("trade_date", price)))
+        .select(
             "symbol",
             "trade_date",
-            F.lag("trade_date").over(by_date).alias("prev_date"),
-            F.sum("n_rows").over(same_day).alias("n_rows"),
+            "prev_date",
+            F.count("*").over(same_day).alias("n_rows"),
             F.count_if(price.isNull()).over(same_day).alias("n_missing"),
             F.avg(price).over(same_day).alias("price"),
-            (F.sum("n_rows").over(whole_series) >= required_rows).alias("complete"),
+            (F.count("*").over(whole_series) >= required_rows).alias("complete"),
         )
         .withColumn("price", F.when(F.col("n_missing") == 0, F.col("price")))
         .withColumn("is_first", F.col("prev_date").isNull())
@@ -119,12 +104,7 @@ def fetch_daily_prices(spark: SparkSession, data_dir: str, study: Study) -> tupl
             F.lit(True).alias("is_base"),
         )
         rows = rows.unionByName(base)
-
-    # Only a ticker can be crowded, since the indices have a key.
-    sampled = quotes.sample(fraction=0.01, seed=0).groupBy("ticker").count().dropna()
-    largest = sampled.where(F.col("count") > 0.01 * CROWDED_ROWS).orderBy(F.desc("count"))
-    crowded_symbols = [row.ticker for row in largest.take(MAX_CROWDED_SYMBOLS)]
-    return average_by_day(rows, crowded_symbols, study.required_rows(len(days))), days
+    return average_by_day(rows, study.required_rows(len(days))), days
 
 
 def align_and_fill(daily: DataFrame, days: list[date], study: Study) -> DataFrame:
@@ -182,17 +162,29 @@ def align_and_fill(daily: DataFrame, days: list[date], study: Study) -> DataFram
     )
 
 
+def cleaning_settings(study: Study) -> dict[str, object]:
+    """The settings that cleaned returns depend on, in a form that Parquet column metadata can hold."""
+    settings = {name: getattr(study, name) for name in CLEANING_SETTINGS.split()}
+    return {name: value if isinstance(value, int | float) else str(value) for name, value in settings.items()}
+
+
 def clean_returns(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     """The input of the analysis jobs: a ``CLEAN_RETURNS`` row for every kept series and every day.
 
     They come from the study's stored returns if it names any, and from the raw tables otherwise.
-    Every series has exactly one row per day, so work per symbol is bounded by the calendar.
+    Stored returns that were cleaned under other settings are refused. Every series has exactly one
+    row per day, so work per symbol is bounded by the calendar.
     """
     if study.stored_returns:
         path = latest_version(spark, study.stored_returns)
         if path is None:
             raise FileNotFoundError(f"{study.stored_returns} holds no finished table of returns")
-        return spark.read.schema(CLEAN_RETURNS).parquet(path)
+        stored = spark.read.parquet(path)
+        recorded = stored.schema["ret"].metadata
+        for name, value in cleaning_settings(study).items():
+            if recorded.get(name) != value:
+                raise ValueError(f"{path} was cleaned with {name}={recorded.get(name)}, not {value}")
+        return stored
 
     daily, days = fetch_daily_prices(spark, data_dir, study)
     return (
@@ -223,7 +215,7 @@ def filled_returns(
     returns = clean_returns(spark, data_dir, replace(study, stored_returns=None))
 
     path = next_version(spark, f"{out_dir}/filled_returns")
-    returns.write.parquet(path)
+    returns.withMetadata("ret", cleaning_settings(study)).write.parquet(path)
     return spark.read.schema(CLEAN_RETURNS).parquet(path).select("symbol", "trade_date", "ret")
 
 
@@ -257,37 +249,48 @@ def max_return_screen(spark: SparkSession, data_dir: str, study: Study = Study()
 
 
 def outlier_diagnosis(
-    spark: SparkSession, data_dir: str, study: Study = Study(), tolerance: float = 0.15
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    n_neighbours: int = 5,
+    tolerance: float = 0.25,
+    factor_tolerance: float = 0.3,
 ) -> DataFrame:
     """The likely cause of every return over the limit, so that a dropped series can be repaired.
 
-    A ``spike`` is gone the next day, and a ``rebound`` undoes the fall of the day before; both point
-    at one misprinted price. A ``reverse_split`` is a lasting step by a whole factor that the vendor
-    has not adjusted for. ``tolerance`` is the ordinary move that may come on top of each pattern.
+    A jump is judged by up to ``n_neighbours`` observed prices on either side; filled days do not
+    count. Two prices are at one level if they differ by at most ``tolerance``. After a ``spike`` the
+    old level comes back, and a ``rebound`` returns to a level held shortly before; both point at
+    misprints. A ``reverse_split`` is a step from one steady level to another by a whole factor, give
+    or take ``factor_tolerance``. Anything else is ``unexplained``, since repairing a misprint as a
+    split would rescale a whole history.
     """
     daily, days = fetch_daily_prices(spark, data_dir, study)
     in_order = Window.partitionBy("symbol").orderBy("day_no")
+    price, prev_price = F.col("adj_close"), F.col("prev_adj_close")
     jumps = (
         align_and_fill(daily, days, study)
-        .where(~F.col("kept"))
+        .where(~F.col("kept") & (F.col("origin") == "observed"))
         .withColumns(
             {
-                "prev_adj_close": F.lag("adj_close").over(in_order),
-                "prev_ret": F.lag("ret").over(in_order),
-                "next_ret": F.lead("ret").over(in_order),
+                "prev_adj_close": F.lag(price).over(in_order),
+                "before": F.collect_list(price).over(in_order.rowsBetween(-n_neighbours - 1, -2)),
+                "after": F.collect_list(price).over(in_order.rowsBetween(1, n_neighbours)),
             }
         )
         .where(F.col("ret") > study.max_return)
     )
 
+    def share_at(prices: str, level: Column) -> Column:
+        near = F.filter(prices, lambda other: F.abs(other - level) <= tolerance * F.abs(level))
+        return F.try_divide(F.size(near), F.size(prices))
+
     factor = 1 + F.col("ret")
+    steady = (share_at("before", prev_price) == 1) & (share_at("after", price) == 1)
     cause = (
-        F.when(F.abs(factor * (1 + F.col("next_ret")) - 1) <= tolerance, "spike")
-        .when(F.abs(factor * (1 + F.col("prev_ret")) - 1) <= tolerance, "rebound")
-        .when(
-            (F.abs("next_ret") <= tolerance) & (F.abs(factor / F.round(factor) - 1) <= tolerance),
-            "reverse_split",
-        )
+        F.when(share_at("after", prev_price) > 0, "spike")
+        .when(share_at("before", price) > 0, "rebound")
+        .when(steady & (F.abs(factor - F.round(factor)) <= factor_tolerance), "reverse_split")
         .otherwise("unexplained")
     )
     return jumps.select("symbol", "trade_date", "prev_adj_close", "adj_close", "ret", cause.alias("cause"))

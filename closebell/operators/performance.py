@@ -23,18 +23,20 @@ from closebell.functions.measures import (
     without_noise,
 )
 from closebell.operators.cleaning import clean_returns
+from closebell.sources.folders import ensure_checkpoint_folder
 from closebell.study import Study
 
 
-def t_central_mass(angle: float, freedom: int) -> float:
+def t_central_mass(angle: np.ndarray | float, freedom: int) -> np.ndarray | float:
     """P(|T| < t) under Student's t distribution, which Spark lacks, for angle = atan(t / sqrt(freedom)).
 
     This is the finite series for whole degrees of freedom (Abramowitz and Stegun, 26.7.3 and
     26.7.4). The jobs apply it to one aggregated row per series.
     """
-    sine, cosine = math.sin(angle), math.cos(angle)
-    steps = np.arange(2 + freedom % 2, freedom, 2)
-    series = 1 + np.cumprod(cosine**2 * (steps - 1) / steps).sum()
+    sine, cosine = np.sin(angle), np.cos(angle)
+    series, squared = 1.0, cosine * cosine
+    for step in range(freedom - 2, 1, -2):
+        series = 1 + series * squared * ((step - 1) / step)
     if freedom % 2 == 0:
         return sine * series
     return (angle + (sine * cosine * series if freedom > 1 else 0)) * 2 / math.pi
@@ -66,8 +68,10 @@ def correlation_p_value(correlation: pd.Series, n_obs: pd.Series) -> pd.Series:
     perfect fit.
     """
     angles = np.arcsin(correlation.abs().clip(upper=1.0))
-    masses = [t_central_mass(angle, n - 2) if n > 2 else None for angle, n in zip(angles, n_obs)]
-    return (1 - pd.Series(masses, dtype="float64")).clip(lower=0.0)
+    masses = pd.Series(np.nan, index=angles.index)
+    for n in n_obs[n_obs > 2].unique():
+        masses[n_obs == n] = t_central_mass(angles[n_obs == n].to_numpy(), n - 2)
+    return (1 - masses).clip(lower=0.0)
 
 
 def return_stats(
@@ -310,7 +314,12 @@ def beside_benchmark(returns: DataFrame, study: Study) -> DataFrame:
     ``paired_ret`` and ``paired_bench`` repeat the two returns on the days that have both, and are
     null otherwise. Measures against the benchmark use those, so they cover the same days on both
     sides, and a series keeps its rows even if it never meets the benchmark.
+
+    The returns are read twice, so they are checkpointed unless they are stored already.
     """
+    if not study.stored_returns:
+        ensure_checkpoint_folder(returns.sparkSession)
+        returns = returns.checkpoint()
     is_benchmark = F.col("symbol") == study.benchmark
     benchmark = returns.where(is_benchmark).select("day_no", F.col("ret").alias("bench_ret"))
     ret, bench_ret = F.col("ret"), F.col("bench_ret")

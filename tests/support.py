@@ -18,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from closebell import Study
+from closebell.operators.cleaning import cleaning_settings
 from closebell.sources import schemas
 from closebell.sources.folders import next_version
 
@@ -45,6 +46,8 @@ EVENING = datetime(2021, 6, 1, 22)
 
 
 def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -88,7 +91,7 @@ def index_rows(symbol: str, days: list[date], prices: list) -> list[tuple]:
     return [(symbol, day, *[price] * 5, 0.0) for day, price in zip(days, prices) if price is not ...]
 
 
-def store_returns(spark: SparkSession, folder: Path, returns: pd.DataFrame) -> Study:
+def store_returns(spark: SparkSession, folder: Path, returns: pd.DataFrame, monthly: bool = False) -> Study:
     """Store a day-by-symbol frame as cleaned returns, and give the study that reads them."""
     n_days = len(returns)
     day_no = np.tile(np.arange(1, n_days + 1, dtype=np.int32), len(returns.columns))
@@ -99,9 +102,10 @@ def store_returns(spark: SparkSession, folder: Path, returns: pd.DataFrame) -> S
         "days_left": n_days - day_no,
         "ret": pa.array(returns.to_numpy().T.ravel(), from_pandas=True),
     }
-    table = f"{folder}/filled_returns"
-    spark.createDataFrame(pa.table(rows)).write.parquet(next_version(spark, table))
-    return Study(stored_returns=table)
+    study = Study(monthly=monthly, stored_returns=f"{folder}/filled_returns")
+    cleaned = spark.createDataFrame(pa.table(rows)).withMetadata("ret", cleaning_settings(study))
+    cleaned.write.parquet(next_version(spark, study.stored_returns))
+    return study
 
 
 class Stopped(Exception):

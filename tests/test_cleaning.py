@@ -5,11 +5,13 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from closebell import Study
 from closebell.operators import cleaning, cleaning_sql, profiling, profiling_sql
+from closebell.sources import schemas
 from closebell.sources.folders import latest_version
 from tests.support import (
     EVENING,
@@ -19,6 +21,7 @@ from tests.support import (
     open_days,
     quote_rows,
     run_sql,
+    to_table,
     write_market,
 )
 
@@ -87,7 +90,7 @@ def test_values_exactly_on_a_threshold_pass(spark, tmp_path):
 
 
 @pytest.mark.parametrize("n_copies", [1, 20_000])
-def test_conflicts_average_alike_in_ordinary_and_crowded_series(spark, tmp_path, n_copies):
+def test_conflicts_are_averaged_and_repeats_count_once(spark, tmp_path, n_copies):
     versions = [(DAYS[0], 1000.0), (DAYS[0], 400.0), (DAYS[1], 900.0), (DAYS[1], None), (DAYS[2], 700.0)]
     quotes = [("BENCH", day, price, EVENING) for day, price in versions] * n_copies
     quotes.append(("BENCH", DAYS[2], 500.0, EVENING))
@@ -101,19 +104,43 @@ def test_conflicts_average_alike_in_ordinary_and_crowded_series(spark, tmp_path,
     assert fetched[1:] == (7, 1, 1, 3)
 
 
+def test_repeats_and_row_order_change_no_bit_of_a_return(spark, tmp_path):
+    once = [("A", day, price, EVENING) for day in DAYS for price in (10.1, 10.2, 10.3)]
+    panels = []
+    for n_copies, n_files in ((1, 1), (1, 7), (200, 5)):
+        shuffled = [
+            once[place % len(once)] for place in np.random.default_rng(n_files).permutation(303 * n_copies)
+        ]
+        folder = tmp_path / f"{n_copies}-{n_files}"
+        quotes = spark.createDataFrame(to_table(shuffled, schemas.QUOTES))
+        quotes.repartition(n_files).write.parquet(f"{folder}/eod_quotes.parquet")
+        pq.write_table(to_table([], schemas.INDICES), folder / "eod_indices.parquet")
+        pq.write_table(to_table(CALENDAR, schemas.CALENDAR), folder / "custom_calendar.parquet")
+        panel = cleaning.align_and_fill(*cleaning.fetch_daily_prices(spark, str(folder), SPRING), SPRING)
+        panels += panel.where(F.col("day_no") > 0).select("adj_close", "ret").collect()
+
+    assert list(map(tuple, panels)) == [((10.1 + 10.2 + 10.3) / 3, 0.0)] * 300
+
+
 def test_each_kind_of_jump_is_told_apart(spark, tmp_path):
-    series = {
-        "spike": [10.0, 10.0, 100.0, 10.2],
-        "rebound": [10.0, 0.1, 9.9, 10.0],
-        "reverse_split": [10.0, 10.0, 51.0, 50.0],
-        "unexplained": [10.0, 10.0, 25.0, 26.0],
-    }
-    quotes = [row for ticker, prices in series.items() for row in quote_rows(ticker, DAYS, prices)]
+    cases = [
+        ("spike", [100.0], 10.2),
+        ("spike", [100.0, ...], 10.0),
+        ("spike", [100.0, 101.0], 10.0),
+        ("rebound", [0.1], 9.9),
+        ("rebound", [1.0, ...], 10.0),
+        ("reverse_split", [51.0], 50.0),
+        ("unexplained", [25.0], 26.0),
+        ("unexplained", [], 45.0),
+        ("unexplained", [], 74.3),
+    ]
+    series = [[10.0] * 8 + middle + [later] * 10 for _, middle, later in cases]
+    quotes = [row for number, prices in enumerate(series) for row in quote_rows(str(number), DAYS, prices)]
     folder = write_market(tmp_path, eod_quotes=quotes, custom_calendar=CALENDAR)
 
-    found = cleaning.outlier_diagnosis(spark, folder, replace(SPRING, end=DAYS[3])).collect()
+    found = cleaning.outlier_diagnosis(spark, folder, replace(SPRING, end=DAYS[17])).orderBy("symbol")
 
-    assert sorted((row.symbol, row.cause) for row in found) == sorted(zip(series, series))
+    assert [row.cause for row in found.collect()] == [cause for cause, *_ in cases]
 
 
 @pytest.mark.parametrize("max_gap", [0, 1, 5])
@@ -145,6 +172,12 @@ def test_a_rerun_replaces_the_stored_returns(spark, awkward, given, tmp_path):
     assert_same_rows(stored, run_sql(cleaning_sql.FILLED_RETURNS, given.folder))
 
 
+@pytest.mark.parametrize("setting", [{"monthly": True}, {"max_gap": 2}, {"end": date(2019, 12, 31)}])
+def test_returns_cleaned_under_other_settings_are_refused(spark, given, setting):
+    with pytest.raises(ValueError, match=f"was cleaned with {next(iter(setting))}="):
+        cleaning.clean_returns(spark, given.folder, replace(given.study, **setting))
+
+
 def test_training_and_test_rows_are_separate_folders(spark, given, tmp_path):
     cleaning.train_test_split(spark, given.folder, str(tmp_path), replace(given.study, holdout_days=20))
 
