@@ -11,6 +11,7 @@ carry some look-ahead bias: they never hold a series that jumps later.
 
 import math
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
@@ -48,15 +49,19 @@ FITS = (
 
 
 class Trial(NamedTuple):
-    """One way to fit a portfolio: the solver, the days it may see, and the days to test it on."""
+    """One way to fit a portfolio: the solver, the days it may see, and the days to test it on.
 
-    solve: Solver
+    Without a solver the weights are equal, which needs neither moments nor a target.
+    """
+
+    solve: Solver | None
     training: slice
     testing: slice
+    needs_target: bool = True
 
     @classmethod
-    def holdout(cls, solve: Solver, study: Study) -> "Trial":
-        return cls(solve, slice(-study.holdout_days), slice(-study.holdout_days, None))
+    def holdout(cls, solve: Solver | None, study: Study, needs_target: bool = True) -> "Trial":
+        return cls(solve, slice(-study.holdout_days), slice(-study.holdout_days, None), needs_target)
 
 
 def load_holdings(members: DataFrame, series: DataFrame) -> DataFrame:
@@ -164,7 +169,11 @@ def solve_long_only(means: np.ndarray, covariance: np.ndarray, target: float) ->
     This is the primal active-set method (Nocedal and Wright, chapter 16). It starts from the mix
     of the worst and the best asset, and moves towards the optimum of the assets it holds. An asset
     whose weight reaches 0 on the way is sold. At the optimum, the asset that would lower the
-    variance fastest is bought, until no asset would.
+    variance fastest is bought, until no asset would. That is the optimality condition, and the only
+    way to get weights.
+
+    No purchase is tried twice from the same holdings, so the method cannot circle. Should rounding
+    leave nothing untried short of the optimum, it raises ArithmeticError.
     """
     excess = np.where(np.abs(means - target) <= MEAN_TOLERANCE, 0.0, means - target)
     worst, best = excess.argmin(), excess.argmax()
@@ -182,8 +191,8 @@ def solve_long_only(means: np.ndarray, covariance: np.ndarray, target: float) ->
         weights[eligible.argmax()] = 1.0
     held = weights > 0
 
-    # The method takes a few steps per asset. The bound only keeps rounding from making it circle.
-    for _ in range(100 * len(means)):
+    tried = defaultdict(list)
+    while True:
         goal = np.zeros(len(means))
         safest, tilt = two_funds(excess[held], covariance[np.ix_(held, held)])
         goal[held] = safest if tilt is None else safest - (safest @ excess[held]) * tilt
@@ -204,9 +213,14 @@ def solve_long_only(means: np.ndarray, covariance: np.ndarray, target: float) ->
         multipliers = np.linalg.lstsq(constraints[held], marginal_risk[held], rcond=None)[0]
         gain = np.where(eligible & ~held, constraints @ multipliers - marginal_risk, 0.0)
         if gain.max() <= 1e-10 * (weights @ marginal_risk):
-            break
+            return np.where(weights < 1e-9, 0.0, weights)
+
+        purchases = tried[held.tobytes()]
+        gain[purchases] = 0.0
+        if gain.max() <= 0:
+            raise ArithmeticError("rounding keeps the long-only weights from their optimum")
+        purchases.append(gain.argmax())
         held[gain.argmax()] = True
-    return np.where(weights < 1e-9, 0.0, weights)
 
 
 def in_bounded_groups(holdings: DataFrame) -> GroupedData:
@@ -221,6 +235,26 @@ def in_bounded_groups(holdings: DataFrame) -> GroupedData:
     )
 
 
+def run_trial(trial: Trial, returns: np.ndarray, n_assets: int, target: float | None) -> tuple:
+    """The status and weights of one fit, whether the target held them back, and their daily risk."""
+    unsolved = ([None] * len(returns), None, None)
+    if trial.solve is None:
+        return "ok", [1 / n_assets] * len(returns), None, None
+    moments = training_moments(returns[:, trial.training], n_assets)
+    if moments is None:
+        return "singular", *unsolved
+    try:
+        weights = None if trial.needs_target and target is None else trial.solve(*moments, target)
+    except ArithmeticError:
+        return "unconverged", *unsolved
+    if weights is None:
+        return "infeasible", *unsolved
+
+    means, covariance = moments
+    binds = trial.needs_target and bool(two_funds(means, covariance)[0] @ means < target - MEAN_TOLERANCE)
+    return "ok", weights, binds, math.sqrt(weights @ covariance @ weights)
+
+
 def fit_portfolios(members: DataFrame, series: DataFrame, study: Study, trials: list[Trial]) -> DataFrame:
     """Fit every portfolio in every trial, giving a ``FITS`` row per portfolio, trial and asset.
 
@@ -243,16 +277,7 @@ def fit_portfolios(members: DataFrame, series: DataFrame, study: Study, trials:
 
         fits = []
         for number, (trial, target) in enumerate(zip(trials, targets)):
-            moments = training_moments(returns[:, trial.training], group["n_assets"][0].as_py())
-            weights = trial.solve(*moments, target) if moments and target is not None else None
-            if weights is None:
-                status = "infeasible" if moments else "singular"
-                weights, binds, risk = [None] * len(group), None, None
-            else:
-                means, covariance = moments
-                status = "ok"
-                binds = bool(two_funds(means, covariance)[0] @ means < target - MEAN_TOLERANCE)
-                risk = math.sqrt(weights @ covariance @ weights)
+            status, weights, binds, risk = run_trial(trial, returns, group["n_assets"][0].as_py(), target)
             columns = {
                 "portfolio_id": group["portfolio_id"],
                 "symbol": group["symbol"],
@@ -585,23 +610,30 @@ def strategy_comparison(spark: SparkSession, data_dir: str, study: Study = Study
     """Backtest every portfolio under each rule for choosing weights, on the same held-out days.
 
     It shows what the return target and short selling gain or cost out of sample, next to two rules
-    that ignore the estimated means. A singular portfolio stays unsolved under all of them.
+    that ignore the estimated means. Of those, ``no_target`` needs no benchmark, and ``equal_weight``
+    no covariance either. A portfolio without any asset is ``empty`` under every rule.
     """
     members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
     series = return_vectors(clean_returns(spark, data_dir, study))
 
-    solvers = {
-        "exact_target": solve_exact_target,
-        "floor_target": solve_floor_target,
-        "long_only": solve_long_only,
-        "no_target": lambda means, covariance, target: two_funds(means, covariance)[0],
-        "equal_weight": lambda means, covariance, target: np.full(len(means), 1 / len(means)),
+    def solve_safest(means: np.ndarray, covariance: np.ndarray, target: float | None) -> np.ndarray:
+        return two_funds(means, covariance)[0]
+
+    trials = {
+        "exact_target": Trial.holdout(solve_exact_target, study),
+        "floor_target": Trial.holdout(solve_floor_target, study),
+        "long_only": Trial.holdout(solve_long_only, study),
+        "no_target": Trial.holdout(solve_safest, study, needs_target=False),
+        "equal_weight": Trial.holdout(None, study, needs_target=False),
     }
-    trials = [Trial.holdout(solve, study) for solve in solvers.values()]
+    scores = score_trials(fit_portfolios(members, series, study, list(trials.values())), study)
     return (
-        score_trials(fit_portfolios(members, series, study, trials), study)
-        .withColumn("trial", F.get(F.lit(list(solvers)), "trial"))
-        .withColumnRenamed("trial", "strategy")
+        members.select("portfolio_id")
+        .distinct()
+        .select("portfolio_id", F.posexplode(F.lit(list(trials))).alias("trial", "strategy"))
+        .join(scores, ["portfolio_id", "trial"], "left")
+        .fillna({"status": "empty", "n_days": 0})
+        .drop("trial")
     )
 
 

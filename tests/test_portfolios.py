@@ -142,6 +142,34 @@ def test_long_only_solver_finds_the_best_subset(seed, n_assets, with_ties):
         assert_close(found, expected)
 
 
+@pytest.mark.parametrize("own_risk", [1.0, 1e-3])
+@pytest.mark.parametrize("with_ties", [False, True])
+def test_long_only_weights_of_sixty_assets_cannot_be_improved(own_risk, with_ties):
+    for seed in range(25):
+        random = np.random.default_rng(seed)
+        factors = np.hstack([1 + random.normal(size=(60, 3)) / 3, own_risk * random.normal(size=(60, 80))])
+        covariance = factors @ factors.T * 1e-4
+        excess = (random.integers(-2, 3, 60) if with_ties else random.normal(size=60)) / 1024
+
+        weights = portfolios.solve_long_only(excess, covariance, 0.0)
+
+        # The variance is convex, so it is least if it falls towards no corner of the feasible set.
+        slope, low, high = covariance @ weights, excess < 0, excess > 0
+        share = excess[high] / (excess[high] - excess[low, None])
+        corners = np.append(share * slope[low, None] + (1 - share) * slope[high], slope[excess == 0])
+        assert weights.min() >= 0 and [weights.sum(), weights @ excess] == pytest.approx([1, 0], abs=1e-8)
+        assert corners.min() >= (1 - 1e-7) * (weights @ slope)
+
+
+def test_weights_short_of_the_optimum_are_never_reported():
+    def give_up(means, covariance, target):
+        raise ArithmeticError
+
+    trial = portfolios.Trial(give_up, slice(None), slice(0))
+    status, weights, *_ = portfolios.run_trial(trial, np.random.default_rng(0).normal(size=(2, 9)), 2, 0.0)
+    assert (status, weights) == ("unconverged", [None, None])
+
+
 def test_a_huge_portfolio_and_a_popular_asset_stop_nothing(spark, tmp_path):
     returns = pd.DataFrame(np.random.default_rng(5).normal(0, 0.01, (30, 200))).add_prefix("S")
     returns = returns.rename(columns={"S199": "BENCH"})
@@ -158,7 +186,9 @@ def test_a_huge_portfolio_and_a_popular_asset_stop_nothing(spark, tmp_path):
 
 
 def test_without_a_benchmark_there_is_no_target(spark, awkward):
-    study = replace(awkward.study, benchmark="ABSENT")
+    study = Study(benchmark="ABSENT")
+    strategies = portfolios.strategy_comparison(spark, awkward.folder, study).collect()
+    assert {row.strategy for row in strategies if row.status == "ok"} == {"no_target", "equal_weight"}
 
     statuses = portfolios.portfolio_backtest(spark, awkward.folder, study=study).toPandas()
 
@@ -238,14 +268,18 @@ def test_every_strategy_is_scored_on_the_same_days(spark, awkward):
         "floor_target": floor_weights,
         "long_only": long_weights,
         "no_target": lambda means, covariance, target: floor_weights(means, covariance, -1),
-        "equal_weight": lambda means, covariance, target: np.ones(len(means)) / len(means),
     }
     found = portfolios.strategy_comparison(spark, awkward.folder, awkward.study).collect()
 
-    assert len(found) == len(solvers) * sum(map(bool, awkward.portfolios.values()))
+    assert len(found) == 5 * len(awkward.portfolios)
     for row in found:
         assets = awkward.portfolios[row.portfolio_id]
-        status, weights = fit(awkward.returns.iloc[:-253], assets, solvers[row.strategy])
+        if not assets:
+            assert row[2:] == ("empty", 0, None, None, None)
+            continue
+        status, weights = "ok", np.ones(len(assets)) / len(assets)
+        if row.strategy != "equal_weight":
+            status, weights = fit(awkward.returns.iloc[:-253], assets, solvers[row.strategy])
         assert row.status == status
         assert_close(row[3:], annualize(awkward.returns.iloc[-253:][assets].to_numpy() @ weights))
 
