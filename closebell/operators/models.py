@@ -16,6 +16,13 @@ from closebell.operators.profiling import month_end_prices
 from closebell.sources.folders import ensure_checkpoint_folder
 from closebell.study import Study
 
+# A monthly change this many median absolute deviations from a series' median is taken for a misprint
+# or an unadjusted split. For normal changes that is about five standard deviations.
+JUMP_DEVIATIONS = 7.5
+# What each further parameter of a price model must gain in twice the log-likelihood. A random walk
+# gains that much once in 5,000 times, so even a large market yields few models that fit only noise.
+PARAMETER_PENALTY = 14.0
+
 
 def market_model_holdout(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Regress each asset on the benchmark over the training days, and score the held-out days.
@@ -200,17 +207,23 @@ def risk_profile_clusters(
 def fit_price_models(prices: DataFrame) -> DataFrame:
     """Choose and fit a model of the monthly change in log price for each symbol.
 
-    Three models compete on the Bayesian information criterion: a random walk, a random walk with
-    ``drift``, and an ARIMA(1,1,0) with drift, in which the share ``carry`` of each surprise carries
-    over into the next month (Box and Jenkins, 1970). ``variance`` is that of a month's surprise.
-    A series with under a year of usable changes stays a random walk.
+    Three models compete on their penalised likelihood: a random walk, a random walk with ``drift``,
+    and an ARIMA(1,1,0) with drift, in which the share ``carry`` of each surprise carries over into
+    the next month (Box and Jenkins, 1970). ``variance`` is that of a month's surprise. Jumps are left
+    out of the fit, and a series with under a year of usable changes stays a random walk.
     """
     in_order = Window.partitionBy("symbol").orderBy("trade_date")
+    whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     month_no = 12 * F.year("trade_date") + F.month("trade_date")
     step, n_months, change = F.col("step"), F.col("n_months"), F.col("change")
+    pace, deviation = step / F.sqrt(n_months), F.col("deviation")
+    usual_deviation = F.percentile(deviation, 0.5).over(whole_series)
+    is_jump = (usual_deviation > 0) & (deviation > JUMP_DEVIATIONS * usual_deviation)
     changes = (
         prices.withColumn("step", F.log("price") - F.lag(F.log("price")).over(in_order))
         .withColumn("n_months", month_no - F.lag(month_no).over(in_order))
+        .withColumn("deviation", F.abs(pace - F.percentile(pace, 0.5).over(whole_series)))
+        .withColumn("step", F.when(~is_jump, step))
         .withColumn("change", F.when(n_months == 1, step))
         .withColumn("prev_change", F.lag(change).over(in_order))
     )
@@ -232,11 +245,12 @@ def fit_price_models(prices: DataFrame) -> DataFrame:
 
     def criterion(squared_errors: Column, n_parameters: int) -> Column:
         fit = n * F.log(F.greatest(squared_errors / n, F.lit(1e-20)))
-        return fit + n_parameters * F.log(n)
+        return fit + n_parameters * PARAMETER_PENALTY
 
     arima_errors = F.greatest(syy - slope * F.col("sxy"), F.lit(0.0))
     walk_score, drift_score = criterion(syy + n * mean_change * mean_change, 1), criterion(syy, 2)
-    arima_wins = (F.abs(slope) < 0.99) & (criterion(arima_errors, 3) < F.least(walk_score, drift_score))
+    # The carry has to pay only for itself, since a drift that is mere noise is shrunk away later.
+    arima_wins = (F.abs(slope) < 0.99) & (criterion(arima_errors, 3) < drift_score)
     model = (
         F.when(n < 12, "random_walk")
         .when(arima_wins, "arima_110")
@@ -257,13 +271,18 @@ def fit_price_models(prices: DataFrame) -> DataFrame:
     )
 
 
-def forecast_prices(models: DataFrame, horizon: int) -> DataFrame:
-    """Run each symbol's model for the months after its last price.
+def forecast_prices(models: DataFrame, origin: Column, horizon: int) -> DataFrame:
+    """Run each symbol's model for the months after that of the date ``origin``.
 
-    ``forecast`` is the median of the predicted price. The intervals allow for future surprises and
-    for the error in the estimated drift; a series with a single price has none.
+    ``forecast`` is the median of the predicted price, with the drift shrunk by its share of noise.
+    The intervals allow for future surprises and for the error in the estimated drift; a series with
+    a single price has none. A series without a price in the origin's month ``is_stale``: it may be
+    dead, and its intervals also cover the months since its last price.
     """
-    ahead, carry, drift = F.col("months_ahead"), F.col("carry"), F.col("drift")
+    months_idle = F.months_between(F.last_day(origin), F.last_day("last_date")).cast("int")
+    ahead, carry = F.col("months_ahead") + months_idle, F.col("carry")
+    drift_variance = F.try_divide("variance", F.col("n") * (1 - carry) ** 2)
+    drift = F.col("drift") * F.greatest(1 - F.try_divide(drift_variance, F.col("drift") ** 2), F.lit(0.0))
 
     def lasting_effect(months: Column) -> Column:
         """How far a shock of 1 has moved the log price after so many months."""
@@ -288,8 +307,9 @@ def forecast_prices(models: DataFrame, horizon: int) -> DataFrame:
     return paths.select(
         "symbol",
         "months_ahead",
-        F.last_day(F.add_months("last_date", ahead)).alias("forecast_month"),
+        F.last_day(F.add_months(origin, F.col("months_ahead"))).alias("forecast_month"),
         "model",
+        (months_idle > 0).alias("is_stale"),
         "last_date",
         "last_price",
         "forecast",
@@ -300,7 +320,7 @@ def forecast_prices(models: DataFrame, horizon: int) -> DataFrame:
 def monthly_price_forecast(
     spark: SparkSession, data_dir: str, study: Study = Study(), horizon: int = 12
 ) -> DataFrame:
-    """Forecast every stock's and index's month-end price, with 80% and 95% prediction intervals.
+    """Forecast every stock's and index's month-end price after the study, with 80% and 95% intervals.
 
     A month's price is the mean of its positive prices. See ``fit_price_models`` for the models.
     """
@@ -310,7 +330,7 @@ def monthly_price_forecast(
         .groupBy("symbol", "trade_date")
         .agg(F.avg("adj_close").alias("price"))
     )
-    return forecast_prices(fit_price_models(prices), horizon)
+    return forecast_prices(fit_price_models(prices), F.lit(study.end), horizon)
 
 
 def monthly_forecast_accuracy(
@@ -327,7 +347,8 @@ def monthly_forecast_accuracy(
         .groupBy("symbol", "trade_date")
         .agg(F.avg("adj_close").alias("price"))
     )
-    known = F.col("trade_date") <= F.last_day(F.add_months(F.lit(study.end), -horizon))
+    origin = F.last_day(F.add_months(F.lit(study.end), -horizon))
+    known = F.col("trade_date") <= origin
     actuals = prices.where(~known).withColumn("forecast_month", F.last_day("trade_date"))
 
     price = F.col("price")
@@ -335,7 +356,7 @@ def monthly_forecast_accuracy(
         level: price.between(F.col(f"lower_{level}"), F.col(f"upper_{level}")) for level in (80, 95)
     }
     return (
-        forecast_prices(fit_price_models(prices.where(known)), horizon)
+        forecast_prices(fit_price_models(prices.where(known)), origin, horizon)
         .join(actuals, ["symbol", "forecast_month"])
         .groupBy("model", "months_ahead")
         .agg(

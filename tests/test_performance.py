@@ -1,6 +1,7 @@
 """Performance, risk and market-wide measures, and the models learned from the series."""
 
 import math
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -52,16 +53,21 @@ def test_raw_tables_give_the_same_as_stored_returns(spark, awkward):
     assert_same_rows(from_raw, performance.capm_table(spark, awkward.folder, awkward.study))
 
 
-def test_cleaning_and_analysis_share_one_shuffle(spark, given, capsys):
+def test_cleaning_and_analysis_share_one_scan_and_one_shuffle_by_symbol(spark, given, capsys):
     performance.drawdown_episodes(spark, given.folder).explain()
-    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    plan = capsys.readouterr().out
+
+    # The other shuffle removes repeated rows.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", plan)) == 1
+    assert plan.count("FileScan parquet [ticker") == 1
 
 
 def test_six_months_worked_by_hand(spark, tmp_path):
     returns = pd.DataFrame(
         {"A": [-0.02, 0.03, 0.01, -0.01, 0.04, -0.03], "BENCH": [-0.01, 0.02, 0.01, -0.02, 0.03, -0.01]}
     )
-    study = replace(store_returns(spark, tmp_path, returns), monthly=True)
+    study = store_returns(spark, tmp_path, returns, monthly=True)
     found = {}
     for job in (
         performance.return_stats,
@@ -207,7 +213,30 @@ def test_price_forecast_recognises_each_kind_of_series(spark, simulated_month_en
     assert (np.diff(limits.drop(["ONCE", "FLAT"]), axis=1) > 0).all()
     assert (limits.loc["FLAT"] == 5).all(axis=None)
     assert limits.loc["ONCE"].lower_95.isna().all() and (limits.loc["PATCHY"].forecast == 6).all()
-    assert found.forecast_month.max() == date(2021, 12, 31)
+    assert (found.forecast_month.min(), found.forecast_month.max()) == (date(2021, 1, 31), date(2021, 12, 31))
+    assert set(found.symbol[found.is_stale]) == {"ONCE", "PATCHY"}
+
+
+def test_misprints_and_splits_leave_a_forecast_alone(spark, tmp_path):
+    calendar = calendar_rows(date(2015, 1, 1), date(2020, 12, 31))
+    month_ends = list({(day.year, day.month): day for day in open_days(calendar)}.values())
+    sound, months = np.exp(np.random.default_rng(5).normal(0, 0.05, 72).cumsum()), np.arange(72)
+    series = {
+        "A": sound, "B": sound * np.where(months % 20 == 9, 10, 1), "C": sound / np.where(months < 30, 5, 1)
+    }
+    quotes = [row for name, prices in series.items() for row in quote_rows(name, month_ends, prices.tolist())]
+    folder = write_market(tmp_path, eod_quotes=quotes, custom_calendar=calendar)
+
+    found = models.monthly_price_forecast(spark, folder).orderBy("symbol", "months_ahead").toPandas()
+
+    limits = found[["lower_95", "forecast", "upper_95"]].to_numpy().reshape(3, -1)
+    assert set(found.model) == {"random_walk"}
+    np.testing.assert_allclose(limits[1:], limits[[0, 0]], rtol=0.03)
+
+
+@pytest.mark.parametrize("job", [models.volatility_forecast, models.risk_profile_clusters])
+def test_a_model_is_the_same_when_fitted_again_from_other_files(spark, awkward, job):
+    assert_same_rows(job(spark, awkward.folder), job(spark, awkward.folder, awkward.study))
 
 
 def test_price_forecast_holds_on_unseen_months(spark, simulated_month_ends):
