@@ -2,7 +2,8 @@
 
 A quote's key is its ticker and trade date. Messages arrive out of order and sometimes twice, so
 every job lets the message with the latest ``issued_at``, then the highest ``update_id``, win.
-That makes applying the same messages again harmless.
+The winners are stored with the tables. So messages may be split over runs in any order, applying
+them again is harmless, and quotes that land after their correction still get it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 from closebell.functions.measures import finite
 from closebell.functions.partitioning import add_first_position, number_rows
 from closebell.sources import schemas
-from closebell.sources.folders import ensure_checkpoint_folder, latest_version, next_version, scratch_folder
+from closebell.sources.folders import ensure_checkpoint_folder, next_version, scratch_folder
+from closebell.sources.store import Store, describe_files
+
+WINNING_MESSAGES = (
+    "ticker string, trade_date date, issued_at timestamp_ntz, update_id bigint, "
+    "is_present boolean, adj_close double"
+)
 
 # One row per key. It remembers what the feed delivered and which message it last obeyed. A
 # withdrawn quote stays as a row that is not present, so an older message cannot revive it.
@@ -41,6 +48,20 @@ def winning_messages(updates: DataFrame) -> DataFrame:
     )
 
 
+def remember_messages(store: Store, table: str, updates: DataFrame) -> DataFrame:
+    """Merge the messages into a job's table of ``WINNING_MESSAGES``, and return those that changed it."""
+    key = ["ticker", "trade_date"]
+    precedence = F.struct("issued_at", "update_id")
+    stored = store.read(table, WINNING_MESSAGES).select(*key, precedence.alias("to_beat"))
+    news = (
+        winning_messages(updates)
+        .join(stored, key, "left")
+        .where(F.col("to_beat").isNull() | (precedence > F.col("to_beat")))
+        .drop("to_beat")
+    )
+    return store.upsert(table, news, key)
+
+
 def delivered_prices(quotes: DataFrame) -> DataFrame:
     """``CURRENT_PRICES`` before any message: each key's latest delivery, then its highest price."""
     delivery = F.struct("loaded_at", finite("adj_close").alias("adj_close"))
@@ -61,21 +82,17 @@ def delivered_prices(quotes: DataFrame) -> DataFrame:
     )
 
 
-def merge_messages(prices: DataFrame, updates: DataFrame) -> DataFrame:
-    """``CURRENT_PRICES`` after the messages have updated, inserted and withdrawn their keys.
-
-    Only the keys with a message are compared. All other rows pass through as they are.
-    """
+def merge_messages(prices: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``CURRENT_PRICES`` rows of the winning messages' keys: updated, inserted or withdrawn."""
     key = ["ticker", "trade_date"]
-    winners = winning_messages(updates)
-    if updates.count() <= MAX_BROADCAST_MESSAGES:
-        winners = F.broadcast(winners)
-    untouched = prices.join(winners, key, "left_anti")
+    keys = winners.select(key)
+    if winners.count() <= MAX_BROADCAST_MESSAGES:
+        keys = F.broadcast(keys)
 
     # A row that has obeyed no message yet has a null issued_at, which loses against any message.
     state = F.struct("issued_at", "update_id", "is_present", "adj_close")
-    touched = (
-        prices.join(winners, key, "left_semi")
+    return (
+        prices.join(keys, key, "left_semi")
         .unionByName(winners.withColumn("was_present", F.lit(False)), allowMissingColumns=True)
         .groupBy(*key)
         .agg(
@@ -85,32 +102,35 @@ def merge_messages(prices: DataFrame, updates: DataFrame) -> DataFrame:
         )
         .select(*key, "was_present", "old_adj_close", "state.*")
     )
-    return untouched.unionByName(touched)
 
 
 def quote_price_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite the prices in the stored table ``quotes`` wherever a message matches a row.
 
     No row is added or removed: a withdrawal or a null price sets the price to null. The table is
-    filled from the delivered quotes if it does not exist yet.
+    filled from the delivered quotes at first, and again whenever their files have changed.
     """
-    out_dir = out_dir or scratch_folder(spark, "price-update")
+    store = Store(spark, out_dir or scratch_folder(spark, "price-update"))
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     updates = spark.read.schema(schemas.QUOTE_UPDATES).parquet(f"{data_dir}/quote_updates.parquet")
 
-    table, table_schema = f"{out_dir}/quotes", f"{schemas.QUOTES}, updated boolean"
-    if latest_version(spark, table) is None:
+    table_schema, source = f"{schemas.QUOTES}, updated boolean, row_no bigint", describe_files(quotes)
+    if store.notes.get("quotes") != source:
         delivered = quotes.withColumns({"adj_close": finite("adj_close"), "updated": F.lit(False)})
-        delivered.write.parquet(next_version(spark, table))
-    stored = spark.read.schema(table_schema).parquet(latest_version(spark, table))
+        numbered = delivered.withColumn("row_no", F.monotonically_increasing_id())
+        numbered.write.parquet(store.new_version("quotes"))
+        store.notes["quotes"] = source
+    stored = store.read("quotes", table_schema)
 
     key = ["ticker", "trade_date"]
-    winners = winning_messages(updates).withColumnRenamed("adj_close", "new_price")
-    if updates.count() <= MAX_BROADCAST_MESSAGES:
+    remember_messages(store, "price_messages", updates)
+    winners = store.read("price_messages", WINNING_MESSAGES).withColumnRenamed("adj_close", "new_price")
+    if winners.count() <= MAX_BROADCAST_MESSAGES:
         joined = stored.join(F.broadcast(winners), key, "left")
     else:
         # Every copy of a quote must stay, so the keys with the most copies are salted instead of
-        # aggregated. A sample finds them, and gives each one salt value per sampled row.
+        # aggregated. A sample finds them, and gives each one salt value per sampled row. No key
+        # beyond the largest 10,000 can hold more than a ten-thousandth of the rows.
         hashed = stored.withColumn("key_hash", F.xxhash64(*key))
         ensure_checkpoint_folder(spark)
         crowded = F.broadcast(
@@ -128,9 +148,8 @@ def quote_price_update(spark: SparkSession, data_dir: str, out_dir: str | None =
             .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         )
         joined = (
-            hashed.withColumn("row_hash", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-            .join(crowded, "key_hash", "left")
-            .withColumn("salt", F.pmod("row_hash", n_salts))
+            hashed.join(crowded, "key_hash", "left")
+            .withColumn("salt", F.pmod(F.xxhash64("row_no"), n_salts))
             .join(copies, [*key, "salt"], "left")
         )
 
@@ -140,37 +159,42 @@ def quote_price_update(spark: SparkSession, data_dir: str, out_dir: str | None =
         "trade_date",
         F.when(matched, F.col("new_price")).otherwise(F.col("adj_close")).alias("adj_close"),
         "loaded_at",
-        (F.col("updated") | matched).alias("updated"),
+        matched.alias("updated"),
+        "row_no",
     )
-
-    path = next_version(spark, table)
-    corrected.write.parquet(path)
-    return spark.read.schema(table_schema).parquet(path)
+    corrected.write.parquet(store.new_version("quotes"))
+    store.commit()
+    return store.read("quotes", table_schema).drop("row_no")
 
 
 def quote_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the messages into the keyed table ``current_prices`` and return its present quotes.
 
     ``origin`` tells whether a quote was kept as delivered, updated or inserted. Quotes and
-    messages without a key go to ``quarantined_quotes`` and ``quarantined_messages``.
+    messages without a key go to ``quarantined_quotes`` and ``quarantined_messages``. Only the keys
+    with a message are written, unless the files of the delivered quotes have changed.
     """
-    out_dir = out_dir or scratch_folder(spark, "upsert")
+    store = Store(spark, out_dir or scratch_folder(spark, "upsert"))
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     updates = spark.read.schema(schemas.QUOTE_UPDATES).parquet(f"{data_dir}/quote_updates.parquet")
 
-    table = f"{out_dir}/current_prices"
+    key, source = ["ticker", "trade_date"], describe_files(quotes)
     lacks_key = F.col("ticker").isNull() | F.col("trade_date").isNull()
-    if latest_version(spark, table) is None:
-        quotes.where(lacks_key).write.parquet(next_version(spark, f"{out_dir}/quarantined_quotes"))
-        delivered_prices(quotes).write.parquet(next_version(spark, table))
-    stored = spark.read.schema(CURRENT_PRICES).parquet(latest_version(spark, table))
-
-    updates.where(lacks_key).write.parquet(next_version(spark, f"{out_dir}/quarantined_messages"))
-    path = next_version(spark, table)
-    merge_messages(stored, updates).write.parquet(path)
-
-    merged = spark.read.schema(CURRENT_PRICES).parquet(path)
-    schemas.require_key(merged, ["ticker", "trade_date"], "the merged price table")
+    pending = remember_messages(store, "upserted_messages", updates)
+    if store.notes.get("current_prices") != source:
+        quotes.where(lacks_key).write.parquet(store.new_version("quarantined_quotes"))
+        delivered_prices(quotes).write.parquet(store.new_version("current_prices"))
+        store.notes["current_prices"] = source
+        pending = store.read("upserted_messages", WINNING_MESSAGES)
+
+    quarantined = store.read("quarantined_messages", schemas.QUOTE_UPDATES)
+    quarantined = quarantined.unionByName(updates.where(lacks_key)).distinct()
+    quarantined.write.parquet(store.new_version("quarantined_messages"))
+    store.upsert("current_prices", merge_messages(store.read("current_prices", CURRENT_PRICES), pending), key)
+
+    merged = store.read("current_prices", CURRENT_PRICES)
+    schemas.require_key(merged, key, "the merged price table")
+    store.commit()
     origin = (
         F.when(F.col("update_id").isNull(), "kept")
         .when(F.col("was_present"), "updated")

@@ -5,6 +5,7 @@ alone, so a threshold can be tried before the warehouse is rebuilt with it.
 """
 
 from dataclasses import replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,25 +14,36 @@ from closebell.functions.measures import finite
 from closebell.functions.partitioning import number_rows
 from closebell.operators.cleaning import clean_returns, pool_prices
 from closebell.plans.warehouse import (
+    INCOMPLETE_REASON,
+    OUTLIER_REASON,
     clean_prices,
+    count_copies,
     find_exclusions,
     find_incomplete,
     highest_gains,
     pair_prices,
 )
 from closebell.sources import schemas
-from closebell.sources.calendars import link_trading_days, trading_days
+from closebell.sources.calendars import (
+    LINKED_CALENDAR,
+    build_market_calendars,
+    link_trading_days,
+    trading_days,
+)
+from closebell.sources.folders import scratch_folder
+from closebell.sources.store import Store
 from closebell.study import Study
 
 
-def summarize_daily_returns(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+def summarize_daily_returns(prices: DataFrame, calendar: DataFrame, *market: str) -> DataFrame:
     """Per symbol and day, the count, sum and extremes of the returns that ``pair_prices`` gives.
 
     Two days with many conflicting prices form many pairs, but these figures follow from a few
-    totals of each day. No pair is formed, and the window sees one row per symbol and day.
+    totals of each day. No pair is formed, and the window sees one row per symbol and day. With a
+    market column, the table holds several calendars, and the figures are given under each.
     """
-    days = link_trading_days(calendar).select(
-        F.col("cal_date").alias("trade_date"), "trading", "prev_trading_day"
+    days = link_trading_days(calendar, *market).select(
+        *market, F.col("cal_date").alias("trade_date"), "trading", "prev_trading_day"
     )
     price = F.col("adj_close")
     positive, negative = F.when(price > 0, price), F.when(price < 0, price)
@@ -48,11 +60,12 @@ def summarize_daily_returns(prices: DataFrame, calendar: DataFrame) -> DataFrame
             F.sum(inverse).alias("sum_inverses"),
             F.array(F.min(negative), F.max(negative), F.min(positive), F.max(positive)).alias("divisors"),
         )
-        .join(F.broadcast(days), "trade_date")
+        .join(days if market else F.broadcast(days), "trade_date")
     )
 
     # The base is the symbol's latest earlier trading day, if that is the calendar's previous one.
-    earlier = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    by_date = Window.partitionBy(*market, "symbol").orderBy("trade_date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     as_base = F.struct("trade_date", "n_rows", "n_inverses", "sum_inverses", "divisors")
     base = F.last(F.when(F.col("trading") == 1, as_base), ignorenulls=True).over(earlier)
     paired = daily.withColumn("base", base).where(F.col("base.trade_date") == F.col("prev_trading_day"))
@@ -61,6 +74,7 @@ def summarize_daily_returns(prices: DataFrame, calendar: DataFrame) -> DataFrame
     corners = [F.col(end) / F.col("base.divisors")[place] for end in ("low", "high") for place in range(4)]
     n_returns = F.col("n_prices") * F.col("base.n_inverses")
     return paired.select(
+        *market,
         "symbol",
         "trade_date",
         (F.col("n_rows") * F.col("base.n_rows")).alias("n_pairs"),
@@ -118,9 +132,9 @@ def ranked_returns(spark: SparkSession, data_dir: str, study: Study = Study()) -
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
 
-    prices = pool_prices(quotes, indices, (study.start, study.end)).distinct()
-    incomplete = find_incomplete(quotes, "ticker", calendar, study)
-    pairs = pair_prices(prices.join(incomplete, "symbol", "left_anti"), calendar)
+    counted = count_copies(quotes, indices, study)
+    incomplete = find_incomplete(counted, "symbol", calendar, study)
+    pairs = pair_prices(counted.join(incomplete, "symbol", "left_anti").checkpoint(), calendar)
     order = [
         F.desc_nulls_first("ret"),
         F.asc("symbol"),
@@ -208,6 +222,60 @@ def screen_sensitivity(
     )
 
 
+def market_calendar_screen(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
+    """Build and import every market's calendar, and screen all prices under each of them.
+
+    Stores ``market_calendars``, ``market_standings`` and ``market_exclusions``, and returns each
+    symbol's reason or the number and the highest of its returns in each market.
+    """
+    store = Store(spark, out_dir or scratch_folder(spark, "market-screen"))
+    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
+    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
+
+    from_csv = build_market_calendars(spark, data_dir, store.folder, study)
+    from_csv.write.parquet(store.new_version("market_calendars"))
+    calendars = store.read("market_calendars", f"market string, {LINKED_CALENDAR}")
+    schemas.require_key(calendars, ["market", "cal_date"], "the market calendars")
+    calendars = calendars.where(F.col("cal_date").between(study.start, study.end))
+
+    # Every market has a row for every day, so a symbol meets each of them once on its first day.
+    counted = count_copies(quotes, indices, study)
+    n_days = F.count_if(F.col("trading") == 1).over(Window.partitionBy("market"))
+    symbols = (
+        counted.groupBy("symbol")
+        .agg(F.sum("n_copies").alias("n_quotes"), F.min("trade_date").alias("cal_date"))
+        .join(calendars.select("market", "cal_date", n_days.alias("trading_days")), "cal_date")
+    )
+    returns = (
+        summarize_daily_returns(counted, calendars, "market")
+        .groupBy("market", "symbol")
+        .agg(F.sum("n_pairs").alias("n_pairs"), F.max("max_ret").alias("max_ret"))
+    )
+
+    required_rows = F.lit(Decimal(str(study.min_complete))) * F.col("trading_days")
+    is_incomplete = (F.col("n_quotes") > 0) & (F.col("n_quotes") < required_rows)
+    reason = F.when(is_incomplete, INCOMPLETE_REASON.format(100 * (1 - study.min_complete))).when(
+        F.col("max_ret") > study.max_return, OUTLIER_REASON.format(100 * study.max_return)
+    )
+    standings = symbols.join(returns, ["market", "symbol"], "left").select(
+        "market",
+        "symbol",
+        "trading_days",
+        reason.alias("reason"),
+        F.zeroifnull(F.when(reason.isNull(), F.col("n_pairs"))).alias("return_rows"),
+        F.when(reason.isNull(), F.col("max_ret")).alias("max_ret"),
+    )
+    path = store.new_version("market_standings")
+    standings.write.parquet(path)
+    stored = spark.read.schema(standings.schema).parquet(path)
+    excluded = stored.where(F.col("reason").isNotNull()).select("market", "symbol", "reason")
+    excluded.write.parquet(store.new_version("market_exclusions"))
+    store.commit()
+    return stored
+
+
 def return_exclusion_review(
     spark: SparkSession, data_dir: str, study: Study = Study(), reason_prefix: str = "Return"
 ) -> DataFrame:
@@ -218,7 +286,8 @@ def return_exclusion_review(
     prior = spark.read.schema(schemas.PRIOR_EXCLUSIONS).parquet(f"{data_dir}/prior_exclusions.parquet")
 
     by_hand = prior.withColumnRenamed("ticker", "symbol")
-    screened = find_exclusions(quotes, indices, calendar, study).join(by_hand, "symbol", "left_anti")
+    counted = count_copies(quotes, indices, study)
+    screened = find_exclusions(counted, calendar, study).join(by_hand, "symbol", "left_anti")
     ranges = (
         quotes.where(F.col("trade_date").between(study.start, study.end))
         .groupBy(F.col("ticker").alias("symbol"))

@@ -8,34 +8,57 @@ The tables depend on each other in this order::
 
 A symbol is excluded if it has too few quotes or an unbelievable gain. A return compares a price
 with the price of the calendar's previous trading day; a gap is never bridged, and conflicting
-prices are all kept. Each table is versioned (``closebell.sources.folders``), so any job here can
-be stopped and run again without losing or doubling a row.
+prices are all kept. A job publishes the first three tables together, after its last write
+(``closebell.sources.store``), so it can be stopped at any point and run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.functions.partitioning import number_rows
+from closebell.operators import corrections
 from closebell.operators.cleaning import pool_prices
-from closebell.operators.corrections import MAX_BROADCAST_MESSAGES, winning_messages
 from closebell.sources import schemas
-from closebell.sources.calendars import (
-    LINKED_CALENDAR,
-    complete_calendar,
-    link_trading_days,
-    trading_days,
-)
-from closebell.sources.folders import latest_version, next_version, scratch_folder
+from closebell.sources.calendars import LINKED_CALENDAR, complete_calendar, link_trading_days, trading_days
+from closebell.sources.folders import ensure_checkpoint_folder, latest_version, next_version, scratch_folder
+from closebell.sources.store import Store, describe_files
 from closebell.study import Study
 
 EXCLUSIONS = "symbol string, reason string"
 PRICES = "symbol string, trade_date date, adj_close double"
 RETURNS = "symbol string, trade_date date, ret double"
+CORRECTED_STANDINGS = (
+    "ticker string, old_reason string, new_reason string, old_price_rows bigint, new_price_rows bigint, "
+    "old_return_rows bigint, new_return_rows bigint, new_avg_ret double"
+)
+SNAPSHOTS = {"prices": PRICES, "returns": RETURNS}
+
+# These only shape the plans: how many prices of a symbol and month share a join key, and how many
+# symbols may be broadcast.
+PRICES_PER_SALT = 256
+MAX_BROADCAST_SYMBOLS = 1_000_000
 
 # The reasons stored in the exclusion list, each with its threshold in percent.
 INCOMPLETE_REASON = "More than {:g}% missing"
 OUTLIER_REASON = "Return higher than {:g}%"
 
 
+def count_copies(quotes: DataFrame, indices: DataFrame, study: Study) -> DataFrame:
+    """The period's distinct prices, with ``n_copies``: how often each stands among the quotes.
+
+    This is a job's only scan of the quotes. Both screens and the price snapshot start from it.
+    """
+    ensure_checkpoint_folder(quotes.sparkSession)
+    period = (study.start, study.end)
+    stocks = pool_prices(quotes, indices.limit(0), period).withColumn("is_quote", F.lit(True))
+    return (
+        stocks.unionByName(pool_prices(quotes.limit(0), indices, period), allowMissingColumns=True)
+        .groupBy("symbol", "trade_date", "adj_close")
+        .agg(F.count("is_quote").alias("n_copies"))
+        .checkpoint()
+    )
+
+
 def find_incomplete(rows: DataFrame, symbol: str, calendar: DataFrame, study: Study) -> DataFrame:
     """``EXCLUSIONS`` for the symbols that have too few rows in the period.
 
@@ -49,7 +72,7 @@ def find_incomplete(rows: DataFrame, symbol: str, calendar: DataFrame, study: St
         rows.where(F.col(symbol).isNotNull() & F.col("trade_date").between(study.start, study.end))
         .groupBy(F.col(symbol).alias("symbol"))
         .agg(n_rows.alias("n_rows"))
-        .where(F.col("n_rows") < required_rows)
+        .where(F.col("n_rows").between(1, required_rows - 1))
         .select("symbol", F.lit(reason).alias("reason"))
     )
 
@@ -87,32 +110,93 @@ def find_outliers(prices: DataFrame, calendar: DataFrame, study: Study) -> DataF
     )
 
 
-def find_exclusions(
-    quotes: DataFrame, indices: DataFrame, calendar: DataFrame, study: Study
-) -> DataFrame:
-    """Both screens: the incomplete tickers, and the outliers among all other symbols."""
-    incomplete = find_incomplete(quotes, "ticker", calendar, study)
-    outliers = find_outliers(pool_prices(quotes, indices, (study.start, study.end)), calendar, study)
+def find_exclusions(counted: DataFrame, calendar: DataFrame, study: Study) -> DataFrame:
+    """Both screens on the result of ``count_copies``: incomplete tickers, and outliers among the rest."""
+    incomplete = find_incomplete(counted, "symbol", calendar, study)
+    outliers = find_outliers(counted, calendar, study)
     return incomplete.unionByName(outliers.join(incomplete, "symbol", "left_anti"))
 
 
 def pair_prices(prices: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each price beside each of the symbol's prices on the previous trading day, with ``ret``."""
+    """Each price beside each of the symbol's prices on the previous trading day, with ``ret``.
+
+    Two days with k prices each form k * k pairs from little input, so adaptive execution would not
+    split them. A symbol's month with very many prices is therefore salted: each later price takes one
+    salt, and each earlier price all of them. ``prices`` is read three times, so it should be stored.
+    """
+    ensure_checkpoint_folder(prices.sparkSession)
     days = link_trading_days(calendar).select(
         F.col("cal_date").alias("trade_date"), F.col("prev_trading_day").alias("prev_date")
     )
+    month = F.trunc("prev_date", "month")
+    later = prices.join(F.broadcast(days), "trade_date").withColumn("month", month)
     earlier = prices.select(
         "symbol", F.col("trade_date").alias("prev_date"), F.col("adj_close").alias("prev_adj_close")
+    ).withColumn("month", month)
+
+    crowded = (
+        later.groupBy("symbol", "month")
+        .agg(F.ceil(F.count("*") / PRICES_PER_SALT).alias("n_salts"))
+        .where(F.col("n_salts") > 1)
+        .checkpoint()
     )
+    n_crowded = crowded.count()
+    if n_crowded <= MAX_BROADCAST_SYMBOLS:
+        crowded = F.broadcast(crowded)
+    later, earlier = (side.join(crowded, ["symbol", "month"], "left") for side in (later, earlier))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    copies = earlier.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+    key = ["symbol", "prev_date", "salt"]
+    later = later.withColumn("salt", F.pmod(F.xxhash64("adj_close"), n_salts))
+    if n_crowded:
+        # A fixed number of partitions keeps Spark from merging the salts again for being small.
+        later = later.repartition(int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
     # Prices compress so well that Spark would take a large stored snapshot for a small one.
     return (
-        prices.join(F.broadcast(days), "trade_date")
-        .join(earlier.hint("merge"), ["symbol", "prev_date"])
+        later.join(copies.hint("merge"), key)
         .select("symbol", "trade_date", "adj_close", "prev_date", "prev_adj_close")
         .withColumn("ret", F.try_divide("adj_close", "prev_adj_close") - 1)
     )
 
 
+def refresh_exclusions(store: Store, counted: DataFrame, calendar: DataFrame, study: Study) -> None:
+    """Write the incomplete tickers as a new ``exclusions`` table, then append the outliers."""
+    path = store.new_version("exclusions")
+    find_incomplete(counted, "symbol", calendar, study).write.parquet(path)
+    incomplete = store.read("exclusions", EXCLUSIONS)
+    outliers = find_outliers(counted, calendar, study).join(incomplete, "symbol", "left_anti")
+    outliers.write.parquet(path, mode="append")
+    schemas.require_key(store.read("exclusions", EXCLUSIONS), ["symbol"], "the exclusion list")
+    store.notes.pop("built_from", None)
+
+
+def refresh_prices(store: Store, counted: DataFrame) -> None:
+    """Write the snapshot ``prices``: all symbols that the stored exclusions do not list.
+
+    Both snapshots are sorted by symbol and date, within and across their files. Parquet's statistics
+    thus lead a lookup to the few pages that hold its symbol.
+    """
+    (
+        counted.join(store.read("exclusions", EXCLUSIONS), "symbol", "left_anti")
+        .select("symbol", "trade_date", "adj_close")
+        .orderBy("symbol", "trade_date", "adj_close")
+        .write.parquet(store.new_version("prices"))
+    )
+    store.notes.pop("built_from", None)
+
+
+def refresh_returns(store: Store, calendar: DataFrame) -> None:
+    """Write the snapshot ``returns`` from the stored prices."""
+    (
+        pair_prices(store.read("prices", PRICES), calendar)
+        .select("symbol", "trade_date", "ret")
+        .orderBy("symbol", "trade_date", "ret")
+        .write.parquet(store.new_version("returns"))
+    )
+
+
 def export_snapshot(
     snapshot: DataFrame, calendar: DataFrame, study: Study, table: str, month_ends_only: bool = False
 ) -> DataFrame:
@@ -157,22 +241,15 @@ def count_rows_per_symbol(tables: dict[str, DataFrame]) -> DataFrame:
 def exclusion_list(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
-    """Store the incomplete tickers as the table ``exclusions``, then append the outliers."""
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
+    """Store the table ``exclusions``: the incomplete tickers, then the outliers."""
+    store = Store(spark, out_dir or scratch_folder(spark, "warehouse"))
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
 
-    path = next_version(spark, f"{out_dir}/exclusions")
-    find_incomplete(quotes, "ticker", calendar, study).write.parquet(path)
-    incomplete = spark.read.schema(EXCLUSIONS).parquet(path)
-
-    outliers = find_outliers(pool_prices(quotes, indices, (study.start, study.end)), calendar, study)
-    outliers.join(incomplete, "symbol", "left_anti").write.mode("append").parquet(path)
-
-    exclusions = spark.read.schema(EXCLUSIONS).parquet(path)
-    schemas.require_key(exclusions, ["symbol"], "the exclusion list")
-    return exclusions
+    refresh_exclusions(store, count_copies(quotes, indices, study), calendar, study)
+    store.commit()
+    return store.read("exclusions", EXCLUSIONS)
 
 
 def exclusion_list_merge(
@@ -183,31 +260,27 @@ def exclusion_list_merge(
     Here indices are screened for completeness too. An entry that is already listed is never
     changed, and ``origin`` tells which source put a symbol on the list.
     """
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
+    store = Store(spark, out_dir or scratch_folder(spark, "warehouse"))
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
     prior = spark.read.schema(schemas.PRIOR_EXCLUSIONS).parquet(f"{data_dir}/prior_exclusions.parquet")
 
-    table, table_schema = f"{out_dir}/standing_exclusions", f"{EXCLUSIONS}, origin string"
-    if latest_version(spark, table) is None:
-        by_hand = prior.select(F.col("ticker").alias("symbol"), "reason", F.lit("prior").alias("origin"))
-        by_hand.write.parquet(next_version(spark, table))
-    path = latest_version(spark, table)
-    standing = spark.read.schema(table_schema).parquet(path)
-
-    screened = find_exclusions(quotes, indices, calendar, study).withColumn("origin", F.lit("screen"))
-    thin_indices = find_incomplete(indices, "symbol", calendar, study)
-    findings = screened.join(thin_indices.withColumnRenamed("reason", "index_reason"), "symbol", "full")
-    additions = findings.join(standing, "symbol", "left_anti").select(
+    by_hand = prior.select(F.col("ticker").alias("symbol"), "reason", F.lit("prior").alias("origin"))
+    screened = find_exclusions(count_copies(quotes, indices, study), calendar, study)
+    thin_indices = find_incomplete(indices, "symbol", calendar, study).toDF("symbol", "index_reason")
+    findings = screened.join(thin_indices, "symbol", "full").select(
         "symbol",
         F.coalesce("reason", "index_reason").alias("reason"),
-        F.coalesce("origin", F.lit("index_screen")).alias("origin"),
+        F.when(F.col("reason").isNotNull(), "screen").otherwise("index_screen").alias("origin"),
     )
-    additions.write.mode("append").parquet(path)
 
-    merged = spark.read.schema(table_schema).parquet(path)
+    table, table_schema = "standing_exclusions", f"{EXCLUSIONS}, origin string"
+    for entries in (by_hand, findings):
+        store.upsert(table, entries.join(store.read(table, table_schema), "symbol", "left_anti"), ["symbol"])
+    merged = store.read(table, table_schema)
     schemas.require_key(merged, ["symbol"], "the standing exclusion list")
+    store.commit()
     return merged
 
 
@@ -215,29 +288,40 @@ def clean_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Refresh the exclusions, then the snapshot ``prices``: the other symbols' distinct prices."""
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
+    store = Store(spark, out_dir or scratch_folder(spark, "warehouse"))
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
+    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
+
+    counted = count_copies(quotes, indices, study)
+    refresh_exclusions(store, counted, calendar, study)
+    refresh_prices(store, counted)
+    store.commit()
+    return store.read("prices", PRICES)
 
-    exclusions = exclusion_list(spark, data_dir, out_dir, study)
-    prices = pool_prices(quotes, indices, (study.start, study.end)).distinct()
 
-    path = next_version(spark, f"{out_dir}/prices")
-    prices.join(exclusions, "symbol", "left_anti").write.parquet(path)
-    return spark.read.schema(PRICES).parquet(path)
+def describe_build(quotes: DataFrame, indices: DataFrame, calendar: DataFrame, study: Study) -> list:
+    """The files and settings that the three tables depend on, as noted under ``built_from``."""
+    settings = [str(study.start), str(study.end), study.min_complete, study.max_return]
+    return [describe_files(quotes, indices, calendar), *settings]
 
 
 def calendar_returns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
-    """Refresh the snapshot ``prices``, then derive the snapshot ``returns`` from it."""
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
+    """Refresh the exclusions and the snapshot ``prices``, then derive the snapshot ``returns`` from it."""
+    store = Store(spark, out_dir or scratch_folder(spark, "warehouse"))
+    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
+    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-    prices = clean_prices(spark, data_dir, out_dir, study)
 
-    path = next_version(spark, f"{out_dir}/returns")
-    pair_prices(prices, calendar).select("symbol", "trade_date", "ret").write.parquet(path)
-    return spark.read.schema(RETURNS).parquet(path)
+    counted = count_copies(quotes, indices, study)
+    find_exclusions(counted, calendar, study).write.parquet(store.new_version("exclusions"))
+    refresh_prices(store, counted)
+    refresh_returns(store, calendar)
+    store.notes |= {"built_from": describe_build(quotes, indices, calendar, study), "corrected": False}
+    store.commit()
+    return store.read("returns", RETURNS)
 
 
 def export_daily_prices(
@@ -271,47 +355,162 @@ def export_daily_returns(
     return export_snapshot(returns, calendar, study, f"{out_dir}/export_daily_returns")
 
 
-def build_snapshots(
-    quotes: DataFrame, indices: DataFrame, calendar: DataFrame, out_dir: str, study: Study
-) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Build ``exclusions``, ``prices`` and ``returns`` in two passes, and return both states.
+def write_exports(store: Store, calendar: DataFrame, study: Study) -> dict[str, DataFrame]:
+    """Write all three exports from the stored snapshots, and return the rows of their CSV files."""
+    prices, returns = store.read("prices", PRICES), store.read("returns", RETURNS)
+    return {
+        name: export_snapshot(snapshot, calendar, study, f"{store.folder}/export_{name}", month_ends_only)
+        for name, snapshot, month_ends_only in (
+            ("daily_prices", prices, False),
+            ("monthly_prices", prices, True),
+            ("daily_returns", returns, False),
+        )
+    }
+
+
+def snapshot_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
+    """Export the snapshots as they are stored, and account for every day in the CSV files.
 
-    The first pass leaves out only the incomplete tickers, which keeps the suspect returns on
-    record. The second adds the outliers found among those returns and refreshes the prices, then
-    the returns. A symbol's returns depend on its own prices alone, so the refresh only has to
-    drop symbols, and it cannot bring up new outliers.
+    Only the calendar is read from ``data_dir``, unless ``out_dir`` holds no snapshots yet.
     """
-    spark = quotes.sparkSession
-    first, final = {}, {}
+    out_dir = out_dir or scratch_folder(spark, "warehouse")
+    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
+    if "returns" not in Store(spark, out_dir).tables:
+        calendar_returns(spark, data_dir, out_dir, study)
+
+    exported = None
+    for name, rows in write_exports(Store(spark, out_dir), calendar, study).items():
+        rows = rows.toDF("symbol", "trade_date", "value").withColumn("export_name", F.lit(name))
+        exported = rows if exported is None else exported.unionByName(rows)
+    return exported.groupBy("export_name", "trade_date").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("symbol").alias("n_symbols"),
+        F.count("value").alias("n_values"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+
 
-    path = next_version(spark, f"{out_dir}/exclusions")
-    find_incomplete(quotes, "ticker", calendar, study).write.parquet(path)
-    first["exclusions"] = spark.read.schema(EXCLUSIONS).parquet(path)
+def look_up(spark: SparkSession, out_dir: str, symbol: str) -> DataFrame:
+    """One symbol's rows in both stored snapshots, numbered in each by date and then ``amount``."""
+    store, found = Store(spark, out_dir), None
+    for name, schema in SNAPSHOTS.items():
+        rows = store.read(name, schema).toDF("symbol", "trade_date", "amount")
+        rows = rows.where(F.col("symbol") == symbol).withColumn("snapshot_name", F.lit(name))
+        numbered = number_rows(rows, ["trade_date", F.asc_nulls_last("amount")])
+        found = numbered if found is None else found.unionByName(numbered)
+    return found.select("snapshot_name", "symbol", F.col("position").alias("place"), "trade_date", "amount")
 
-    path = next_version(spark, f"{out_dir}/prices")
-    prices = pool_prices(quotes, indices, (study.start, study.end)).distinct()
-    prices.join(first["exclusions"], "symbol", "left_anti").write.parquet(path)
-    first["prices"] = spark.read.schema(PRICES).parquet(path)
 
-    path = next_version(spark, f"{out_dir}/returns")
-    pair_prices(first["prices"], calendar).select("symbol", "trade_date", "ret").write.parquet(path)
-    first["returns"] = spark.read.schema(RETURNS).parquet(path)
+def snapshot_lookup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
+    """Spot-check the snapshots: look up the benchmark, the most held stock, and an outlier that is gone.
 
-    outliers = (
-        first["returns"]
+    The snapshots are built first if ``out_dir`` holds none.
+    """
+    out_dir = out_dir or scratch_folder(spark, "warehouse")
+    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
+    members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
+    if "returns" not in Store(spark, out_dir).tables:
+        calendar_returns(spark, data_dir, out_dir, study)
+    store = Store(spark, out_dir)
+
+    most_held = (
+        members.groupBy("symbol")
+        .agg(F.count_distinct("portfolio_id").alias("n_holders"))
+        .join(store.read("prices", PRICES).select("symbol").distinct(), "symbol", "left_semi")
+        .join(indices, "symbol", "left_anti")
+        .orderBy(F.desc("n_holders"), "symbol")
+    )
+    is_outlier = F.col("reason") == OUTLIER_REASON.format(100 * study.max_return)
+    outliers = store.read("exclusions", EXCLUSIONS).where(is_outlier).orderBy("symbol")
+
+    found = look_up(spark, out_dir, study.benchmark)
+    for symbol in {row.symbol for row in most_held.take(1) + outliers.take(1)} - {study.benchmark}:
+        found = found.unionByName(look_up(spark, out_dir, symbol))
+    return found
+
+
+def refresh_snapshots(spark: SparkSession, data_dir: str, out_dir: str, study: Study = Study()) -> DataFrame:
+    """Refresh both snapshots from the exclusions as stored, without any screen, and count their rows.
+
+    Like every refresh from the delivered quotes, it leaves the vendor's corrections to the next
+    ``incremental_warehouse_refresh``.
+    """
+    store = Store(spark, out_dir)
+    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
+    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
+    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
+    if "exclusions" not in store.tables:
+        raise FileNotFoundError(f"{out_dir} holds no exclusion list")
+
+    refresh_prices(store, count_copies(quotes, indices, study))
+    refresh_returns(store, calendar)
+    store.commit()
+    return count_rows_per_symbol(
+        {"price_rows": store.read("prices", PRICES), "return_rows": store.read("returns", RETURNS)}
+    )
+
+
+def manual_exclusion_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
+    """Add the hand-kept exclusions to the stored list, refresh the snapshots, and show what changed.
+
+    A listed symbol keeps its reason. The tables are built first if ``out_dir`` holds none. Hand
+    entries survive the vendor's corrections, but a job that screens anew starts a list without them.
+    """
+    out_dir = out_dir or scratch_folder(spark, "warehouse")
+    prior = spark.read.schema(schemas.PRIOR_EXCLUSIONS).parquet(f"{data_dir}/prior_exclusions.parquet")
+    if "returns" not in Store(spark, out_dir).tables:
+        calendar_returns(spark, data_dir, out_dir, study)
+    store = Store(spark, out_dir)
+    before = count_rows_per_symbol(
+        {"old_price_rows": store.read("prices", PRICES), "old_return_rows": store.read("returns", RETURNS)}
+    )
+
+    prior.withColumnRenamed("ticker", "symbol").write.parquet(store.new_version("hand_exclusions"))
+    listed = store.read("exclusions", f"{EXCLUSIONS}, origin string").fillna({"origin": "screen"})
+    added = store.read("hand_exclusions", EXCLUSIONS).join(listed, "symbol", "left_anti")
+    extended = listed.unionByName(added.withColumn("origin", F.lit("hand")))
+    extended.write.parquet(store.new_version("exclusions"))
+    listed = store.read("exclusions", f"{EXCLUSIONS}, origin string")
+    schemas.require_key(listed, ["symbol"], "the exclusion list")
+    store.notes.pop("built_from", None)
+    store.commit()
+
+    after = refresh_snapshots(spark, data_dir, out_dir, study)
+    return (
+        listed.select("symbol", "origin", "reason")
+        .join(before, "symbol", "full")
+        .join(after, "symbol", "left")
+        .fillna({"origin": "kept"})
+        .fillna(0)
+    )
+
+
+def build_first_pass(store: Store, counted: DataFrame, calendar: DataFrame, study: Study) -> None:
+    """Write both snapshots without the incomplete tickers, then list the outliers among their returns.
+
+    This keeps the suspect returns on record. A symbol's returns depend on its own prices alone, so
+    the refresh that must follow only drops symbols, and cannot bring up new outliers.
+    """
+    path = store.new_version("exclusions")
+    find_incomplete(counted, "symbol", calendar, study).write.parquet(path)
+    complete = counted.join(store.read("exclusions", EXCLUSIONS), "symbol", "left_anti")
+    complete.drop("n_copies").write.parquet(store.new_version("prices"))
+    pairs = pair_prices(store.read("prices", PRICES), calendar)
+    pairs.select("symbol", "trade_date", "ret").write.parquet(store.new_version("returns"))
+    (
+        store.read("returns", RETURNS)
         .where(F.col("ret") > study.max_return)
         .select("symbol", F.lit(OUTLIER_REASON.format(100 * study.max_return)).alias("reason"))
         .distinct()
+        .write.parquet(path, mode="append")
     )
-    path = next_version(spark, f"{out_dir}/exclusions")
-    first["exclusions"].unionByName(outliers).write.parquet(path)
-    final["exclusions"] = spark.read.schema(EXCLUSIONS).parquet(path)
-
-    for name, schema in (("prices", PRICES), ("returns", RETURNS)):
-        path = next_version(spark, f"{out_dir}/{name}")
-        first[name].join(final["exclusions"], "symbol", "left_anti").write.parquet(path)
-        final[name] = spark.read.schema(schema).parquet(path)
-    return first, final
 
 
 def snapshot_refresh_audit(
@@ -322,107 +521,83 @@ def snapshot_refresh_audit(
     Stage 1 has added the outliers to the exclusions, stage 2 has refreshed the prices and stage 3
     the returns. A snapshot stays stale until its own refresh.
     """
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
+    store = Store(spark, out_dir or scratch_folder(spark, "warehouse"))
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
 
-    first, final = build_snapshots(quotes, indices, calendar, out_dir, study)
-    counts = count_rows_per_symbol(
-        {
-            "exclusions": final["exclusions"],
-            "stale_prices": first["prices"],
-            "fresh_prices": final["prices"],
-            "stale_returns": first["returns"],
-            "fresh_returns": final["returns"],
+    def count_stored(stage: int) -> DataFrame:
+        tables = {
+            "listed": store.read("exclusions", EXCLUSIONS),
+            "price_rows": store.read("prices", PRICES),
+            "return_rows": store.read("returns", RETURNS),
         }
+        return count_rows_per_symbol(tables).withColumn("stage", F.lit(stage))
+
+    counted = count_copies(quotes, indices, study)
+    build_first_pass(store, counted, calendar, study)
+    stages = count_stored(1)
+    first_symbols = stages.where(F.col("price_rows") > 0).select("symbol")
+    refresh_prices(store, counted)
+    stages = stages.unionByName(count_stored(2))
+    refresh_returns(store, calendar)
+    stages = stages.unionByName(count_stored(3))
+    store.commit()
+    return stages.join(first_symbols, "symbol").select(
+        "stage", "symbol", (F.col("listed") > 0).alias("excluded"), "price_rows", "return_rows"
     )
-    current_versions = [
-        ("stale_prices", "stale_returns"),
-        ("fresh_prices", "stale_returns"),
-        ("fresh_prices", "fresh_returns"),
-    ]
-    stages = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            "symbol",
-            (F.col("exclusions") > 0).alias("excluded"),
-            F.col(prices).alias("price_rows"),
-            F.col(returns).alias("return_rows"),
-        )
-        for stage, (prices, returns) in enumerate(current_versions, start=1)
-    ]
-    return counts.where(F.col("stale_prices") > 0).select(F.inline(F.array(stages)))
 
 
 def warehouse_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Check the inputs, build the whole warehouse, and return what it holds of each symbol."""
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
+    store = Store(spark, out_dir or scratch_folder(spark, "warehouse"))
     quotes = spark.read.parquet(f"{data_dir}/eod_quotes.parquet")
     indices = spark.read.parquet(f"{data_dir}/eod_indices.parquet")
-    sheet = spark.read.parquet(f"{data_dir}/custom_calendar.parquet")
+    calendar = spark.read.parquet(f"{data_dir}/custom_calendar.parquet")
 
     schemas.require_columns(quotes, schemas.QUOTES, "eod_quotes")
     schemas.require_columns(indices, schemas.INDICES, "eod_indices")
-    schemas.require_columns(sheet, schemas.CALENDAR, "custom_calendar")
+    schemas.require_columns(calendar, schemas.CALENDAR, "custom_calendar")
     schemas.require_key(indices, ["symbol", "trade_date"], "eod_indices")
-    schemas.require_key(sheet, ["cal_date"], "custom_calendar")
-
-    path = next_version(spark, f"{out_dir}/calendar")
-    complete_calendar(sheet, study).write.parquet(path)
-    calendar = spark.read.schema(LINKED_CALENDAR).parquet(path)
-
-    _, tables = build_snapshots(quotes, indices, calendar, out_dir, study)
-    prices, returns = tables["prices"], tables["returns"]
-    export_snapshot(prices, sheet, study, f"{out_dir}/export_daily_prices")
-    export_snapshot(prices, sheet, study, f"{out_dir}/export_monthly_prices", month_ends_only=True)
-    export_snapshot(returns, sheet, study, f"{out_dir}/export_daily_returns")
-
-    counted = {"price_rows": prices, "return_rows": returns}
+    schemas.require_key(calendar, ["cal_date"], "custom_calendar")
+    complete_calendar(calendar, study).write.parquet(store.new_version("calendar"))
+
+    counted = count_copies(quotes, indices, study)
+    build_first_pass(store, counted, store.read("calendar", LINKED_CALENDAR), study)
+    exclusions = store.read("exclusions", EXCLUSIONS)
+    refresh_prices(store, counted)
+    # Dropping the outliers' returns gives the same as pairing the refreshed prices, without that join.
+    screened = store.read("returns", RETURNS).join(exclusions, "symbol", "left_anti")
+    screened.orderBy("symbol", "trade_date", "ret").write.parquet(store.new_version("returns"))
+    store.notes |= {"built_from": describe_build(quotes, indices, calendar, study), "corrected": False}
+    store.commit()
+    write_exports(store, calendar, study)
+
+    tables = {"price_rows": store.read("prices", PRICES)}
     for column, name in (
         ("daily_export_rows", "export_daily_prices"),
         ("monthly_export_rows", "export_monthly_prices"),
         ("return_export_rows", "export_daily_returns"),
     ):
-        path = latest_version(spark, f"{out_dir}/{name}")
-        counted[column] = spark.read.schema("symbol string").parquet(path)
+        path = latest_version(spark, f"{store.folder}/{name}")
+        tables[column] = spark.read.schema("symbol string").parquet(path)
+    returns = store.read("returns", RETURNS).groupBy("symbol")
 
     # Every symbol of the period is either in the price snapshot or excluded.
-    highest = returns.groupBy("symbol").agg(F.max("ret").alias("max_ret"))
+    counts = ["price_rows", "return_rows", *list(tables)[1:]]
     return (
-        tables["exclusions"]
-        .join(count_rows_per_symbol(counted), "symbol", "full")
-        .fillna(0, list(counted))
-        .join(highest, "symbol", "left")
+        count_rows_per_symbol(tables)
+        .join(returns.agg(F.count("*").alias("return_rows"), F.max("ret").alias("max_ret")), "symbol", "left")
+        .join(exclusions, "symbol", "full")
+        .fillna(0, counts)
+        .select("symbol", "reason", *counts, "max_ret")
     )
 
 
-def derive_tables(
-    quotes: DataFrame, indices: DataFrame, calendar: DataFrame, folder: str, study: Study
-) -> None:
-    """Store ``exclusions``, ``prices`` and ``returns`` in one pass, with both screens up front."""
-    spark = quotes.sparkSession
-    path = next_version(spark, f"{folder}/exclusions")
-    find_exclusions(quotes, indices, calendar, study).write.parquet(path)
-    exclusions = spark.read.schema(EXCLUSIONS).parquet(path)
-
-    path = next_version(spark, f"{folder}/prices")
-    prices = pool_prices(quotes, indices, (study.start, study.end)).distinct()
-    prices.join(exclusions, "symbol", "left_anti").write.parquet(path)
-    pairs = pair_prices(spark.read.schema(PRICES).parquet(path), calendar)
-
-    path = next_version(spark, f"{folder}/returns")
-    pairs.select("symbol", "trade_date", "ret").write.parquet(path)
-
-
-def stored_standings(spark: SparkSession, folder: str) -> DataFrame:
+def standings(exclusions: DataFrame, prices: DataFrame, returns: DataFrame) -> DataFrame:
     """What the three tables hold of each symbol: its reason, or its row counts and mean return."""
-    exclusions = spark.read.schema(EXCLUSIONS).parquet(latest_version(spark, f"{folder}/exclusions"))
-    prices = spark.read.schema(PRICES).parquet(latest_version(spark, f"{folder}/prices"))
-    returns = spark.read.schema(RETURNS).parquet(latest_version(spark, f"{folder}/returns"))
-
     price_totals = prices.groupBy("symbol").agg(F.count("*").alias("price_rows"))
     return_totals = returns.groupBy("symbol").agg(
         F.count("*").alias("return_rows"), F.avg("ret").alias("avg_ret")
@@ -435,9 +610,11 @@ def incremental_warehouse_refresh(
 ) -> DataFrame:
     """Bring ``exclusions``, ``prices`` and ``returns`` up to date with the vendor's corrections.
 
-    Only the corrected tickers are screened and paired again; their rows replace the stored ones,
-    which leaves the tables equal to a full rebuild. The tables are first built from the delivered
-    quotes if they do not exist. Returns each corrected ticker's standing before and after.
+    Only the tickers with a new winning message are screened, paired and written again, under all the
+    messages of this and earlier runs. That leaves the tables equal to a full rebuild. They are built
+    anew first if they do not exist, or if the delivered files or the settings have changed.
+
+    Returns every corrected ticker's standing without and with its corrections.
     """
     out_dir = out_dir or scratch_folder(spark, "warehouse")
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
@@ -445,55 +622,62 @@ def incremental_warehouse_refresh(
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
     updates = spark.read.schema(schemas.QUOTE_UPDATES).parquet(f"{data_dir}/quote_updates.parquet")
 
-    # The standings are recorded once, before any table changes, so a restart reports the same.
-    if latest_version(spark, f"{out_dir}/returns") is None:
-        derive_tables(quotes, indices, calendar, out_dir, study)
-    record = f"{out_dir}/uncorrected_standings"
-    if latest_version(spark, record) is None:
-        stored_standings(spark, out_dir).write.parquet(next_version(spark, record))
-
-    redone_dir = scratch_folder(spark, "corrected-tickers")
-    winners = winning_messages(updates).checkpoint()
-    tickers = touched = winners.select(F.col("ticker").alias("symbol")).distinct()
-    if updates.count() <= MAX_BROADCAST_MESSAGES:
-        winners, touched = F.broadcast(winners), F.broadcast(touched)
-
-    # Copies are collapsed first, so that the most delivered quote does not weigh on the joins.
-    quote = ["ticker", "trade_date", "adj_close"]
+    if Store(spark, out_dir).notes.get("built_from") != describe_build(quotes, indices, calendar, study):
+        calendar_returns(spark, data_dir, out_dir, study)
+    store = Store(spark, out_dir)
+    pending = corrections.remember_messages(store, "warehouse_messages", updates)
+    winners = store.read("warehouse_messages", corrections.WINNING_MESSAGES)
+    by_hand = store.read("hand_exclusions", EXCLUSIONS).withColumn("origin", F.lit("hand"))
+    touched = pending.select(F.col("ticker").alias("symbol"))
+    if not store.notes["corrected"]:
+        pending, touched = winners, by_hand.select("symbol").union(winners.select("ticker"))
+        store.tables.pop("corrected_standings", None)
+    touched, overruled = touched.distinct(), winners.select("ticker", "trade_date")
+    if winners.select("ticker").union(by_hand.select("symbol")).count() <= corrections.MAX_BROADCAST_MESSAGES:
+        touched, overruled = F.broadcast(touched), F.broadcast(overruled)
+
+    is_touched = F.col("ticker") == F.col("symbol")
+    replacements = winners.where(F.col("is_present")).join(touched, is_touched, "left_semi")
     corrected_quotes = (
-        quotes.groupBy(*quote)
-        .agg(F.count("*").alias("n_copies"))
-        .join(touched, F.col("ticker") == F.col("symbol"), "left_semi")
-        .join(winners, ["ticker", "trade_date"], "left_anti")
-        .unionByName(winners.where(F.col("is_present")).select(*quote, F.lit(1).alias("n_copies")))
+        quotes.join(touched, is_touched, "left_semi")
+        .join(overruled, ["ticker", "trade_date"], "left_anti")
+        .unionByName(replacements, allowMissingColumns=True)
     )
-    corrected_quotes.write.parquet(f"{redone_dir}/quotes")
-    own_quotes = spark.read.schema(corrected_quotes.schema).parquet(f"{redone_dir}/quotes")
-    own_indices = indices.join(touched, "symbol", "left_semi")
-    derive_tables(own_quotes, own_indices, calendar, redone_dir, study)
-
-    for name, schema in (("exclusions", EXCLUSIONS), ("prices", PRICES), ("returns", RETURNS)):
-        stored = spark.read.schema(schema).parquet(latest_version(spark, f"{out_dir}/{name}"))
-        redone = spark.read.schema(schema).parquet(latest_version(spark, f"{redone_dir}/{name}"))
-        merged = stored.join(touched, "symbol", "left_anti").unionByName(redone)
-        merged.write.parquet(next_version(spark, f"{out_dir}/{name}"))
-
-    old = spark.read.parquet(latest_version(spark, record)).alias("old")
-    new = stored_standings(spark, redone_dir).alias("new")
-    return (
-        tickers.join(old, "symbol", "left")
-        .join(new, "symbol", "left")
+    counted = count_copies(corrected_quotes, indices.join(touched, "symbol", "left_semi"), study)
+    stored = [store.read(name, schema) for name, schema in {"exclusions": EXCLUSIONS, **SNAPSHOTS}.items()]
+
+    screened = find_exclusions(counted, calendar, study).withColumn("origin", F.lit("screen"))
+    kept_by_hand = by_hand.join(touched, "symbol", "left_semi").join(screened, "symbol", "left_anti")
+    exclusions = store.upsert("exclusions", screened.unionByName(kept_by_hand), ["symbol"], touched)
+    prices = counted.join(exclusions, "symbol", "left_anti").drop("n_copies")
+    prices = store.upsert("prices", prices.sortWithinPartitions("symbol", "trade_date"), ["symbol"], touched)
+    returns = pair_prices(prices, calendar).select("symbol", "trade_date", "ret")
+    returns = store.upsert("returns", returns, ["symbol"], touched)
+
+    # A ticker that an earlier run corrected has its uncorrected standing on record.
+    reported = store.read("corrected_standings", CORRECTED_STANDINGS).withColumnRenamed("ticker", "symbol")
+    on_record = F.col("old_price_rows").isNotNull()
+    report = (
+        pending.select(F.col("ticker").alias("symbol"))
+        .distinct()
+        .join(standings(*stored).alias("old"), "symbol", "left")
+        .join(standings(exclusions, prices, returns).alias("new"), "symbol", "left")
+        .join(reported, "symbol", "left")
         .select(
             F.col("symbol").alias("ticker"),
-            F.col("old.reason").alias("old_reason"),
+            F.when(on_record, F.col("old_reason")).otherwise(F.col("old.reason")).alias("old_reason"),
             F.col("new.reason").alias("new_reason"),
-            F.zeroifnull("old.price_rows").alias("old_price_rows"),
+            F.coalesce("old_price_rows", "old.price_rows", F.lit(0)).alias("old_price_rows"),
             F.zeroifnull("new.price_rows").alias("new_price_rows"),
-            F.zeroifnull("old.return_rows").alias("old_return_rows"),
+            F.coalesce("old_return_rows", "old.return_rows", F.lit(0)).alias("old_return_rows"),
             F.zeroifnull("new.return_rows").alias("new_return_rows"),
             F.col("new.avg_ret").alias("new_avg_ret"),
         )
     )
+    store.upsert("corrected_standings", report, ["ticker"])
+    store.notes["corrected"] = True
+    store.commit()
+    return store.read("corrected_standings", CORRECTED_STANDINGS)
 
 
 def live_price_view(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:

@@ -85,6 +85,55 @@ SELECT symbol, reason,
 FROM (SELECT DISTINCT symbol FROM pooled) own LEFT JOIN exclusions USING (symbol)
 """
 
+EXPORT_ACCOUNT = f"""
+WITH {TABLES}
+SELECT export_name, trade_date, count(*) AS n_rows, count(DISTINCT symbol) AS n_symbols,
+    count(adj_close) AS n_values, min(adj_close) AS min_value, max(adj_close) AS max_value
+FROM (
+    SELECT 'daily_prices' AS export_name, * FROM daily_export
+    UNION ALL SELECT 'monthly_prices', * FROM monthly_export
+    UNION ALL SELECT 'daily_returns', * FROM return_export
+)
+GROUP BY export_name, trade_date
+"""
+
+SNAPSHOT_LOOKUP = f"""
+WITH {TABLES},
+wanted AS (
+    SELECT 'BENCH' AS symbol
+    UNION SELECT min(symbol) FROM exclusions WHERE reason = 'Return higher than 100%'
+    UNION (
+        SELECT symbol FROM portfolio_members SEMI JOIN prices USING (symbol)
+        WHERE symbol NOT IN (SELECT symbol FROM eod_indices)
+        GROUP BY symbol ORDER BY count(DISTINCT portfolio_id) DESC, symbol LIMIT 1
+    )
+)
+SELECT snapshot_name, symbol,
+    row_number() OVER (PARTITION BY snapshot_name, symbol ORDER BY trade_date, adj_close) AS place,
+    trade_date, adj_close AS amount
+FROM (SELECT 'prices' AS snapshot_name, * FROM prices UNION ALL SELECT 'returns', * FROM returns)
+SEMI JOIN wanted USING (symbol)
+"""
+
+MANUAL_EXCLUSION_REFRESH = f"""
+WITH {TABLES},
+sources AS (
+    SELECT symbol, 'screen' AS origin, reason, 1 AS precedence FROM exclusions
+    UNION ALL SELECT ticker, 'hand', reason, 2 FROM prior_exclusions
+    UNION ALL SELECT DISTINCT symbol, 'kept', NULL, 3 FROM prices
+),
+counted AS (
+    SELECT symbol, origin, reason,
+        (SELECT count(*) FROM prices WHERE symbol = own.symbol) AS old_price_rows,
+        (SELECT count(*) FROM returns WHERE symbol = own.symbol) AS old_return_rows
+    FROM sources own
+    QUALIFY precedence = min(precedence) OVER (PARTITION BY symbol)
+)
+SELECT *, if(origin = 'kept', old_price_rows, 0) AS price_rows,
+    if(origin = 'kept', old_return_rows, 0) AS return_rows
+FROM counted
+"""
+
 SNAPSHOT_REFRESH_AUDIT = f"""
 WITH {TABLES},
 symbols AS (

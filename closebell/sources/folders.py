@@ -1,9 +1,9 @@
 """Where jobs put their files: scratch folders on shared storage, and versions of stored tables.
 
-A stored table is a folder of numbered versions, such as ``prices/v000002-9f3c1a7e``. A job never
-overwrites or deletes one. It writes the next version, which counts from the moment that Spark
-leaves its ``_SUCCESS`` marker there. A job that stops halfway therefore leaves the earlier table
-readable, and a job can read a table while it writes the replacement.
+A table that takes a single write, such as an export, is a folder of numbered versions like
+``v000002-9f3c1a7e``. A job never overwrites or deletes one. It writes the next version, which counts
+from the moment that Spark leaves its ``_SUCCESS`` marker there. A job that stops halfway therefore
+leaves the earlier table readable. Tables that must change together are in ``closebell.sources.store``.
 """
 
 import re
@@ -52,29 +52,16 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return None
 
 
-def finished_versions(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
+def finished_versions(spark: SparkSession, table: str) -> list[str]:
     """The paths of all finished versions, oldest first, with one attempt per number.
 
     Logs such as alerts and quarantined rows add a version per batch, and are read through this.
     """
-    finished = {
-        number: path
-        for number, path in _versions(spark, table)
-        if (before is None or number < before) and "_SUCCESS" in _names_in(spark, path)
-    }
+    versions = _versions(spark, table)
+    finished = {number: path for number, path in versions if "_SUCCESS" in _names_in(spark, path)}
     return list(finished.values())
 
 
-def latest_partitions(spark: SparkSession, table: str, before: int | None = None) -> dict[str, str]:
-    """The newest folder of each partition value, where versions hold changed partitions only."""
-    return {
-        name.partition("=")[2]: f"{path}/{name}"
-        for path in finished_versions(spark, table, before)
-        for name in _names_in(spark, path)
-        if "=" in name
-    }
-
-
 def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     matches = (VERSION_NAME.fullmatch(name) for name in _names_in(spark, table))
     return sorted((int(match[1]), f"{table}/{match[0]}") for match in matches if match)

@@ -8,12 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.sources import schemas
-from closebell.sources.folders import (
-    ensure_checkpoint_folder,
-    latest_version,
-    next_version,
-    scratch_folder,
-)
+from closebell.sources.folders import ensure_checkpoint_folder, next_version, scratch_folder
+from closebell.sources.store import Store
 
 NUMBER_COLUMNS = ["open_price", "high_price", "low_price", "close_price", "adj_close", "volume"]
 
@@ -90,16 +86,11 @@ def index_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .agg(F.min(F.struct("file_id", "line_no", *NUMBER_COLUMNS)).alias("bar"))
         .select(*key, "bar.*")
     )
-    table = f"{out_dir}/index_bars"
-    path = latest_version(spark, table)
-    if path is None:
-        path = next_version(spark, table)
-    else:
-        new_bars = new_bars.join(spark.read.schema(INDEX_BARS).parquet(path), key, "left_anti")
-    new_bars.write.mode("append").parquet(path)
-
-    bars = spark.read.schema(INDEX_BARS).parquet(path)
+    store = Store(spark, out_dir)
+    store.upsert("index_bars", new_bars.join(store.read("index_bars", INDEX_BARS), key, "left_anti"), key)
+    bars = store.read("index_bars", INDEX_BARS)
     schemas.require_key(bars, key, "the index table")
+    store.commit()
 
     quarantined = (
         parsed.where(~F.col("skipped"))

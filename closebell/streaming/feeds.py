@@ -5,25 +5,28 @@ it maintains. Run it again whenever more files have landed. Every job needs an `
 own, which holds its tables and its stream checkpoint.
 
 A quote can be restated months later and no late row may be dropped, so no watermark could expire
-per-quote state. That state lives in stored tables instead, partitioned by trade month, and a batch
-reads and rewrites only the months that it touches.
+per-quote state. That state lives in stored tables instead (``closebell.sources.store``). A batch
+recomputes and writes only the keys that it touches, in date order, so that later batches can skip
+the days that they do not need.
 
-Batch n reads the versions below n + 1 and writes version n + 1 (``closebell.sources.folders``). A
-batch that is repeated after a stop thus starts from the same state and arrives at the same result.
+Batch n starts from commit n and ends with commit n + 1. A batch that is repeated after a stop thus
+starts from the same state, or is skipped if it had already committed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import finite
-from closebell.operators.corrections import CURRENT_PRICES, delivered_prices, merge_messages
+from closebell.operators.corrections import CURRENT_PRICES, delivered_prices, merge_messages, winning_messages
 from closebell.plans.screen_review import summarize_daily_returns
-from closebell.plans.warehouse import pair_prices
 from closebell.sources import schemas
 from closebell.sources.calendars import link_trading_days, trading_days
-from closebell.sources.folders import finished_versions, latest_partitions, next_version
+from closebell.sources.folders import ensure_checkpoint_folder, next_version
+from closebell.sources.store import Store, describe_files
 from closebell.study import Study
 
+KEY = ["ticker", "trade_date"]
+MAX_BROADCAST_KEYS = 200_000
 FILES_PER_BATCH = 1000
 
 LATEST_PRICES = (
@@ -43,69 +46,58 @@ BOARD = (
 )
 
 
-def touched_months(batch: DataFrame) -> set[str]:
-    """The months that the batch's rows are dated in, named like their partitions: ``2021-02-01``."""
-    months = batch.select(F.trunc("trade_date", "month").alias("month")).dropna().distinct()
-    return {row.month for row in months.select(F.col("month").cast("string")).collect()}
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The table's rows for the given tickers and dates.
 
-
-def month_folders(spark: SparkSession, table: str, months: set[str], before: int) -> list[str]:
-    """The folders that hold the given months of a table, as it stood before a version."""
-    return [folder for month, folder in latest_partitions(spark, table, before).items() if month in months]
+    The span of the dates becomes a filter that reaches the files. Few keys are broadcast, which spares
+    the table a shuffle.
+    """
+    keys = keys.select(KEY).dropna()
+    n_keys, first, last = keys.agg(F.count("*"), F.min("trade_date"), F.max("trade_date")).first()
+    keys = F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys.hint("merge")
+    return table.where(F.col("trade_date").between(first, last)).join(keys, KEY, "left_semi")
 
 
-def month_links(calendar: DataFrame) -> list[tuple[str, str]]:
-    """Each month of the calendar, paired with every month that its returns take a base price from."""
-    links = link_trading_days(calendar).select(
-        F.trunc("cal_date", "month").cast("string"), F.trunc("prev_trading_day", "month").cast("string")
-    )
-    return [tuple(row) for row in links.dropna().distinct().collect()]
+def neighbouring_days(calendar: DataFrame) -> DataFrame:
+    """Each ``trade_date`` with itself and every ``other_date`` that it forms a return with."""
+    day, before = F.col("cal_date"), F.col("prev_trading_day")
+    pairs = [
+        F.struct(one.alias("trade_date"), other.alias("other_date"))
+        for one, other in ((day, day), (day, before), (before, day))
+    ]
+    return link_trading_days(calendar).select(F.inline(F.array(pairs))).dropna()
 
 
-def merge_latest_prices(batch: DataFrame, table: str, version: int) -> set[str]:
-    """Merge quotes into a ``LATEST_PRICES`` table, and return the months that were rewritten.
+def merge_latest_prices(store: Store, batch: DataFrame) -> DataFrame:
+    """Merge quotes into the table ``latest_prices``, and return the rows that this wrote.
 
     The latest delivery of a ticker and day wins, and within one delivery the highest price.
     """
-    spark = batch.sparkSession
-    arrivals = batch.dropna(subset=["ticker", "trade_date"]).select(
-        "ticker",
-        "trade_date",
+    arrivals = batch.dropna(subset=KEY).select(
+        *KEY,
         finite("adj_close").alias("adj_close"),
         F.col("loaded_at").alias("last_loaded_at"),
         F.lit(1).alias("n_deliveries"),
     )
-    months = touched_months(arrivals)
-    stored = spark.read.schema(LATEST_PRICES).parquet(*month_folders(spark, table, months, version))
-    (
-        stored.unionByName(arrivals)
-        .groupBy("ticker", "trade_date")
+    merged = (
+        rows_with_keys(store.read("latest_prices", LATEST_PRICES), arrivals)
+        .unionByName(arrivals)
+        .groupBy(KEY)
         .agg(
             F.max(F.struct("last_loaded_at", "adj_close")).alias("winner"),
             F.sum("n_deliveries").alias("n_deliveries"),
         )
-        .select("ticker", "trade_date", "winner.*", "n_deliveries")
-        .withColumn("month", F.trunc("trade_date", "month"))
-        .hint("rebalance", "month")
-        .write.parquet(next_version(spark, table, version), partitionBy="month")
+        .select(*KEY, "winner.*", "n_deliveries")
     )
-    return months
+    return store.upsert("latest_prices", merged.sortWithinPartitions("trade_date"), KEY[::-1])
 
 
-def merge_distinct_prices(batch: DataFrame, table: str, version: int) -> set[str]:
-    """Add the finite prices that a ``DISTINCT_PRICES`` table lacks, and return the months touched."""
-    spark = batch.sparkSession
-    arrivals = batch.select("ticker", "trade_date", finite("adj_close").alias("adj_close")).dropna()
-    months = touched_months(arrivals)
-    stored = spark.read.schema(DISTINCT_PRICES).parquet(*month_folders(spark, table, months, version))
-    (
-        stored.unionByName(arrivals)
-        .distinct()
-        .withColumn("month", F.trunc("trade_date", "month"))
-        .hint("rebalance", "month")
-        .write.parquet(next_version(spark, table, version), partitionBy="month")
-    )
-    return months
+def merge_distinct_prices(store: Store, batch: DataFrame) -> DataFrame:
+    """Add the finite prices to the table ``distinct_prices``, and return all prices of the days touched."""
+    arrivals = batch.select(*KEY, finite("adj_close").alias("adj_close")).dropna()
+    stored = rows_with_keys(store.read("distinct_prices", DISTINCT_PRICES), arrivals)
+    merged = stored.unionByName(arrivals).distinct()
+    return store.upsert("distinct_prices", merged.sortWithinPartitions("trade_date"), KEY[::-1])
 
 
 def ingest_quotes(
@@ -115,12 +107,15 @@ def ingest_quotes(
 
     Rows without a ticker or date are added to the log ``quarantined_quotes``.
     """
-    table = f"{out_dir}/latest_prices"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        store = Store(batch.sparkSession, out_dir, batch_id)
+        if store.has_commit(batch_id + 1):
+            return
         keyless = batch.where(F.col("ticker").isNull() | F.col("trade_date").isNull())
         keyless.write.parquet(next_version(spark, f"{out_dir}/quarantined_quotes", batch_id + 1))
-        merge_latest_prices(batch, table, batch_id + 1)
+        merge_latest_prices(store, batch)
+        store.commit()
 
     (
         spark.readStream.schema(schemas.QUOTES)
@@ -132,7 +127,7 @@ def ingest_quotes(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(LATEST_PRICES).parquet(*latest_partitions(spark, table).values())
+    return Store(spark, out_dir).read("latest_prices", LATEST_PRICES)
 
 
 def apply_corrections(
@@ -144,32 +139,30 @@ def apply_corrections(
 ) -> DataFrame:
     """Apply arriving correction messages to ``current_prices``, and return the corrected keys.
 
-    The table starts as the delivered quotes. Messages without a key are added to the log
-    ``quarantined_messages``.
+    The table starts as the delivered quotes, in a commit of its own before the first batch. If their
+    files change later, the job stops rather than ignore the new quotes. Messages without a key are
+    added to the log ``quarantined_messages``.
     """
-    table = f"{out_dir}/current_prices"
-    if not finished_versions(spark, table, before=1):
-        quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
-        (
-            delivered_prices(quotes)
-            .withColumn("month", F.trunc("trade_date", "month"))
-            .hint("rebalance", "month")
-            .write.parquet(next_version(spark, table, 0), partitionBy="month")
+    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
+    start, source = Store(spark, out_dir), describe_files(quotes)
+    if start.number == 0:
+        delivered_prices(quotes).sortWithinPartitions("trade_date").write.parquet(
+            start.new_version("current_prices")
         )
+        start.notes["current_prices"] = source
+        start.commit()
+    if start.notes["current_prices"] != source:
+        raise ValueError(f"the quotes have changed since {out_dir} was filled; use a new out_dir")
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        lacks_key = F.col("ticker").isNull() | F.col("trade_date").isNull()
-        quarantine_path = next_version(spark, f"{out_dir}/quarantined_messages", version)
-        batch.where(lacks_key).write.parquet(quarantine_path)
-
-        folders = month_folders(spark, table, touched_months(batch.where(~lacks_key)), version)
-        (
-            merge_messages(spark.read.schema(CURRENT_PRICES).parquet(*folders), batch)
-            .withColumn("month", F.trunc("trade_date", "month"))
-            .hint("rebalance", "month")
-            .write.parquet(next_version(spark, table, version), partitionBy="month")
-        )
+        store = Store(batch.sparkSession, out_dir, batch_id + 1)
+        if store.has_commit(batch_id + 2):
+            return
+        keyless = batch.where(F.col("ticker").isNull() | F.col("trade_date").isNull())
+        keyless.write.parquet(next_version(spark, f"{out_dir}/quarantined_messages", batch_id + 1))
+        merged = merge_messages(store.read("current_prices", CURRENT_PRICES), winning_messages(batch))
+        store.upsert("current_prices", merged, KEY)
+        store.commit()
 
     (
         spark.readStream.schema(schemas.QUOTE_UPDATES)
@@ -181,9 +174,9 @@ def apply_corrections(
         .start()
         .awaitTermination()
     )
-    prices = spark.read.schema(CURRENT_PRICES).parquet(*latest_partitions(spark, table).values())
+    prices = Store(spark, out_dir).read("current_prices", CURRENT_PRICES)
     return prices.where(F.col("update_id").isNotNull()).select(
-        "ticker", "trade_date", "update_id", "was_present", "old_adj_close", "is_present", "adj_close"
+        *KEY, "update_id", "was_present", "old_adj_close", "is_present", "adj_close"
     )
 
 
@@ -196,30 +189,30 @@ def maintain_daily_returns(
 ) -> DataFrame:
     """Keep ``daily_returns`` current: each trading day's latest price against the day before's.
 
-    A late or restated price revises its own return and the next trading day's, which may lie in
-    the following month.
+    A late or restated price revises its own return and the next trading day's.
     """
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
     open_days = calendar.where(F.col("trading") == 1)
-    links = month_links(open_days)
-    price_table, return_table = f"{out_dir}/latest_prices", f"{out_dir}/daily_returns"
+    neighbours = F.broadcast(neighbouring_days(open_days))
+    days = link_trading_days(open_days).select(
+        F.col("cal_date").alias("trade_date"), F.col("prev_trading_day").alias("prev_date")
+    )
+    ensure_checkpoint_folder(spark)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        changed = merge_latest_prices(batch, price_table, version)
-        stale = {month for month, base in links if month in changed or base in changed}
-        needed = stale | {base for month, base in links if month in stale}
-
-        folders = month_folders(spark, price_table, needed, version + 1)
-        prices = spark.read.schema(LATEST_PRICES).parquet(*folders)
-        (
-            pair_prices(prices.withColumnRenamed("ticker", "symbol"), open_days)
-            .select(F.col("symbol").alias("ticker"), "trade_date", "prev_date", "ret")
-            .withColumn("month", F.trunc("trade_date", "month"))
-            .where(F.col("month").isin(stale))
-            .hint("rebalance", "month")
-            .write.parquet(next_version(spark, return_table, version), partitionBy="month")
+        store = Store(batch.sparkSession, out_dir, batch_id)
+        if store.has_commit(batch_id + 1):
+            return
+        changed = merge_latest_prices(store, batch)
+        needed = changed.join(neighbours, "trade_date").withColumn("trade_date", F.col("other_date"))
+        prices = rows_with_keys(store.read("latest_prices", DISTINCT_PRICES), needed).checkpoint()
+        returns = (
+            prices.join(F.broadcast(days), "trade_date")
+            .join(prices.toDF("ticker", "prev_date", "prev_adj_close"), ["ticker", "prev_date"])
+            .select(*KEY, "prev_date", (F.try_divide("adj_close", "prev_adj_close") - 1).alias("ret"))
         )
+        store.upsert("daily_returns", returns, KEY)
+        store.commit()
 
     (
         spark.readStream.schema(schemas.QUOTES)
@@ -231,7 +224,7 @@ def maintain_daily_returns(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(DAILY_RETURNS).parquet(*latest_partitions(spark, return_table).values())
+    return Store(spark, out_dir).read("daily_returns", DAILY_RETURNS)
 
 
 def monitor_exclusions(
@@ -248,41 +241,37 @@ def monitor_exclusions(
     in which it first passes the limit adds the ticker to the log ``alerts``.
     """
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-    links = month_links(calendar)
+    neighbours = F.broadcast(neighbouring_days(calendar))
     required_rows = study.required_rows(len(trading_days(calendar, study)))
-    price_table, standing_table = f"{out_dir}/distinct_prices", f"{out_dir}/standings"
+    over_limit = F.col("max_ret") > study.max_return
+    standing = (
+        F.when(F.col("price_count") < required_rows, "incomplete").when(over_limit, "outlier").otherwise("ok")
+    )
 
     def screen(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        changed = merge_distinct_prices(batch, price_table, version)
-        needed = {month for link in links if changed.intersection(link) for month in link}
-        folders = month_folders(spark, price_table, needed, version + 1)
-        prices = spark.read.schema(DISTINCT_PRICES).parquet(*folders)
+        store = Store(batch.sparkSession, out_dir, batch_id)
+        if store.has_commit(batch_id + 1):
+            return
+        changed = merge_distinct_prices(store, batch)
+        needed = changed.join(neighbours, "trade_date").withColumn("trade_date", F.col("other_date"))
+        prices = rows_with_keys(store.read("distinct_prices", DISTINCT_PRICES), needed)
         returns = summarize_daily_returns(prices.withColumnRenamed("ticker", "symbol"), calendar)
 
-        earlier_paths = finished_versions(spark, standing_table, before=version)
-        earlier = spark.read.schema(STANDINGS).parquet(*earlier_paths[-1:])
-        over_limit = F.col("max_ret") > study.max_return
-        standing = (
-            F.when(F.col("price_count") < required_rows, "incomplete")
-            .when(over_limit, "outlier")
-            .otherwise("ok")
-        )
-        new_rows = batch.select("ticker", F.lit(1).alias("price_count"))
+        new_rows = batch.groupBy("ticker").agg(F.count("*").alias("price_count"))
         new_returns = returns.select(F.col("symbol").alias("ticker"), "max_ret")
-        path = next_version(spark, standing_table, version)
-        (
-            earlier.unionByName(new_rows, allowMissingColumns=True)
+        earlier = store.read("standings", STANDINGS)
+        standings = (
+            earlier.join(new_rows, "ticker", "left_semi")
+            .unionByName(new_rows, allowMissingColumns=True)
             .unionByName(new_returns, allowMissingColumns=True)
             .groupBy("ticker")
             .agg(F.sum("price_count").alias("price_count"), F.max("max_ret").alias("max_ret"))
             .withColumn("standing", standing)
-            .write.parquet(path)
         )
-
-        outliers = spark.read.schema(STANDINGS).parquet(path).where(over_limit)
+        outliers = store.upsert("standings", standings, ["ticker"]).where(over_limit)
         alerts = outliers.join(earlier.where(over_limit), "ticker", "left_anti")
-        alerts.write.parquet(next_version(spark, f"{out_dir}/alerts", version))
+        alerts.write.parquet(next_version(spark, f"{out_dir}/alerts", batch_id + 1))
+        store.commit()
 
     (
         spark.readStream.schema(schemas.QUOTES)
@@ -295,26 +284,27 @@ def monitor_exclusions(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(STANDINGS).parquet(*finished_versions(spark, standing_table)[-1:])
+    return Store(spark, out_dir).read("standings", STANDINGS)
 
 
 def maintain_monthly_stats(
     spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep ``monthly_stats`` current, counting a price once however far apart its repeats arrive."""
-    price_table, stats_table = f"{out_dir}/distinct_prices", f"{out_dir}/monthly_stats"
 
     def summarize(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        changed = merge_distinct_prices(batch, price_table, version)
-        folders = month_folders(spark, price_table, changed, version + 1)
+        store = Store(batch.sparkSession, out_dir, batch_id)
+        if store.has_commit(batch_id + 1):
+            return
+        changed = merge_distinct_prices(store, batch)
+        months = changed.select("ticker", F.trunc("trade_date", "month").alias("month")).distinct()
+        needed = months.withColumn("trade_date", F.explode(F.sequence("month", F.last_day("month"))))
 
         price = F.col("adj_close")
         flat = (F.count(price) > 1) & (F.min(price) == F.max(price))
-        (
-            spark.read.schema(DISTINCT_PRICES)
-            .parquet(*folders)
-            .groupBy("ticker", F.trunc("trade_date", "month").alias("month"))
+        stats = (
+            rows_with_keys(store.read("distinct_prices", DISTINCT_PRICES), needed)
+            .groupBy("ticker", F.year("trade_date").alias("y"), F.month("trade_date").alias("m"))
             .agg(
                 F.count(price).alias("n_prices"),
                 F.min(price).alias("min_adj_close"),
@@ -322,10 +312,9 @@ def maintain_monthly_stats(
                 F.max(price).alias("max_adj_close"),
                 F.when(flat, 0.0).otherwise(F.stddev_samp(price)).alias("std_adj_close"),
             )
-            .withColumns({"y": F.year("month"), "m": F.month("month")})
-            .hint("rebalance", "month")
-            .write.parquet(next_version(spark, stats_table, version), partitionBy="month")
         )
+        store.upsert("monthly_stats", stats, ["ticker", "y", "m"])
+        store.commit()
 
     (
         spark.readStream.schema(schemas.QUOTES)
@@ -337,7 +326,7 @@ def maintain_monthly_stats(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(MONTHLY_STATS).parquet(*latest_partitions(spark, stats_table).values())
+    return Store(spark, out_dir).read("monthly_stats", MONTHLY_STATS)
 
 
 def maintain_drawdown_board(
@@ -347,14 +336,13 @@ def maintain_drawdown_board(
 
     Two maxima per ticker are all there is to remember, so Spark's own state store holds them.
     """
-    table = f"{out_dir}/board"
     price = F.col("adj_close")
     age = -F.unix_date("trade_date")
     board = (
         spark.readStream.schema(schemas.QUOTES)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
-        .dropna(subset=["ticker", "trade_date"])
+        .dropna(subset=KEY)
         .where(finite("adj_close") > 0)
         .groupBy("ticker")
         .agg(
@@ -371,15 +359,18 @@ def maintain_drawdown_board(
         .withColumn("drawdown", F.col("last_price") / F.col("peak_price") - 1)
     )
 
+    # The state store needs even a repeated batch to run. Writing its tickers again does no harm.
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(next_version(spark, table, batch_id + 1))
+        store = Store(batch.sparkSession, out_dir)
+        store.upsert("board", batch, ["ticker"])
+        store.commit()
 
     (
-        board.writeStream.outputMode("complete")
+        board.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(BOARD).parquet(*finished_versions(spark, table)[-1:])
+    return Store(spark, out_dir).read("board", BOARD)

@@ -8,17 +8,18 @@ from unittest.mock import Mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
 from closebell import Study
 from closebell.sources import calendars, exchange, index_files, schemas, sources_sql
 from closebell.sources.folders import (
     finished_versions,
-    latest_partitions,
     latest_version,
     next_version,
     scratch_folder,
 )
+from closebell.sources.store import Store
 from tests.support import EVENING, assert_matches_sql, assert_same_rows, run_sql, write_market
 
 DEFINITIONS = {
@@ -158,20 +159,36 @@ def test_only_finished_versions_count(spark, tmp_path):
     assert latest_version(spark, f"{table}/absent") is None
 
     paths = []
-    attempts = [(None, "ab", True), (None, "b", False), (2, "bc", True), (None, "a", False)]
-    for number, months, finished in attempts:
+    for number, finished in [(None, True), (None, False), (2, True), (None, False)]:
         paths.append(next_version(spark, table, number))
-        for month in months:
-            (tmp_path / paths[-1] / f"month={month}").mkdir(parents=True)
+        (tmp_path / paths[-1]).mkdir()
         if finished:
             (tmp_path / paths[-1] / "_SUCCESS").touch()
 
     first, _, second, _ = paths
     assert latest_version(spark, table) == second
     assert finished_versions(spark, table) == [first, second]
-    assert finished_versions(spark, table, before=2) == [first]
-    assert latest_partitions(spark, table) == {
-        "a": f"{first}/month=a",
-        "b": f"{second}/month=b",
-        "c": f"{second}/month=c",
-    }
+
+
+def test_layers_replace_and_remove_keys_and_are_merged_without_the_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("closebell.sources.store.MAX_LAYERS", 3)
+    schema = "key bigint, value bigint"
+    store = Store(spark, str(tmp_path))
+    base = spark.range(20_000).select(F.col("id").alias("key"), F.lit(0).cast("long").alias("value"))
+    base.write.parquet(store.new_version("table"))
+    base_layer, expected = store.tables["table"]["layers"][0], {key: [0] for key in range(20_000)}
+
+    for step in range(1, 7):
+        rows = spark.createDataFrame(pd.DataFrame({"key": step % 4, "value": [step, step]}))
+        store.upsert("table", rows, ["key"], replaced=spark.range(step + 1, step + 2).toDF("key"))
+        store.commit()
+        expected |= {step + 1: [], step % 4: [step, step]}
+    store.upsert("table", base, ["key"])
+
+    last = Store(spark, str(tmp_path))
+    assert last.number == 6
+    assert last.tables["table"]["layers"][0] == base_layer and len(last.tables["table"]["layers"]) <= 3
+    found = sorted(map(tuple, last.read("table", schema).collect()))
+    assert found == [(key, value) for key, values in expected.items() for value in values]
+    with pytest.raises(FileExistsError):
+        Store(spark, str(tmp_path), 5).commit()

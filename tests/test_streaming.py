@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from closebell import Study
+from closebell.operators.corrections import CURRENT_PRICES
 from closebell.sources import schemas
-from closebell.sources.folders import finished_versions, latest_partitions
+from closebell.sources.folders import finished_versions
+from closebell.sources.store import Store
 from closebell.streaming import feeds
 from tests.support import Stopped, calendar_rows, stop_at_write, to_table, write_market
 
@@ -65,8 +67,38 @@ def test_ingest_keeps_the_latest_delivery_and_counts_all(spark, tmp_path):
         ("B", TUESDAY, None, EARLY, 1),
     ]
     assert sorted(logged(spark, f"{tmp_path}/quarantined_quotes", "loaded_at")) == [EARLY, LATE]
-    months = latest_partitions(spark, f"{tmp_path}/latest_prices")
-    assert "/v000003-" in months["2021-01-01"] and "/v000002-" in months["2021-02-01"]
+
+
+def test_a_batch_that_committed_before_the_stop_is_not_applied_twice(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    pq.write_table(to_table(FIRST_FILE, schemas.QUOTES), tmp_path / "in/0.parquet")
+    commit = Store.commit
+
+    def commit_and_stop(store: Store) -> None:
+        commit(store)
+        raise Stopped
+
+    monkeypatch.setattr(Store, "commit", commit_and_stop)
+    with pytest.raises(Exception, match=Stopped.__name__):
+        feeds.ingest_quotes(spark, f"{tmp_path}/in", str(tmp_path))
+
+    prices = feeds.ingest_quotes(spark, f"{tmp_path}/in", str(tmp_path)).collect()
+    assert [row.n_deliveries for row in prices] == [1] * 4
+
+
+def test_one_late_quote_rewrites_only_its_own_price_and_two_returns(spark, tmp_path):
+    folder = write_market(tmp_path / "tables", custom_calendar=CALENDAR)
+    job = partial(feeds.maintain_daily_returns, spark, folder, f"{tmp_path}/in", str(tmp_path))
+    market = [
+        (f"T{no}", day, 10.0, EARLY) for no in range(500) for day in (THURSDAY, FRIDAY, MONDAY, TUESDAY)
+    ]
+
+    _, returns = feed(job, tmp_path / "in", [market, [("T7", FRIDAY, 20.0, LATE)]], schemas.QUOTES, 2)
+
+    newest = {name: table["layers"][-1] for name, table in Store(spark, str(tmp_path)).tables.items()}
+    written = {name: pq.read_table(tmp_path / layer).num_rows for name, layer in newest.items()}
+    assert written == {"latest_prices": 1, "daily_returns": 2}
+    assert len(returns) == 1500 and [row[3] for row in returns if row[3]] == [1.0, -0.5]
 
 
 def test_a_late_price_revises_its_own_and_the_next_return(spark, tmp_path):
@@ -129,5 +161,9 @@ def test_an_older_message_never_revives_a_withdrawn_quote(spark, tmp_path):
         ("C", new_day, 4, False, None, True, None),
     ]
     assert logged(spark, f"{tmp_path}/quarantined_messages", "update_id") == [3]
-    table = spark.read.parquet(*latest_partitions(spark, f"{tmp_path}/current_prices").values())
+    table = Store(spark, str(tmp_path)).read("current_prices", CURRENT_PRICES)
     assert sorted(row.adj_close for row in table.collect() if row.update_id is None) == [9.0, 10.0, 30.0]
+
+    write_market(tmp_path / "tables", eod_quotes=FIRST_FILE + THIRD_FILE)
+    with pytest.raises(ValueError, match="the quotes have changed"):
+        job()

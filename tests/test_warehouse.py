@@ -1,19 +1,23 @@
 """The warehouse, the review of its screens, the vendor's corrections and the sample report."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date, timedelta
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from closebell import Study
 from closebell.operators import corrections, corrections_sql
 from closebell.plans import reports, screen_review, warehouse, warehouse_sql
-from closebell.sources import schemas
+from closebell.sources import schemas, sources_sql
 from closebell.sources.folders import latest_version
+from closebell.sources.store import Store
 from tests.support import (
     EVENING,
     Stopped,
@@ -40,6 +44,9 @@ DEFINITIONS = {
     warehouse.snapshot_refresh_audit: warehouse_sql.SNAPSHOT_REFRESH_AUDIT,
     warehouse.warehouse_build: warehouse_sql.WAREHOUSE_ACCOUNT,
     warehouse.incremental_warehouse_refresh: warehouse_sql.INCREMENTAL_WAREHOUSE_REFRESH,
+    warehouse.manual_exclusion_refresh: warehouse_sql.MANUAL_EXCLUSION_REFRESH,
+    warehouse.snapshot_exports: warehouse_sql.EXPORT_ACCOUNT,
+    warehouse.snapshot_lookup: warehouse_sql.SNAPSHOT_LOOKUP,
     screen_review.return_summary: warehouse_sql.RETURN_SUMMARY,
     screen_review.ranked_returns: warehouse_sql.RANKED_RETURNS,
     screen_review.screen_sensitivity: warehouse_sql.SCREEN_SENSITIVITY,
@@ -71,22 +78,71 @@ def test_a_second_run_changes_nothing(spark, awkward, tmp_path, job):
     assert_same_rows(job(spark, awkward.folder, str(tmp_path)), run_sql(DEFINITIONS[job], awkward.folder))
 
 
+def assert_warehouse_holds(store: Store, folder: str) -> None:
+    """The three stored tables equal a full rebuild from the input tables in the folder."""
+    assert_same_rows(
+        store.read("exclusions", warehouse.EXCLUSIONS), run_sql(warehouse_sql.EXCLUSION_LIST, folder)
+    )
+    assert_same_rows(store.read("prices", warehouse.PRICES), run_sql(warehouse_sql.CLEAN_PRICES, folder))
+    assert_same_rows(
+        store.read("returns", warehouse.RETURNS), run_sql(warehouse_sql.CALENDAR_RETURNS, folder)
+    )
+
+
+def with_corrections(folder: str, copy) -> str:
+    shutil.copytree(folder, copy)
+    pq.write_table(run_sql(warehouse_sql.CORRECTED_QUOTES, folder), copy / "eod_quotes.parquet")
+    return str(copy)
+
+
+WEEK = calendar_rows(date(2015, 1, 5), date(2015, 1, 9))
+DAYS = open_days(WEEK)
+WEEK_QUOTES = [
+    *quote_rows("A", DAYS, [10.0, 11.0, 12.0, 13.0, 14.0]),
+    *quote_rows("SPIKE", DAYS, [10.0, 50.0, 10.0, 10.0, 10.0]),
+    *quote_rows("THIN", DAYS, [5.0, 5.0, 5.0, 5.0]),
+]
+
+
+@pytest.mark.parametrize("job", [warehouse.exclusion_list, warehouse.warehouse_build])
+def test_a_stop_at_any_write_leaves_the_last_complete_state(spark, tmp_path, job):
+    earlier = write_market(tmp_path / "earlier", eod_quotes=WEEK_QUOTES[:5], custom_calendar=WEEK)
+    folder = write_market(tmp_path / "in", eod_quotes=WEEK_QUOTES, custom_calendar=WEEK)
+    out_dir = str(tmp_path / "out")
+    warehouse.calendar_returns(spark, earlier, out_dir)
+
+    for write_no in count(1):
+        with suppress(Stopped), stop_at_write(write_no):
+            job(spark, folder, out_dir)
+        if Store(spark, out_dir).number > 1:
+            break
+        assert_warehouse_holds(Store(spark, out_dir), earlier)
+    listed = Store(spark, out_dir).read("exclusions", warehouse.EXCLUSIONS)
+
+    assert write_no > 2
+    assert_same_rows(listed, run_sql(warehouse_sql.EXCLUSION_LIST, folder))
+    warehouse.incremental_warehouse_refresh(spark, folder, out_dir)
+    assert_warehouse_holds(Store(spark, out_dir), folder)
+
+
 def test_a_stopped_build_restarts_without_lost_or_doubled_rows(spark, awkward, tmp_path):
     for write_no in (3, 6, 9):
         with pytest.raises(Stopped), stop_at_write(write_no):
             warehouse.warehouse_build(spark, awkward.folder, str(tmp_path))
     warehouse.warehouse_build(spark, awkward.folder, str(tmp_path))
 
+    assert_warehouse_holds(Store(spark, str(tmp_path)), awkward.folder)
     for table, sql in {
-        "exclusions": warehouse_sql.EXCLUSION_LIST,
-        "prices": warehouse_sql.CLEAN_PRICES,
-        "returns": warehouse_sql.CALENDAR_RETURNS,
         "export_daily_prices": warehouse_sql.EXPORT_DAILY_PRICES,
         "export_monthly_prices": warehouse_sql.EXPORT_MONTHLY_PRICES,
         "export_daily_returns": warehouse_sql.EXPORT_DAILY_RETURNS,
     }.items():
         stored = spark.read.parquet(latest_version(spark, f"{tmp_path}/{table}"))
         assert_same_rows(stored, run_sql(sql, awkward.folder))
+    for name in warehouse.SNAPSHOTS:
+        (layer,) = Store(spark, str(tmp_path)).tables[name]["layers"]
+        keys = pq.read_table(tmp_path / layer, columns=["symbol", "trade_date"])
+        assert keys.equals(keys.sort_by([("symbol", "ascending"), ("trade_date", "ascending")]))
 
 
 def test_a_stopped_refresh_leaves_the_earlier_snapshot(spark, given, awkward, tmp_path):
@@ -95,25 +151,101 @@ def test_a_stopped_refresh_leaves_the_earlier_snapshot(spark, given, awkward, tm
         warehouse.clean_prices(spark, awkward.folder, str(tmp_path))
 
     assert len(list((tmp_path / "prices").iterdir())) == 2
-    stored = spark.read.parquet(latest_version(spark, f"{tmp_path}/prices"))
+    stored = Store(spark, str(tmp_path)).read("prices", warehouse.PRICES)
     assert_same_rows(stored, run_sql(warehouse_sql.CLEAN_PRICES, given.folder))
 
 
-def test_a_restarted_incremental_refresh_equals_a_full_rebuild(spark, awkward, tmp_path):
-    with pytest.raises(Stopped), stop_at_write(10):
+def test_a_restarted_incremental_refresh_equals_a_full_rebuild(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(corrections, "MAX_BROADCAST_MESSAGES", 0)
+    with pytest.raises(Stopped), stop_at_write(7):
         warehouse.incremental_warehouse_refresh(spark, awkward.folder, str(tmp_path))
     account = warehouse.incremental_warehouse_refresh(spark, awkward.folder, str(tmp_path))
+
     assert_same_rows(account, run_sql(warehouse_sql.INCREMENTAL_WAREHOUSE_REFRESH, awkward.folder))
+    assert_warehouse_holds(
+        Store(spark, str(tmp_path)), with_corrections(awkward.folder, tmp_path / "corrected")
+    )
 
-    corrected = shutil.copytree(awkward.folder, tmp_path / "corrected")
-    pq.write_table(run_sql(warehouse_sql.CORRECTED_QUOTES, awkward.folder), corrected / "eod_quotes.parquet")
-    for table, sql in {
-        "exclusions": warehouse_sql.EXCLUSION_LIST,
-        "prices": warehouse_sql.CLEAN_PRICES,
-        "returns": warehouse_sql.CALENDAR_RETURNS,
-    }.items():
-        stored = spark.read.parquet(latest_version(spark, f"{tmp_path}/{table}"))
-        assert_same_rows(stored, run_sql(sql, str(corrected)))
+
+@pytest.mark.parametrize(
+    "job", [corrections.quote_price_update, corrections.quote_upsert, warehouse.incremental_warehouse_refresh]
+)
+def test_messages_and_quotes_may_be_split_over_runs_in_any_order(spark, tmp_path, job):
+    newer = [(1, "A", DAYS[1], 20.0, False, EVENING), (2, "SPIKE", DAYS[1], 10.5, False, EVENING)]
+    newer += [(3, "THIN", DAYS[4], 5.5, False, EVENING), (4, "THIN", DAYS[0], 5.1, None, EVENING)]
+    older = [
+        (5, "A", DAYS[1], 10.0, False, EVENING - timedelta(5)), (6, "SPIKE", DAYS[3], 9.0, False, EVENING)
+    ]
+    whole = write_market(
+        tmp_path / "whole", eod_quotes=WEEK_QUOTES, custom_calendar=WEEK, quote_updates=newer + older
+    )
+    corrected = with_corrections(whole, tmp_path / "corrected")
+
+    def run_twice(name: str, first: list[tuple], second: list[tuple], n_early_quotes: int) -> None:
+        early, out_dir = WEEK_QUOTES[:n_early_quotes], str(tmp_path / name / "out")
+        folder = write_market(tmp_path / name, eod_quotes=early, custom_calendar=WEEK, quote_updates=first)
+        job(spark, folder, out_dir)
+        pq.write_table(to_table(second, schemas.QUOTE_UPDATES), f"{folder}/quote_updates.parquet")
+        if early != WEEK_QUOTES:
+            pq.write_table(to_table(WEEK_QUOTES, schemas.QUOTES), f"{folder}/eod_quotes.parquet")
+
+        assert_same_rows(job(spark, folder, out_dir), run_sql(DEFINITIONS[job], whole))
+        if job is warehouse.incremental_warehouse_refresh:
+            assert_warehouse_holds(Store(spark, out_dir), corrected)
+
+    cases = [
+        ("newer_first", newer, older, 14), ("older_first", older, newer, 14), ("late_quotes", newer, older, 8)
+    ]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(run_twice, *zip(*cases)))
+
+
+def test_stored_tables_serve_hand_entries_exports_and_corrections(spark, tmp_path):
+    quotes = WEEK_QUOTES + quote_rows("B", DAYS, [1.0] * 5)
+    message = (1, "B", DAYS[2], 1.5, False, EVENING)
+    folder = write_market(
+        tmp_path, eod_quotes=quotes, custom_calendar=WEEK, prior_exclusions=[
+            ("B", None)
+        ], quote_updates=[message]
+    )
+    calendar_only, out_dir = write_market(tmp_path / "bare", custom_calendar=WEEK), str(tmp_path / "out")
+
+    warehouse.manual_exclusion_refresh(spark, folder, out_dir)
+    again = warehouse.manual_exclusion_refresh(spark, folder, out_dir).orderBy("symbol").collect()
+    (corrected,) = warehouse.incremental_warehouse_refresh(spark, folder, out_dir).collect()
+    exported = warehouse.snapshot_exports(spark, calendar_only, out_dir).collect()
+
+    assert list(map(tuple, again[:2])) == [("A", "kept", None, 5, 4, 5, 4), ("B", "hand", None, 0, 0, 0, 0)]
+    assert corrected.new_price_rows == 0 and warehouse.look_up(spark, out_dir, "B").count() == 0
+    assert sum(row.n_values for row in exported) == 5 + 1 + 4
+
+
+def test_two_days_with_many_prices_are_paired_in_many_tasks(spark):
+    rows = [("A", day, float(price)) for day in DAYS[:2] for price in range(1, 2001)]
+    prices = spark.createDataFrame(to_table(rows, warehouse.PRICES))
+    calendar = spark.createDataFrame(to_table(WEEK, schemas.CALENDAR))
+
+    sizes = dict(warehouse.pair_prices(prices, calendar).groupBy(F.spark_partition_id()).count().collect())
+
+    assert sum(sizes.values()) == 2000**2
+    assert max(sizes.values()) < 2000**2 / 2
+
+
+def test_each_market_is_screened_as_the_warehouse_would_with_its_calendar(spark, awkward, empty, tmp_path):
+    found = screen_review.market_calendar_screen(spark, awkward.folder)
+    calendars = run_sql(sources_sql.MARKET_CALENDARS, awkward.folder).to_pandas()
+    columns = ["symbol", "reason", "return_rows", "max_ret"]
+
+    for number, (market, calendar) in enumerate(calendars[calendars.y >= 2015].groupby("market")):
+        folder = shutil.copytree(awkward.folder, tmp_path / str(number))
+        calendar.to_parquet(folder / "custom_calendar.parquet")
+        own = found.where(
+            (F.col("market") == market) & (F.col("trading_days") == int(calendar.trading.sum()))
+        )
+        assert_same_rows(
+            own.select(columns), run_sql(warehouse_sql.WAREHOUSE_ACCOUNT, str(folder)).select(columns)
+        )
+    assert screen_review.market_calendar_screen(spark, empty.folder).count() == 0
 
 
 def test_the_build_follows_the_period_and_thresholds_given(spark, tmp_path):
@@ -214,8 +346,9 @@ def test_a_flood_for_one_quote_is_split_and_kept_whole(spark, tmp_path, monkeypa
 def test_the_upsert_quarantines_what_has_no_key(spark, awkward, tmp_path):
     corrections.quote_upsert(spark, awkward.folder, str(tmp_path))
 
-    messages = pd.read_parquet(latest_version(spark, f"{tmp_path}/quarantined_messages"))
-    quotes = pd.read_parquet(latest_version(spark, f"{tmp_path}/quarantined_quotes"))
+    store = Store(spark, str(tmp_path))
+    messages = store.read("quarantined_messages", schemas.QUOTE_UPDATES).toPandas()
+    quotes = store.read("quarantined_quotes", schemas.QUOTES).toPandas()
     assert sorted(messages.update_id) == [8, 10] and len(quotes) == 4
 
 
