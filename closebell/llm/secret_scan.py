@@ -120,9 +120,10 @@ def train_markov_models(samples: DataFrame, smoothing: float = 0.02) -> DataFram
 
 
 def find_secrets(docs: DataFrame, model: DataFrame, min_log_ratio: float = 12.0) -> DataFrame:
-    """One row per secret: doc_id, text_hash, kind, start, end and log_ratio (natural logarithm).
+    """One row per secret: doc_id, text_hash, kind, start, value_start, end and the value's log_ratio.
 
-    Offsets count code points from 0 and exclude the end. An assignment's span is the assigned value.
+    Offsets count code points from 0 and exclude the end. A span is the whole match, so that of an
+    assignment begins with the name, and the secret itself begins at ``value_start``.
     Each kind is matched on its own, leftmost first and without overlap, so one string can be reported
     under several kinds. ``text_hash`` is the text's xxhash64, which tells rows with one id apart.
 
@@ -137,7 +138,8 @@ def find_secrets(docs: DataFrame, model: DataFrame, min_log_ratio: float = 12.0)
         def describe(gap: Column, match: Column) -> Column:
             value = F.regexp_extract(match, pattern, group) if group else match
             advance = F.length(gap) + F.length(match)
-            return F.struct(F.lit(kind).alias("kind"), advance.alias("advance"), value.alias("value"))
+            fields = {"kind": F.lit(kind), "advance": advance, "width": F.length(match), "value": value}
+            return F.struct([field.alias(name) for name, field in fields.items()])
 
         gaps = F.slice(F.split("text", pattern), 1, F.size(kind))
         return F.when(F.size(kind) > 0, F.zip_with(gaps, kind, describe)).otherwise(F.array())
@@ -153,15 +155,16 @@ def find_secrets(docs: DataFrame, model: DataFrame, min_log_ratio: float = 12.0)
         .distinct()
         .withColumn("end", F.sum("advance").over(so_far))
         .where(F.length("value") >= min_lengths[F.col("kind")])
-        .withColumn("start", F.col("end") - F.length("value"))
+        .withColumn("start", F.col("end") - F.col("width"))
+        .withColumn("value_start", F.col("end") - F.length("value"))
     )
     return (
         matches.withColumn("pair", F.explode(transitions("value")))
         .join(F.broadcast(model), "pair", "left")
-        .groupBy("key", "kind", "start", "end")
+        .groupBy("key", "kind", "start", "value_start", "end")
         .agg(F.coalesce(F.sum("log_ratio"), F.lit(0.0)).alias("log_ratio"))
         .where((F.col("kind") != "random") | (F.col("log_ratio") >= min_log_ratio))
-        .select("key.*", "kind", "start", "end", "log_ratio")
+        .select("key.*", "kind", "start", "value_start", "end", "log_ratio")
     )
 
 
