@@ -25,7 +25,8 @@ def test_windows_give_back_every_turn_and_every_target_once(spark):
         (1, 100, "assistant", None), (1, None, "assistant", "last"), (1, None, None, None), rows[0], rows[99]
     ]
     rows += [(2, 0, "assistant", "b"), (2, 0, "assistant", "a"), (3, 1, "assistant", prose(0, 50_000))]
-    rows += [(70, 0, "system", prose(1, 500)), (70, 1, "user", "a"), (70, 2, "assistant", "b"), (71, 0, "system", "")]
+    rows += [(70, 0, "system", prose(1, 500)), (70, 1, "user", "a"), (70, 2, "assistant", "b")]
+    rows.append((71, 0, "system", ""))
     draw.shuffle(rows)
 
     windows = chat.format_conversations(frame(spark, "conversations", rows), budget=120, history=40)

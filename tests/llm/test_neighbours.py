@@ -46,7 +46,8 @@ def test_recall_reaches_nine_tenths_and_scores_are_exact(spark, tmp_path, shape)
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (9, [2.0, 1.0]), (9, [2.0, 1.0]), (5, [2.0, -1.0]), (7, [-3.0, 0.0]), (7, [-4.0, 0.0])]
+    usable = [(0, [1.0, 0.0]), (9, [2.0, 1.0]), (9, [2.0, 1.0]), (5, [2.0, -1.0])]
+    usable += [(7, [-3.0, 0.0]), (7, [-4.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [None, 9.0], [math.nan, 9.0], [9.0, -math.inf], [9.0, 9.0, 9.0]]
     embeddings = frame(spark, "embeddings", [*usable, *enumerate(odd, 20), (None, [9.0, 9.0])])
 

@@ -96,7 +96,8 @@ def test_a_score_is_the_share_of_the_whole_text_that_is_good(spark):
         max_documents=400,
     )
     sound, bad = prose(7000, 30_000), junk(7002, 60_000)
-    rows = [(1, f"{sound}\n{bad}"), (None, sound), (None, sound), (2, None), (3, ""), (4, " \n\n"), (5, "x" * 10**6)]
+    rows = [(1, f"{sound}\n{bad}"), (None, sound), (None, sound)]
+    rows += [(2, None), (3, ""), (4, " \n\n"), (5, "x" * 10**6)]
     docs = frame(spark, "documents", rows)
 
     scores = [row[0] for row in docs.select(quality.quality_score("text", model)).collect()]
