@@ -11,6 +11,7 @@ shingle, where plain MinHash costs one hash per shingle and coordinate.
 
 Documents that agree in a whole band of coordinates share a bucket. Buckets are cut into tiles of
 bounded size, and a tile compares its texts exactly and reports one link per document, never pairs.
+Aggregates are written before they are joined back, which lets Spark split the join of a hot key.
 """
 
 import math
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from closebell.functions.partitioning import connect
-from closebell.sources.folders import ensure_checkpoint_folder
+from closebell.sources.folders import scratch_folder
 
 # A tile holds up to two blocks. A short text is charged as a longer one, which bounds their number too.
 SHINGLES_PER_BLOCK = 250_000
@@ -158,33 +159,67 @@ def tiles_within_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def tiles_across_classes(members: DataFrame, known: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles in which every two members of a bucket meet, unless ``known`` already connects them.
+def drop_hopeless(docs: DataFrame, members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Keep the members that could still be linked to another class (``root``), and mark the ``weak``.
 
-    A bucket's largest known class fills the settled blocks, which need not meet each other. The rest
-    fills the open blocks, each of which meets every other block. A bucket of one class is skipped.
+    A passage that many documents share crowds buckets with texts that are not alike. They are ruled
+    out exactly, in linear time, by the share of their columns that any other class has too. A link
+    needs a share of the threshold t on both sides, and of 2t / (1 + t) on one. Below that a member is
+    weak, so two weak ones need not meet.
     """
-    members = (
-        members.join(known, "doc_id", "left")
-        .select("bucket", "doc_id", "charge", F.coalesce("root", "doc_id").alias("root"))
+    spark = docs.sparkSession
+    classes = members.select("doc_id", "root").distinct()
+    if classes.count() <= MAX_BROADCAST_ROWS:
+        classes = F.broadcast(classes)
+
+    @F.arrow_udf("array<long>")
+    def columns_of(texts: pa.Array) -> pa.Array:
+        columns = [unit_columns(text.as_py(), shingle_words).view(np.int64) for text in texts]
+        return pa.array(columns, pa.list_(pa.int64()))
+
+    owned = (
+        docs.join(classes, "doc_id")
+        .select("doc_id", "root", columns_of("text").alias("columns"))
         .checkpoint()
+        .select("doc_id", "root", F.size("columns").alias("size"), F.explode("columns").alias("column"))
     )
-    largest = F.max(F.struct("charge", "root"))
+    path = scratch_folder(spark, "contested-columns")
+    owners = owned.groupBy("column").agg((F.min("root") < F.max("root")).alias("contested"))
+    owners.where(F.col("contested")).write.parquet(path)
+    shares = (
+        owned.join(spark.read.schema("column long").parquet(path), "column", "left_semi")
+        .groupBy("doc_id")
+        .agg((F.count("*") / F.min("size") + 1e-9).alias("share"))
+        .where(F.col("share") >= threshold)
+    )
+    return members.join(shares, "doc_id").withColumn("weak", F.col("share") < 2 * threshold / (1 + threshold))
+
+
+def tiles_across_classes(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Tiles in which every two members of a bucket meet, unless they share a class or both are weak.
+
+    A bucket's largest class, or its weak members if they are more, fill the settled blocks, which need
+    not meet each other. The rest fills the open blocks, each of which meets every other block.
+    """
+    charge, largest = F.col("charge"), F.max(F.struct("charge", "root"))
+    settled_charge = F.greatest(largest["charge"], F.sum("weak_charge"))
     buckets = (
         members.groupBy("bucket", "root")
-        .agg(F.sum("charge").alias("charge"))
+        .agg(F.sum(charge).alias("charge"), F.sum(F.when(F.col("weak"), charge)).alias("weak_charge"))
         .groupBy("bucket")
         .agg(
-            largest["root"].alias("settled_root"),
-            F.ceil(largest["charge"] / block_shingles).alias("n_settled"),
-            F.ceil((F.sum("charge") - largest["charge"]) / block_shingles).alias("n_open"),
+            F.when(largest["charge"] == settled_charge, largest["root"]).alias("settled_root"),
+            F.ceil(settled_charge / block_shingles).alias("n_settled"),
+            F.ceil((F.sum(charge) - settled_charge) / block_shingles).alias("n_open"),
         )
         .where(F.col("n_open") > 0)
-        .checkpoint()
     )
+    path = scratch_folder(members.sparkSession, "open-buckets")
+    buckets.write.parquet(path)
+    buckets = members.sparkSession.read.schema(buckets.schema).parquet(path)
 
     draw, n_open, n_settled = F.xxhash64("doc_id"), F.col("n_open"), F.col("n_settled")
-    settled = F.col("root") == F.col("settled_root")
+    settled = F.coalesce(F.col("root") == F.col("settled_root"), "weak")
     block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
     n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
     return (
@@ -197,6 +232,26 @@ def tiles_across_classes(members: DataFrame, known: DataFrame, block_shingles: i
     )
 
 
+def sketch_documents(docs: DataFrame, shingle_words: int, n_bands: int, band_size: int) -> DataFrame:
+    """Each row's doc_id, the ``digest`` of its text, and a ``sketch``: n_shingles and one bucket per band."""
+
+    @F.arrow_udf("n_shingles int, buckets array<long>")
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        salts = np.arange(n_bands * band_size, dtype=np.uint64) * GOLDEN
+        for texts in batches:
+            sizes, buckets = [], []
+            for text in texts:
+                columns = unit_columns(text.as_py(), shingle_words)
+                coordinates = scramble(dart_signature(columns, len(salts)) + salts)
+                sizes.append(len(columns))
+                buckets.append(coordinates.reshape(n_bands, band_size).sum(axis=1).view(np.int64))
+            fields = [pa.array(sizes, pa.int32()), pa.array(buckets, pa.list_(pa.int64()))]
+            yield pa.StructArray.from_arrays(fields, ["n_shingles", "buckets"])
+
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    return docs.select("doc_id", digest.alias("digest"), sketch("text").alias("sketch"))
+
+
 def find_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -214,31 +269,15 @@ def find_duplicates(
     one document, and rows without an id take no part. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    ensure_checkpoint_folder(docs.sparkSession)
+    spark = docs.sparkSession
+    scratch = scratch_folder(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-
-    @F.arrow_udf("n_shingles int, buckets array<long>")
-    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        salts = np.arange(n_bands * band_size, dtype=np.uint64) * GOLDEN
-        for texts in batches:
-            sizes, buckets = [], []
-            for text in texts:
-                columns = unit_columns(text.as_py(), shingle_words)
-                coordinates = scramble(dart_signature(columns, len(salts)) + salts)
-                sizes.append(len(columns))
-                buckets.append(coordinates.reshape(n_bands, band_size).sum(axis=1).view(np.int64))
-            fields = [pa.array(sizes, pa.int32()), pa.array(buckets, pa.list_(pa.int64()))]
-            yield pa.StructArray.from_arrays(fields, ["n_shingles", "buckets"])
+    sketches = sketch_documents(docs, shingle_words, n_bands, band_size).checkpoint()
 
     # Exact copies are reduced on the map side, and only the first of each goes into the buckets.
-    # Aggregates are stored before they are joined back, so that Spark can split a hot key's join.
-    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    sketches = docs.select("doc_id", digest.alias("digest"), sketch("text").alias("sketch")).checkpoint()
-    originals = (
-        sketches.groupBy("digest")
-        .agg(F.min("doc_id").alias("root"), F.first("sketch").alias("sketch"))
-        .checkpoint()
-    )
+    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("root"), F.first("sketch").alias("sketch"))
+    firsts.write.parquet(f"{scratch}/originals")
+    originals = spark.read.schema(firsts.schema).parquet(f"{scratch}/originals")
     is_copy = F.col("root") < F.col("doc_id")
     copies = sketches.join(originals, "digest").where(is_copy).select("doc_id", "root")
 
@@ -247,25 +286,26 @@ def find_duplicates(
         F.greatest("sketch.n_shingles", F.lit(MIN_CHARGE)).alias("charge"),
         F.posexplode("sketch.buckets").alias("band", "bucket"),
     )
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("n_members"), F.sum("charge").alias("bucket_charge"))
-        .where(F.col("n_members") > 1)
-        .checkpoint()
-    )
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("charge").alias("bucket_charge"))
+    sizes.where(F.col("size") > 1).write.parquet(f"{scratch}/buckets")
+    shared = spark.read.schema(sizes.schema).parquet(f"{scratch}/buckets")
     crowded = F.col("bucket_charge") > block_shingles
     n_shared, n_crowded = shared.agg(F.count("*"), F.count_if(crowded)).first()
     members = banded.join(F.broadcast(shared) if n_shared <= MAX_BROADCAST_ROWS else shared, "bucket")
 
-    # A cheap first pass connects the crowds, so that the complete pass can skip their inner pairs.
-    known = copies.limit(0)
-    if n_crowded:
-        tiles = tiles_within_blocks(members.where(crowded & (F.col("band") < SCOUTING_BANDS)), block_shingles)
-        known = connect(link_tiles(docs, tiles, shingle_words, threshold).distinct().checkpoint(), "doc_id")
+    # The first pass finishes the buckets of one block, and connects most of each crowd.
+    tiles = tiles_within_blocks(members.where(~crowded | (F.col("band") < SCOUTING_BANDS)), block_shingles)
+    links = link_tiles(docs, tiles, shingle_words, threshold).unionByName(copies)
+    classes = connect(links.distinct().checkpoint(), "doc_id")
 
-    found = link_tiles(docs, tiles_across_classes(members, known, block_shingles), shingle_words, threshold)
-    links = found.unionByName(known).unionByName(copies).distinct().checkpoint()
-    return connect(links, "doc_id").withColumnRenamed("root", "class_id")
+    # The second pass finds every link that is left in the crowded buckets.
+    if n_crowded:
+        crowds = members.where(crowded).join(classes, "doc_id", "left")
+        crowds = crowds.withColumn("root", F.coalesce("root", "doc_id")).checkpoint()
+        hopeful = drop_hopeless(docs, crowds, shingle_words, threshold).checkpoint()
+        links = link_tiles(docs, tiles_across_classes(hopeful, block_shingles), shingle_words, threshold)
+        classes = connect(links.unionByName(classes).distinct().checkpoint(), "doc_id")
+    return classes.withColumnRenamed("root", "class_id")
 
 
 def drop_duplicates(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
