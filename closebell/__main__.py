@@ -21,6 +21,7 @@ from closebell.operators import (
     performance,
     portfolios,
     profiling,
+    repairs,
 )
 from closebell.plans import reports, screen_review, warehouse
 from closebell.sources import calendars, exchange, index_files
@@ -36,6 +37,7 @@ MODULES = [
     warehouse,
     screen_review,
     cleaning,
+    repairs,
     performance,
     market,
     portfolios,

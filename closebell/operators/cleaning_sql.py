@@ -93,31 +93,6 @@ FROM (SELECT DISTINCT symbol FROM complete) LEFT JOIN returns USING (symbol)
 GROUP BY symbol
 """
 
-OUTLIER_DIAGNOSIS = f"""
-WITH {DAILY_STAGES},
-seen AS (
-    SELECT *, row_number() OVER in_order AS place, lag(adj_close) OVER in_order AS prev_adj_close
-    FROM filled LEFT JOIN returns USING (symbol, trade_date)
-    WHERE observed
-    WINDOW in_order AS (PARTITION BY symbol ORDER BY trade_date)
-),
-neighbours AS (
-    SELECT jump.*, other.place - jump.place AS distance,
-        other.adj_close / jump.prev_adj_close BETWEEN 0.75 AND 1.25 AS at_old,
-        other.adj_close / jump.adj_close BETWEEN 0.75 AND 1.25 AS at_new
-    FROM seen jump JOIN seen other USING (symbol)
-    WHERE jump.ret > 1 AND distance BETWEEN -6 AND 5
-)
-SELECT symbol, trade_date, prev_adj_close, adj_close, ret,
-    CASE WHEN bool_or(at_old) FILTER (distance > 0) THEN 'spike'
-        WHEN bool_or(at_new) FILTER (distance < -1) THEN 'rebound'
-        WHEN bool_and(at_old) FILTER (distance < -1) AND bool_and(at_new) FILTER (distance > 0)
-            AND abs(ret - round(ret)) <= 0.3 THEN 'reverse_split'
-        ELSE 'unexplained' END AS cause
-FROM neighbours
-GROUP BY symbol, trade_date, prev_adj_close, adj_close, ret
-"""
-
 STALE_PRICE_RUNS = f"""
 SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS n_days,
     last_date = final_date AS ongoing

@@ -336,6 +336,40 @@ def long_only_weights(spark: SparkSession, data_dir: str, study: Study = Study()
     return fits.select("portfolio_id", "symbol", "weight", "portfolio_sd", "status")
 
 
+def rebalance_trades(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """The trades that take every solvable portfolio from its owner's weights to the least-variance ones.
+
+    A positive ``trade_weight`` buys, and a member that is no asset is closed. ``turnover`` is half the
+    sum of a portfolio's absolute trades, and ``net_purchase`` their plain sum.
+    """
+    members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
+    trades = (
+        members.where(F.col("symbol").isNotNull())
+        .groupBy("portfolio_id", "symbol")
+        .agg(F.zeroifnull(F.sum(finite("held_weight"))).alias("current_weight"))
+        .join(min_variance_weights(spark, data_dir, study), ["portfolio_id", "symbol"], "left")
+        .withColumn("target_weight", F.zeroifnull("weight"))
+        .withColumn("trade_weight", F.col("target_weight") - F.col("current_weight"))
+        .checkpoint()
+    )
+    totals = trades.groupBy("portfolio_id").agg(
+        F.bool_or(F.col("status") == "ok").alias("solved"),
+        (F.sum(F.abs("trade_weight")) / 2).alias("turnover"),
+        F.sum("trade_weight").alias("net_purchase"),
+    )
+    # Written totals let Spark split the join of a very large portfolio.
+    path = scratch_folder(spark, "trade-totals")
+    totals.where(F.col("solved")).write.parquet(path)
+
+    # The solver leaves residues of up to about 1e-8 where the exact result is zero.
+    amounts = [
+        F.when(F.abs(name) < 1e-8, 0.0).otherwise(F.col(name)).alias(name)
+        for name in ("current_weight", "target_weight", "trade_weight", "turnover", "net_purchase")
+    ]
+    solved = spark.read.schema(totals.schema).parquet(path)
+    return trades.join(solved, "portfolio_id").select("portfolio_id", "symbol", *amounts)
+
+
 def efficient_frontier(
     spark: SparkSession, data_dir: str, study: Study = Study(), n_points: int = 11
 ) -> DataFrame:

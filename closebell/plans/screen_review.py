@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.measures import finite
+from closebell.functions.measures import finite, without_noise
 from closebell.functions.partitioning import number_rows
 from closebell.operators.cleaning import clean_returns, pool_prices
 from closebell.plans.warehouse import (
@@ -30,7 +30,7 @@ from closebell.sources.calendars import (
     link_trading_days,
     trading_days,
 )
-from closebell.sources.folders import scratch_folder
+from closebell.sources.folders import ensure_checkpoint_folder, scratch_folder
 from closebell.sources.store import Store
 from closebell.study import Study
 
@@ -276,6 +276,71 @@ def market_calendar_screen(
     return stored
 
 
+def survivorship_bias(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """Compare the symbols that passed both screens at each year's start with those that pass in the end.
+
+    A year's screens see only the rows that were dated and loaded before it. ``later_reason`` tells why
+    a symbol is excluded with hindsight. ``universe_return`` is the year's mean return of all that one
+    could have chosen, and ``survivor_return`` that of the survivors; their difference is the bias.
+    """
+    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
+    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
+    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
+
+    ensure_checkpoint_folder(spark)
+    test_year, known_from = F.col("test_year"), F.col("known_from")
+    rows = (
+        quotes.withColumnRenamed("ticker", "symbol")
+        .unionByName(indices, allowMissingColumns=True)
+        .dropna(subset=["symbol", "trade_date"])
+        .withColumn("known_from", F.greatest(F.year("trade_date"), F.year("loaded_at")) + 1)
+        .groupBy("symbol", "trade_date", finite("adj_close").alias("adj_close"), known_from)
+        .agg(F.count("loaded_at").alias("n_copies"))
+        .checkpoint()
+    )
+    in_period = rows.where(F.col("trade_date").between(study.start, study.end))
+    known = in_period.where(known_from <= study.end.year).withColumn(
+        "test_year", F.explode(F.sequence(known_from, F.lit(study.end.year)))
+    )
+
+    # For the outlier screen, each year's view of a symbol is a series of its own.
+    views = known.select(F.struct(test_year, "symbol").alias("symbol"), "trade_date", "adj_close")
+    outliers = highest_gains(views, calendar).where(F.col("max_ret") > study.max_return).select("symbol.*")
+    days, years = trading_days(calendar, study), range(study.start.year, study.end.year + 1)
+    required_rows = F.lit([study.required_rows(sum(day.year < year for day in days)) for year in years])
+    chosen = (
+        known.groupBy(test_year, "symbol")
+        .agg(F.sum("n_copies").alias("n_quotes"))
+        .where(~F.col("n_quotes").between(1, required_rows[test_year - study.start.year] - 1))
+        .join(outliers, ["test_year", "symbol"], "left_anti")
+    )
+
+    year_ends = (
+        rows.where(F.col("adj_close") > 0)
+        .groupBy("symbol", "trade_date")
+        .agg((F.sum_distinct("adj_close") / F.count_distinct("adj_close")).alias("price"))
+        .groupBy("symbol", F.year("trade_date").alias("year"))
+        .agg(F.max_by("price", "trade_date").alias("price"))
+    )
+    year = F.col("year")
+    closing, opening = (F.max_by("price", F.when(own, year)) for own in (year == test_year, year < test_year))
+    later = find_exclusions(in_period, calendar, study).withColumnRenamed("reason", "later_reason")
+    returns = (
+        chosen.join(year_ends, "symbol", "left")
+        .groupBy(test_year, "symbol")
+        .agg(without_noise(closing / opening - 1).alias("year_return"))
+        .join(later, "symbol", "left")
+        .select(test_year, "symbol", "later_reason", "year_return")
+        .checkpoint()
+    )
+    of_survivors = F.when(F.col("later_reason").isNull(), F.col("year_return"))
+    means = returns.groupBy(test_year).agg(
+        without_noise(F.avg("year_return")).alias("universe_return"),
+        without_noise(F.avg(of_survivors)).alias("survivor_return"),
+    )
+    return returns.join(F.broadcast(means), "test_year")
+
+
 def return_exclusion_review(
     spark: SparkSession, data_dir: str, study: Study = Study(), reason_prefix: str = "Return"
 ) -> DataFrame:

@@ -134,6 +134,45 @@ SELECT *, if(origin = 'kept', old_price_rows, 0) AS price_rows,
 FROM counted
 """
 
+SURVIVORSHIP_BIAS = f"""
+WITH {TABLES},
+known AS MATERIALIZED (
+    SELECT test_year::INT AS test_year, symbol, trade_date, loaded_at,
+        CASE WHEN isfinite(adj_close) THEN adj_close END AS adj_close
+    FROM (
+        SELECT ticker AS symbol, trade_date, adj_close, loaded_at FROM eod_quotes
+        UNION ALL SELECT symbol, trade_date, adj_close, NULL FROM eod_indices
+    ), range(2016, 2021) years(test_year)
+    WHERE symbol IS NOT NULL AND year(trade_date) BETWEEN 2015 AND test_year - 1
+        AND coalesce(year(loaded_at), 0) < test_year
+),
+known_prices AS MATERIALIZED (
+    SELECT DISTINCT * EXCLUDE (loaded_at) FROM known JOIN linked_days USING (trade_date)
+),
+chosen AS (
+    SELECT test_year, symbol FROM known GROUP BY test_year, symbol
+    HAVING count(loaded_at) = 0 OR count(loaded_at) >=
+        0.99 * (SELECT count(*) FROM ({TRADING_DAYS}) days WHERE year(days.trade_date) < test_year)
+    EXCEPT
+    SELECT test_year, symbol FROM known_prices later JOIN known_prices earlier USING (test_year, symbol)
+    WHERE earlier.trade_date = later.prev_date AND later.adj_close / nullif(earlier.adj_close, 0) > 2
+),
+means AS (
+    SELECT symbol, trade_date, avg(DISTINCT adj_close) AS price FROM ({POOLED_ROWS})
+    WHERE adj_close > 0 GROUP BY symbol, trade_date
+),
+yearly AS (
+    SELECT test_year, symbol, reason AS later_reason,
+        arg_max(price, trade_date) FILTER (year(trade_date) = test_year)
+            / arg_max(price, trade_date) FILTER (year(trade_date) < test_year) - 1 AS year_return
+    FROM chosen LEFT JOIN exclusions USING (symbol) LEFT JOIN means USING (symbol)
+    GROUP BY test_year, symbol, reason
+)
+SELECT *, avg(year_return) OVER (PARTITION BY test_year) AS universe_return,
+    avg(year_return) FILTER (later_reason IS NULL) OVER (PARTITION BY test_year) AS survivor_return
+FROM yearly
+"""
+
 SNAPSHOT_REFRESH_AUDIT = f"""
 WITH {TABLES},
 symbols AS (

@@ -18,6 +18,9 @@ CALENDAR = "cal_date date, y int, m int, d int, dow string, trading smallint"
 MARKET_HOLIDAYS = "market string, holiday_date date, holiday_name string"
 PRIOR_EXCLUSIONS = "ticker string, reason string"
 MEMBERS = "portfolio_id bigint, symbol string, held_weight double"
+CORPORATE_ACTIONS = (
+    "action_id bigint, ticker string, ex_date date, split_factor double, announced_at timestamp_ntz"
+)
 
 MAX_SYMBOL_LENGTH = 16
 

@@ -230,6 +230,18 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ],
         "prior_exclusions": [("S7", "Returned"), ("JUMPS", None), ("GONE", "Return"), ("s0", " Return")],
         "portfolio_members": lots,
+        "corporate_actions": [
+            *[(1, "DOUBLES", days[700], 2.0, noon)] * 2,
+            (2, "DOUBLES", days[700], 3.0, noon - timedelta(1)),
+            (3, "JUMPS", days[500], 900 / series["JUMPS"][499], noon),
+            (4, "THIN", closed_days[1], 0.5, noon),
+            (5, "THIN", days[-1], 0.5, noon),
+            (6, "S1", days[9], 4.0, noon),
+            (7, "S1", days[9], None, noon),
+            (8, "UNKNOWN", days[9], 2.0, noon),
+            (9, "S2", days[9], math.nan, noon),
+            (10, None, None, 2.0, noon),
+        ],
     }
 
 

@@ -31,6 +31,7 @@ TABLES = {
     "market_holidays": schemas.MARKET_HOLIDAYS,
     "prior_exclusions": schemas.PRIOR_EXCLUSIONS,
     "portfolio_members": schemas.MEMBERS,
+    "corporate_actions": schemas.CORPORATE_ACTIONS,
 }
 ARROW_TYPES = {
     "string": pa.string(),

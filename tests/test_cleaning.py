@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebell import Study
-from closebell.operators import cleaning, cleaning_sql, profiling, profiling_sql
+from closebell.operators import cleaning, cleaning_sql, profiling, profiling_sql, repairs, repairs_sql
 from closebell.sources import schemas
 from closebell.sources.folders import latest_version
 from tests.support import (
@@ -30,11 +30,12 @@ DEFINITIONS = {
     cleaning.monthly_returns: cleaning_sql.MONTHLY_RETURNS,
     cleaning.filled_price_panel: cleaning_sql.FILLED_PRICE_PANEL,
     cleaning.max_return_screen: cleaning_sql.MAX_RETURN_SCREEN,
-    cleaning.outlier_diagnosis: cleaning_sql.OUTLIER_DIAGNOSIS,
     cleaning.stale_price_runs: cleaning_sql.STALE_PRICE_RUNS,
     cleaning.cleaning_funnel: cleaning_sql.CLEANING_FUNNEL,
     cleaning.sample_symbols: cleaning_sql.SAMPLE_SYMBOLS,
     cleaning.train_test_split: cleaning_sql.TRAIN_TEST_SPLIT,
+    repairs.outlier_diagnosis: repairs_sql.OUTLIER_DIAGNOSIS,
+    repairs.split_audit: repairs_sql.SPLIT_AUDIT,
     profiling.source_profile: profiling_sql.SOURCE_PROFILE,
     profiling.yearly_coverage: profiling_sql.YEARLY_COVERAGE,
     profiling.ticker_completeness: profiling_sql.TICKER_COMPLETENESS,
@@ -138,7 +139,7 @@ def test_each_kind_of_jump_is_told_apart(spark, tmp_path):
     quotes = [row for number, prices in enumerate(series) for row in quote_rows(str(number), DAYS, prices)]
     folder = write_market(tmp_path, eod_quotes=quotes, custom_calendar=CALENDAR)
 
-    found = cleaning.outlier_diagnosis(spark, folder, replace(SPRING, end=DAYS[17])).orderBy("symbol")
+    found = repairs.outlier_diagnosis(spark, folder, replace(SPRING, end=DAYS[17])).orderBy("symbol")
 
     assert [row.cause for row in found.collect()] == [cause for cause, *_ in cases]
 

@@ -49,6 +49,7 @@ DEFINITIONS = {
     warehouse.snapshot_lookup: warehouse_sql.SNAPSHOT_LOOKUP,
     screen_review.return_summary: warehouse_sql.RETURN_SUMMARY,
     screen_review.ranked_returns: warehouse_sql.RANKED_RETURNS,
+    screen_review.survivorship_bias: warehouse_sql.SURVIVORSHIP_BIAS,
     screen_review.screen_sensitivity: warehouse_sql.SCREEN_SENSITIVITY,
     screen_review.return_exclusion_review: warehouse_sql.RETURN_EXCLUSION_REVIEW,
     screen_review.return_path_reconciliation: warehouse_sql.RETURN_PATH_RECONCILIATION,
