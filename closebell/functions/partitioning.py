@@ -96,14 +96,11 @@ def spread_over_tiles(series: DataFrame, n_blocks: Column) -> DataFrame:
     Symbols are hashed into ``n_blocks`` blocks, and a tile (``low_block``, ``high_block``) holds
     two of those blocks, or one block that is compared with itself. A task thus gets a bounded
     matrix product, and a series is shuffled once per block instead of once per partner.
-    ``tile_no`` numbers the tiles from 0.
     """
-    low, high = F.col("low_block"), F.col("high_block")
     return (
         series.withColumn("block", F.pmod(F.xxhash64("symbol"), n_blocks))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumn("low_block", F.least("block", "other_block"))
         .withColumn("high_block", F.greatest("block", "other_block"))
-        .withColumn("tile_no", (high * (high + 1) / 2 + low).cast("int"))
         .drop("other_block")
     )
