@@ -6,8 +6,11 @@ result, without added special tokens, truncation or padding.
 
 import math
 import os
+import re
+import string
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +23,13 @@ from tokenizers import Tokenizer
 from closebell.sources.folders import scratch_folder
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-BYTES_PER_SLICE = 8 << 20
-WORDS_PER_CALL = 1_000
-MAX_REMEMBERED_WORDS = 1_000_000
+BYTES_PER_SLICE = 2 << 20
+MAX_REMEMBERED_UNITS = 340_000
+MAX_BROADCAST_SHARDS = 2_000_000
+
+# A plain word is a run of Latin-1 letters followed by a run of these marks; either may be empty.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = '!"#$%&()*+,-./:;=?@'
 
 
 def read_vocabulary(path: str | None) -> str:
@@ -33,83 +40,105 @@ def read_vocabulary(path: str | None) -> str:
     return tokenizer.to_str()
 
 
-def expand_texts(
-    batches: Iterator[pa.RecordBatch],
-    tokenizer: Tokenizer,
-    expand: Callable[[Tokenizer, list[str]], pa.ListArray],
-) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
-    """Yield the rows in slices of bounded size, each with the lists that ``expand`` makes of its texts.
+def cut_into_units(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct units of the texts, and each text as a list of their numbers.
 
-    A tokenizer that drops white space treats each word on its own. Since most words are repeats,
-    each is then expanded only once per task. Other tokenizers get whole texts.
+    Texts are cut at ASCII white space. A plain word gives two units, its letters in lower case and its
+    marks, and any other word is a unit as it stands.
     """
-    words = ["It's", "a", "2nd", "test,", "no?"]
-    alone = [token for word in words for token in tokenizer.encode(word, add_special_tokens=False).ids]
-    drops_white_space = all(
-        tokenizer.encode(space + space.join(words) + space, add_special_tokens=False).ids == alone
-        for space in [" ", "\t", "\n", "\v", "\f", "\r", "  \n\n"]
-    )
-
-    known, expansions = pa.array([], pa.string()), expand(tokenizer, [])
-    for batch in batches:
-        n_rows = 1 + len(batch) * BYTES_PER_SLICE // (batch.nbytes + 1)
-        for row in range(0, len(batch), n_rows):
-            rows = batch.slice(row, n_rows)
-            texts = rows["text"].fill_null("").cast(pa.string())
-            if not drops_white_space:
-                yield rows, pa.concat_arrays([expand(tokenizer, [text]) for text in texts.to_pylist()])
-                continue
-
-            # Words are numbered as they first appear, so the frequent ones come early and stay known.
-            if len(known) > MAX_REMEMBERED_WORDS:
-                known = known[: MAX_REMEMBERED_WORDS // 2]
-            per_text = pc.ascii_split_whitespace(texts)
-            numbered = pa.concat_arrays([known, per_text.flatten()]).dictionary_encode()
-            added = [
-                expand(tokenizer, numbered.dictionary.slice(word, WORDS_PER_CALL).to_pylist())
-                for word in range(len(known), len(numbered.dictionary), WORDS_PER_CALL)
-            ]
-            expansions = pa.concat_arrays([expansions[: len(known)], *added])
-            per_word = expansions.take(numbered.indices[len(known) :])
-            known = numbered.dictionary
-            yield rows, pa.ListArray.from_arrays(per_word.offsets.take(per_text.offsets), per_word.values)
-
-
-def to_ids(tokenizer: Tokenizer, strings: list[str]) -> pa.ListArray:
-    """Each string's token ids."""
-    encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-    offsets = np.searchsorted(encoding.word_ids, np.arange(len(strings) + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(encoding.ids, pa.int32()))
-
-
-def to_pre_tokens(tokenizer: Tokenizer, strings: list[str]) -> pa.ListArray:
-    """Each string's pre-tokens: the normalised units that the model cuts into pieces one at a time.
-
-    An added token such as ``<|endoftext|>`` is always one piece. It is given as the empty string,
-    which no pre-token can be.
+    per_text = pc.ascii_split_whitespace(texts)
+    coded = per_text.flatten().dictionary_encode()
+    words = coded.dictionary
+    letters, marks = pc.ascii_rtrim(words, MARKS), pc.utf8_ltrim(words, LETTERS)
+    plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+    halves = [pc.if_else(plain, pc.utf8_lower(letters), words), pc.if_else(plain, marks, "")]
+    units = pa.concat_arrays(halves).dictionary_encode()
+
+    numbers = units.indices.to_numpy().reshape(2, -1).T
+    present = pc.binary_length(units.dictionary).to_numpy()[numbers] > 0
+    offsets = np.append(0, present.sum(axis=1).cumsum()).astype(np.int32)
+    per_word = pa.ListArray.from_arrays(offsets, numbers[present]).take(coded.indices)
+    text_offsets = per_word.offsets.take(per_text.offsets)
+    return units.dictionary, pa.ListArray.from_arrays(text_offsets, per_word.values)
+
+
+class Encoder:
+    """A tokenizer's two steps, apart: from text to normalised pre-tokens, and from each of those to ids.
+
+    Many tokenizers drop white space and case, and part letters from marks. For those, a text's result
+    is that of its units in a row, and since most units are repeats, each is worked out only once. A
+    probe with all plain characters and white space tells whether the tokenizer is of that kind.
     """
-    normalizer, pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-    added = {number: token.content for number, token in tokenizer.get_added_tokens_decoder().items()}
-    all_strings = " ".join(strings)
-    present = [content for content in added.values() if content in all_strings]
 
-    def split(string: str) -> list[str]:
-        normalized = normalizer.normalize_str(string) if normalizer else string
+    def __init__(self, vocabulary: str) -> None:
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
+        self.added = {token.content: no for no, token in self.tokenizer.get_added_tokens_decoder().items()}
+
+        self.by_unit = False
+        probe = f" {LETTERS}{MARKS}\tIt's\nA\v2nd\ftest,\r \n{MARKS[::-1]} {LETTERS[::-1]} "
+        expected = self.split(probe)
+        self.spelling = {ord(letter): "".join(self.split(letter)) for letter in LETTERS}
+        self.by_unit = True
+        units, numbers = cut_into_units(pa.array([probe]))
+        found = [part for unit in units.take(numbers.values).to_pylist() for part in self.split(unit)]
+        self.by_unit = found == expected and all(re.fullmatch(r"[<\[]\S+", token) for token in self.added)
+
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text without added tokens."""
+        if self.by_unit and not text.strip(LETTERS):
+            return [text.translate(self.spelling)] if text else []
+        normalizer, pre_tokenizer = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normalized = normalizer.normalize_str(text) if normalizer is not None else text
         if pre_tokenizer is None:
             return [normalized] if normalized else []
         return [pre_token for pre_token, _ in pre_tokenizer.pre_tokenize_str(normalized)]
 
-    def split_around_added(string: str) -> list[str]:
-        pre_tokens, done = [], 0
-        if any(content in string for content in present):
-            encoding = tokenizer.encode(string, add_special_tokens=False)
-            for token, (begin, end) in zip(encoding.ids, encoding.offsets):
-                if token in added and added[token] in string[begin:end]:
-                    pre_tokens += [*split(string[done:begin]), ""]
+    def pre_tokens(self, text: str) -> list[str]:
+        """The text's pre-tokens. An added token, such as ``<|endoftext|>``, is one of its own."""
+        found, done = [], 0
+        if any(map(text.__contains__, self.added)):
+            encoding = self.tokenizer.encode(text, add_special_tokens=False)
+            for token, (begin, end) in zip(encoding.tokens, encoding.offsets):
+                if token in self.added and token in text[begin:end]:
+                    found += [*self.split(text[done:begin]), token]
                     done = end
-        return pre_tokens + split(string[done:])
-
-    return pa.array(map(split_around_added if present else split, strings), pa.list_(pa.string()))
+        return found + self.split(text[done:])
+
+    def pieces(self, pre_token: str) -> list[int]:
+        if pre_token in self.added:
+            return [self.added[pre_token]]
+        return [piece.id for piece in self.model.tokenize(pre_token)]
+
+    def ids(self, text: str) -> list[int]:
+        return [piece for pre_token in self.pre_tokens(text) for piece in self.pieces(pre_token)]
+
+    def apply(
+        self, step: Callable[[str], list], item_type: pa.DataType, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+        """Yield the rows in slices of bounded size, each with its texts' ``pre_tokens`` or ``ids``."""
+        known, results = {}, pa.array([], pa.list_(item_type))
+        for batch in batches:
+            n_rows = 1 + len(batch) * BYTES_PER_SLICE // (batch.nbytes + 1)
+            for row in range(0, len(batch), n_rows):
+                rows = batch.slice(row, n_rows)
+                texts = rows["text"].fill_null("")
+                if not self.by_unit:
+                    yield rows, pa.array(map(step, texts.to_pylist()), results.type)
+                    continue
+
+                # Units are numbered as they first appear, so the frequent ones come early and stay known.
+                if len(known) > MAX_REMEMBERED_UNITS:
+                    known = dict(islice(known.items(), MAX_REMEMBERED_UNITS * 3 // 4))
+                units, per_text = cut_into_units(texts)
+                units, n_known = units.to_numpy(zero_copy_only=False), len(known)
+                numbers = np.array([known.setdefault(unit, len(known)) for unit in units], dtype=np.int32)
+                added = pa.array(map(step, units[numbers >= n_known]), results.type)
+                results = pa.concat_arrays([results[:n_known], added])
+
+                per_unit = results.take(numbers).take(per_text.values)
+                yield rows, pa.ListArray.from_arrays(per_unit.offsets.take(per_text.offsets), per_unit.values)
+                pa.default_memory_pool().release_unused()
 
 
 def count_tokens(
@@ -118,9 +147,9 @@ def count_tokens(
     """Count every text's tokens without producing its ids. Returns doc_id, n_bytes and n_tokens.
 
     A text's count is the sum, over its distinct pre-tokens, of frequency times number of pieces. The
-    model cuts each distinct pre-token of the corpus once. A pre-token that makes up at least one in
-    ``max_broadcast_pre_tokens`` of all frequency entries is joined by broadcast, and there cannot be
-    more of those than that number. The rest are joined by shuffle, which thus has no hot key.
+    model cuts each distinct pre-token of the corpus once. A short pre-token that makes up at least one
+    in ``max_broadcast_pre_tokens`` of all frequency entries is joined by broadcast, and there cannot be
+    more of those than that number. Only the rare ones are shuffled.
 
     There is one row per input row, whether ids are null or repeated or not. A null text is empty
     and has no tokens. Other columns are ignored, and an empty table gives an empty result.
@@ -130,7 +159,8 @@ def count_tokens(
     scratch = scratch_folder(spark, "token-counts")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, per_text in expand_texts(batches, Tokenizer.from_str(vocabulary.value), to_pre_tokens):
+        encoder = Encoder(vocabulary.value)
+        for rows, per_text in encoder.apply(encoder.pre_tokens, pa.string(), batches):
             numbered = per_text.flatten().dictionary_encode()
             text_and_code = per_text.value_parent_indices().to_numpy() << 32 | numbered.indices.to_numpy()
             entries, counts = np.unique(text_and_code, return_counts=True)
@@ -143,10 +173,9 @@ def count_tokens(
 
     @F.arrow_udf("int")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = Tokenizer.from_str(vocabulary.value).model
+        encoder = Encoder(vocabulary.value)
         for pre_tokens in batches:
-            counts = [len(model.tokenize(each)) if each else 1 for each in pre_tokens.to_pylist()]
-            yield pa.array(counts, pa.int32())
+            yield pa.array([len(encoder.pieces(each)) for each in pre_tokens.to_pylist()], pa.int32())
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     tallied = (
@@ -185,7 +214,7 @@ def write_token_shards(
     out_dir: str,
     vocabulary_path: str | None = None,
     end_id: int = 2,
-    text_bytes_per_shard: int = 160 << 20,
+    text_bytes_per_shard: int = 80 << 20,
     row_group_bytes: int = 8 << 20,
     rows_per_page: int = 256,
 ) -> None:
@@ -205,8 +234,8 @@ def write_token_shards(
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_written = 0
-        for rows, per_text in expand_texts(batches, Tokenizer.from_str(vocabulary.value), to_ids):
+        encoder, n_written = Encoder(vocabulary.value), 0
+        for rows, per_text in encoder.apply(encoder.ids, pa.int32(), batches):
             offsets = per_text.offsets.to_numpy()
             ids = np.insert(per_text.values.to_numpy(), offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
@@ -262,9 +291,11 @@ def read_token_shards(spark: SparkSession, out_dir: str) -> DataFrame:
     A filter on doc_id, and the choice of columns, reach the Parquet reader.
     """
     shards = spark.read.parquet(f"{out_dir}/shards").select("shard", "shard_start")
+    if shards.count() <= MAX_BROADCAST_SHARDS:
+        shards = F.broadcast(shards)
     return (
         spark.read.parquet(f"{out_dir}/tokens")
-        .join(F.broadcast(shards), "shard")
+        .join(shards, "shard")
         .select("doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "token_ids")
     )
 
