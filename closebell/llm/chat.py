@@ -33,10 +33,11 @@ def unescape(text: Column) -> Column:
 def lay_out_turns(conversations: DataFrame, token_count: Column) -> DataFrame:
     """Format each turn, and place it by the prefix sums of its conversation's turns and tokens.
 
-    Returns conv_id, ``turn`` (position, start, end, piece, loss_chars), the opening ``system`` turn in
-    the same form or null, and ``total``. Tokens are counted from the end of that system turn, which is
-    thus the only one with a negative start. The sums are taken within sections of turn numbers and
-    then across the sections, so a very long conversation is spread over many tasks.
+    The sums are taken within sections of turn numbers and then across the sections, so a very long
+    conversation is spread over many tasks. Returns ``part`` (conv_id, section), ``turn`` (position,
+    start, end, piece, loss_chars), the opening ``system`` turn in the same form or null, and the
+    conversation's ``total`` and ``n_sections``. Tokens are counted from the end of that system turn,
+    which is thus the only one with a negative start.
     """
     role, text = F.coalesce("role", F.lit("")), escape(F.coalesce("text", F.lit("")))
     section = F.coalesce(F.floor(F.col("turn") / TURNS_PER_SECTION), F.lit(2**63 - 1)).alias("section")
@@ -53,18 +54,20 @@ def lay_out_turns(conversations: DataFrame, token_count: Column) -> DataFrame:
 
     in_conversation = Window.partitionBy("part.conv_id").orderBy("part.section")
     whole = in_conversation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opening = F.struct("turn", role, F.when(role == "system", F.struct(text, n_tokens, piece.alias("piece"))))
+    if_system = F.when(role == "system", F.struct(text, n_tokens, piece.alias("piece")))
+    opening = F.struct("turn", role, if_system.alias("if_system"))
     system_tokens = F.coalesce("opening.n_tokens", F.lit(0))
     sections = (
         turns.groupBy("part")
         .agg(F.count("*").alias("size"), F.sum(n_tokens).alias("width"), F.min(opening).alias("opening"))
-        .withColumn("opening", F.first("opening.col3").over(whole))
+        .withColumn("opening", F.first("opening.if_system").over(whole))
         .select(
             "part",
             "opening",
             (F.sum("size").over(in_conversation) - F.col("size")).alias("turns_before"),
             (F.sum("width").over(in_conversation) - F.col("width") - system_tokens).alias("tokens_before"),
             (F.sum("width").over(whole) - system_tokens).alias("total"),
+            F.count("*").over(whole).alias("n_sections"),
         )
     )
 
@@ -75,13 +78,47 @@ def lay_out_turns(conversations: DataFrame, token_count: Column) -> DataFrame:
     turn_type = "struct<position: long, start: long, end: long, piece: string, loss_chars: int>"
     system = F.struct(F.lit(0), -system_tokens, F.lit(0), "opening.piece", F.lit(0))
     return turns.join(sections, "part").select(
-        "part.conv_id",
+        "part",
         F.struct(position, end - n_tokens, end, piece, loss_chars).cast(turn_type).alias("turn"),
         F.when(F.col("opening").isNotNull(), system.cast(turn_type)).alias("system"),
         "total",
+        "n_sections",
     )
 
 
+def gather_cells(placed: DataFrame, budget: int, history: int) -> DataFrame:
+    """Collect the turns that start in each stretch of tokens, with those that may be their history.
+
+    A cell has its ``turns``, the ``first`` and ``last`` of its own, the ``system`` turn, the ``room``
+    that this leaves, and the ``context`` within that. A conversation that fits the budget is one cell.
+    """
+    room, context, stride = F.col("room"), F.col("context"), F.col("stride")
+    start = F.greatest("turn.start", F.lit(0))
+    last_cell = F.floor(F.least(start + context, F.greatest(F.col("total") - 1, start)) / stride)
+    cell = ["cell", "room", "context", "total"]
+    ends = [F.first("system").alias("system"), F.min("first").alias("first"), F.max("last").alias("last")]
+    own = F.when(start >= F.col("cell") * stride, F.col("turn").dropFields("piece"))
+    in_sections = (
+        placed.withColumn("room", F.greatest(budget + F.coalesce("system.start", F.lit(0)), F.lit(1)))
+        .withColumn("context", F.least(F.lit(history), F.floor(room / 2)))
+        .withColumn("stride", F.when(F.col("total") <= room, room).otherwise(room - context))
+        .withColumn("cell", F.explode(F.sequence(F.floor(start / stride), last_cell)))
+        .withColumns({"first": own, "last": own})
+        .groupBy("part", "n_sections", *cell)
+        .agg(F.collect_list("turn").alias("turns"), *ends)
+        .withColumn("conv_id", F.col("part.conv_id"))
+    )
+
+    # Only where a cell can span sections are the texts shuffled a second time.
+    merged = (
+        in_sections.where(F.col("n_sections") > 1)
+        .groupBy("conv_id", *cell)
+        .agg(F.flatten(F.collect_list("turns")).alias("turns"), *ends)
+    )
+    cells = in_sections.where(F.col("n_sections") == 1).select(merged.columns).unionByName(merged)
+    return cells.where(F.col("first").isNotNull())
+
+
 def format_conversations(
     conversations: DataFrame, budget: int = 2_048, history: int = 256, token_count: Column | None = None
 ) -> DataFrame:
@@ -93,7 +130,7 @@ def format_conversations(
     marked ``over_budget``.
 
     Returns conv_id, first_turn (the position of the first new turn, from 0), n_repeated (the turns in
-    front of it), text, loss_spans (start and end in code points of the text), n_tokens and over_budget.
+    front of it), is_last, text, loss_spans (start and end in code points), n_tokens and over_budget.
 
     A null role or text is empty, and null is a conversation id like any other. Null turn numbers come
     last, ties are ordered by role and text, and repeated rows are separate turns. Other columns are
@@ -103,30 +140,10 @@ def format_conversations(
         raise ValueError("history must be at least 0 and less than the budget")
     if token_count is None:
         token_count = F.regexp_count("text", F.lit(ROUGH_TOKEN))
-
-    # A turn belongs to the cell of ``stride`` tokens in which it starts. It is also sent to the next
-    # cell if it may be history there. A conversation that fits the budget is a single cell.
-    room, stride, start = F.col("room"), F.col("stride"), F.greatest("turn.start", F.lit(0))
-    context = F.least(F.lit(history), F.floor(room / 2))
-    last_cell = F.floor(F.least(start + context, F.greatest(F.col("total") - 1, start)) / stride)
-    cells = (
-        lay_out_turns(conversations, token_count)
-        .withColumn("room", F.greatest(budget + F.coalesce("system.start", F.lit(0)), F.lit(1)))
-        .withColumn("stride", F.when(F.col("total") <= room, room).otherwise(room - context))
-        .withColumn("cell", F.explode(F.sequence(F.floor(start / stride), last_cell)))
-        .withColumn("own", F.when(start >= F.col("cell") * stride, F.col("turn").dropFields("piece")))
-        .groupBy("conv_id", "cell", "room")
-        .agg(
-            F.collect_list("turn").alias("turns"),
-            F.first("system").alias("system"),
-            F.min("own").alias("first"),
-            F.max("own").alias("last"),
-        )
-        .where(F.col("first").isNotNull())
-    )
+    cells = gather_cells(lay_out_turns(conversations, token_count), budget, history)
 
     # Only a cell's last turn can break the budget. If it does, it becomes a window of its own.
-    first, last = F.col("first"), F.col("last")
+    first, last, room, context = F.col("first"), F.col("last"), F.col("room"), F.col("context")
     first_start = F.greatest(first["start"], F.lit(0))
     together = (last["end"] - first_start <= room) | (last["start"] <= first_start)
     spans = F.when(together, F.array(first.withField("end", last["end"]))).otherwise(
@@ -157,6 +174,7 @@ def format_conversations(
         "conv_id",
         span["position"].alias("first_turn"),
         F.size(F.filter(shown, lambda turn: turn["position"] < span["position"])).alias("n_repeated"),
+        (span["end"] == F.col("total")).alias("is_last"),
         F.array_join(shown["piece"], "").alias("text"),
         F.aggregate(shown, unmarked, mark_loss)["targets"].alias("loss_spans"),
         n_tokens.alias("n_tokens"),
@@ -190,25 +208,33 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     holds one conversation's text in a row.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct(
-        "first_turn", F.array_join(lines, "").alias("transcript"), F.array_join("targets", "").alias("loss")
-    )
-    loss = F.array_join("parts.loss", "")
+    loss = F.array_join("targets", "")
+
+    # A conversation of one window is digested before the shuffle, and any other after it.
+    texts = [F.array_join(lines, ""), loss]
+    is_whole = (F.col("first_turn") == 0) & F.col("is_last")
+    part = F.when(is_whole, F.array([F.sha2(text, 256) for text in texts])).otherwise(F.array(texts))
+
+    def digest(number: int) -> Column:
+        joined = F.array_join(F.transform("parts", lambda part: part[number]), "")
+        return F.when(F.size("parts") == 1, joined).otherwise(F.sha2(joined, 256))
+
     return (
         parse_windows(windows)
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
+            F.sort_array(F.collect_list(F.struct("first_turn", part.alias("part"))))["part"].alias("parts"),
+            F.sum(F.length(loss)).alias("loss_chars"),
             F.sum(F.length("text")).alias("formatted_chars"),
             F.max("n_tokens").alias("max_window_tokens"),
         )
         .select(
             "conv_id",
             "n_turns",
-            F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
+            digest(0).alias("turns_sha256"),
+            "loss_chars",
+            digest(1).alias("loss_sha256"),
             "formatted_chars",
             F.size("parts").alias("n_windows"),
             "max_window_tokens",
