@@ -19,31 +19,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebell.sources.folders import ensure_checkpoint_folder
-
 ROWS_PER_SLICE = 1_024
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Unit pivots, and one entry (vec_id, vector, permutation) for every usable vector."""
+    """Unit pivots, and one entry (vec_id, vector, permutation) for every usable vector.
+
+    The entries are computed when they are searched. Checkpoint them to search more than once.
+    """
 
     pivots: np.ndarray
     prefix_length: int
     entries: DataFrame
+    n_vectors: int
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """One ``vector`` of doubles per vec_id, without null ids and null, zero or non-finite vectors.
-
-    If an id comes with several vectors, the greatest in array order counts.
-    """
-    vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return (
-        embeddings.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max(vector).alias("vector"))
+    """The rows as vec_id and ``vector``, without null ids and null, zero or non-finite vectors."""
+    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    nonzero = F.exists("embedding", lambda value: value != 0)
+    return embeddings.where(F.col("vec_id").isNotNull() & finite & nonzero).select(
+        F.col("vec_id").cast("long"), F.col("embedding").alias("vector")
     )
 
 
@@ -52,7 +49,10 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def add_permutations(vectors: DataFrame, pivots: np.ndarray, prefix_length: int) -> DataFrame:
-    """Keep the vectors of the pivots' length, and add their nearest pivots by angle, nearest first."""
+    """Keep the vectors of the pivots' length, and add their nearest pivots by angle, nearest first.
+
+    If an id comes with several vectors, the greatest in array order counts.
+    """
     shared_pivots = vectors.sparkSession.sparkContext.broadcast(pivots)
 
     @F.arrow_udf("array<smallint>")
@@ -67,30 +67,33 @@ def add_permutations(vectors: DataFrame, pivots: np.ndarray, prefix_length: int)
                 yield pa.ListArray.from_arrays(offsets, prefixes)
 
     fitting = vectors.where(F.size("vector") == pivots.shape[1])
-    return fitting.withColumn("permutation", nearest_pivots("vector"))
+    one_per_id = fitting.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    return one_per_id.withColumn("permutation", nearest_pivots("vector"))
 
 
 def build_index(embeddings: DataFrame, n_pivots: int = 2_048, prefix_length: int = 128) -> PermutationIndex:
     """Index every usable vector of ``embeddings`` (vec_id, embedding) that has the most common length.
 
-    The pivots are a sample of at most ``n_pivots`` different vectors, drawn by their hash.
+    The pivots are a sample of at most ``n_pivots`` different vectors, drawn by a hash of the id.
     """
     if n_pivots > np.iinfo(np.int16).max:
         raise ValueError("pivots are numbered in 16 bits")
-    ensure_checkpoint_folder(embeddings.sparkSession)
     vectors = usable_vectors(embeddings)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         pivots = np.ones((1, 1))
     else:
-        different = vectors.where(F.size("vector") == commonest.length).select("vector").distinct()
-        pivots = as_matrix(different.orderBy(F.xxhash64("vector")).limit(n_pivots).toArrow()["vector"])
-        pivots = pivots / np.abs(pivots).max(axis=1, keepdims=True)
+        # The filter leaves about twice the sample, so the tasks do not each send a sample of their own.
+        draw = F.xxhash64("vec_id")
+        likely = (F.size("vector") == commonest.length) & (F.pmod(draw, commonest["count"]) < 2 * n_pivots)
+        drawn = vectors.where(likely).orderBy(draw, "vector").limit(n_pivots).toArrow()
+        pivots = np.unique(as_matrix(drawn["vector"]).astype(np.float64), axis=0)
+        pivots /= np.abs(pivots).max(axis=1, keepdims=True)
         pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     prefix_length = min(prefix_length, len(pivots))
-    entries = add_permutations(vectors, pivots, prefix_length).checkpoint()
-    return PermutationIndex(pivots, prefix_length, entries)
+    entries = add_permutations(vectors, pivots, prefix_length)
+    return PermutationIndex(pivots, prefix_length, entries, commonest["count"] if commonest else 0)
 
 
 def inverted_files(permutations: np.ndarray, n_pivots: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -135,10 +138,10 @@ def search(
     Unusable vectors (see ``usable_vectors``) and those of another length are neither queries nor
     candidates. Other columns are ignored, and without queries or candidates the result is empty.
     """
-    probes = add_permutations(usable_vectors(queries), index.pivots, index.prefix_length).checkpoint()
-    n_shards = max(1, math.ceil(index.entries.count() / shard_size))
+    probes = add_permutations(usable_vectors(queries), index.pivots, index.prefix_length)
+    n_shards = max(1, math.ceil(index.n_vectors / shard_size))
     n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(1, math.ceil(probes.count() / shard_size), n_cores // n_shards)
+    n_blocks = max(1, math.ceil(queries.count() / shard_size), n_cores // n_shards)
     n_pivots = len(index.pivots)
     found_schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -146,14 +149,13 @@ def search(
         if not len(shard) or not len(block):
             return found_schema.empty_table()
         shard = shard.sort_by("vec_id")
-        ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["vector"])
+        ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["vector"]).astype(np.float64)
         files = inverted_files(as_matrix(shard["permutation"]), n_pivots)
         squared_norms = (vectors * vectors).sum(axis=1)
 
         found = []
-        for query_id, query, permutation in zip(
-            block["vec_id"].to_numpy(), as_matrix(block["vector"]), as_matrix(block["permutation"])
-        ):
+        query_ids, query_vectors = block["vec_id"].to_numpy(), as_matrix(block["vector"]).astype(np.float64)
+        for query_id, query, permutation in zip(query_ids, query_vectors, as_matrix(block["permutation"])):
             # The footrule sees only angles. Its closeness grows roughly as the squared cosine, so
             # the squared norm restores the advantage that a long vector has in an inner product.
             farthest = len(permutation) * (len(permutation) + 1)
