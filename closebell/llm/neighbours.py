@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 1_024
+# Reranking goes on to twice the depth of the least promising result, and to this share of its promise.
+PROMISE_MARGIN = 0.85
 
 
 @dataclass(frozen=True)
@@ -117,24 +119,32 @@ def footrule_distances(files: list, permutation: np.ndarray, n_rows: int) -> np.
     return length * (length + 1) - 2 * np.bincount(np.concatenate(rows), savings, n_rows)
 
 
-def search(
-    index: PermutationIndex,
-    queries: DataFrame,
-    k: int = 20,
-    first_candidates: int = 256,
-    tolerance: float = 0.05,
-    shard_size: int = 16_384,
-) -> DataFrame:
+def rerank(
+    vectors: np.ndarray, query: np.ndarray, promise: np.ndarray, k: int, n_candidates: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and scores of the k largest inner products, trying rows of positive promise, best first.
+
+    After the first ``n_candidates`` the results set the depth. So the search reads on where
+    permutations say little, as inside a crowd of nearly equal vectors, or behind one.
+    """
+    order = np.argsort(-promise)[: np.count_nonzero(promise > 0)]
+    scores, best = np.empty(0), order[:0]
+    while len(scores) < min(n_candidates, len(order)):
+        scores = np.append(scores, np.einsum("ij,j->i", vectors[order[len(scores) : n_candidates]], query))
+        leaders = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
+        best = leaders[np.lexsort((order[leaders], -scores[leaders]))[:k]]
+        depth = best.max()
+        n_candidates = max(2 * depth, np.count_nonzero(promise >= PROMISE_MARGIN * promise[order[depth]]))
+    return order[best], scores[best]
+
+
+def search(index: PermutationIndex, queries: DataFrame, k: int = 20, shard_size: int = 16_384) -> DataFrame:
     """The k largest inner products found for each row of ``queries`` (vec_id, embedding).
 
     Returns query_id, rank (from 1), vec_id and score, the exact inner product in double precision.
     Ties go to the smaller id, and a query never finds its own id. Queries are cut into blocks, and
     one task searches one shard for one block; both hold about ``shard_size`` vectors at most.
 
-    A search reranks ``first_candidates`` vectors, and doubles their number until the later half
-    supplies no more than ``tolerance`` of the k best. It thus reads on where permutations say little,
-    as inside a crowd of nearly equal vectors.
-
     Unusable vectors (see ``usable_vectors``) and those of another length are neither queries nor
     candidates. Other columns are ignored, and without queries or candidates the result is empty.
     """
@@ -160,20 +170,8 @@ def search(
             # the squared norm restores the advantage that a long vector has in an inner product.
             farthest = len(permutation) * (len(permutation) + 1)
             closeness = farthest + 1 - footrule_distances(files, permutation, len(ids))
-            order = np.argsort(-closeness * squared_norms)
-            order = order[ids[order] != query_id]
-
-            scores, n_candidates = np.empty(0), max(first_candidates, 2 * k)
-            while True:
-                added = np.einsum("ij,j->i", vectors[order[len(scores) : n_candidates]], query)
-                scores = np.append(scores, added)
-                kth_score = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-                leaders = np.flatnonzero(scores >= kth_score)
-                best = leaders[np.lexsort((order[leaders], -scores[leaders]))[:k]]
-                if n_candidates >= len(order) or np.sum(best >= n_candidates // 2) <= tolerance * k:
-                    break
-                n_candidates *= 2
-            found.append((np.full(len(best), query_id), ids[order[best]], scores[best]))
+            rows, scores = rerank(vectors, query, closeness * squared_norms * (ids != query_id), k, 5 * k)
+            found.append((np.full(len(rows), query_id), ids[rows], scores))
         return pa.table([np.concatenate(column) for column in zip(*found)], schema=found_schema)
 
     draw = F.xxhash64("vec_id")
