@@ -48,15 +48,16 @@ def count_copies(quotes: DataFrame, indices: DataFrame, study: Study) -> DataFra
 
     This is a job's only scan of the quotes. Both screens and the price snapshot start from it.
     """
-    ensure_checkpoint_folder(quotes.sparkSession)
-    period = (study.start, study.end)
+    spark, period = quotes.sparkSession, (study.start, study.end)
     stocks = pool_prices(quotes, indices.limit(0), period).withColumn("is_quote", F.lit(True))
-    return (
+    counted = (
         stocks.unionByName(pool_prices(quotes.limit(0), indices, period), allowMissingColumns=True)
         .groupBy("symbol", "trade_date", "adj_close")
         .agg(F.count("is_quote").alias("n_copies"))
-        .checkpoint()
     )
+    path = scratch_folder(spark, "counted-prices")
+    counted.write.parquet(path)
+    return spark.read.schema(counted.schema).parquet(path)
 
 
 def find_incomplete(rows: DataFrame, symbol: str, calendar: DataFrame, study: Study) -> DataFrame:
