@@ -127,7 +127,7 @@ def test_a_stop_at_any_write_leaves_the_last_complete_state(spark, tmp_path, job
 
 
 def test_a_stopped_build_restarts_without_lost_or_doubled_rows(spark, awkward, tmp_path):
-    for write_no in (3, 6, 9):
+    for write_no in (4, 7, 10):
         with pytest.raises(Stopped), stop_at_write(write_no):
             warehouse.warehouse_build(spark, awkward.folder, str(tmp_path))
     warehouse.warehouse_build(spark, awkward.folder, str(tmp_path))
@@ -148,7 +148,7 @@ def test_a_stopped_build_restarts_without_lost_or_doubled_rows(spark, awkward, t
 
 def test_a_stopped_refresh_leaves_the_earlier_snapshot(spark, given, awkward, tmp_path):
     warehouse.clean_prices(spark, given.folder, str(tmp_path))
-    with pytest.raises(Stopped), stop_at_write(3):
+    with pytest.raises(Stopped), stop_at_write(4):
         warehouse.clean_prices(spark, awkward.folder, str(tmp_path))
 
     assert len(list((tmp_path / "prices").iterdir())) == 2
@@ -158,7 +158,7 @@ def test_a_stopped_refresh_leaves_the_earlier_snapshot(spark, given, awkward, tm
 
 def test_a_restarted_incremental_refresh_equals_a_full_rebuild(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(corrections, "MAX_BROADCAST_MESSAGES", 0)
-    with pytest.raises(Stopped), stop_at_write(7):
+    with pytest.raises(Stopped), stop_at_write(9):
         warehouse.incremental_warehouse_refresh(spark, awkward.folder, str(tmp_path))
     account = warehouse.incremental_warehouse_refresh(spark, awkward.folder, str(tmp_path))
 
