@@ -20,6 +20,7 @@ from closebell.sources.folders import ensure_checkpoint_folder
 
 WORD = r"[\p{L}\p{N}]+"
 MAX_BROADCAST_ROWS = 2_000_000
+STARTS_PER_SECTION = 1_024
 
 # A fingerprint has 60 bits in five blocks.
 N_BLOCKS = 5
@@ -73,15 +74,24 @@ def hamming_blocks(fingerprint: Column) -> Column:
 
 
 def fingerprint_windows(hits: DataFrame, shortest: int, longest: int, min_similarity: float) -> DataFrame:
-    """The windows (key, start, size, fingerprint) that hold enough benchmark shingles to match an item.
+    """The windows (key, start, size, fingerprint, bag) with enough benchmark shingles to match an item.
 
     ``hits`` are the documents' shingles that some item has. Only windows that start on one are
     formed, since moving a window forward to its first hit loses no overlap. Running sums from each
-    start give the fingerprints of all sizes in one pass.
+    start give the fingerprints of all sizes in one pass. ``bag`` is a hash of those sums, which windows
+    share if they hold the same hits in any order.
+
+    A document's starts are divided into sections, and a hit goes to every section whose windows can
+    reach it. So a long document that is full of hits is spread over many tasks.
     """
-    position, start = F.col("position"), F.col("start")
-    in_document = Window.partitionBy("key").orderBy(position)
-    from_start = Window.partitionBy("key", start).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    position, start, section = F.col("position"), F.col("start"), F.col("section")
+    own_section = F.floor(position / STARTS_PER_SECTION)
+    first_section = F.floor(F.greatest(position - longest + 1, F.lit(0)) / STARTS_PER_SECTION)
+    own_start = F.when(section == own_section, position)
+    in_section = Window.partitionBy("key", section).orderBy(position)
+    from_start = (
+        Window.partitionBy("key", section, start).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    )
 
     # Two bags of n shingles with similarity s share 2sn / (1 + s) of them.
     affordable = F.floor(F.col("n_hits") * (1 + min_similarity) / (2 * min_similarity) + 1e-9).cast("int")
@@ -94,14 +104,16 @@ def fingerprint_windows(hits: DataFrame, shortest: int, longest: int, min_simila
     # The rows multiply after this shuffle, so Spark should not merge its partitions for being small.
     n_partitions = int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        hits.repartition(n_partitions, "key")
-        .withColumn("next_hit", F.lead(position).over(in_document))
-        .withColumn("starts", F.collect_list(position).over(in_document.rangeBetween(1 - longest, 0)))
-        .select("key", position, "shingle", "next_hit", F.explode("starts").alias("start"))
+        hits.withColumn("section", F.explode(F.sequence(first_section, own_section)))
+        .repartition(n_partitions, "key", section)
+        .withColumn("next_hit", F.lead(position).over(in_section))
+        .withColumn("starts", F.collect_list(own_start).over(in_section.rangeBetween(1 - longest, 0)))
+        .select("key", section, position, "shingle", "next_hit", F.explode("starts").alias("start"))
         .withColumns({"n_hits": F.count("*").over(from_start), **counters})
         .where(smallest <= largest)
         .withColumn("fingerprint", majority_bits([F.col(name) for name in counters], F.col("n_hits")))
-        .select("key", start, "fingerprint", F.explode(F.sequence(smallest, largest)).alias("size"))
+        .withColumn("bag", F.xxhash64(*counters))
+        .select("key", start, "fingerprint", "bag", F.explode(F.sequence(smallest, largest)).alias("size"))
     )
 
 
@@ -164,14 +176,16 @@ def find_benchmark_passages(
         .distinct()
         .checkpoint()
     )
+    # Windows with the same hits are equally similar, so a passage that repeats is verified only once.
     pair = ["key", "item", "start", "size"]
     candidates = (
         fingerprint_windows(hits, shortest, longest, min_similarity)
         .withColumn("block", F.explode(hamming_blocks(F.col("fingerprint"))))
         .join(index, ["size", "block"])
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
+        .groupBy("key", "item", "size", "bag")
+        .agg(F.min("start").alias("start"))
         .select(pair)
-        .distinct()
     )
 
     start, size = F.col("start"), F.col("size")

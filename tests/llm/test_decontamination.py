@@ -20,11 +20,14 @@ def simhash(shingles: list[int]) -> np.ndarray:
     return 2 * (np.array(shingles)[:, None] >> np.arange(60) & 1).sum(axis=0) > len(shingles)
 
 
-@pytest.mark.parametrize("radius, max_broadcast_rows", [(14, 10**6), (9, 0)])
+@pytest.mark.parametrize(
+    "radius, max_broadcast_rows, starts_per_section", [(14, 10**6, 1024), (14, 10**6, 7), (9, 0, 1024)]
+)
 def test_every_window_within_the_radius_and_threshold_is_found(
-    spark, monkeypatch, radius, max_broadcast_rows
+    spark, monkeypatch, radius, max_broadcast_rows, starts_per_section
 ):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(decontamination, "STARTS_PER_SECTION", starts_per_section)
     draw = random.Random(radius)
     items = [(number, " ".join(words(number, 8 + 5 * number))) for number in range(10)]
     items.append((10, "one two three " * 6 + "four"))
@@ -55,6 +58,18 @@ def test_every_window_within_the_radius_and_threshold_is_found(
     assert {(row.doc_id, row.item_id): (row.similarity, -row.first_word) for row in found.collect()} == best
 
 
+def test_a_document_full_of_one_passage_is_spread_over_tasks_and_has_few_bags(spark):
+    docs = frame(spark, "documents", [(1, " ".join(words(1, 12) * 3_000))])
+    hits = decontamination.place_shingles(docs, F.col("doc_id"), 3)
+
+    windows = decontamination.fingerprint_windows(hits, 10, 10, 1.0)
+    windows = windows.withColumn("task", F.spark_partition_id()).toPandas()
+
+    assert sorted(windows.start) == list(range(36_000 - 11))
+    assert windows.task.value_counts().max() < len(windows) / 3
+    assert windows.bag.nunique() == 12
+
+
 def test_odd_rows_have_defined_results(spark, tmp_path):
     item = "Große Frage: " + prose(1, 30)
     items = [(1, item), (1, item), (2, item), (None, prose(2, 15)), (3, None), (4, ""), (5, "an be")]
