@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 CHARACTER_CLASSES = [r"\p{Lu}", r"\p{N}", r"[.,;:]", r"[^\p{L}\p{M}\p{N}\s.,;:]"]
 N_MEASURES = 10 + len(CHARACTER_CLASSES)
 LINES_PER_TRAINING_CHAIN = 64
+LINES_PER_STRETCH = 512
 BYTES_PER_SLICE = 2 << 20
 
 
@@ -72,14 +73,21 @@ def line_terms(measures: np.ndarray) -> np.ndarray:
 
 
 def pass_messages(evidence: np.ndarray, coupling: float, first: np.ndarray) -> np.ndarray:
-    """The log-odds of "good" that reach each line from the lines before it, for all chains at once."""
-    incoming, last = np.zeros(len(evidence)), np.roll(first, -1)
-    lines = np.flatnonzero(first & ~last)
+    """The log-odds of "good" that reach each line from the lines before it, for all chains at once.
+
+    A long chain is worked in stretches, side by side. Each starts from a guess, and the stretch before
+    it then runs on and corrects it until a message no longer changes, so the result is exact.
+    """
+    begins, last = first | (np.arange(len(first)) % LINES_PER_STRETCH == 0), np.roll(first, -1)
+    incoming = np.where(begins, 0.0, np.nan)
+    lines = np.flatnonzero(begins & ~last)
     while len(lines):
         belief = evidence[lines] + incoming[lines]
         lines = lines + 1
-        incoming[lines] = np.logaddexp(belief + coupling, 0) - np.logaddexp(belief, coupling)
-        lines = lines[~last[lines]]
+        messages = np.logaddexp(belief + coupling, 0) - np.logaddexp(belief, coupling)
+        changed = messages != incoming[lines]
+        incoming[lines] = messages
+        lines = lines[changed & ~last[lines]]
     return incoming
 
 

@@ -57,6 +57,19 @@ def test_marginals_equal_a_sum_over_all_labellings():
     )
 
 
+@pytest.mark.parametrize("coupling, strength", [(1.3, 2.0), (12.0, 0.01), (-3.0, 1.0), (2.0, 0.0)])
+def test_long_chains_get_the_same_messages_as_line_by_line(coupling, strength):
+    evidence = strength * np.random.default_rng(2).normal(size=5000)
+    first = np.isin(np.arange(5000), [0, 511, 512, 1025, 4999])
+
+    expected = np.zeros(5000)
+    for line in np.flatnonzero(~first):
+        belief = evidence[line - 1] + expected[line - 1]
+        expected[line] = np.logaddexp(belief + coupling, 0) - np.logaddexp(belief, coupling)
+
+    np.testing.assert_array_equal(quality.pass_messages(evidence, coupling, first), expected)
+
+
 def test_the_fit_recovers_the_field_that_drew_the_labels():
     random = np.random.default_rng(1)
     terms = random.normal(size=(8000, 3))
