@@ -108,25 +108,26 @@ def quote_price_update(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Overwrite the prices in the stored table ``quotes`` wherever a message matches a row.
 
     No row is added or removed: a withdrawal or a null price sets the price to null. The table is
-    filled from the delivered quotes at first, and again whenever their files have changed.
+    filled from the delivered quotes at first, and again whenever their files have changed. Apart from
+    that, a run writes only the rows that have a new winning message.
     """
     store = Store(spark, out_dir or scratch_folder(spark, "price-update"))
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     updates = spark.read.schema(schemas.QUOTE_UPDATES).parquet(f"{data_dir}/quote_updates.parquet")
 
     table_schema, source = f"{schemas.QUOTES}, updated boolean, row_no bigint", describe_files(quotes)
+    pending = remember_messages(store, "price_messages", updates)
     if store.notes.get("quotes") != source:
         delivered = quotes.withColumns({"adj_close": finite("adj_close"), "updated": F.lit(False)})
         numbered = delivered.withColumn("row_no", F.monotonically_increasing_id())
         numbered.write.parquet(store.new_version("quotes"))
         store.notes["quotes"] = source
-    stored = store.read("quotes", table_schema)
+        pending = store.read("price_messages", WINNING_MESSAGES)
 
     key = ["ticker", "trade_date"]
-    remember_messages(store, "price_messages", updates)
-    winners = store.read("price_messages", WINNING_MESSAGES).withColumnRenamed("adj_close", "new_price")
-    if winners.count() <= MAX_BROADCAST_MESSAGES:
-        joined = stored.join(F.broadcast(winners), key, "left")
+    stored = store.read("quotes", table_schema).select(*key, "loaded_at", "row_no")
+    if pending.count() <= MAX_BROADCAST_MESSAGES:
+        matched = stored.join(F.broadcast(pending), key)
     else:
         # Every copy of a quote must stay, so the keys with the most copies are salted instead of
         # aggregated. A sample finds them, and gives each one salt value per sampled row. No key
@@ -143,26 +144,18 @@ def quote_price_update(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
         n_salts = F.coalesce("n_salts", F.lit(1))
         copies = (
-            winners.withColumn("key_hash", F.xxhash64(*key))
+            pending.withColumn("key_hash", F.xxhash64(*key))
             .join(crowded, "key_hash", "left")
             .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         )
-        joined = (
+        matched = (
             hashed.join(crowded, "key_hash", "left")
             .withColumn("salt", F.pmod(F.xxhash64("row_no"), n_salts))
-            .join(copies, [*key, "salt"], "left")
+            .join(copies, [*key, "salt"])
         )
 
-    matched = F.col("update_id").isNotNull()
-    corrected = joined.select(
-        "ticker",
-        "trade_date",
-        F.when(matched, F.col("new_price")).otherwise(F.col("adj_close")).alias("adj_close"),
-        "loaded_at",
-        matched.alias("updated"),
-        "row_no",
-    )
-    corrected.write.parquet(store.new_version("quotes"))
+    corrected = matched.select(*key, "adj_close", "loaded_at", F.lit(True).alias("updated"), "row_no")
+    store.upsert("quotes", corrected, ["row_no"])
     store.commit()
     return store.read("quotes", table_schema).drop("row_no")
 

@@ -201,6 +201,19 @@ def test_messages_and_quotes_may_be_split_over_runs_in_any_order(spark, tmp_path
         list(pool.map(run_twice, *zip(*cases)))
 
 
+def test_a_later_price_update_writes_only_the_rows_that_it_matches(spark, tmp_path):
+    first, second = (1, "SPIKE", DAYS[1], 10.5, False, EVENING), (2, "A", DAYS[0], None, True, EVENING)
+    folder = write_market(tmp_path / "in", eod_quotes=WEEK_QUOTES * 2, quote_updates=[first])
+    corrections.quote_price_update(spark, folder, str(tmp_path))
+    pq.write_table(to_table([first, second], schemas.QUOTE_UPDATES), f"{folder}/quote_updates.parquet")
+
+    updated = corrections.quote_price_update(spark, folder, str(tmp_path))
+
+    layers = Store(spark, str(tmp_path)).tables["quotes"]["layers"]
+    assert [pq.read_table(tmp_path / layer).num_rows for layer in layers] == [28, 2, 2]
+    assert_same_rows(updated, run_sql(corrections_sql.QUOTE_PRICE_UPDATE, folder))
+
+
 def test_stored_tables_serve_hand_entries_exports_and_corrections(spark, tmp_path):
     quotes = WEEK_QUOTES + quote_rows("B", DAYS, [1.0] * 5)
     message = (1, "B", DAYS[2], 1.5, False, EVENING)
