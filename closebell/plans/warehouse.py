@@ -12,6 +12,8 @@ prices are all kept. A job publishes the first three tables together, after its
 (``closebell.sources.store``), so it can be stopped at any point and run again.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -357,16 +359,19 @@ def export_daily_returns(
 
 
 def write_exports(store: Store, calendar: DataFrame, study: Study) -> dict[str, DataFrame]:
-    """Write all three exports from the stored snapshots, and return the rows of their CSV files."""
+    """Write all three exports from the stored snapshots, and return the rows of their CSV files.
+
+    No export depends on another, so they are submitted together and share the executors.
+    """
     prices, returns = store.read("prices", PRICES), store.read("returns", RETURNS)
-    return {
-        name: export_snapshot(snapshot, calendar, study, f"{store.folder}/export_{name}", month_ends_only)
-        for name, snapshot, month_ends_only in (
-            ("daily_prices", prices, False),
-            ("monthly_prices", prices, True),
-            ("daily_returns", returns, False),
-        )
-    }
+    snapshots = {"daily_prices": prices, "monthly_prices": prices, "daily_returns": returns}
+
+    def export(name: str) -> DataFrame:
+        table = f"{store.folder}/export_{name}"
+        return export_snapshot(snapshots[name], calendar, study, table, name == "monthly_prices")
+
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(snapshots, pool.map(export, snapshots)))
 
 
 def snapshot_exports(
