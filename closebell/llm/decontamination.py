@@ -1,17 +1,13 @@
-"""Find benchmark items inside documents, by SimHash over item-sized windows.
+"""Find benchmark items inside documents, by an exact similarity search over item-sized windows.
 
 A window is a run of as many consecutive word shingles as an item has. Shingles are weighted by how
-often they occur, and similarity is the weighted Jaccard index. A window matches an item when their
-SimHash fingerprints (Charikar, 2002) lie within a Hamming radius and their exact similarity reaches
-a threshold. Multi-index hashing (Norouzi et al., 2012) finds every fingerprint within the radius by
-an equi-join.
-
-A shingle that no item has cannot add to any overlap, so it gets no vote in a fingerprint. That makes
-a damaged copy's fingerprint closer to its item's, and lets the scan discard nearly all of the corpus
-before the first shuffle.
-"""
+often they occur, and a window matches an item when their weighted Jaccard index reaches a threshold.
+A prefix filter (Chaudhuri et al., 2006) pairs documents with items by an equi-join and loses no match.
+A running sum then gives the exact similarity of each window.
 
-from functools import reduce
+A shingle that no item has cannot add to any overlap. That lets the scan discard nearly all of the
+corpus before the first shuffle.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,14 +18,6 @@ WORD = r"[\p{L}\p{N}]+"
 MAX_BROADCAST_ROWS = 2_000_000
 STARTS_PER_SECTION = 1_024
 
-# A fingerprint has 60 bits in five blocks.
-N_BLOCKS = 5
-BLOCK_BITS = 12
-
-# Votes are counted three to a long: counter k has 20-bit lanes for the bits k, k + 20 and k + 40.
-LANE_BITS = 20
-LANES = 1 | 1 << LANE_BITS | 1 << 2 * LANE_BITS
-
 
 def place_shingles(texts: DataFrame, key: Column, shingle_words: int) -> DataFrame:
     """One row (key, position, shingle) per run of words, ignoring case and punctuation."""
@@ -44,76 +32,71 @@ def place_shingles(texts: DataFrame, key: Column, shingle_words: int) -> DataFra
     )
 
 
-def bit_votes(shingle: Column) -> list[Column]:
-    """A shingle's bits, spread into lanes so that plain sums count the votes for each bit."""
-    return [F.shiftrightunsigned(shingle, bit).bitwiseAND(LANES) for bit in range(LANE_BITS)]
+def jaccard(overlap: Column, size: Column) -> Column:
+    """The weighted Jaccard index of two bags of ``size`` shingles that share ``overlap`` of them."""
+    return overlap / (2 * size - overlap)
 
 
-def majority_bits(counters: list[Column], n_shingles: Column) -> Column:
-    """The SimHash: the bits that more than half of the shingles voted for.
+def choose_probes(hits: DataFrame, item_shingles: DataFrame, min_similarity: float) -> DataFrame:
+    """Each item's rarest shingles (item, shingle), so many that every matching window holds one.
 
-    Every lane is raised so that a majority, and nothing less, reaches the lane's top bit.
+    The shingles most common in the corpus are left out for as long as all of them together fall short
+    of the threshold. So a stock phrase does not pair every document with every item that uses it.
     """
-    top = LANE_BITS - 1
-    lift = ((1 << top) - 1 - F.shiftright(n_shingles, 1)).cast("long") * LANES
-    bits = [
-        F.shiftleft(F.shiftright(counter + lift, top).bitwiseAND(LANES), bit)
-        for bit, counter in enumerate(counters)
-    ]
-    return reduce(lambda left, right: left.bitwiseOR(right), bits)
-
-
-def hamming_blocks(fingerprint: Column) -> Column:
-    """The fingerprint's blocks, each tagged with its number."""
-    size = 1 << BLOCK_BITS
-    blocks = [
-        F.shiftright(fingerprint, number * BLOCK_BITS).bitwiseAND(size - 1).cast("int") + number * size
-        for number in range(N_BLOCKS)
-    ]
-    return F.array(*blocks)
+    frequencies = hits.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    common_first = Window.partitionBy("item").orderBy(F.desc_nulls_last("frequency"), "shingle")
+    return (
+        item_shingles.join(frequencies, "shingle", "left")
+        .withColumn("overlap", F.sum("item_weight").over(common_first))
+        .where(jaccard(F.col("overlap"), F.col("size")) >= min_similarity)
+        .select("item", "shingle")
+    )
 
 
-def fingerprint_windows(hits: DataFrame, shortest: int, longest: int, min_similarity: float) -> DataFrame:
-    """The windows (key, start, size, fingerprint, bag) with enough benchmark shingles to match an item.
+def score_windows(hits: DataFrame, item_shingles: DataFrame, probes: DataFrame, longest: int) -> DataFrame:
+    """The windows (key, item, start, size, similarity) in the parts of documents that hold an item's probe.
 
-    ``hits`` are the documents' shingles that some item has. Only windows that start on one are
-    formed, since moving a window forward to its first hit loses no overlap. Running sums from each
-    start give the fingerprints of all sizes in one pass. ``bag`` is a hash of those sums, which windows
-    share if they hold the same hits in any order.
+    ``hits`` are the documents' shingles that some item has. Only windows that start on one of the item's
+    shingles are formed, since moving a window forward to the first of them loses no overlap.
 
     A document's starts are divided into sections, and a hit goes to every section whose windows can
     reach it. So a long document that is full of hits is spread over many tasks.
     """
-    position, start, section = F.col("position"), F.col("start"), F.col("section")
+    position, start, section, size = F.col("position"), F.col("start"), F.col("section"), F.col("size")
     own_section = F.floor(position / STARTS_PER_SECTION)
     first_section = F.floor(F.greatest(position - longest + 1, F.lit(0)) / STARTS_PER_SECTION)
-    own_start = F.when(section == own_section, position)
-    in_section = Window.partitionBy("key", section).orderBy(position)
-    from_start = (
-        Window.partitionBy("key", section, start).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    )
-
-    # Two bags of n shingles with similarity s share 2sn / (1 + s) of them.
-    affordable = F.floor(F.col("n_hits") * (1 + min_similarity) / (2 * min_similarity) + 1e-9).cast("int")
-    smallest = F.greatest(position - start + 1, F.lit(shortest))
-    largest = F.least(F.col("next_hit") - start, affordable, F.lit(longest))
-    counters = {
-        f"votes_{bit}": F.sum(vote).over(from_start) for bit, vote in enumerate(bit_votes(F.col("shingle")))
-    }
 
     # The rows multiply after this shuffle, so Spark should not merge its partitions for being small.
     n_partitions = int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sections = hits.withColumn("section", F.explode(F.sequence(first_section, own_section)))
+    sections = sections.repartition(n_partitions, "key", section)
+
+    pair = ["key", "section", "item"]
+    candidates = sections.join(probes, "shingle").select(pair).distinct()
+    shared = sections.join(candidates, ["key", "section"]).join(item_shingles, ["item", "shingle"])
+
+    # If an item has a shingle w times, only a window's first w copies count. So a copy counts in the
+    # windows that reach it and start after the copy w places before it, its predecessor in the same slot.
+    copies = Window.partitionBy(*pair, "shingle").orderBy(position)
+    same_slot = Window.partitionBy(*pair, "shingle", "slot").orderBy(position)
+    first_start = F.greatest(position - size, F.lag(position).over(same_slot)) + 1
+
+    # As the window slides, a copy enters the overlap at its first start and leaves after its own position.
+    # The running sum just before it leaves is the overlap of the window that starts on it.
+    steps = F.array(
+        F.struct(F.col("first_start").alias("start"), F.lit(1).alias("step")),
+        F.struct(position.alias("start"), F.lit(-1).alias("step")),
+    )
+    earlier_steps = (
+        Window.partitionBy(*pair).orderBy(start, F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
-        hits.withColumn("section", F.explode(F.sequence(first_section, own_section)))
-        .repartition(n_partitions, "key", section)
-        .withColumn("next_hit", F.lead(position).over(in_section))
-        .withColumn("starts", F.collect_list(own_start).over(in_section.rangeBetween(1 - longest, 0)))
-        .select("key", section, position, "shingle", "next_hit", F.explode("starts").alias("start"))
-        .withColumns({"n_hits": F.count("*").over(from_start), **counters})
-        .where(smallest <= largest)
-        .withColumn("fingerprint", majority_bits([F.col(name) for name in counters], F.col("n_hits")))
-        .withColumn("bag", F.xxhash64(*counters))
-        .select("key", start, "fingerprint", "bag", F.explode(F.sequence(smallest, largest)).alias("size"))
+        shared.withColumn("slot", F.row_number().over(copies) % F.col("item_weight"))
+        .withColumn("first_start", first_start)
+        .select(*pair, size, F.inline(steps))
+        .withColumn("overlap", F.sum("step").over(earlier_steps))
+        .where((F.col("step") == -1) & (F.floor(start / STARTS_PER_SECTION) == section))
+        .select("key", "item", start, size, jaccard(F.col("overlap"), size).alias("similarity"))
     )
 
 
@@ -121,15 +104,14 @@ def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
     shingle_words: int = 3,
-    radius: int = 14,
     min_similarity: float = 0.5,
 ) -> DataFrame:
     """Find where documents hold items of ``benchmark`` (item_id, text), verbatim or lightly edited.
 
     Returns the best window of each document and item: doc_id, text_hash (xxhash64 of the text, which
-    tells rows with one id apart), item_id, first_word (from 0), n_words and similarity. The earliest
-    window wins a tie. A verbatim item is always found. At the default radius an edited one is found
-    nearly always at similarity 0.8, and about four times in five at 0.5.
+    tells rows with one id apart), item_id, first_word (from 0), n_words and similarity. Every pair with
+    a window that reaches ``min_similarity`` is found. A window starts on one of the item's shingles,
+    and the earliest wins a tie.
 
     Null and empty texts, and items with fewer words than a shingle, match nothing. A window may run
     over the end of a text, and the missing shingles then count as different. Repeated rows count
@@ -144,65 +126,29 @@ def find_benchmark_passages(
         place_shingles(distinct_items, F.struct("item_id", text_hash), shingle_words)
         .groupBy(F.col("key").alias("item"), "shingle")
         .agg(F.count("*").alias("item_weight"))
+        .withColumn("size", F.sum("item_weight").over(Window.partitionBy("item")).cast("int"))
         .checkpoint()
     )
-    n_shingles = F.sum("item_weight")
-    counters = [F.sum(vote * F.col("item_weight")) for vote in bit_votes(F.col("shingle"))]
-    items = item_shingles.groupBy("item").agg(
-        n_shingles.cast("int").alias("size"), majority_bits(counters, n_shingles).alias("item_fingerprint")
-    )
-    n_items, total_size, shortest, longest = (
-        items.agg(F.count("*"), F.sum("size"), F.min("size"), F.max("size")).fillna(1).first()
-    )
-    if longest >= 1 << LANE_BITS:
-        raise ValueError(f"a benchmark item has {longest} shingles; split it into shorter items")
-
-    # Fingerprints within the radius differ by at most radius // N_BLOCKS bits in one of their blocks.
-    # So items are indexed under all block values that near, and a window probes only its own five.
-    flips = [mask for mask in range(1 << BLOCK_BITS) if mask.bit_count() <= radius // N_BLOCKS]
-    index = (
-        items.withColumn("block", F.explode(hamming_blocks(F.col("item_fingerprint"))))
-        .withColumn("flip", F.explode(F.lit(flips)))
-        .select("size", F.col("block").bitwiseXOR(F.col("flip")).alias("block"), "item", "item_fingerprint")
-    )
-    if n_items * N_BLOCKS * len(flips) <= MAX_BROADCAST_ROWS:
-        index = F.broadcast(index)
-    if total_size <= MAX_BROADCAST_ROWS:
-        item_shingles = F.broadcast(item_shingles)
+    n_rows, longest = item_shingles.agg(F.count("*"), F.max("size")).fillna(1).first()
+    is_small = n_rows <= MAX_BROADCAST_ROWS
+    index = F.broadcast(item_shingles) if is_small else item_shingles
 
     hits = (
         place_shingles(docs, F.struct("doc_id", text_hash), shingle_words)
-        .join(item_shingles, "shingle", "left_semi")
+        .join(index, "shingle", "left_semi")
         .distinct()
         .checkpoint()
     )
-    # Windows with the same hits are equally similar, so a passage that repeats is verified only once.
-    pair = ["key", "item", "start", "size"]
-    candidates = (
-        fingerprint_windows(hits, shortest, longest, min_similarity)
-        .withColumn("block", F.explode(hamming_blocks(F.col("fingerprint"))))
-        .join(index, ["size", "block"])
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
-        .groupBy("key", "item", "size", "bag")
-        .agg(F.min("start").alias("start"))
-        .select(pair)
-    )
+    probes = choose_probes(hits, item_shingles, min_similarity)
+    if is_small:
+        probes = F.broadcast(probes)
 
     start, size = F.col("start"), F.col("size")
-    overlap = F.sum(F.least("window_weight", "item_weight"))
-    verified = (
-        candidates.withColumn("position", F.explode(F.sequence(start, start + size - 1)))
-        .join(hits, ["key", "position"])
-        .groupBy(*pair, "shingle")
-        .agg(F.count("*").alias("window_weight"))
-        .join(item_shingles, ["item", "shingle"])
-        .groupBy(pair)
-        .agg((overlap / (2 * size - overlap)).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-    )
     best_first = Window.partitionBy("key", "item").orderBy(F.desc("similarity"), start)
     return (
-        verified.withColumn("place", F.row_number().over(best_first))
+        score_windows(hits, index, probes, longest)
+        .where(F.col("similarity") >= min_similarity)
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") == 1)
         .select(
             "key.*",

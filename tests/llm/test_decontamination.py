@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,21 +15,18 @@ def shingles_of(spark, rows: list[tuple]) -> dict[int, list[int]]:
     return placed.toPandas().sort_values("position").groupby("key").shingle.agg(list).to_dict()
 
 
-def simhash(shingles: list[int]) -> np.ndarray:
-    return 2 * (np.array(shingles)[:, None] >> np.arange(60) & 1).sum(axis=0) > len(shingles)
-
-
 @pytest.mark.parametrize(
-    "radius, max_broadcast_rows, starts_per_section", [(14, 10**6, 1024), (14, 10**6, 7), (9, 0, 1024)]
+    "seed, max_broadcast_rows, starts_per_section", [(14, 10**6, 1024), (14, 10**6, 7), (9, 0, 1024)]
 )
-def test_every_window_within_the_radius_and_threshold_is_found(
-    spark, monkeypatch, radius, max_broadcast_rows, starts_per_section
+def test_every_window_that_reaches_the_threshold_is_found(
+    spark, monkeypatch, seed, max_broadcast_rows, starts_per_section
 ):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     monkeypatch.setattr(decontamination, "STARTS_PER_SECTION", starts_per_section)
-    draw = random.Random(radius)
+    draw = random.Random(seed)
     items = [(number, " ".join(words(number, 8 + 5 * number))) for number in range(10)]
     items.append((10, "one two three " * 6 + "four"))
+    # The damaged copies are made up for the test.
     documents = []
     for number in range(150):
         passage = draw.choice(items)[1].split()
@@ -41,7 +37,7 @@ def test_every_window_within_the_radius_and_threshold_is_found(
         documents.append((number, " ".join(around[:12] + passage + around[12:])))
 
     found = decontamination.find_benchmark_passages(
-        frame(spark, "documents", documents), frame(spark, "benchmark", items), radius=radius
+        frame(spark, "documents", documents), frame(spark, "benchmark", items)
     )
 
     item_shingles, best = shingles_of(spark, items), {}
@@ -52,22 +48,46 @@ def test_every_window_within_the_radius_and_threshold_is_found(
                 window = [shingle for shingle in shingles[start : start + len(item)] if shingle in known]
                 overlap = (Counter(window) & Counter(item)).total()
                 similarity = overlap / (2 * len(item) - overlap)
-                if similarity >= 0.5 and np.sum(simhash(window) != simhash(item)) <= radius:
+                if similarity >= 0.5:
                     best[doc_id, item_id] = max(best.get((doc_id, item_id), ()), (similarity, -start))
     assert 80 < len(best) < 150
     assert {(row.doc_id, row.item_id): (row.similarity, -row.first_word) for row in found.collect()} == best
 
 
-def test_a_document_full_of_one_passage_is_spread_over_tasks_and_has_few_bags(spark):
-    docs = frame(spark, "documents", [(1, " ".join(words(1, 12) * 3_000))])
+def test_edited_items_at_the_threshold_are_all_flagged_and_dropped(spark, tmp_path):
+    # Made-up edits: replacing one inner word leaves 6 of 9 shingles, and the last word as well leaves 5.
+    items, edited, too_different = [], [], []
+    for number in range(100):
+        passage = words(number, 11)
+        items.append((number, " ".join(passage)))
+        passage[5] = "edit"
+        edited.append((number, " ".join(words(1000 + number, 20) + passage)))
+        too_different.append((100 + number, " ".join(passage[:-1] + ["edit"])))
+    folder = write_tables(tmp_path, documents=edited + too_different, benchmark=items)
+    docs = frame(spark, "documents", edited + too_different)
+
+    flagged = decontamination.benchmark_contamination(spark, folder).where(F.col("contaminated")).collect()
+    passages = decontamination.find_benchmark_passages(docs, frame(spark, "benchmark", items))
+    kept = decontamination.drop_contaminated(docs, passages).collect()
+
+    assert sorted(map(tuple, flagged)) == [(number, True, 0.5, str(number)) for number in range(100)]
+    assert sorted(row[:2] for row in kept) == too_different
+
+
+def test_a_document_full_of_one_passage_is_spread_over_tasks(spark):
+    passage = words(1, 10)
+    docs = frame(spark, "documents", [(1, " ".join(passage * 3_600))])
     hits = decontamination.place_shingles(docs, F.col("doc_id"), 3)
+    item_shingles = hits.where(F.col("position") < 10).select(
+        F.lit(1).alias("item"), "shingle", F.lit(1).alias("item_weight"), F.lit(10).alias("size")
+    )
 
-    windows = decontamination.fingerprint_windows(hits, 10, 10, 1.0)
+    windows = decontamination.score_windows(hits, item_shingles, item_shingles.select("item", "shingle"), 10)
     windows = windows.withColumn("task", F.spark_partition_id()).toPandas()
 
-    assert sorted(windows.start) == list(range(36_000 - 11))
+    assert sorted(windows.start[windows.similarity == 1.0]) == list(range(36_000 - 11))
     assert windows.task.value_counts().max() < len(windows) / 3
-    assert windows.bag.nunique() == 12
+    assert len(windows) == hits.count()
 
 
 def test_odd_rows_have_defined_results(spark, tmp_path):
