@@ -7,6 +7,14 @@ from closebell.sources.folders import scratch_folder
 
 ROWS_PER_CHUNK = 10_000
 
+# A million narrow rows make a broadcast table of about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and have it broadcast if they are few or shuffled if not."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
+
 
 def number_rows(rows: DataFrame, order: list[Column | str]) -> DataFrame:
     """Give all rows a ``position`` 1, 2, 3, ... in the given order, without sorting them in one task.

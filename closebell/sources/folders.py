@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]{8}")
 
@@ -37,6 +37,16 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_table(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, computed once and read back from a scratch folder.
+
+    Unlike a checkpoint, the table tells Spark its true size, and a skewed join on it can be split.
+    """
+    path = scratch_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def next_version(spark: SparkSession, table: str, number: int | None = None) -> str:
     """An unused path for the table's next version, or for another attempt at a given number."""
     if number is None:
