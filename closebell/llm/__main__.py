@@ -4,11 +4,14 @@ from closebell.__main__ import main
 from closebell.llm import (
     chat,
     decontamination,
+    divergence,
+    jaccard_join,
     license_scan,
     mixing,
     near_duplicates,
     neighbours,
     quality,
+    resampling,
     secret_scan,
     tokens,
 )
@@ -16,9 +19,12 @@ from closebell.llm import (
 MODULES = [
     quality,
     near_duplicates,
+    jaccard_join,
     decontamination,
     secret_scan,
     license_scan,
+    divergence,
+    resampling,
     mixing,
     tokens,
     neighbours,

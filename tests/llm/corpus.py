@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}),
+    "documents": pa.schema(
+        {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "lang": pa.string()}
+    ),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
@@ -21,9 +23,9 @@ SYLLABLES = "an be ca do el fi go hu in ja ké lo mi nu or pa ri so tü va".spli
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """
-    assign block bucket cell class_id copies count digest draw end hex key kind label match n_bytes n_tokens
-    node offset part position query_id random rank root row row_no score shard size sketch start target
-    text_hash tile total vector weight word words
+    assign block bucket cell chunk class_id copies count digest draw end group hex item key kind label match
+    n n_bytes n_tokens node offset part position prefix query_id random rank root row row_no score shard size
+    sketch start target term text_hash tile total value vector weight word words
 """.split()
 
 
