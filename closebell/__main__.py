@@ -23,18 +23,20 @@ from closebell.operators import (
     profiling,
     repairs,
 )
-from closebell.plans import reports, screen_review, warehouse
-from closebell.sources import calendars, exchange, index_files
+from closebell.plans import reports, screen_review, upkeep, warehouse
+from closebell.sources import calendars, exchange, index_files, price_files
 from closebell.streaming import feeds
 from closebell.study import Study
 
 MODULES = [
     calendars,
     index_files,
+    price_files,
     exchange,
     profiling,
     corrections,
     warehouse,
+    upkeep,
     screen_review,
     cleaning,
     repairs,

@@ -4,7 +4,7 @@ The steps are: pool stocks and indices, keep the nearly complete series, average
 prices, align to the calendar, carry prices through short gaps, derive returns, and drop every
 series with an unbelievable gain. All performance, risk and portfolio jobs start from the result.
 
-The warehouse (``closebell.plans.warehouse``) defines returns differently: it never fills a gap.
+The warehouse (``closebell.operators.screening``) defines returns differently: it never fills a gap.
 """
 
 from dataclasses import replace
@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.measures import finite
+from closebell.functions.measures import exact_sum, finite
 from closebell.sources import schemas
 from closebell.sources.calendars import number_days, trading_days
 from closebell.sources.folders import (
@@ -56,31 +56,27 @@ def average_by_day(rows: DataFrame, required_rows: int) -> DataFrame:
     mean unless one is missing. ``complete`` tells whether the series has enough rows, and
     ``is_first`` marks its earliest date.
 
-    Repeats are removed on the map side, so a fund that comes with every delivery swamps no task. A
-    day's prices are added up in ascending order, which makes the mean the same to the last bit
-    however often and in whatever order they were delivered.
+    Repeats are removed and conflicts added up on the map side, so neither a fund that comes with every
+    delivery nor a day with very many prices swamps a task. The window sees one row per symbol and day.
+    The sum is exact, so the mean is the same to the last bit in whatever order the prices came.
     """
-    price = F.col("adj_close")
+    price, n_rows = F.col("adj_close"), F.count("*")
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
-    same_day = by_date.rangeBetween(Window.currentRow, Window.currentRow)
     whole_series = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         rows.distinct()
-        # This window's sort also serves the next ones, and hands them each day in price order.
-        .withColumn("prev_date", F.lag("trade_date").over(by_date.orderBy("trade_date", price)))
-        .select(
-            "symbol",
-            "trade_date",
-            "prev_date",
-            F.count("*").over(same_day).alias("n_rows"),
-            F.count_if(price.isNull()).over(same_day).alias("n_missing"),
-            F.avg(price).over(same_day).alias("price"),
-            (F.count("*").over(whole_series) >= required_rows).alias("complete"),
+        .groupBy("symbol", "trade_date")
+        .agg(
+            n_rows.alias("n_rows"),
+            (n_rows - F.count(price)).alias("n_missing"),
+            F.when(F.count(price) == n_rows, exact_sum(price) / n_rows).alias("price"),
+        )
+        .withColumns(
+            {
+                "complete": F.sum("n_rows").over(whole_series) >= required_rows,
+                "is_first": F.row_number().over(by_date) == 1,
+            }
         )
-        .withColumn("price", F.when(F.col("n_missing") == 0, F.col("price")))
-        .withColumn("is_first", F.col("prev_date").isNull())
-        .where(F.col("is_first") | (F.col("prev_date") < F.col("trade_date")))
-        .drop("prev_date")
     )
 
 

@@ -4,198 +4,194 @@ A quote's key is its ticker and trade date. Messages arrive out of order and som
 every job lets the message with the latest ``issued_at``, then the highest ``update_id``, win.
 The winners are stored with the tables. So messages may be split over runs in any order, applying
 them again is harmless, and quotes that land after their correction still get it.
+
+The tables are partitioned by month. A run rewrites only the months that a new winner or a new quote
+file touches.
 """
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.functions import partitioning
 from closebell.functions.measures import finite
-from closebell.functions.partitioning import add_first_position, number_rows
+from closebell.functions.partitioning import add_first_position, broadcast_if_small, number_rows
 from closebell.sources import schemas
-from closebell.sources.folders import ensure_checkpoint_folder, next_version, scratch_folder
-from closebell.sources.store import Store, describe_files
+from closebell.sources.arrivals import take_new_files
+from closebell.sources.folders import next_version, scratch_folder, scratch_table
+from closebell.sources.store import Store, month_of, months_among
 
+KEY = ["ticker", "trade_date"]
+UPDATED_QUOTES = f"{schemas.QUOTES}, updated boolean"
 WINNING_MESSAGES = (
     "ticker string, trade_date date, issued_at timestamp_ntz, update_id bigint, "
     "is_present boolean, adj_close double"
 )
 
-# One row per key. It remembers what the feed delivered and which message it last obeyed. A
+# One row per key. It remembers what the feed delivered last and which message it obeys. A
 # withdrawn quote stays as a row that is not present, so an older message cannot revive it.
 CURRENT_PRICES = (
-    "ticker string, trade_date date, was_present boolean, old_adj_close double, "
+    "ticker string, trade_date date, was_present boolean, loaded_at timestamp_ntz, old_adj_close double, "
     "issued_at timestamp_ntz, update_id bigint, is_present boolean, adj_close double"
 )
 
-# A million messages make a broadcast table of about 100 MB, which spares the quotes a shuffle.
-MAX_BROADCAST_MESSAGES = 1_000_000
+
+def last_word(messages: DataFrame) -> DataFrame:
+    """Of several ``WINNING_MESSAGES`` for a key, the one that wins."""
+    message = F.struct("issued_at", "update_id", "is_present", "adj_close")
+    return messages.groupBy(KEY).agg(F.max(message).alias("winner")).select(*KEY, "winner.*")
 
 
 def winning_messages(updates: DataFrame) -> DataFrame:
     """The last word on each key, as ``is_present`` and ``adj_close`` with its message's time and id."""
-    withdrawn = F.coalesce("withdrawn", F.lit(False))
-    message = F.struct(
-        "issued_at",
-        "update_id",
-        (~withdrawn).alias("is_present"),
-        F.when(~withdrawn, finite("adj_close")).alias("adj_close"),
-    )
-    return (
-        updates.where(F.col("ticker").isNotNull() & F.col("trade_date").isNotNull())
-        .groupBy("ticker", "trade_date")
-        .agg(F.max(message).alias("winner"))
-        .select("ticker", "trade_date", "winner.*")
-    )
+    is_present = ~F.coalesce("withdrawn", F.lit(False))
+    columns = {"is_present": is_present, "adj_close": F.when(is_present, finite("adj_close"))}
+    return last_word(updates.dropna(subset=KEY).withColumns(columns))
 
 
-def remember_messages(store: Store, table: str, updates: DataFrame) -> DataFrame:
-    """Merge the messages into a job's table of ``WINNING_MESSAGES``, and return those that changed it."""
-    key = ["ticker", "trade_date"]
+def stored_winners(store: Store, table: str) -> DataFrame:
+    """The winners among all messages that ``remember_messages`` has added to a table."""
+    return last_word(store.read(table, WINNING_MESSAGES))
+
+
+def remember_messages(store: Store, table: str, updates: DataFrame) -> DataFrame | None:
+    """Append the messages that beat all in the table, and return them, or None if there are none."""
     precedence = F.struct("issued_at", "update_id")
-    stored = store.read(table, WINNING_MESSAGES).select(*key, precedence.alias("to_beat"))
+    stored = stored_winners(store, table).select(*KEY, precedence.alias("to_beat"))
     news = (
         winning_messages(updates)
-        .join(stored, key, "left")
+        .join(stored, KEY, "left")
         .where(F.col("to_beat").isNull() | (precedence > F.col("to_beat")))
         .drop("to_beat")
     )
-    return store.upsert(table, news, key)
+    news = scratch_table(news, "new-messages")
+    return None if news.isEmpty() else store.write(table, news, append=True)
+
 
+def merge_into_months(
+    store: Store, table: str, schema: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> set[date]:
+    """Rewrite the months that the changes touch, and return the days that they touch.
 
-def delivered_prices(quotes: DataFrame) -> DataFrame:
-    """``CURRENT_PRICES`` before any message: each key's latest delivery, then its highest price."""
-    delivery = F.struct("loaded_at", finite("adj_close").alias("adj_close"))
+    ``combine`` turns all rows of some keys, stored and new, into the rows to keep. If the changes are few,
+    their keys are broadcast, and the other rows of those months are merely copied.
+    """
+    n_changes = dict(changes.groupBy("trade_date").count().collect())
+    months = months_among(n_changes)
+    stored = store.read(table, schema, months)
+    if store.folders(table, months) and sum(n_changes.values()) <= partitioning.MAX_BROADCAST_ROWS // 10:
+        keys = F.broadcast(changes.select(KEY))
+        merged = combine(stored.join(keys, KEY, "left_semi").unionByName(changes, allowMissingColumns=True))
+        store.write_months(table, stored.join(keys, KEY, "left_anti").unionByName(merged), months)
+    elif months:
+        store.write_months(table, combine(stored.unionByName(changes, allowMissingColumns=True)), months)
+    return set(n_changes)
+
+
+def settle_prices(rows: DataFrame) -> DataFrame:
+    """``CURRENT_PRICES`` from any mix of such rows, ``deliveries`` and ``WINNING_MESSAGES``.
+
+    The latest delivery of a key counts, then its highest price. Any message beats all deliveries.
+    """
+    delivery = F.when(F.col("was_present"), F.struct("loaded_at", "old_adj_close"))
+    message = F.when(F.col("update_id").isNotNull(), F.struct("issued_at", "update_id", "is_present", "adj_close"))
+    is_corrected = F.col("message").isNotNull()
     return (
-        quotes.where(F.col("ticker").isNotNull() & F.col("trade_date").isNotNull())
-        .groupBy("ticker", "trade_date")
-        .agg(F.max(delivery)["adj_close"].alias("adj_close"))
+        rows.groupBy(KEY)
+        .agg(F.max(delivery).alias("delivery"), F.max(message).alias("message"))
         .select(
-            "ticker",
-            "trade_date",
-            F.lit(True).alias("was_present"),
-            F.col("adj_close").alias("old_adj_close"),
-            F.lit(None).cast("timestamp_ntz").alias("issued_at"),
-            F.lit(None).cast("bigint").alias("update_id"),
-            F.lit(True).alias("is_present"),
-            "adj_close",
+            *KEY,
+            F.col("delivery").isNotNull().alias("was_present"),
+            "delivery.*",
+            "message.issued_at",
+            "message.update_id",
+            (~is_corrected | F.col("message.is_present")).alias("is_present"),
+            F.when(is_corrected, F.col("message.adj_close")).otherwise(F.col("delivery.old_adj_close")).alias("adj_close"),
         )
     )
 
 
-def merge_messages(prices: DataFrame, winners: DataFrame) -> DataFrame:
-    """The ``CURRENT_PRICES`` rows of the winning messages' keys: updated, inserted or withdrawn."""
-    key = ["ticker", "trade_date"]
-    keys = winners.select(key)
-    if winners.count() <= MAX_BROADCAST_MESSAGES:
-        keys = F.broadcast(keys)
-
-    # A row that has obeyed no message yet has a null issued_at, which loses against any message.
-    state = F.struct("issued_at", "update_id", "is_present", "adj_close")
-    return (
-        prices.join(keys, key, "left_semi")
-        .unionByName(winners.withColumn("was_present", F.lit(False)), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(
-            F.max("was_present").alias("was_present"),
-            F.max("old_adj_close").alias("old_adj_close"),
-            F.max(state).alias("state"),
-        )
-        .select(*key, "was_present", "old_adj_close", "state.*")
+def deliveries(quotes: DataFrame) -> DataFrame:
+    """The quotes that have a key, as input for ``settle_prices``."""
+    return quotes.dropna(subset=KEY).select(
+        *KEY, F.lit(True).alias("was_present"), "loaded_at", finite("adj_close").alias("old_adj_close")
     )
 
 
+def merge_current_prices(store: Store, changes: DataFrame) -> None:
+    """Merge deliveries or winning messages into the keyed table ``current_prices``."""
+    merge_into_months(store, "current_prices", CURRENT_PRICES, changes, settle_prices)
+
+
 def quote_price_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Overwrite the prices in the stored table ``quotes`` wherever a message matches a row.
+    """Overwrite the prices in the stored table ``updated_quotes`` wherever a message matches a row.
 
-    No row is added or removed: a withdrawal or a null price sets the price to null. The table is
-    filled from the delivered quotes at first, and again whenever their files have changed. Apart from
-    that, a run writes only the rows that have a new winning message.
+    No row is added or removed: a withdrawal or a null price sets the price to null. Quote files that are
+    new since the last run are appended to the table first, and get the earlier corrections too.
     """
     store = Store(spark, out_dir or scratch_folder(spark, "price-update"))
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     updates = spark.read.schema(schemas.QUOTE_UPDATES).parquet(f"{data_dir}/quote_updates.parquet")
 
-    table_schema, source = f"{schemas.QUOTES}, updated boolean, row_no bigint", describe_files(quotes)
-    pending = remember_messages(store, "price_messages", updates)
-    if store.notes.get("quotes") != source:
-        delivered = quotes.withColumns({"adj_close": finite("adj_close"), "updated": F.lit(False)})
-        numbered = delivered.withColumn("row_no", F.monotonically_increasing_id())
-        numbered.write.parquet(store.new_version("quotes"))
-        store.notes["quotes"] = source
-        pending = store.read("price_messages", WINNING_MESSAGES)
-
-    key = ["ticker", "trade_date"]
-    stored = store.read("quotes", table_schema).select(*key, "loaded_at", "row_no")
-    if pending.count() <= MAX_BROADCAST_MESSAGES:
-        matched = stored.join(F.broadcast(pending), key)
-    else:
-        # Every copy of a quote must stay, so the keys with the most copies are salted instead of
-        # aggregated. A sample finds them, and gives each one salt value per sampled row. No key
-        # beyond the largest 10,000 can hold more than a ten-thousandth of the rows.
-        hashed = stored.withColumn("key_hash", F.xxhash64(*key))
-        ensure_checkpoint_folder(spark)
-        crowded = F.broadcast(
-            hashed.sample(fraction=0.001, seed=0)
-            .groupBy("key_hash")
-            .agg(F.count("*").alias("n_salts"))
-            .orderBy(F.desc("n_salts"))
-            .limit(10_000)
-            .checkpoint()
-        )
-        n_salts = F.coalesce("n_salts", F.lit(1))
-        copies = (
-            pending.withColumn("key_hash", F.xxhash64(*key))
-            .join(crowded, "key_hash", "left")
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        )
-        matched = (
-            hashed.join(crowded, "key_hash", "left")
-            .withColumn("salt", F.pmod(F.xxhash64("row_no"), n_salts))
-            .join(copies, [*key, "salt"])
-        )
-
-    corrected = matched.select(*key, "adj_close", "loaded_at", F.lit(True).alias("updated"), "row_no")
-    store.upsert("quotes", corrected, ["row_no"])
-    store.commit()
-    return store.read("quotes", table_schema).drop("row_no")
+    arrivals, months = take_new_files(store, "updated_files", f"{data_dir}/eod_quotes.parquet"), set()
+    if arrivals:
+        quotes = spark.read.schema(schemas.QUOTES).parquet(*arrivals.paths)
+        quotes = quotes.withColumns({"adj_close": finite("adj_close"), "updated": F.lit(False)})
+        months = set(store.write_months("updated_quotes", quotes, None if arrivals.replace_all else []))
+    news = remember_messages(store, "price_messages", updates)
+    if news is not None:
+        months |= {month for (month,) in news.select(month_of("trade_date")).distinct().collect()}
+
+    winners = stored_winners(store, "price_messages").where(month_of("trade_date").isin(months))
+    winners = scratch_table(winners.select(*KEY, F.struct("adj_close").alias("winner")), "winners")
+    months = {month for (month,) in winners.select(month_of("trade_date")).distinct().collect()}
+    if months:
+        # Both sides come from files, so Spark can split the join of a quote that has very many copies.
+        matched = store.read("updated_quotes", UPDATED_QUOTES, months).join(broadcast_if_small(winners), KEY, "left")
+        updated = F.col("winner").isNotNull()
+        price = F.when(updated, F.col("winner.adj_close")).otherwise(F.col("adj_close"))
+        corrected = matched.select(*KEY, price.alias("adj_close"), "loaded_at", updated.alias("updated"))
+        store.write_months("updated_quotes", corrected, months)
+    if arrivals or news is not None:
+        store.publish()
+    return store.read("updated_quotes", UPDATED_QUOTES)
 
 
 def quote_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the messages into the keyed table ``current_prices`` and return its present quotes.
 
-    ``origin`` tells whether a quote was kept as delivered, updated or inserted. Quotes and
-    messages without a key go to ``quarantined_quotes`` and ``quarantined_messages``. Only the keys
-    with a message are written, unless the files of the delivered quotes have changed.
+    ``origin`` tells whether a quote was kept as delivered, updated or inserted. Quote files that are new
+    since the last run are merged first. Quotes and messages without a key go to ``quarantined_quotes``
+    and ``quarantined_messages``.
     """
     store = Store(spark, out_dir or scratch_folder(spark, "upsert"))
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     updates = spark.read.schema(schemas.QUOTE_UPDATES).parquet(f"{data_dir}/quote_updates.parquet")
 
-    key, source = ["ticker", "trade_date"], describe_files(quotes)
     lacks_key = F.col("ticker").isNull() | F.col("trade_date").isNull()
-    pending = remember_messages(store, "upserted_messages", updates)
-    if store.notes.get("current_prices") != source:
-        quotes.where(lacks_key).write.parquet(store.new_version("quarantined_quotes"))
-        delivered_prices(quotes).write.parquet(store.new_version("current_prices"))
-        store.notes["current_prices"] = source
-        pending = store.read("upserted_messages", WINNING_MESSAGES)
-
-    quarantined = store.read("quarantined_messages", schemas.QUOTE_UPDATES)
-    quarantined = quarantined.unionByName(updates.where(lacks_key)).distinct()
-    quarantined.write.parquet(store.new_version("quarantined_messages"))
-    store.upsert("current_prices", merge_messages(store.read("current_prices", CURRENT_PRICES), pending), key)
+    arrivals = take_new_files(store, "upserted_files", f"{data_dir}/eod_quotes.parquet")
+    news = remember_messages(store, "upserted_messages", updates)
+    if arrivals.replace_all:
+        store.tables.pop("current_prices", None)
+        news = scratch_table(stored_winners(store, "upserted_messages"), "winners")
+    if arrivals:
+        quotes = spark.read.schema(schemas.QUOTES).parquet(*arrivals.paths)
+        store.write("quarantined_quotes", quotes.where(lacks_key), append=not arrivals.replace_all)
+        merge_current_prices(store, deliveries(quotes))
+    if news is not None:
+        merge_current_prices(store, news)
+    unseen = updates.where(lacks_key).subtract(store.read("quarantined_messages", schemas.QUOTE_UPDATES))
+    store.write("quarantined_messages", unseen, append=True)
 
     merged = store.read("current_prices", CURRENT_PRICES)
-    schemas.require_key(merged, key, "the merged price table")
-    store.commit()
+    schemas.require_key(merged, KEY, "the merged price table")
+    store.publish()
     origin = (
         F.when(F.col("update_id").isNull(), "kept")
         .when(F.col("was_present"), "updated")
         .otherwise("inserted")
     )
-    return merged.where(F.col("is_present")).select(
-        "ticker", "trade_date", "adj_close", origin.alias("origin")
-    )
+    return merged.where(F.col("is_present")).select(*KEY, "adj_close", origin.alias("origin"))
 
 
 def correction_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

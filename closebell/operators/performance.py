@@ -23,7 +23,6 @@ from closebell.functions.measures import (
     without_noise,
 )
 from closebell.operators.cleaning import clean_returns
-from closebell.sources.folders import scratch_folder
 from closebell.study import Study
 
 
@@ -315,12 +314,9 @@ def beside_benchmark(returns: DataFrame, study: Study) -> DataFrame:
     null otherwise. Measures against the benchmark use those, so they cover the same days on both
     sides, and a series keeps its rows even if it never meets the benchmark.
 
-    The returns are read twice, so they are written first unless they are stored already.
+    Every cleaning step works symbol by symbol, so Spark pushes the filter for the benchmark down to the
+    files. It is thus cleaned by itself, from the row groups that hold it, and the market is read once.
     """
-    if not study.stored_returns:
-        path = scratch_folder(returns.sparkSession, "clean-returns")
-        returns.write.parquet(path)
-        returns = returns.sparkSession.read.schema(returns.schema).parquet(path)
     is_benchmark = F.col("symbol") == study.benchmark
     benchmark = returns.where(is_benchmark).select("day_no", F.col("ret").alias("bench_ret"))
     ret, bench_ret = F.col("ret"), F.col("bench_ret")

@@ -1,6 +1,6 @@
 """Reports for whoever chooses the warehouse's thresholds: what the screens see and what they drop.
 
-The jobs apply the rules of ``closebell.plans.warehouse`` to the raw tables and leave the warehouse
+The jobs apply the rules of ``closebell.operators.screening`` to the raw tables and leave the warehouse
 alone, so a threshold can be tried before the warehouse is rebuilt with it.
 """
 
@@ -13,24 +13,19 @@ from pyspark.sql import functions as F
 from closebell.functions.measures import finite, without_noise
 from closebell.functions.partitioning import number_rows
 from closebell.operators.cleaning import clean_returns, pool_prices
-from closebell.plans.warehouse import (
-    INCOMPLETE_REASON,
-    OUTLIER_REASON,
-    clean_prices,
-    count_copies,
+from closebell.operators.screening import (
+    counted_rows,
     find_exclusions,
     find_incomplete,
     highest_gains,
+    incomplete_reason,
+    outlier_reason,
     pair_prices,
 )
+from closebell.plans.warehouse import calendar_returns
 from closebell.sources import schemas
-from closebell.sources.calendars import (
-    LINKED_CALENDAR,
-    build_market_calendars,
-    link_trading_days,
-    trading_days,
-)
-from closebell.sources.folders import ensure_checkpoint_folder, scratch_folder
+from closebell.sources.calendars import build_market_calendars, link_trading_days, trading_days
+from closebell.sources.folders import ensure_checkpoint_folder, scratch_folder, scratch_table
 from closebell.sources.store import Store
 from closebell.study import Study
 
@@ -132,9 +127,9 @@ def ranked_returns(spark: SparkSession, data_dir: str, study: Study = Study()) -
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
 
-    counted = count_copies(quotes, indices, study)
-    incomplete = find_incomplete(counted, "symbol", calendar, study)
-    pairs = pair_prices(counted.join(incomplete, "symbol", "left_anti").checkpoint(), calendar)
+    prices = pool_prices(quotes, indices, (study.start, study.end)).distinct()
+    complete = prices.join(find_incomplete(quotes, "ticker", calendar, study), "symbol", "left_anti")
+    pairs = pair_prices(scratch_table(complete, "complete-prices"), calendar)
     order = [
         F.desc_nulls_first("ret"),
         F.asc("symbol"),
@@ -152,12 +147,9 @@ def approx_return_quantiles(
     percents: tuple[int, ...] = (1, 5, 25, 50, 75, 95, 99),
 ) -> DataFrame:
     """Each year's distribution of the screened returns, to within 0.05% in rank."""
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-    prices = clean_prices(spark, data_dir, study=study)
-
     shares = [percent / 100 for percent in percents]
     return (
-        pair_prices(prices, calendar)
+        calendar_returns(spark, data_dir, study=study)
         .groupBy(F.year("trade_date").alias("y"))
         .agg(
             F.count("ret").alias("n_returns"),
@@ -234,14 +226,12 @@ def market_calendar_screen(
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
 
-    from_csv = build_market_calendars(spark, data_dir, store.folder, study)
-    from_csv.write.parquet(store.new_version("market_calendars"))
-    calendars = store.read("market_calendars", f"market string, {LINKED_CALENDAR}")
+    calendars = store.write("market_calendars", build_market_calendars(spark, data_dir, store.folder, study))
     schemas.require_key(calendars, ["market", "cal_date"], "the market calendars")
     calendars = calendars.where(F.col("cal_date").between(study.start, study.end))
 
     # Every market has a row for every day, so a symbol meets each of them once on its first day.
-    counted = count_copies(quotes, indices, study)
+    counted = counted_rows(quotes, indices, study)
     n_days = F.count_if(F.col("trading") == 1).over(Window.partitionBy("market"))
     symbols = (
         counted.groupBy("symbol")
@@ -249,15 +239,15 @@ def market_calendar_screen(
         .join(calendars.select("market", "cal_date", n_days.alias("trading_days")), "cal_date")
     )
     returns = (
-        summarize_daily_returns(counted, calendars, "market")
+        summarize_daily_returns(counted.drop("n_copies").distinct(), calendars, "market")
         .groupBy("market", "symbol")
         .agg(F.sum("n_pairs").alias("n_pairs"), F.max("max_ret").alias("max_ret"))
     )
 
     required_rows = F.lit(Decimal(str(study.min_complete))) * F.col("trading_days")
     is_incomplete = (F.col("n_quotes") > 0) & (F.col("n_quotes") < required_rows)
-    reason = F.when(is_incomplete, INCOMPLETE_REASON.format(100 * (1 - study.min_complete))).when(
-        F.col("max_ret") > study.max_return, OUTLIER_REASON.format(100 * study.max_return)
+    reason = F.when(is_incomplete, incomplete_reason(study)).when(
+        F.col("max_ret") > study.max_return, outlier_reason(study)
     )
     standings = symbols.join(returns, ["market", "symbol"], "left").select(
         "market",
@@ -267,21 +257,19 @@ def market_calendar_screen(
         F.zeroifnull(F.when(reason.isNull(), F.col("n_pairs"))).alias("return_rows"),
         F.when(reason.isNull(), F.col("max_ret")).alias("max_ret"),
     )
-    path = store.new_version("market_standings")
-    standings.write.parquet(path)
-    stored = spark.read.schema(standings.schema).parquet(path)
-    excluded = stored.where(F.col("reason").isNotNull()).select("market", "symbol", "reason")
-    excluded.write.parquet(store.new_version("market_exclusions"))
-    store.commit()
+    stored = store.write("market_standings", standings)
+    store.write("market_exclusions", stored.dropna(subset="reason").select("market", "symbol", "reason"))
+    store.publish()
     return stored
 
 
 def survivorship_bias(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Compare the symbols that passed both screens at each year's start with those that pass in the end.
 
-    A year's screens see only the rows that were dated and loaded before it. ``later_reason`` tells why
-    a symbol is excluded with hindsight. ``universe_return`` is the year's mean return of all that one
-    could have chosen, and ``survivor_return`` that of the survivors; their difference is the bias.
+    A year's screens see only the rows that were dated and loaded before it, and so no quote without a
+    load time. ``later_reason`` tells why a symbol is excluded with hindsight. ``universe_return`` is the
+    year's mean return of all that one could have chosen, and ``survivor_return`` that of the survivors;
+    their difference is the bias.
     """
     quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
@@ -289,13 +277,15 @@ def survivorship_bias(spark: SparkSession, data_dir: str, study: Study = Study()
 
     ensure_checkpoint_folder(spark)
     test_year, known_from = F.col("test_year"), F.col("known_from")
+    has_arrived = F.col("is_quote").isNull() | F.col("loaded_at").isNotNull()
     rows = (
         quotes.withColumnRenamed("ticker", "symbol")
+        .withColumn("is_quote", F.lit(True))
         .unionByName(indices, allowMissingColumns=True)
         .dropna(subset=["symbol", "trade_date"])
-        .withColumn("known_from", F.greatest(F.year("trade_date"), F.year("loaded_at")) + 1)
+        .withColumn("known_from", F.when(has_arrived, F.greatest(F.year("trade_date"), F.year("loaded_at")) + 1))
         .groupBy("symbol", "trade_date", finite("adj_close").alias("adj_close"), known_from)
-        .agg(F.count("loaded_at").alias("n_copies"))
+        .agg(F.count("is_quote").alias("n_copies"))
         .checkpoint()
     )
     in_period = rows.where(F.col("trade_date").between(study.start, study.end))
@@ -351,8 +341,8 @@ def return_exclusion_review(
     prior = spark.read.schema(schemas.PRIOR_EXCLUSIONS).parquet(f"{data_dir}/prior_exclusions.parquet")
 
     by_hand = prior.withColumnRenamed("ticker", "symbol")
-    counted = count_copies(quotes, indices, study)
-    screened = find_exclusions(counted, calendar, study).join(by_hand, "symbol", "left_anti")
+    screened = find_exclusions(counted_rows(quotes, indices, study), calendar, study)
+    screened = screened.join(by_hand, "symbol", "left_anti")
     ranges = (
         quotes.where(F.col("trade_date").between(study.start, study.end))
         .groupBy(F.col("ticker").alias("symbol"))

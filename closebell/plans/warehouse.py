@@ -6,198 +6,229 @@ The tables depend on each other in this order::
                   prices -> export_daily_prices, export_monthly_prices
                             returns -> export_daily_returns
 
-A symbol is excluded if it has too few quotes or an unbelievable gain. A return compares a price
-with the price of the calendar's previous trading day; a gap is never bridged, and conflicting
-prices are all kept. A job publishes the first three tables together, after its last write
-(``closebell.sources.store``), so it can be stopped at any point and run again.
+The rules are those of ``closebell.operators.screening``. The prices are shuffled by symbol once, into
+buckets that are sorted within their files. The returns are joined and written in that same layout, a
+lookup opens one bucket, and a change to some symbols rewrites only their buckets.
+
+The jobs here build the tables from the delivered files; ``closebell.plans.upkeep`` keeps them current.
+A job publishes its tables together, after its last write, so it can be stopped and run again.
 """
 
+import math
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.partitioning import number_rows
-from closebell.operators import corrections
-from closebell.operators.cleaning import pool_prices
-from closebell.sources import schemas
-from closebell.sources.calendars import LINKED_CALENDAR, complete_calendar, link_trading_days, trading_days
-from closebell.sources.folders import ensure_checkpoint_folder, latest_version, next_version, scratch_folder
-from closebell.sources.store import Store, describe_files
+from closebell.functions.partitioning import broadcast_if_small, number_rows
+from closebell.operators import corrections, screening
+from closebell.sources import catalog, schemas
+from closebell.sources.arrivals import list_files
+from closebell.sources.calendars import complete_calendar, link_trading_days
+from closebell.sources.folders import latest_version, next_version, scratch_folder, scratch_table
+from closebell.sources.index_files import INDEX_BARS
+from closebell.sources.store import Store
 from closebell.study import Study
 
 EXCLUSIONS = "symbol string, reason string"
 PRICES = "symbol string, trade_date date, adj_close double"
 RETURNS = "symbol string, trade_date date, ret double"
-CORRECTED_STANDINGS = (
-    "ticker string, old_reason string, new_reason string, old_price_rows bigint, new_price_rows bigint, "
-    "old_return_rows bigint, new_return_rows bigint, new_avg_ret double"
-)
 SNAPSHOTS = {"prices": PRICES, "returns": RETURNS}
 
-# These only shape the plans: how many prices of a symbol and month share a join key, and how many
-# symbols may be broadcast.
-PRICES_PER_SALT = 256
-MAX_BROADCAST_SYMBOLS = 1_000_000
-
-# The reasons stored in the exclusion list, each with its threshold in percent.
-INCOMPLETE_REASON = "More than {:g}% missing"
-OUTLIER_REASON = "Return higher than {:g}%"
+# A new warehouse gets a bucket for this many bytes of quote files, and at least one for each core.
+BYTES_PER_BUCKET = 64 << 20
 
 
-def count_copies(quotes: DataFrame, indices: DataFrame, study: Study) -> DataFrame:
-    """The period's distinct prices, with ``n_copies``: how often each stands among the quotes.
+@dataclass(frozen=True)
+class Selection:
+    """Some symbols, ready to be joined, and the buckets that hold them."""
 
-    This is a job's only scan of the quotes. Both screens and the price snapshot start from it.
-    """
-    spark, period = quotes.sparkSession, (study.start, study.end)
-    stocks = pool_prices(quotes, indices.limit(0), period).withColumn("is_quote", F.lit(True))
-    counted = (
-        stocks.unionByName(pool_prices(quotes.limit(0), indices, period), allowMissingColumns=True)
-        .groupBy("symbol", "trade_date", "adj_close")
-        .agg(F.count("is_quote").alias("n_copies"))
-    )
-    path = scratch_folder(spark, "counted-prices")
-    counted.write.parquet(path)
-    return spark.read.schema(counted.schema).parquet(path)
+    symbols: DataFrame
+    buckets: list[int]
 
 
-def find_incomplete(rows: DataFrame, symbol: str, calendar: DataFrame, study: Study) -> DataFrame:
-    """``EXCLUSIONS`` for the symbols that have too few rows in the period.
+class Warehouse(Store):
+    """The stored tables of one study, and the steps that write them.
 
-    Rows count as delivered: repeats, missing prices and closed days are all included. Repeats that
-    were collapsed beforehand are counted from the column ``n_copies``.
+    Whatever the warehouse was told before holds in every step: the vendor's messages, downloaded index
+    bars and hand-entered exclusions. So no refresh can undo a correction.
     """
-    n_rows = F.sum("n_copies") if "n_copies" in rows.columns else F.count("*")
-    required_rows = study.required_rows(len(trading_days(calendar, study)))
-    reason = INCOMPLETE_REASON.format(100 * (1 - study.min_complete))
-    return (
-        rows.where(F.col(symbol).isNotNull() & F.col("trade_date").between(study.start, study.end))
-        .groupBy(F.col(symbol).alias("symbol"))
-        .agg(n_rows.alias("n_rows"))
-        .where(F.col("n_rows").between(1, required_rows - 1))
-        .select("symbol", F.lit(reason).alias("reason"))
-    )
-
-
-def highest_gains(prices: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per symbol, ``max_ret``: its highest return between two nonzero prices of the same sign.
-
-    Only such prices can form a gain, and it is highest from the smallest earlier one to the largest
-    later one. So each price is filed under its own day and under the previous trading day, and one
-    aggregation finds the highest gain from each day, however many prices conflict.
-    """
-    base_days = link_trading_days(calendar).select(
-        F.col("cal_date").alias("trade_date"),
-        F.explode(F.array("cal_date", "prev_trading_day")).alias("base_day"),
-    )
-    price, is_base = F.col("adj_close"), F.col("trade_date") == F.col("base_day")
-    highest_ret = F.max(F.when(~is_base, F.abs(price))) / F.min(F.when(is_base, F.abs(price))) - 1
-    return (
-        prices.where(price != 0)
-        .join(F.broadcast(base_days), "trade_date")
-        .groupBy("symbol", "base_day", price > 0)
-        .agg(highest_ret.alias("ret"))
-        .groupBy("symbol")
-        .agg(F.max("ret").alias("max_ret"))
-    )
 
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, study: Study) -> None:
+        super().__init__(spark, out_dir or scratch_folder(spark, "warehouse"))
+        self.data_dir, self.study = data_dir, study
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """The linked calendar. It has one row per day, and is worked out once for all steps."""
+        days = self.spark.read.schema(schemas.CALENDAR).parquet(f"{self.data_dir}/custom_calendar.parquet")
+        return self.spark.createDataFrame(link_trading_days(days).toArrow())
+
+    def publish(self) -> None:
+        """Make all changes count, also under the tables' names in the catalog if they have any."""
+        super().publish()
+        if "database" in self.notes:
+            name_tables(self, self.notes["database"])
+
+    def choose_buckets(self, n_bytes: int) -> None:
+        """Fix the number of buckets, unless the folder has one already."""
+        n_buckets = max(self.spark.sparkContext.defaultParallelism, math.ceil(n_bytes / BYTES_PER_BUCKET))
+        self.notes.setdefault("n_buckets", n_buckets)
+
+    def gather_by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into the buckets' layout. Spark splits a bucket that one symbol has made large."""
+        return rows.hint("rebalance", self.notes["n_buckets"], "symbol")
+
+    def select(self, symbols: DataFrame) -> Selection:
+        stored = scratch_table(symbols.select("symbol").distinct(), "selected-symbols")
+        buckets = stored.select(self.bucket_of("symbol")).distinct().collect()
+        return Selection(broadcast_if_small(stored), sorted(bucket for (bucket,) in buckets))
+
+    def apply_messages(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The counted rows that no stored message overrules, and the rows that the messages put in."""
+        if "messages" not in self.tables:
+            return rows, rows.limit(0)
+        keys = self.read("messages", "ticker string, trade_date date").toDF("symbol", "trade_date")
+        replacements = corrections.stored_winners(self, "messages").where(F.col("is_present"))
+        n_copies = F.lit(1).cast("long").alias("n_copies")
+        return (
+            rows.join(broadcast_if_small(keys), ["symbol", "trade_date"], "left_anti"),
+            replacements.select(F.col("ticker").alias("symbol"), "trade_date", "adj_close", n_copies),
+        )
 
-def find_outliers(prices: DataFrame, calendar: DataFrame, study: Study) -> DataFrame:
-    """``EXCLUSIONS`` for the symbols with a return above the limit. No loss is ever too large."""
-    reason = OUTLIER_REASON.format(100 * study.max_return)
-    return (
-        highest_gains(prices, calendar)
-        .where(F.col("max_ret") > study.max_return)
-        .select("symbol", F.lit(reason).alias("reason"))
-    )
-
-
-def find_exclusions(counted: DataFrame, calendar: DataFrame, study: Study) -> DataFrame:
-    """Both screens on the result of ``count_copies``: incomplete tickers, and outliers among the rest."""
-    incomplete = find_incomplete(counted, "symbol", calendar, study)
-    outliers = find_outliers(counted, calendar, study)
-    return incomplete.unionByName(outliers.join(incomplete, "symbol", "left_anti"))
-
-
-def pair_prices(prices: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each price beside each of the symbol's prices on the previous trading day, with ``ret``.
-
-    Two days with k prices each form k * k pairs from little input, so adaptive execution would not
-    split them. A symbol's month with very many prices is therefore salted: each later price takes one
-    salt, and each earlier price all of them. ``prices`` is read three times, so it should be stored.
-    """
-    ensure_checkpoint_folder(prices.sparkSession)
-    days = link_trading_days(calendar).select(
-        F.col("cal_date").alias("trade_date"), F.col("prev_trading_day").alias("prev_date")
-    )
-    month = F.trunc("prev_date", "month")
-    later = prices.join(F.broadcast(days), "trade_date").withColumn("month", month)
-    earlier = prices.select(
-        "symbol", F.col("trade_date").alias("prev_date"), F.col("adj_close").alias("prev_adj_close")
-    ).withColumn("month", month)
-
-    crowded = (
-        later.groupBy("symbol", "month")
-        .agg(F.ceil(F.count("*") / PRICES_PER_SALT).alias("n_salts"))
-        .where(F.col("n_salts") > 1)
-        .checkpoint()
-    )
-    n_crowded = crowded.count()
-    if n_crowded <= MAX_BROADCAST_SYMBOLS:
-        crowded = F.broadcast(crowded)
-    later, earlier = (side.join(crowded, ["symbol", "month"], "left") for side in (later, earlier))
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    copies = earlier.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-
-    key = ["symbol", "prev_date", "salt"]
-    later = later.withColumn("salt", F.pmod(F.xxhash64("adj_close"), n_salts))
-    if n_crowded:
-        # A fixed number of partitions keeps Spark from merging the salts again for being small.
-        later = later.repartition(int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
-
-    # Prices compress so well that Spark would take a large stored snapshot for a small one.
-    return (
-        later.join(copies.hint("merge"), key)
-        .select("symbol", "trade_date", "adj_close", "prev_date", "prev_adj_close")
-        .withColumn("ret", F.try_divide("adj_close", "prev_adj_close") - 1)
-    )
-
-
-def refresh_exclusions(store: Store, counted: DataFrame, calendar: DataFrame, study: Study) -> None:
-    """Write the incomplete tickers as a new ``exclusions`` table, then append the outliers."""
-    path = store.new_version("exclusions")
-    find_incomplete(counted, "symbol", calendar, study).write.parquet(path)
-    incomplete = store.read("exclusions", EXCLUSIONS)
-    outliers = find_outliers(counted, calendar, study).join(incomplete, "symbol", "left_anti")
-    outliers.write.parquet(path, mode="append")
-    schemas.require_key(store.read("exclusions", EXCLUSIONS), ["symbol"], "the exclusion list")
-    store.notes.pop("built_from", None)
-
-
-def refresh_prices(store: Store, counted: DataFrame) -> None:
-    """Write the snapshot ``prices``: all symbols that the stored exclusions do not list.
-
-    Both snapshots are sorted by symbol and date, within and across their files. Parquet's statistics
-    thus lead a lookup to the few pages that hold its symbol.
+    def delivered_rows(self) -> DataFrame:
+        """The period's counted rows, straight from the delivered files."""
+        quotes = self.spark.read.schema(schemas.QUOTES).parquet(f"{self.data_dir}/eod_quotes.parquet")
+        indices = self.spark.read.schema(schemas.INDICES).parquet(f"{self.data_dir}/eod_indices.parquet")
+        if "index_bars" in self.tables:
+            downloaded = self.read("index_bars", INDEX_BARS).where(F.col("file_id").isNotNull())
+            downloaded = downloaded.join(indices, ["symbol", "trade_date"], "left_anti")
+            indices = indices.unionByName(downloaded.select(indices.columns))
+
+        kept, put_in = self.apply_messages(screening.counted_rows(quotes, indices.limit(0), self.study))
+        in_period = F.col("trade_date").between(self.study.start, self.study.end)
+        bars = screening.counted_rows(quotes.limit(0), indices, self.study)
+        return kept.unionByName(put_in.where(in_period)).unionByName(bars)
+
+    def list_symbols(self, findings: DataFrame, append: bool = False) -> DataFrame:
+        """Start the list ``exclusions`` with a screen's findings or add them to it, and return them."""
+        self.notes["period"] = [str(self.study.start), str(self.study.end)]
+        return self.write("exclusions", findings.withColumn("origin", F.lit("screen")), append)
+
+    def finish_list(self) -> None:
+        """Add the hand entries that the list lacks, and check its key."""
+        if "hand_exclusions" in self.tables:
+            by_hand = self.read("hand_exclusions", EXCLUSIONS).withColumn("origin", F.lit("hand"))
+            self.write("exclusions", by_hand.join(self.exclusions(), "symbol", "left_anti"), append=True)
+        schemas.require_key(self.exclusions(), ["symbol"], "the exclusion list")
+
+    def exclusions(self) -> DataFrame:
+        return self.read("exclusions", EXCLUSIONS)
+
+    def start_anew(self) -> DataFrame:
+        """Forget the quotes that were taken in for upkeep, and return the rows to build from instead."""
+        for name in ("quote_files", "quotes", "symbol_totals"):
+            self.tables.pop(name, None)
+        return self.delivered_rows()
+
+    def screen(self, rows: DataFrame) -> None:
+        """Write the incomplete tickers as a new list, then append the outliers. One scan finds both."""
+        findings = scratch_table(screening.find_exclusions(rows, self.calendar, self.study), "findings")
+        is_outlier = F.col("reason") == screening.outlier_reason(self.study)
+        self.list_symbols(findings.where(~is_outlier))
+        self.list_symbols(findings.where(is_outlier), append=True)
+        self.finish_list()
+
+    def unlisted_prices(self, rows: DataFrame) -> DataFrame:
+        prices = rows.join(self.exclusions(), "symbol", "left_anti")
+        return prices.select("symbol", "trade_date", "adj_close").distinct()
+
+    def write_prices(self, rows: DataFrame) -> None:
+        """Write the snapshot ``prices``: the distinct prices of the symbols that the list leaves."""
+        if "n_buckets" not in self.notes:
+            files = list_files(self.spark, f"{self.data_dir}/eod_quotes.parquet")
+            self.choose_buckets(files.agg(F.zeroifnull(F.sum("length"))).first()[0])
+        self.write_buckets("prices", self.gather_by_bucket(self.unlisted_prices(rows)))
+
+    def write_returns(self, redone: Selection | None = None) -> None:
+        """Write the snapshot ``returns`` from the stored prices, for all symbols or the selected ones."""
+        with self.bucketed("prices", PRICES, redone and redone.buckets) as prices:
+            if redone:
+                prices = prices.join(redone.symbols, "symbol", "left_semi")
+            pairs = screening.pair_prices(prices, self.calendar)
+            self.replace_symbols("returns", pairs.select("symbol", "trade_date", "ret"), redone)
+
+    def replace_symbols(self, snapshot: str, rows: DataFrame | None, redone: Selection | None) -> None:
+        """Let the rows, if any, replace the selected symbols in their buckets, or else the whole snapshot."""
+        if redone is None:
+            self.write_buckets(snapshot, rows)
+        elif redone.buckets:
+            with self.bucketed(snapshot, SNAPSHOTS[snapshot], redone.buckets) as stored:
+                others = stored.join(redone.symbols, "symbol", "left_anti")
+                self.write_buckets(snapshot, others if rows is None else others.unionByName(rows), redone.buckets)
+
+    def build(self, with_returns: bool = True) -> None:
+        """Screen the delivered rows, refresh the snapshots in order, and publish them."""
+        rows = self.start_anew()
+        self.screen(rows)
+        self.write_prices(rows)
+        if with_returns:
+            self.write_returns()
+        self.publish()
+
+    def build_first_pass(self) -> Selection:
+        """Write both snapshots without the incomplete tickers, then list the outliers among their returns.
+
+        This keeps the suspect returns on record. A symbol's returns depend on its own prices alone, so
+        the refresh that must follow only drops the outliers, and cannot bring up new ones.
+        """
+        rows = self.start_anew()
+        self.list_symbols(screening.find_incomplete(rows, "symbol", self.calendar, self.study))
+        self.write_prices(rows)
+        self.write_returns()
+        suspects = self.read("returns", RETURNS).where(F.col("ret") > self.study.max_return)
+        reason = F.lit(screening.outlier_reason(self.study)).alias("reason")
+        outliers = self.list_symbols(suspects.select("symbol", reason).distinct(), append=True)
+        self.finish_list()
+        by_hand = self.read("hand_exclusions", EXCLUSIONS)
+        return self.select(outliers.select("symbol").unionByName(by_hand.select("symbol")))
+
+    def export(self, name: str) -> DataFrame:
+        """Write the export ``daily_prices``, ``monthly_prices`` or ``daily_returns`` from its snapshot."""
+        frequency, snapshot = name.split("_")
+        rows, table = self.read(snapshot, SNAPSHOTS[snapshot]), f"{self.folder}/export_{name}"
+        return export_snapshot(rows, self.calendar, self.study, table, frequency == "monthly")
+
+    def export_all(self) -> dict[str, DataFrame]:
+        """Write all three exports. None depends on another, so they share the executors."""
+        names = ["daily_prices", "monthly_prices", "daily_returns"]
+        with ThreadPoolExecutor() as pool:
+            return dict(zip(names, pool.map(self.export, names)))
+
+
+def name_tables(store: Store, database: str) -> None:
+    """Show the published tables in Spark's catalog as ``exclusions``, ``prices`` and ``returns``."""
+    for name, schema in {"exclusions": EXCLUSIONS, **SNAPSHOTS}.items():
+        if name in store.tables:
+            n_buckets = store.notes["n_buckets"] if name in SNAPSHOTS else None
+            root, folders = f"{store.folder}/{name}", store.folders(name)
+            catalog.publish_name(store.spark, database, name, schema, root, folders, n_buckets)
+
+
+def register_warehouse(spark: SparkSession, out_dir: str, database: str = "default") -> None:
+    """Give a stored warehouse's tables their names in a database, which all later jobs then keep current.
+
+    Spark's default catalog lasts as long as the application. A new application calls this again.
     """
-    (
-        counted.join(store.read("exclusions", EXCLUSIONS), "symbol", "left_anti")
-        .select("symbol", "trade_date", "adj_close")
-        .orderBy("symbol", "trade_date", "adj_close")
-        .write.parquet(store.new_version("prices"))
-    )
-    store.notes.pop("built_from", None)
-
-
-def refresh_returns(store: Store, calendar: DataFrame) -> None:
-    """Write the snapshot ``returns`` from the stored prices."""
-    (
-        pair_prices(store.read("prices", PRICES), calendar)
-        .select("symbol", "trade_date", "ret")
-        .orderBy("symbol", "trade_date", "ret")
-        .write.parquet(store.new_version("returns"))
-    )
+    store = Store(spark, out_dir)
+    if "exclusions" not in store.tables:
+        raise FileNotFoundError(f"{out_dir} holds no warehouse")
+    name_tables(store, database)
+    if store.notes.get("database") != database:
+        store.notes["database"] = database
+        store.publish()
 
 
 def export_snapshot(
@@ -206,14 +237,13 @@ def export_snapshot(
     """Store a snapshot's rows on trading days as a table and as CSV, and return the CSV's rows.
 
     The anchor is always one of the days. A day without any row is exported as one row that holds
-    only its date, so that whoever reads the export misses no day.
+    only its date, so that whoever reads the export misses no day. The calendar must be linked.
     """
     spark = snapshot.sparkSession
     flag = F.col("eom" if month_ends_only else "trading")
     anchor = spark.range(1, numPartitions=1).select(F.lit(study.anchor).alias("trade_date"))
     days = (
-        link_trading_days(calendar)
-        .where((flag == 1) & (F.col("cal_date") != study.anchor))
+        calendar.where((flag == 1) & (F.col("cal_date") != study.anchor))
         .select(F.col("cal_date").alias("trade_date"))
         .unionByName(anchor)
     )
@@ -245,14 +275,10 @@ def exclusion_list(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Store the table ``exclusions``: the incomplete tickers, then the outliers."""
-    store = Store(spark, out_dir or scratch_folder(spark, "warehouse"))
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
-    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-
-    refresh_exclusions(store, count_copies(quotes, indices, study), calendar, study)
-    store.commit()
-    return store.read("exclusions", EXCLUSIONS)
+    house = Warehouse(spark, data_dir, out_dir, study)
+    house.screen(house.start_anew())
+    house.publish()
+    return house.exclusions()
 
 
 def exclusion_list_merge(
@@ -263,27 +289,21 @@ def exclusion_list_merge(
     Here indices are screened for completeness too. An entry that is already listed is never
     changed, and ``origin`` tells which source put a symbol on the list.
     """
-    store = Store(spark, out_dir or scratch_folder(spark, "warehouse"))
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
+    house = Warehouse(spark, data_dir, out_dir, study)
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
     prior = spark.read.schema(schemas.PRIOR_EXCLUSIONS).parquet(f"{data_dir}/prior_exclusions.parquet")
 
-    by_hand = prior.select(F.col("ticker").alias("symbol"), "reason", F.lit("prior").alias("origin"))
-    screened = find_exclusions(count_copies(quotes, indices, study), calendar, study)
-    thin_indices = find_incomplete(indices, "symbol", calendar, study).toDF("symbol", "index_reason")
-    findings = screened.join(thin_indices, "symbol", "full").select(
-        "symbol",
-        F.coalesce("reason", "index_reason").alias("reason"),
-        F.when(F.col("reason").isNotNull(), "screen").otherwise("index_screen").alias("origin"),
-    )
-
     table, table_schema = "standing_exclusions", f"{EXCLUSIONS}, origin string"
-    for entries in (by_hand, findings):
-        store.upsert(table, entries.join(store.read(table, table_schema), "symbol", "left_anti"), ["symbol"])
-    merged = store.read(table, table_schema)
+    for origin, entries in (
+        ("prior", prior.withColumnRenamed("ticker", "symbol")),
+        ("screen", screening.find_exclusions(house.delivered_rows(), house.calendar, study)),
+        ("index_screen", screening.find_incomplete(indices, "symbol", house.calendar, study)),
+    ):
+        unlisted = entries.join(house.read(table, table_schema), "symbol", "left_anti")
+        house.write(table, unlisted.withColumn("origin", F.lit(origin)), append=True)
+    merged = house.read(table, table_schema)
     schemas.require_key(merged, ["symbol"], "the standing exclusion list")
-    store.commit()
+    house.publish()
     return merged
 
 
@@ -291,87 +311,45 @@ def clean_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Refresh the exclusions, then the snapshot ``prices``: the other symbols' distinct prices."""
-    store = Store(spark, out_dir or scratch_folder(spark, "warehouse"))
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
-    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-
-    counted = count_copies(quotes, indices, study)
-    refresh_exclusions(store, counted, calendar, study)
-    refresh_prices(store, counted)
-    store.commit()
-    return store.read("prices", PRICES)
-
-
-def describe_build(quotes: DataFrame, indices: DataFrame, calendar: DataFrame, study: Study) -> list:
-    """The files and settings that the three tables depend on, as noted under ``built_from``."""
-    settings = [str(study.start), str(study.end), study.min_complete, study.max_return]
-    return [describe_files(quotes, indices, calendar), *settings]
+    house = Warehouse(spark, data_dir, out_dir, study)
+    house.build(with_returns=False)
+    return house.read("prices", PRICES)
 
 
 def calendar_returns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Refresh the exclusions and the snapshot ``prices``, then derive the snapshot ``returns`` from it."""
-    store = Store(spark, out_dir or scratch_folder(spark, "warehouse"))
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
-    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-
-    counted = count_copies(quotes, indices, study)
-    find_exclusions(counted, calendar, study).write.parquet(store.new_version("exclusions"))
-    refresh_prices(store, counted)
-    refresh_returns(store, calendar)
-    store.notes |= {"built_from": describe_build(quotes, indices, calendar, study), "corrected": False}
-    store.commit()
-    return store.read("returns", RETURNS)
+    house = Warehouse(spark, data_dir, out_dir, study)
+    house.build()
+    return house.read("returns", RETURNS)
 
 
 def export_daily_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Refresh the price snapshot and export it for every trading day."""
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-    prices = clean_prices(spark, data_dir, out_dir, study)
-    return export_snapshot(prices, calendar, study, f"{out_dir}/export_daily_prices")
+    house = Warehouse(spark, data_dir, out_dir, study)
+    house.build(with_returns=False)
+    return house.export("daily_prices")
 
 
 def export_monthly_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Refresh the price snapshot and export it for each month's last trading day."""
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-    prices = clean_prices(spark, data_dir, out_dir, study)
-    table = f"{out_dir}/export_monthly_prices"
-    return export_snapshot(prices, calendar, study, table, month_ends_only=True)
+    house = Warehouse(spark, data_dir, out_dir, study)
+    house.build(with_returns=False)
+    return house.export("monthly_prices")
 
 
 def export_daily_returns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Refresh both snapshots and export the returns for every trading day."""
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-    returns = calendar_returns(spark, data_dir, out_dir, study)
-    return export_snapshot(returns, calendar, study, f"{out_dir}/export_daily_returns")
-
-
-def write_exports(store: Store, calendar: DataFrame, study: Study) -> dict[str, DataFrame]:
-    """Write all three exports from the stored snapshots, and return the rows of their CSV files.
-
-    No export depends on another, so they are submitted together and share the executors.
-    """
-    prices, returns = store.read("prices", PRICES), store.read("returns", RETURNS)
-    snapshots = {"daily_prices": prices, "monthly_prices": prices, "daily_returns": returns}
-
-    def export(name: str) -> DataFrame:
-        table = f"{store.folder}/export_{name}"
-        return export_snapshot(snapshots[name], calendar, study, table, name == "monthly_prices")
-
-    with ThreadPoolExecutor() as pool:
-        return dict(zip(snapshots, pool.map(export, snapshots)))
+    house = Warehouse(spark, data_dir, out_dir, study)
+    house.build()
+    return house.export("daily_returns")
 
 
 def snapshot_exports(
@@ -381,13 +359,12 @@ def snapshot_exports(
 
     Only the calendar is read from ``data_dir``, unless ``out_dir`` holds no snapshots yet.
     """
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-    if "returns" not in Store(spark, out_dir).tables:
-        calendar_returns(spark, data_dir, out_dir, study)
+    house = Warehouse(spark, data_dir, out_dir, study)
+    if "returns" not in house.tables:
+        house.build()
 
     exported = None
-    for name, rows in write_exports(Store(spark, out_dir), calendar, study).items():
+    for name, rows in house.export_all().items():
         rows = rows.toDF("symbol", "trade_date", "value").withColumn("export_name", F.lit(name))
         exported = rows if exported is None else exported.unionByName(rows)
     return exported.groupBy("export_name", "trade_date").agg(
@@ -399,13 +376,21 @@ def snapshot_exports(
     )
 
 
+def read_symbol(store: Store, snapshot: str, symbol: str) -> DataFrame:
+    """One symbol's rows of a snapshot. Only its bucket is opened, and in that only the pages that hold it."""
+    (bucket,) = store.spark.range(1, numPartitions=1).select(store.bucket_of(F.lit(symbol))).first()
+    return store.read(snapshot, SNAPSHOTS[snapshot], [bucket]).where(F.col("symbol") == symbol)
+
+
 def look_up(spark: SparkSession, out_dir: str, symbol: str) -> DataFrame:
     """One symbol's rows in both stored snapshots, numbered in each by date and then ``amount``."""
     store, found = Store(spark, out_dir), None
-    for name, schema in SNAPSHOTS.items():
-        rows = store.read(name, schema).toDF("symbol", "trade_date", "amount")
-        rows = rows.where(F.col("symbol") == symbol).withColumn("snapshot_name", F.lit(name))
+    if "prices" not in store.tables:
+        raise FileNotFoundError(f"{out_dir} holds no snapshots")
+    for name in SNAPSHOTS:
+        rows = read_symbol(store, name, symbol).toDF("symbol", "trade_date", "amount")
         numbered = number_rows(rows, ["trade_date", F.asc_nulls_last("amount")])
+        numbered = numbered.withColumn("snapshot_name", F.lit(name))
         found = numbered if found is None else found.unionByName(numbered)
     return found.select("snapshot_name", "symbol", F.col("position").alias("place"), "trade_date", "amount")
 
@@ -417,108 +402,27 @@ def snapshot_lookup(
 
     The snapshots are built first if ``out_dir`` holds none.
     """
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
+    house = Warehouse(spark, data_dir, out_dir, study)
     indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
     members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
-    if "returns" not in Store(spark, out_dir).tables:
-        calendar_returns(spark, data_dir, out_dir, study)
-    store = Store(spark, out_dir)
+    if "returns" not in house.tables:
+        house.build()
 
     most_held = (
         members.groupBy("symbol")
         .agg(F.count_distinct("portfolio_id").alias("n_holders"))
-        .join(store.read("prices", PRICES).select("symbol").distinct(), "symbol", "left_semi")
+        .join(house.read("prices", PRICES).select("symbol").distinct(), "symbol", "left_semi")
         .join(indices, "symbol", "left_anti")
         .orderBy(F.desc("n_holders"), "symbol")
     )
-    is_outlier = F.col("reason") == OUTLIER_REASON.format(100 * study.max_return)
-    outliers = store.read("exclusions", EXCLUSIONS).where(is_outlier).orderBy("symbol")
+    outliers = house.exclusions().where(F.col("reason") == screening.outlier_reason(study)).orderBy("symbol")
 
-    found = look_up(spark, out_dir, study.benchmark)
+    found = look_up(spark, house.folder, study.benchmark)
     for symbol in {row.symbol for row in most_held.take(1) + outliers.take(1)} - {study.benchmark}:
-        found = found.unionByName(look_up(spark, out_dir, symbol))
+        found = found.unionByName(look_up(spark, house.folder, symbol))
     return found
 
 
-def refresh_snapshots(spark: SparkSession, data_dir: str, out_dir: str, study: Study = Study()) -> DataFrame:
-    """Refresh both snapshots from the exclusions as stored, without any screen, and count their rows.
-
-    Like every refresh from the delivered quotes, it leaves the vendor's corrections to the next
-    ``incremental_warehouse_refresh``.
-    """
-    store = Store(spark, out_dir)
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
-    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-    if "exclusions" not in store.tables:
-        raise FileNotFoundError(f"{out_dir} holds no exclusion list")
-
-    refresh_prices(store, count_copies(quotes, indices, study))
-    refresh_returns(store, calendar)
-    store.commit()
-    return count_rows_per_symbol(
-        {"price_rows": store.read("prices", PRICES), "return_rows": store.read("returns", RETURNS)}
-    )
-
-
-def manual_exclusion_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
-) -> DataFrame:
-    """Add the hand-kept exclusions to the stored list, refresh the snapshots, and show what changed.
-
-    A listed symbol keeps its reason. The tables are built first if ``out_dir`` holds none. Hand
-    entries survive the vendor's corrections, but a job that screens anew starts a list without them.
-    """
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
-    prior = spark.read.schema(schemas.PRIOR_EXCLUSIONS).parquet(f"{data_dir}/prior_exclusions.parquet")
-    if "returns" not in Store(spark, out_dir).tables:
-        calendar_returns(spark, data_dir, out_dir, study)
-    store = Store(spark, out_dir)
-    before = count_rows_per_symbol(
-        {"old_price_rows": store.read("prices", PRICES), "old_return_rows": store.read("returns", RETURNS)}
-    )
-
-    prior.withColumnRenamed("ticker", "symbol").write.parquet(store.new_version("hand_exclusions"))
-    listed = store.read("exclusions", f"{EXCLUSIONS}, origin string").fillna({"origin": "screen"})
-    added = store.read("hand_exclusions", EXCLUSIONS).join(listed, "symbol", "left_anti")
-    extended = listed.unionByName(added.withColumn("origin", F.lit("hand")))
-    extended.write.parquet(store.new_version("exclusions"))
-    listed = store.read("exclusions", f"{EXCLUSIONS}, origin string")
-    schemas.require_key(listed, ["symbol"], "the exclusion list")
-    store.notes.pop("built_from", None)
-    store.commit()
-
-    after = refresh_snapshots(spark, data_dir, out_dir, study)
-    return (
-        listed.select("symbol", "origin", "reason")
-        .join(before, "symbol", "full")
-        .join(after, "symbol", "left")
-        .fillna({"origin": "kept"})
-        .fillna(0)
-    )
-
-
-def build_first_pass(store: Store, counted: DataFrame, calendar: DataFrame, study: Study) -> None:
-    """Write both snapshots without the incomplete tickers, then list the outliers among their returns.
-
-    This keeps the suspect returns on record. A symbol's returns depend on its own prices alone, so
-    the refresh that must follow only drops symbols, and cannot bring up new outliers.
-    """
-    path = store.new_version("exclusions")
-    find_incomplete(counted, "symbol", calendar, study).write.parquet(path)
-    complete = counted.join(store.read("exclusions", EXCLUSIONS), "symbol", "left_anti")
-    complete.drop("n_copies").write.parquet(store.new_version("prices"))
-    pairs = pair_prices(store.read("prices", PRICES), calendar)
-    pairs.select("symbol", "trade_date", "ret").write.parquet(store.new_version("returns"))
-    (
-        store.read("returns", RETURNS)
-        .where(F.col("ret") > study.max_return)
-        .select("symbol", F.lit(OUTLIER_REASON.format(100 * study.max_return)).alias("reason"))
-        .distinct()
-        .write.parquet(path, mode="append")
-    )
-
-
 def snapshot_refresh_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
@@ -527,28 +431,23 @@ def snapshot_refresh_audit(
     Stage 1 has added the outliers to the exclusions, stage 2 has refreshed the prices and stage 3
     the returns. A snapshot stays stale until its own refresh.
     """
-    store = Store(spark, out_dir or scratch_folder(spark, "warehouse"))
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
-    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
+    house = Warehouse(spark, data_dir, out_dir, study)
 
     def count_stored(stage: int) -> DataFrame:
         tables = {
-            "listed": store.read("exclusions", EXCLUSIONS),
-            "price_rows": store.read("prices", PRICES),
-            "return_rows": store.read("returns", RETURNS),
+            "listed": house.exclusions(),
+            "price_rows": house.read("prices", PRICES),
+            "return_rows": house.read("returns", RETURNS),
         }
         return count_rows_per_symbol(tables).withColumn("stage", F.lit(stage))
 
-    counted = count_copies(quotes, indices, study)
-    build_first_pass(store, counted, calendar, study)
+    outliers = house.build_first_pass()
     stages = count_stored(1)
     first_symbols = stages.where(F.col("price_rows") > 0).select("symbol")
-    refresh_prices(store, counted)
-    stages = stages.unionByName(count_stored(2))
-    refresh_returns(store, calendar)
-    stages = stages.unionByName(count_stored(3))
-    store.commit()
+    for stage, snapshot in enumerate(SNAPSHOTS, 2):
+        house.replace_symbols(snapshot, None, outliers)
+        stages = stages.unionByName(count_stored(stage))
+    house.publish()
     return stages.join(first_symbols, "symbol").select(
         "stage", "symbol", (F.col("listed") > 0).alias("excluded"), "price_rows", "return_rows"
     )
@@ -558,7 +457,7 @@ def warehouse_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Check the inputs, build the whole warehouse, and return what it holds of each symbol."""
-    store = Store(spark, out_dir or scratch_folder(spark, "warehouse"))
+    house = Warehouse(spark, data_dir, out_dir, study)
     quotes = spark.read.parquet(f"{data_dir}/eod_quotes.parquet")
     indices = spark.read.parquet(f"{data_dir}/eod_indices.parquet")
     calendar = spark.read.parquet(f"{data_dir}/custom_calendar.parquet")
@@ -568,124 +467,35 @@ def warehouse_build(
     schemas.require_columns(calendar, schemas.CALENDAR, "custom_calendar")
     schemas.require_key(indices, ["symbol", "trade_date"], "eod_indices")
     schemas.require_key(calendar, ["cal_date"], "custom_calendar")
-    complete_calendar(calendar, study).write.parquet(store.new_version("calendar"))
-
-    counted = count_copies(quotes, indices, study)
-    build_first_pass(store, counted, store.read("calendar", LINKED_CALENDAR), study)
-    exclusions = store.read("exclusions", EXCLUSIONS)
-    refresh_prices(store, counted)
-    # Dropping the outliers' returns gives the same as pairing the refreshed prices, without that join.
-    screened = store.read("returns", RETURNS).join(exclusions, "symbol", "left_anti")
-    screened.orderBy("symbol", "trade_date", "ret").write.parquet(store.new_version("returns"))
-    store.notes |= {"built_from": describe_build(quotes, indices, calendar, study), "corrected": False}
-    store.commit()
-    write_exports(store, calendar, study)
-
-    tables = {"price_rows": store.read("prices", PRICES)}
+    house.write("calendar", complete_calendar(calendar, study))
+
+    outliers = house.build_first_pass()
+    for snapshot in SNAPSHOTS:
+        house.replace_symbols(snapshot, None, outliers)
+    house.publish()
+    house.export_all()
+
+    tables = {"price_rows": house.read("prices", PRICES)}
     for column, name in (
         ("daily_export_rows", "export_daily_prices"),
         ("monthly_export_rows", "export_monthly_prices"),
         ("return_export_rows", "export_daily_returns"),
     ):
-        path = latest_version(spark, f"{store.folder}/{name}")
+        path = latest_version(spark, f"{house.folder}/{name}")
         tables[column] = spark.read.schema("symbol string").parquet(path)
-    returns = store.read("returns", RETURNS).groupBy("symbol")
+    returns = house.read("returns", RETURNS).groupBy("symbol")
 
     # Every symbol of the period is either in the price snapshot or excluded.
     counts = ["price_rows", "return_rows", *list(tables)[1:]]
     return (
         count_rows_per_symbol(tables)
         .join(returns.agg(F.count("*").alias("return_rows"), F.max("ret").alias("max_ret")), "symbol", "left")
-        .join(exclusions, "symbol", "full")
+        .join(house.exclusions(), "symbol", "full")
         .fillna(0, counts)
         .select("symbol", "reason", *counts, "max_ret")
     )
 
 
-def standings(exclusions: DataFrame, prices: DataFrame, returns: DataFrame) -> DataFrame:
-    """What the three tables hold of each symbol: its reason, or its row counts and mean return."""
-    price_totals = prices.groupBy("symbol").agg(F.count("*").alias("price_rows"))
-    return_totals = returns.groupBy("symbol").agg(
-        F.count("*").alias("return_rows"), F.avg("ret").alias("avg_ret")
-    )
-    return price_totals.join(return_totals, "symbol", "left").join(exclusions, "symbol", "full")
-
-
-def incremental_warehouse_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
-) -> DataFrame:
-    """Bring ``exclusions``, ``prices`` and ``returns`` up to date with the vendor's corrections.
-
-    Only the tickers with a new winning message are screened, paired and written again, under all the
-    messages of this and earlier runs. That leaves the tables equal to a full rebuild. They are built
-    anew first if they do not exist, or if the delivered files or the settings have changed.
-
-    Returns every corrected ticker's standing without and with its corrections.
-    """
-    out_dir = out_dir or scratch_folder(spark, "warehouse")
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
-    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-    updates = spark.read.schema(schemas.QUOTE_UPDATES).parquet(f"{data_dir}/quote_updates.parquet")
-
-    if Store(spark, out_dir).notes.get("built_from") != describe_build(quotes, indices, calendar, study):
-        calendar_returns(spark, data_dir, out_dir, study)
-    store = Store(spark, out_dir)
-    pending = corrections.remember_messages(store, "warehouse_messages", updates)
-    winners = store.read("warehouse_messages", corrections.WINNING_MESSAGES)
-    by_hand = store.read("hand_exclusions", EXCLUSIONS).withColumn("origin", F.lit("hand"))
-    touched = pending.select(F.col("ticker").alias("symbol"))
-    if not store.notes["corrected"]:
-        pending, touched = winners, by_hand.select("symbol").union(winners.select("ticker"))
-        store.tables.pop("corrected_standings", None)
-    touched, overruled = touched.distinct(), winners.select("ticker", "trade_date")
-    if winners.select("ticker").union(by_hand.select("symbol")).count() <= corrections.MAX_BROADCAST_MESSAGES:
-        touched, overruled = F.broadcast(touched), F.broadcast(overruled)
-
-    is_touched = F.col("ticker") == F.col("symbol")
-    replacements = winners.where(F.col("is_present")).join(touched, is_touched, "left_semi")
-    corrected_quotes = (
-        quotes.join(touched, is_touched, "left_semi")
-        .join(overruled, ["ticker", "trade_date"], "left_anti")
-        .unionByName(replacements, allowMissingColumns=True)
-    )
-    counted = count_copies(corrected_quotes, indices.join(touched, "symbol", "left_semi"), study)
-    stored = [store.read(name, schema) for name, schema in {"exclusions": EXCLUSIONS, **SNAPSHOTS}.items()]
-
-    screened = find_exclusions(counted, calendar, study).withColumn("origin", F.lit("screen"))
-    kept_by_hand = by_hand.join(touched, "symbol", "left_semi").join(screened, "symbol", "left_anti")
-    exclusions = store.upsert("exclusions", screened.unionByName(kept_by_hand), ["symbol"], touched)
-    prices = counted.join(exclusions, "symbol", "left_anti").drop("n_copies")
-    prices = store.upsert("prices", prices.sortWithinPartitions("symbol", "trade_date"), ["symbol"], touched)
-    returns = pair_prices(prices, calendar).select("symbol", "trade_date", "ret")
-    returns = store.upsert("returns", returns, ["symbol"], touched)
-
-    # A ticker that an earlier run corrected has its uncorrected standing on record.
-    reported = store.read("corrected_standings", CORRECTED_STANDINGS).withColumnRenamed("ticker", "symbol")
-    on_record = F.col("old_price_rows").isNotNull()
-    report = (
-        pending.select(F.col("ticker").alias("symbol"))
-        .distinct()
-        .join(standings(*stored).alias("old"), "symbol", "left")
-        .join(standings(exclusions, prices, returns).alias("new"), "symbol", "left")
-        .join(reported, "symbol", "left")
-        .select(
-            F.col("symbol").alias("ticker"),
-            F.when(on_record, F.col("old_reason")).otherwise(F.col("old.reason")).alias("old_reason"),
-            F.col("new.reason").alias("new_reason"),
-            F.coalesce("old_price_rows", "old.price_rows", F.lit(0)).alias("old_price_rows"),
-            F.zeroifnull("new.price_rows").alias("new_price_rows"),
-            F.coalesce("old_return_rows", "old.return_rows", F.lit(0)).alias("old_return_rows"),
-            F.zeroifnull("new.return_rows").alias("new_return_rows"),
-            F.col("new.avg_ret").alias("new_avg_ret"),
-        )
-    )
-    store.upsert("corrected_standings", report, ["ticker"])
-    store.notes["corrected"] = True
-    store.commit()
-    return store.read("corrected_standings", CORRECTED_STANDINGS)
-
-
 def live_price_view(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Create always-current views of the prices, and look up the benchmark and all held symbols.
 

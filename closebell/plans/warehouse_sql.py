@@ -1,5 +1,5 @@
-"""What the jobs of ``warehouse``, ``screen_review`` and ``reports`` return for the default study,
-stated in DuckDB SQL for the tests."""
+"""What the jobs of ``warehouse``, ``upkeep``, ``screen_review`` and ``reports`` return for the default
+study, stated in DuckDB SQL for the tests."""
 
 from closebell.operators.cleaning_sql import (
     FILLED_RETURNS,
@@ -141,6 +141,7 @@ known AS MATERIALIZED (
         CASE WHEN isfinite(adj_close) THEN adj_close END AS adj_close
     FROM (
         SELECT ticker AS symbol, trade_date, adj_close, loaded_at FROM eod_quotes
+        WHERE loaded_at IS NOT NULL
         UNION ALL SELECT symbol, trade_date, adj_close, NULL FROM eod_indices
     ), range(2016, 2021) years(test_year)
     WHERE symbol IS NOT NULL AND year(trade_date) BETWEEN 2015 AND test_year - 1
@@ -228,6 +229,32 @@ LEFT JOIN ({SYMBOL_STANDINGS}) old ON old.symbol = ticker
 LEFT JOIN ({SYMBOL_STANDINGS.replace("eod_quotes", "corrected_quotes")}) new ON new.symbol = ticker
 """
 
+STORED_STANDINGS = f"""
+WITH {TABLES}
+SELECT symbol, exclusions.symbol IS NOT NULL AS excluded, reason,
+    coalesce(price_rows, 0) AS price_rows, coalesce(return_rows, 0) AS return_rows, mean_price, mean_ret, max_ret
+FROM (SELECT symbol, count(*) AS price_rows, avg(adj_close) AS mean_price FROM prices GROUP BY symbol)
+LEFT JOIN (
+    SELECT symbol, count(*) AS return_rows, avg(ret) AS mean_ret, max(ret) AS max_ret FROM returns GROUP BY symbol
+) USING (symbol)
+FULL JOIN exclusions USING (symbol)
+"""
+
+CATALOG_STAGES = f"""
+WITH corrected_quotes AS MATERIALIZED ({CORRECTED_QUOTES}),
+corrected AS MATERIALIZED (
+    SELECT * EXCLUDE (mean_ret) FROM ({STORED_STANDINGS.replace("eod_quotes", "corrected_quotes")})
+),
+by_hand AS (
+    SELECT ticker AS symbol, reason FROM prior_exclusions
+    WHERE ticker NOT IN (SELECT symbol FROM corrected WHERE excluded)
+)
+SELECT 1 AS stage, * EXCLUDE (mean_ret) FROM ({STORED_STANDINGS})
+UNION ALL SELECT 2, * FROM corrected
+UNION ALL SELECT 3, * FROM corrected ANTI JOIN by_hand USING (symbol)
+UNION ALL SELECT 3, symbol, true, reason, 0, 0, NULL, NULL FROM by_hand
+"""
+
 LIVE_PRICE_LOOKUP = f"""
 SELECT * FROM ({PERIOD_PRICES})
 WHERE symbol NOT IN (SELECT ticker FROM prior_exclusions)

@@ -57,7 +57,7 @@ def next_version(spark: SparkSession, table: str, number: int | None = None) ->
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """The path of the newest finished version, or None if the table has none yet."""
     for _, path in reversed(_versions(spark, table)):
-        if "_SUCCESS" in _names_in(spark, path):
+        if "_SUCCESS" in names_in(spark, path):
             return path
     return None
 
@@ -68,19 +68,25 @@ def finished_versions(spark: SparkSession, table: str) -> list[str]:
     Logs such as alerts and quarantined rows add a version per batch, and are read through this.
     """
     versions = _versions(spark, table)
-    finished = {number: path for number, path in versions if "_SUCCESS" in _names_in(spark, path)}
+    finished = {number: path for number, path in versions if "_SUCCESS" in names_in(spark, path)}
     return list(finished.values())
 
 
 def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    matches = (VERSION_NAME.fullmatch(name) for name in _names_in(spark, table))
+    matches = (VERSION_NAME.fullmatch(name) for name in names_in(spark, table))
     return sorted((int(match[1]), f"{table}/{match[0]}") for match in matches if match)
 
 
-def _names_in(spark: SparkSession, folder: str) -> list[str]:
+def names_in(spark: SparkSession, folder: str) -> list[str]:
     """List a folder through Hadoop, so that local paths, HDFS and object stores all work."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
+def full_path(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system, since the catalog would look for a relative path somewhere else."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()

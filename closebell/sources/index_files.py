@@ -1,14 +1,15 @@
-"""Load downloaded index histories, given as one row per line of text, into a keyed table.
+"""Load downloaded index histories, given as files or as one row per line of text, into a keyed table.
 
 Downloads mix two date styles, quote and pad their numbers, break off, repeat days and overlap.
 Every line ends up in exactly one class: skipped, invalid, duplicate or loaded.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebell.functions.partitioning import broadcast_if_small
 from closebell.sources import schemas
-from closebell.sources.folders import ensure_checkpoint_folder, next_version, scratch_folder
+from closebell.sources.folders import ensure_checkpoint_folder, full_path, scratch_folder, scratch_table
 from closebell.sources.store import Store
 
 NUMBER_COLUMNS = ["open_price", "high_price", "low_price", "close_price", "adj_close", "volume"]
@@ -24,6 +25,53 @@ MISSING_NUMBERS = ["", "-", "null"]
 
 # The index table remembers the line that each bar came from.
 INDEX_BARS = f"{schemas.INDICES}, file_id bigint, line_no int"
+QUARANTINED_LINES = "file_id bigint, line_no int, symbol string, line_text string, reason string"
+MANIFEST = "file string, file_id bigint, symbol string"
+
+
+def parse_date(text: Column) -> Column:
+    """The day written as 2016-03-07 or 3/7/2016, or null if the text is anything else."""
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd")).when(
+        text.rlike(US_DATE), F.try_to_date(text, "M/d/yyyy")
+    )
+
+
+def read_downloads(spark: SparkSession, download_dir: str) -> DataFrame:
+    """The lines of a folder of downloads, with the columns of ``schemas.INDEX_FILE_LINES``.
+
+    The downloads lie anywhere under ``files``. Their text does not say which index they are for, so
+    ``manifest.csv`` lists each one's path below ``files``, its file_id and its symbol, under a header.
+    A file that it does not list stops the load.
+
+    A large file is read by many tasks. Each numbers its own lines, and their counts give the offsets.
+    """
+    root = f"{full_path(spark, download_dir)}/files/"
+    manifest = spark.read.csv(f"{download_dir}/manifest.csv", MANIFEST, mode="FAILFAST", **schemas.CSV_READ_OPTIONS)
+    schemas.require_key(manifest, ["file"], "the manifest")
+
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below_root = F.substring(path, F.instr(path, root.split(":", 1)[1]) + len(root.split(":", 1)[1]), 1 << 30)
+    lines = spark.read.text(root, recursiveFileLookup=True).select(
+        below_root.alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line_text"),
+    )
+    lines = scratch_table(lines, "downloaded-lines")
+    so_far = Window.partitionBy("file").orderBy("block")
+    blocks = scratch_table(
+        lines.groupBy("file", "block")
+        .agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_id"))
+        .withColumn("id_offset", F.sum("n_lines").over(so_far) - F.col("last_id"))
+        .join(manifest, "file", "left"),
+        "downloaded-blocks",
+    )
+    unlisted = blocks.where(F.col("file_id").isNull()).first()
+    if unlisted:
+        raise ValueError(f"the manifest of {download_dir} gives no file_id for {unlisted.file}")
+    return lines.join(broadcast_if_small(blocks), ["file", "block"]).select(
+        "file_id", "symbol", (F.col("line_id") + F.col("id_offset")).cast("int").alias("line_no"), "line_text"
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -34,12 +82,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     record = F.from_csv(text, RECORD, {"escape": '"', "ignoreLeadingWhiteSpace": "true"})
     records = lines.withColumns({"skipped": skipped, "record": F.when(well_formed, record)})
 
-    day = F.trim("record.trade_date")
-    bar = {
-        "trade_date": F.when(day.rlike(ISO_DATE), F.try_to_date(day, "yyyy-MM-dd")).when(
-            day.rlike(US_DATE), F.try_to_date(day, "M/d/yyyy")
-        )
-    }
+    bar = {"trade_date": parse_date(F.trim("record.trade_date"))}
     bad_number = F.lit(False)
     for name in NUMBER_COLUMNS:
         field = F.trim(f"record.{name}")
@@ -66,18 +109,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def index_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the downloaded bars to the table ``index_bars`` and return what it holds.
+def add_bars(store: Store, lines: DataFrame) -> DataFrame:
+    """Append the lines' bars to the table ``index_bars``, and return those that were new.
 
     Of several valid lines for one symbol and date, the earliest file's first line is loaded. A bar
     that is already in the table stays as it is, so loading the same files again adds nothing.
-    Invalid and duplicate lines go to ``quarantined_lines`` with their reason.
+    Invalid and duplicate lines are added to ``quarantined_lines`` with their reason, once.
     """
-    out_dir = out_dir or scratch_folder(spark, "index-load")
-    lines = spark.read.schema(schemas.INDEX_FILE_LINES).parquet(f"{data_dir}/index_file_lines.parquet")
-
-    ensure_checkpoint_folder(spark)
-    parsed = parse_lines(lines).checkpoint()
+    parsed = scratch_table(parse_lines(lines).where(~F.col("skipped")), "parsed-lines")
 
     key = ["symbol", "trade_date"]
     new_bars = (
@@ -85,21 +124,33 @@ def index_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .groupBy(*key)
         .agg(F.min(F.struct("file_id", "line_no", *NUMBER_COLUMNS)).alias("bar"))
         .select(*key, "bar.*")
+        .join(store.read("index_bars", INDEX_BARS), key, "left_anti")
     )
-    store = Store(spark, out_dir)
-    store.upsert("index_bars", new_bars.join(store.read("index_bars", INDEX_BARS), key, "left_anti"), key)
+    added = store.write("index_bars", new_bars, append=True)
     bars = store.read("index_bars", INDEX_BARS)
     schemas.require_key(bars, key, "the index table")
-    store.commit()
 
+    line = F.struct("file_id", "line_no", "symbol").alias("line")
+    accounted = bars.select(line).unionByName(store.read("quarantined_lines", QUARANTINED_LINES).select(line))
     quarantined = (
-        parsed.where(~F.col("skipped"))
-        .join(bars, ["file_id", "line_no"], "left_anti")
-        .withColumn("reason", F.coalesce("problem", F.lit("duplicate")))
-        .select("file_id", "line_no", "symbol", "line_text", "reason")
+        parsed.select(line, "line_text", F.coalesce("problem", F.lit("duplicate")).alias("reason"))
+        .join(accounted, "line", "left_anti")
+        .select("line.*", "line_text", "reason")
     )
-    quarantined.write.parquet(next_version(spark, f"{out_dir}/quarantined_lines"))
-    return bars.drop("file_id", "line_no")
+    store.write("quarantined_lines", quarantined, append=True)
+    return added
+
+
+def index_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the bars of the table ``index_file_lines`` to ``index_bars``, and return what that holds."""
+    store = Store(spark, out_dir or scratch_folder(spark, "index-load"))
+    lines = spark.read.schema(schemas.INDEX_FILE_LINES).parquet(f"{data_dir}/index_file_lines.parquet")
+
+    add_bars(store, lines)
+    # If the folder holds a warehouse, its next refresh must screen all symbols again.
+    store.tables.pop("symbol_totals", None)
+    store.publish()
+    return store.read("index_bars", schemas.INDICES)
 
 
 def index_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

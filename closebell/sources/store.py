@@ -1,128 +1,112 @@
-"""Tables that change together, at a cost that follows the size of the change.
+"""The tables of an output folder, which a job changes together.
 
-A job writes new Parquet folders, and then one small commit record that names the folders of all its
-tables. Readers start from the last record, so a job that stops halfway has changed nothing.
+A table is a list of plain Parquet folders, so reading it is one ordinary scan. A job replaces a table,
+appends a batch to it, or writes some of its partitions anew, always into a new folder. Its last write
+is ``contents``, which lists the folders that count from then on. A job that stops before that has
+changed nothing.
 
-A table is a base folder plus layers of changed keys, of which the newest counts. Layers are merged
-once there are too many, small ones long before large ones, so a row is seldom rewritten.
+Tables of quotes are partitioned by month, because quotes and their corrections arrive by date. The
+warehouse's tables are partitioned into buckets of symbols, because its rules apply symbol by symbol.
 """
 
 import json
-import uuid
+from collections.abc import Collection
+from contextlib import AbstractContextManager
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_LAYERS = 6
+from closebell.sources import catalog
+from closebell.sources.folders import full_path, latest_version, names_in, next_version
 
+Parts = Collection[int] | None
 
-def describe_files(table: DataFrame, *others: DataFrame) -> int:
-    """A number for the files that the tables are read from. It changes when one is added or replaced."""
-    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = table.select(file.alias("file"))
-    for other in others:
-        files = files.union(other.select(file))
-    return files.distinct().agg(F.bit_xor("file")).first()[0] or 0
+
+def month_of(day: Column | str) -> Column:
+    """A date's partition, such as 202012. Rows without a date are in partition 0."""
+    return F.zeroifnull(F.year(day) * 100 + F.month(day))
+
+
+def months_among(days: Collection[date]) -> set[int]:
+    return {day.year * 100 + day.month for day in days}
 
 
 class Store:
-    """The tables of an output folder as of one commit, by default the last, and a job's changes to them.
+    """The tables as last published, and a job's changes to them. There must be one writer at a time.
 
-    ``notes`` holds whatever a job wants to remember about its tables, and is committed with them.
-    There must be only one writer at a time.
+    ``tables`` lists each table's folders with their partition numbers. ``notes`` holds whatever a job
+    wants to remember about its tables, and is published with them.
+
+    Where a method takes the partitions that are ``replaced``, None stands for all, and an empty list
+    appends the rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, number: int | None = None) -> None:
-        self.spark, self.folder = spark, folder
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-
-        # Commits are numbered without gaps, so a search finds the last one without listing them all.
-        if number is None:
-            number, step = 0, 1
-            while step:
-                if self.has_commit(number + step):
-                    number, step = number + step, step * 2
-                else:
-                    step //= 2
-        self.number, self.tables, self.notes = number, {}, {}
-        if number:
-            stream = self._files.open(self._path(f"{folder}/commits/{number:08d}.json"))
-            try:
-                record = json.loads(stream.readAllBytes())
-            finally:
-                stream.close()
-            self.tables, self.notes = record["tables"], record["notes"]
-
-    def has_commit(self, number: int) -> bool:
-        return self._files.exists(self._path(f"{self.folder}/commits/{number:08d}.json"))
-
-    def commit(self) -> None:
-        """Publish all changes made so far, in one step."""
-        number = self.number + 1
-        draft = self._path(f"{self.folder}/commits/_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft)
-        try:
-            stream.write(json.dumps({"tables": self.tables, "notes": self.notes}, indent=2).encode())
-        finally:
-            stream.close()
-        record = self._path(f"{self.folder}/commits/{number:08d}.json")
-        if self.has_commit(number) or not self._files.rename(draft, record):
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, full_path(spark, folder)
+        self.version = latest_version(spark, f"{self.folder}/contents")
+        contents = json.loads(spark.read.text(self.version).first().value) if self.version else {}
+        self.tables: dict[str, list[tuple[int, str]]] = contents.get("tables", {})
+        self.notes: dict = contents.get("notes", {})
+
+    def publish(self) -> None:
+        """Make all changes so far count, in one step."""
+        if latest_version(self.spark, f"{self.folder}/contents") != self.version:
             raise FileExistsError(f"another job has changed {self.folder} in the meantime")
-        self.number = number
-
-    def new_version(self, name: str) -> str:
-        """An unused path, whose content replaces the table."""
-        layer = f"{name}/v{self.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        self.tables[name] = {"layers": [layer]}
-        return f"{self.folder}/{layer}"
-
-    def read(self, name: str, schema: str) -> DataFrame:
-        """The table's rows. A table that was never written is empty."""
-        rows = self._overlay(schema, **self.tables.get(name, {"layers": []}))
-        return rows.where(F.col("removed").isNull()).drop("removed")
-
-    def upsert(
-        self, name: str, rows: DataFrame, key: list[str], replaced: DataFrame | None = None
-    ) -> DataFrame:
-        """Let the rows take the place of all stored rows with their keys, and return them as stored.
-
-        The keys in ``replaced`` lose their stored rows even if they get no new ones.
-        """
-        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        if replaced is not None:
-            removals = replaced.select(*key, F.lit(True).alias("removed"))
-            rows = rows.unionByName(removals, allowMissingColumns=True)
-        earlier = self.tables.get(name, {"layers": []})["layers"]
-        rows.write.parquet(self.new_version(name))
-        written, layers = self.read(name, schema), earlier + self.tables[name]["layers"]
-
-        if len(layers) > MAX_LAYERS:
-            paths = [self._path(f"{self.folder}/{layer}") for layer in layers]
-            sizes = [self._files.getContentSummary(path).getLength() for path in paths]
-            first = len(layers) - 2
-            while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-                first -= 1
-            merged = self._overlay(schema, layers[first:], key)
-            order = list(dict.fromkeys([*key, *merged.columns]))
-            merged = merged.repartitionByRange(*order).sortWithinPartitions(order)
-            merged.write.parquet(self.new_version(name))
-            layers = layers[:first] + self.tables[name]["layers"]
-        self.tables[name] = {"layers": layers, "key": key}
-        return written
-
-    def _overlay(self, schema: str, layers: list[str], key: list[str] | None = None) -> DataFrame:
-        """Each key's rows in the newest of the layers that has it, marks of removal included."""
-        reader = self.spark.read.schema(f"{schema}, removed boolean")
-        base = reader.parquet(*[f"{self.folder}/{layer}" for layer in layers[:1]])
-        changes = None
-        for number, layer in enumerate(layers[1:]):
-            change = reader.parquet(f"{self.folder}/{layer}").withColumn("layer_no", F.lit(number))
-            changes = change if changes is None else changes.unionByName(change)
-        if changes is None:
-            return base
-
-        newest = changes.groupBy(key).agg(F.max("layer_no").alias("layer_no"))
-        if len(layers) > 2:
-            changes = changes.join(newest, [*key, "layer_no"], "left_semi")
-        return base.join(newest, key, "left_anti").unionByName(changes.drop("layer_no")).select(base.columns)
+        path = next_version(self.spark, f"{self.folder}/contents")
+        contents = json.dumps({"tables": self.tables, "notes": self.notes})
+        self.spark.range(1, numPartitions=1).select(F.lit(contents)).write.text(path)
+        self.version = path
+
+    def folders(self, name: str, parts: Parts = None) -> list[str]:
+        listed = self.tables.get(name, [])
+        return [f"{self.folder}/{folder}" for part, folder in listed if parts is None or part in parts]
+
+    def read(self, name: str, schema: str, parts: Parts = None) -> DataFrame:
+        """The rows of the table, or of some partitions. A table that was never written is empty."""
+        return self.spark.read.schema(schema).parquet(*self.folders(name, parts))
+
+    def write(self, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
+        """Replace a table without partitions, or append to it. Returns the new rows as stored."""
+        path = next_version(self.spark, f"{self.folder}/{name}")
+        rows.write.parquet(path)
+        self._record(name, {0: path}, [] if append else None)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def write_parts(self, name: str, rows: DataFrame, replaced: Parts = None) -> list[int]:
+        """Write the rows to the partitions that their column ``part`` names. Returns those partitions."""
+        path = next_version(self.spark, f"{self.folder}/{name}")
+        rows.write.partitionBy("part").parquet(path)
+        return self._record(name, self._parts_in(path), replaced)
+
+    def write_months(
+        self, name: str, rows: DataFrame, replaced: Parts = None, day: Column | str = "trade_date"
+    ) -> list[int]:
+        """Write rows by month. Spark gathers each month in one task, and splits those that are large."""
+        by_month = rows.withColumn("part", month_of(day)).hint("rebalance", "part")
+        return self.write_parts(name, by_month, replaced)
+
+    def bucket_of(self, symbol: Column | str) -> Column:
+        """A symbol's partition, which is also its bucket in Spark. The note ``n_buckets`` must be set."""
+        return F.pmod(F.hash(symbol), F.lit(self.notes["n_buckets"]))
+
+    def write_buckets(self, name: str, rows: DataFrame, replaced: Parts = None) -> None:
+        """Write rows by bucket, without a shuffle. Each task writes one file per bucket that it holds."""
+        path = next_version(self.spark, f"{self.folder}/{name}")
+        catalog.write_bucketed(rows.withColumn("part", self.bucket_of("symbol")), path, self.notes["n_buckets"])
+        self._record(name, self._parts_in(path), replaced)
+
+    def bucketed(self, name: str, schema: str, parts: Parts = None) -> AbstractContextManager[DataFrame]:
+        """Open a bucketed table for work that needs no shuffle; see ``catalog.open_bucketed``."""
+        folders = self.folders(name, parts)
+        return catalog.open_bucketed(self.spark, schema, f"{self.folder}/{name}", folders, self.notes["n_buckets"])
+
+    def _parts_in(self, path: str) -> dict[int, str]:
+        names = (name for name in names_in(self.spark, path) if name.startswith("part="))
+        return {int(name.removeprefix("part=")): f"{path}/{name}" for name in names}
+
+    def _record(self, name: str, written: dict[int, str], replaced: Parts) -> list[int]:
+        kept = [entry for entry in self.tables.get(name, []) if replaced is not None and entry[0] not in replaced]
+        added = [(part, path.removeprefix(f"{self.folder}/")) for part, path in sorted(written.items())]
+        self.tables[name] = kept + added
+        return sorted(written)

@@ -5,28 +5,37 @@ it maintains. Run it again whenever more files have landed. Every job needs an `
 own, which holds its tables and its stream checkpoint.
 
 A quote can be restated months later and no late row may be dropped, so no watermark could expire
-per-quote state. That state lives in stored tables instead (``closebell.sources.store``). A batch
-recomputes and writes only the keys that it touches, in date order, so that later batches can skip
-the days that they do not need.
+per-quote state. That state lives in stored tables instead (``closebell.sources.store``). They are
+partitioned by month, and a batch rewrites only the months that it touches.
 
-Batch n starts from commit n and ends with commit n + 1. A batch that is repeated after a stop thus
-starts from the same state, or is skipped if it had already committed.
+The tables are published together with the number of their batch. A batch that is repeated after a
+stop thus starts from the same state, or is skipped if it had already been published.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import finite
-from closebell.operators.corrections import CURRENT_PRICES, delivered_prices, merge_messages, winning_messages
+from closebell.operators.corrections import (
+    CURRENT_PRICES,
+    KEY,
+    deliveries,
+    merge_current_prices,
+    merge_into_months,
+    winning_messages,
+)
+from closebell.operators.screening import linked_days
 from closebell.plans.screen_review import summarize_daily_returns
 from closebell.sources import schemas
-from closebell.sources.calendars import link_trading_days, trading_days
-from closebell.sources.folders import ensure_checkpoint_folder, next_version
-from closebell.sources.store import Store, describe_files
+from closebell.sources.arrivals import take_new_files
+from closebell.sources.calendars import trading_days
+from closebell.sources.folders import next_version
+from closebell.sources.store import Store, month_of, months_among
 from closebell.study import Study
 
-KEY = ["ticker", "trade_date"]
-MAX_BROADCAST_KEYS = 200_000
 FILES_PER_BATCH = 1000
 
 LATEST_PRICES = (
@@ -46,30 +55,46 @@ BOARD = (
 )
 
 
-def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The table's rows for the given tickers and dates.
+def read_arrivals(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+
+
+def run_batches(arrivals: DataFrame, out_dir: str, step: Callable[[Store, DataFrame], None]) -> Store:
+    """Apply each waiting batch to the stored tables exactly once, and return the tables after the last."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        store = Store(batch.sparkSession, out_dir)
+        if store.notes.get("batch", -1) < batch_id:
+            store.notes["batch"] = batch_id
+            step(store, batch)
+            store.publish()
+
+    (
+        arrivals.writeStream.foreachBatch(run)
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    return Store(arrivals.sparkSession, out_dir)
+
+
+def add_to_log(store: Store, log: str, rows: DataFrame) -> None:
+    """Write the batch's entry of a log, which other tools can follow through ``finished_versions``."""
+    rows.write.parquet(next_version(store.spark, f"{store.folder}/{log}", store.notes["batch"] + 1))
 
-    The span of the dates becomes a filter that reaches the files. Few keys are broadcast, which spares
-    the table a shuffle.
-    """
-    keys = keys.select(KEY).dropna()
-    n_keys, first, last = keys.agg(F.count("*"), F.min("trade_date"), F.max("trade_date")).first()
-    keys = F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys.hint("merge")
-    return table.where(F.col("trade_date").between(first, last)).join(keys, KEY, "left_semi")
 
+def without_key(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("ticker").isNull() | F.col("trade_date").isNull())
 
-def neighbouring_days(calendar: DataFrame) -> DataFrame:
-    """Each ``trade_date`` with itself and every ``other_date`` that it forms a return with."""
-    day, before = F.col("cal_date"), F.col("prev_trading_day")
-    pairs = [
-        F.struct(one.alias("trade_date"), other.alias("other_date"))
-        for one, other in ((day, day), (day, before), (before, day))
-    ]
-    return link_trading_days(calendar).select(F.inline(F.array(pairs))).dropna()
 
+def revised_pairs(pairs: list[tuple[date, date]], changed: set[date]) -> list[tuple[date, date]]:
+    """The pairs of a day and its previous trading day in which either has a changed price."""
+    return [pair for pair in pairs if not changed.isdisjoint(pair)]
 
-def merge_latest_prices(store: Store, batch: DataFrame) -> DataFrame:
-    """Merge quotes into the table ``latest_prices``, and return the rows that this wrote.
+
+def merge_latest_prices(store: Store, batch: DataFrame) -> set[date]:
+    """Merge quotes into the table ``latest_prices``, and return their days.
 
     The latest delivery of a ticker and day wins, and within one delivery the highest price.
     """
@@ -79,25 +104,19 @@ def merge_latest_prices(store: Store, batch: DataFrame) -> DataFrame:
         F.col("loaded_at").alias("last_loaded_at"),
         F.lit(1).alias("n_deliveries"),
     )
-    merged = (
-        rows_with_keys(store.read("latest_prices", LATEST_PRICES), arrivals)
-        .unionByName(arrivals)
-        .groupBy(KEY)
-        .agg(
-            F.max(F.struct("last_loaded_at", "adj_close")).alias("winner"),
-            F.sum("n_deliveries").alias("n_deliveries"),
-        )
-        .select(*KEY, "winner.*", "n_deliveries")
-    )
-    return store.upsert("latest_prices", merged.sortWithinPartitions("trade_date"), KEY[::-1])
 
+    def keep_latest(rows: DataFrame) -> DataFrame:
+        winner = F.max(F.struct("last_loaded_at", "adj_close")).alias("winner")
+        totals = rows.groupBy(KEY).agg(winner, F.sum("n_deliveries").alias("n_deliveries"))
+        return totals.select(*KEY, "winner.*", "n_deliveries")
 
-def merge_distinct_prices(store: Store, batch: DataFrame) -> DataFrame:
-    """Add the finite prices to the table ``distinct_prices``, and return all prices of the days touched."""
+    return merge_into_months(store, "latest_prices", LATEST_PRICES, arrivals, keep_latest)
+
+
+def merge_distinct_prices(store: Store, batch: DataFrame) -> set[date]:
+    """Add the finite prices to the table ``distinct_prices``, and return their days."""
     arrivals = batch.select(*KEY, finite("adj_close").alias("adj_close")).dropna()
-    stored = rows_with_keys(store.read("distinct_prices", DISTINCT_PRICES), arrivals)
-    merged = stored.unionByName(arrivals).distinct()
-    return store.upsert("distinct_prices", merged.sortWithinPartitions("trade_date"), KEY[::-1])
+    return merge_into_months(store, "distinct_prices", DISTINCT_PRICES, arrivals, lambda rows: rows.distinct())
 
 
 def ingest_quotes(
@@ -108,26 +127,12 @@ def ingest_quotes(
     Rows without a ticker or date are added to the log ``quarantined_quotes``.
     """
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, out_dir, batch_id)
-        if store.has_commit(batch_id + 1):
-            return
-        keyless = batch.where(F.col("ticker").isNull() | F.col("trade_date").isNull())
-        keyless.write.parquet(next_version(spark, f"{out_dir}/quarantined_quotes", batch_id + 1))
+    def ingest(store: Store, batch: DataFrame) -> None:
+        add_to_log(store, "quarantined_quotes", without_key(batch))
         merge_latest_prices(store, batch)
-        store.commit()
 
-    (
-        spark.readStream.schema(schemas.QUOTES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-        .writeStream.foreachBatch(ingest)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return Store(spark, out_dir).read("latest_prices", LATEST_PRICES)
+    arrivals = read_arrivals(spark, landing_dir, schemas.QUOTES, files_per_batch)
+    return run_batches(arrivals, out_dir, ingest).read("latest_prices", LATEST_PRICES)
 
 
 def apply_corrections(
@@ -139,42 +144,22 @@ def apply_corrections(
 ) -> DataFrame:
     """Apply arriving correction messages to ``current_prices``, and return the corrected keys.
 
-    The table starts as the delivered quotes, in a commit of its own before the first batch. If their
-    files change later, the job stops rather than ignore the new quotes. Messages without a key are
-    added to the log ``quarantined_messages``.
+    Each run first merges the delivered quote files that are new, which never undoes a correction. If a
+    file that it has merged changes later, the job stops rather than ignore that. Messages without a key
+    are added to the log ``quarantined_messages``.
     """
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
-    start, source = Store(spark, out_dir), describe_files(quotes)
-    if start.number == 0:
-        delivered_prices(quotes).sortWithinPartitions("trade_date").write.parquet(
-            start.new_version("current_prices")
-        )
-        start.notes["current_prices"] = source
-        start.commit()
-    if start.notes["current_prices"] != source:
-        raise ValueError(f"the quotes have changed since {out_dir} was filled; use a new out_dir")
-
-    def correct(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, out_dir, batch_id + 1)
-        if store.has_commit(batch_id + 2):
-            return
-        keyless = batch.where(F.col("ticker").isNull() | F.col("trade_date").isNull())
-        keyless.write.parquet(next_version(spark, f"{out_dir}/quarantined_messages", batch_id + 1))
-        merged = merge_messages(store.read("current_prices", CURRENT_PRICES), winning_messages(batch))
-        store.upsert("current_prices", merged, KEY)
-        store.commit()
-
-    (
-        spark.readStream.schema(schemas.QUOTE_UPDATES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-        .writeStream.foreachBatch(correct)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    prices = Store(spark, out_dir).read("current_prices", CURRENT_PRICES)
+    start = Store(spark, out_dir)
+    delivered = take_new_files(start, "merged_files", f"{data_dir}/eod_quotes.parquet", mirror=False)
+    if delivered:
+        merge_current_prices(start, deliveries(spark.read.schema(schemas.QUOTES).parquet(*delivered.paths)))
+        start.publish()
+
+    def correct(store: Store, batch: DataFrame) -> None:
+        add_to_log(store, "quarantined_messages", without_key(batch))
+        merge_current_prices(store, winning_messages(batch))
+
+    arrivals = read_arrivals(spark, landing_dir, schemas.QUOTE_UPDATES, files_per_batch)
+    prices = run_batches(arrivals, out_dir, correct).read("current_prices", CURRENT_PRICES)
     return prices.where(F.col("update_id").isNotNull()).select(
         *KEY, "update_id", "was_present", "old_adj_close", "is_present", "adj_close"
     )
@@ -192,39 +177,27 @@ def maintain_daily_returns(
     A late or restated price revises its own return and the next trading day's.
     """
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-    open_days = calendar.where(F.col("trading") == 1)
-    neighbours = F.broadcast(neighbouring_days(open_days))
-    days = link_trading_days(open_days).select(
-        F.col("cal_date").alias("trade_date"), F.col("prev_trading_day").alias("prev_date")
-    )
-    ensure_checkpoint_folder(spark)
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, out_dir, batch_id)
-        if store.has_commit(batch_id + 1):
+    days = linked_days(calendar.where(F.col("trading") == 1)).drop("trading")
+    days = spark.createDataFrame(days.toArrow())
+    pairs = [tuple(pair) for pair in days.dropna().collect()]
+    by_date = Window.partitionBy("ticker").orderBy("trade_date")
+
+    def revise(store: Store, batch: DataFrame) -> None:
+        months = months_among([day for day, _ in revised_pairs(pairs, merge_latest_prices(store, batch))])
+        if not months:
             return
-        changed = merge_latest_prices(store, batch)
-        needed = changed.join(neighbours, "trade_date").withColumn("trade_date", F.col("other_date"))
-        prices = rows_with_keys(store.read("latest_prices", DISTINCT_PRICES), needed).checkpoint()
+        bases = months_among([before for day, before in pairs if months_among([day]) <= months])
         returns = (
-            prices.join(F.broadcast(days), "trade_date")
-            .join(prices.toDF("ticker", "prev_date", "prev_adj_close"), ["ticker", "prev_date"])
-            .select(*KEY, "prev_date", (F.try_divide("adj_close", "prev_adj_close") - 1).alias("ret"))
+            store.read("latest_prices", DISTINCT_PRICES, months | bases)
+            .join(F.broadcast(days), "trade_date")
+            .withColumn("before", F.lag(F.struct("trade_date", "adj_close")).over(by_date))
+            .where((F.col("before.trade_date") == F.col("prev_date")) & month_of("trade_date").isin(months))
+            .select(*KEY, "prev_date", (F.try_divide("adj_close", "before.adj_close") - 1).alias("ret"))
         )
-        store.upsert("daily_returns", returns, KEY)
-        store.commit()
+        store.write_months("daily_returns", returns, months)
 
-    (
-        spark.readStream.schema(schemas.QUOTES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-        .writeStream.foreachBatch(revise)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return Store(spark, out_dir).read("daily_returns", DAILY_RETURNS)
+    arrivals = read_arrivals(spark, landing_dir, schemas.QUOTES, files_per_batch)
+    return run_batches(arrivals, out_dir, revise).read("daily_returns", DAILY_RETURNS)
 
 
 def monitor_exclusions(
@@ -241,69 +214,46 @@ def monitor_exclusions(
     in which it first passes the limit adds the ticker to the log ``alerts``.
     """
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-    neighbours = F.broadcast(neighbouring_days(calendar))
+    pairs = [tuple(pair) for pair in linked_days(calendar).drop("trading").dropna().collect()]
     required_rows = study.required_rows(len(trading_days(calendar, study)))
     over_limit = F.col("max_ret") > study.max_return
     standing = (
         F.when(F.col("price_count") < required_rows, "incomplete").when(over_limit, "outlier").otherwise("ok")
     )
 
-    def screen(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, out_dir, batch_id)
-        if store.has_commit(batch_id + 1):
-            return
-        changed = merge_distinct_prices(store, batch)
-        needed = changed.join(neighbours, "trade_date").withColumn("trade_date", F.col("other_date"))
-        prices = rows_with_keys(store.read("distinct_prices", DISTINCT_PRICES), needed)
+    def screen(store: Store, batch: DataFrame) -> None:
+        needed = {day for pair in revised_pairs(pairs, merge_distinct_prices(store, batch)) for day in pair}
+        prices = store.read("distinct_prices", DISTINCT_PRICES, months_among(needed))
+        prices = prices.where(F.col("trade_date").between(min(needed, default=None), max(needed, default=None)))
         returns = summarize_daily_returns(prices.withColumnRenamed("ticker", "symbol"), calendar)
 
-        new_rows = batch.groupBy("ticker").agg(F.count("*").alias("price_count"))
-        new_returns = returns.select(F.col("symbol").alias("ticker"), "max_ret")
         earlier = store.read("standings", STANDINGS)
         standings = (
-            earlier.join(new_rows, "ticker", "left_semi")
-            .unionByName(new_rows, allowMissingColumns=True)
-            .unionByName(new_returns, allowMissingColumns=True)
+            earlier.unionByName(batch.select("ticker", F.lit(1).alias("price_count")), allowMissingColumns=True)
+            .unionByName(returns.select(F.col("symbol").alias("ticker"), "max_ret"), allowMissingColumns=True)
             .groupBy("ticker")
             .agg(F.sum("price_count").alias("price_count"), F.max("max_ret").alias("max_ret"))
             .withColumn("standing", standing)
         )
-        outliers = store.upsert("standings", standings, ["ticker"]).where(over_limit)
-        alerts = outliers.join(earlier.where(over_limit), "ticker", "left_anti")
-        alerts.write.parquet(next_version(spark, f"{out_dir}/alerts", batch_id + 1))
-        store.commit()
+        outliers = store.write("standings", standings).where(over_limit)
+        add_to_log(store, "alerts", outliers.join(earlier.where(over_limit), "ticker", "left_anti"))
 
-    (
-        spark.readStream.schema(schemas.QUOTES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-        .where(F.col("ticker").isNotNull() & F.col("trade_date").between(study.start, study.end))
-        .writeStream.foreachBatch(screen)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return Store(spark, out_dir).read("standings", STANDINGS)
+    in_period = F.col("ticker").isNotNull() & F.col("trade_date").between(study.start, study.end)
+    arrivals = read_arrivals(spark, landing_dir, schemas.QUOTES, files_per_batch).where(in_period)
+    return run_batches(arrivals, out_dir, screen).read("standings", STANDINGS)
 
 
 def maintain_monthly_stats(
     spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep ``monthly_stats`` current, counting a price once however far apart its repeats arrive."""
+    price = F.col("adj_close")
+    flat = (F.count(price) > 1) & (F.min(price) == F.max(price))
 
-    def summarize(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, out_dir, batch_id)
-        if store.has_commit(batch_id + 1):
-            return
-        changed = merge_distinct_prices(store, batch)
-        months = changed.select("ticker", F.trunc("trade_date", "month").alias("month")).distinct()
-        needed = months.withColumn("trade_date", F.explode(F.sequence("month", F.last_day("month"))))
-
-        price = F.col("adj_close")
-        flat = (F.count(price) > 1) & (F.min(price) == F.max(price))
+    def summarize(store: Store, batch: DataFrame) -> None:
+        months = months_among(merge_distinct_prices(store, batch))
         stats = (
-            rows_with_keys(store.read("distinct_prices", DISTINCT_PRICES), needed)
+            store.read("distinct_prices", DISTINCT_PRICES, months)
             .groupBy("ticker", F.year("trade_date").alias("y"), F.month("trade_date").alias("m"))
             .agg(
                 F.count(price).alias("n_prices"),
@@ -313,20 +263,10 @@ def maintain_monthly_stats(
                 F.when(flat, 0.0).otherwise(F.stddev_samp(price)).alias("std_adj_close"),
             )
         )
-        store.upsert("monthly_stats", stats, ["ticker", "y", "m"])
-        store.commit()
+        store.write_months("monthly_stats", stats, months, day=F.make_date("y", "m", F.lit(1)))
 
-    (
-        spark.readStream.schema(schemas.QUOTES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-        .writeStream.foreachBatch(summarize)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return Store(spark, out_dir).read("monthly_stats", MONTHLY_STATS)
+    arrivals = read_arrivals(spark, landing_dir, schemas.QUOTES, files_per_batch)
+    return run_batches(arrivals, out_dir, summarize).read("monthly_stats", MONTHLY_STATS)
 
 
 def maintain_drawdown_board(
@@ -339,9 +279,7 @@ def maintain_drawdown_board(
     price = F.col("adj_close")
     age = -F.unix_date("trade_date")
     board = (
-        spark.readStream.schema(schemas.QUOTES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
+        read_arrivals(spark, landing_dir, schemas.QUOTES, files_per_batch)
         .dropna(subset=KEY)
         .where(finite("adj_close") > 0)
         .groupBy("ticker")
@@ -362,8 +300,11 @@ def maintain_drawdown_board(
     # The state store needs even a repeated batch to run. Writing its tickers again does no harm.
     def publish(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, out_dir)
-        store.upsert("board", batch, ["ticker"])
-        store.commit()
+        earlier = store.read("board", BOARD).withColumn("is_new", F.lit(False))
+        rows = batch.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        newest = rows.groupBy("ticker").agg(F.max_by(F.struct(batch.columns), "is_new").alias("row"))
+        store.write("board", newest.select("row.*"))
+        store.publish()
 
     (
         board.writeStream.outputMode("update")

@@ -1,10 +1,12 @@
 """Builds small markets as Parquet tables, and compares results with SQL run by DuckDB."""
 
 import os
+import shutil
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -19,8 +21,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from closebell import Study
 from closebell.operators.cleaning import cleaning_settings
+from closebell.plans import warehouse, warehouse_sql
 from closebell.sources import schemas
 from closebell.sources.folders import next_version
+from closebell.sources.store import Store
 
 TABLES = {
     "eod_quotes": schemas.QUOTES,
@@ -62,15 +66,25 @@ def to_table(rows: list[tuple], schema: str) -> pa.Table:
     )
 
 
-def write_market(folder: Path, **rows: list[tuple]) -> str:
-    """Write all input tables into a folder. Those without rows given are empty."""
+def write_market(folder: Path, split: bool = False, **rows: list[tuple]) -> str:
+    """Write all input tables into a folder. Those without rows given are empty.
+
+    With ``split``, the quotes are an empty folder instead, to ``land`` files in.
+    """
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in TABLES.items():
-        pq.write_table(to_table(rows.pop(name, []), schema), folder / f"{name}.parquet")
+        if split and name == "eod_quotes":
+            (folder / "eod_quotes.parquet").mkdir()
+        else:
+            pq.write_table(to_table(rows.pop(name, []), schema), folder / f"{name}.parquet")
     assert not rows, f"unknown tables: {list(rows)}"
     return str(folder)
 
 
+def land(folder: str, name: str, quotes: list[tuple]) -> None:
+    pq.write_table(to_table(quotes, schemas.QUOTES), f"{folder}/eod_quotes.parquet/{name}.parquet")
+
+
 def calendar_rows(first: date, last: date, holidays: tuple[date, ...] = ()) -> list[tuple]:
     days = [first + timedelta(days) for days in range((last - first).days + 1)]
     return [
@@ -115,19 +129,48 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at_write(write_no: int) -> Iterator[None]:
-    """Stop a job in its n-th Parquet write, when the files are there but not yet marked finished."""
-    write, numbers = DataFrameWriter.parquet, count(1)
+    """Stop a job in its n-th write, when the files are there but not yet marked finished."""
+    numbers = count(1)
+
+    def stoppable(write: Callable) -> Callable:
+        def write_or_stop(writer: DataFrameWriter, target: str, **options: object) -> None:
+            if next(numbers) != write_no:
+                return write(writer, target, **options)
+            write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False), target, **options)
+            raise Stopped(target)
 
-    def write_or_stop(writer: DataFrameWriter, path: str, **options: object) -> None:
-        if next(numbers) != write_no:
-            return write(writer, path, **options)
-        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False), path, **options)
-        raise Stopped(path)
+        return write_or_stop
 
-    with mock.patch.object(DataFrameWriter, "parquet", write_or_stop):
+    writes = {name: stoppable(getattr(DataFrameWriter, name)) for name in ("parquet", "saveAsTable", "text")}
+    with mock.patch.multiple(DataFrameWriter, **writes):
         yield
 
 
+def rewritten_parts(before: Store, after: Store, table: str) -> list[int]:
+    """The partitions of a table that have a new folder, or have lost one."""
+    earlier, later = (set(map(tuple, store.tables.get(table, []))) for store in (before, after))
+    return sorted({part for part, _ in earlier ^ later})
+
+
+@contextmanager
+def recorded_plans() -> Iterator[dict[str, str]]:
+    """The physical plan of the rows of each bucketed table that is written inside the block."""
+    plans, write = {}, Store.write_buckets
+
+    def record(store: Store, name: str, rows: DataFrame, *replaced: object) -> None:
+        plans[name] = plan_of(rows)
+        write(store, name, rows, *replaced)
+
+    with mock.patch.object(Store, "write_buckets", record):
+        yield plans
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -173,3 +216,20 @@ def assert_matches_sql(run: Callable[..., DataFrame], sql: str, markets: list) -
 
     with ThreadPoolExecutor() as pool:
         list(pool.map(compare, markets))
+
+
+def assert_warehouse_holds(store: Store, folder: str) -> None:
+    """The three stored tables equal a full rebuild from the input tables in the folder."""
+    assert_same_rows(
+        store.read("exclusions", warehouse.EXCLUSIONS), run_sql(warehouse_sql.EXCLUSION_LIST, folder)
+    )
+    assert_same_rows(store.read("prices", warehouse.PRICES), run_sql(warehouse_sql.CLEAN_PRICES, folder))
+    assert_same_rows(
+        store.read("returns", warehouse.RETURNS), run_sql(warehouse_sql.CALENDAR_RETURNS, folder)
+    )
+
+
+def with_corrections(folder: str, copy) -> str:
+    shutil.copytree(folder, copy)
+    pq.write_table(run_sql(warehouse_sql.CORRECTED_QUOTES, folder), copy / "eod_quotes.parquet")
+    return str(copy)

@@ -1,15 +1,19 @@
 """The analyst's cleaning job, and the profiles of the raw prices."""
 
+import math
+import re
 from dataclasses import replace
 from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from closebell import Study
+from closebell.functions.measures import exact_sum
 from closebell.operators import cleaning, cleaning_sql, profiling, profiling_sql, repairs, repairs_sql
 from closebell.sources import schemas
 from closebell.sources.folders import latest_version
@@ -19,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     calendar_rows,
     open_days,
+    plan_of,
     quote_rows,
     run_sql,
     to_table,
@@ -218,3 +223,22 @@ def test_a_study_rejects_impossible_settings():
         with pytest.raises(ValueError):
             Study(**settings)
     assert Study(min_complete=0.07).required_rows(100) == 7
+
+
+def test_a_sum_of_many_prices_is_exact_in_any_order(spark):
+    prices = np.exp(np.random.default_rng(1).uniform(-11, 27, 20_000)) * ([1, -1] * 10_000)
+    rows = spark.createDataFrame(pa.table({"price": prices}))
+
+    sums = {rows.repartition(n).agg(exact_sum(F.col("price"))).first()[0] for n in (1, 3, 16)}
+    (total,) = sums
+    assert total == pytest.approx(math.fsum(prices), rel=4e-16)
+    singles = [1e-300, 0.1 + 0.2, -123456.789, 1.7e308, 0.0]
+    alone = spark.createDataFrame(pa.table({"price": singles})).groupBy("price").agg(exact_sum(F.col("price")))
+    assert all(price == total for price, total in alone.collect())
+
+
+def test_conflicting_prices_are_added_up_before_the_shuffle_by_symbol(spark, given):
+    daily, _ = cleaning.fetch_daily_prices(spark, given.folder, Study())
+    plan = plan_of(daily)
+    by_day, by_symbol = (re.search(rf"hashpartitioning\(symbol#\d+, {key}\d+\)", plan) for key in (r"trade_date#\d+, ", ""))
+    assert plan.index("partial_sum") < by_day.start() < by_symbol.start()

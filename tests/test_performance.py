@@ -17,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     calendar_rows,
     open_days,
+    plan_of,
     quote_rows,
     store_returns,
     write_market,
@@ -260,3 +261,10 @@ def test_price_forecast_holds_on_unseen_months(spark, simulated_month_ends):
 )
 def test_an_empty_market_has_no_model(spark, empty, job):
     assert job(spark, empty.folder, Study()).count() == 0
+
+
+def test_the_benchmark_is_cleaned_by_itself_behind_a_pushed_filter(spark, given):
+    plan = plan_of(performance.returns_with_benchmark(spark, given.folder))
+    scans = re.findall(r"eod_quotes.parquet\]\nPushedFilters: (.*)", plan)
+    assert ["Not(EqualTo(ticker,BENCH))" in scan for scan in scans] == [True, False]
+    assert "EqualTo(ticker,BENCH)" in scans[1]

@@ -1,18 +1,18 @@
 """Calendars, index files, CSV sheets, the database extract, and versioned folders."""
 
 import csv
+from collections import Counter
 from datetime import date
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
 from closebell import Study
-from closebell.sources import calendars, exchange, index_files, schemas, sources_sql
+from closebell.sources import arrivals, calendars, exchange, index_files, price_files, schemas, sources_sql
 from closebell.sources.folders import (
     finished_versions,
     latest_version,
@@ -20,7 +20,17 @@ from closebell.sources.folders import (
     scratch_folder,
 )
 from closebell.sources.store import Store
-from tests.support import EVENING, assert_matches_sql, assert_same_rows, run_sql, write_market
+from tests.support import (
+    EVENING,
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    rewritten_parts,
+    run_sql,
+    stop_at_write,
+    to_table,
+    write_market,
+)
 
 DEFINITIONS = {
     calendars.build_market_calendars: sources_sql.MARKET_CALENDARS,
@@ -93,7 +103,7 @@ def test_loading_index_files_again_adds_only_new_bars(spark, tmp_path):
     bars = index_files.index_file_load(spark, both, str(tmp_path)).orderBy("trade_date").collect()
 
     assert [(bar.trade_date.day, bar.adj_close, bar.volume) for bar in bars] == [(7, 1, 0), (8, 2000, None)]
-    quarantined = pd.read_parquet(latest_version(spark, f"{tmp_path}/quarantined_lines"))
+    quarantined = Store(spark, str(tmp_path)).read("quarantined_lines", index_files.QUARANTINED_LINES).toPandas()
     reasons = sorted(zip(quarantined.file_id, quarantined.line_no, quarantined.reason))
     assert reasons == [(3, 2, "duplicate"), (7, 3, "bad_date")]
 
@@ -170,25 +180,120 @@ def test_only_finished_versions_count(spark, tmp_path):
     assert finished_versions(spark, table) == [first, second]
 
 
-def test_layers_replace_and_remove_keys_and_are_merged_without_the_large_base(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("closebell.sources.store.MAX_LAYERS", 3)
-    schema = "key bigint, value bigint"
-    store = Store(spark, str(tmp_path))
-    base = spark.range(20_000).select(F.col("id").alias("key"), F.lit(0).cast("long").alias("value"))
-    base.write.parquet(store.new_version("table"))
-    base_layer, expected = store.tables["table"]["layers"][0], {key: [0] for key in range(20_000)}
-
-    for step in range(1, 7):
-        rows = spark.createDataFrame(pd.DataFrame({"key": step % 4, "value": [step, step]}))
-        store.upsert("table", rows, ["key"], replaced=spark.range(step + 1, step + 2).toDF("key"))
-        store.commit()
-        expected |= {step + 1: [], step % 4: [step, step]}
-    store.upsert("table", base, ["key"])
-
-    last = Store(spark, str(tmp_path))
-    assert last.number == 6
-    assert last.tables["table"]["layers"][0] == base_layer and len(last.tables["table"]["layers"]) <= 3
-    found = sorted(map(tuple, last.read("table", schema).collect()))
-    assert found == [(key, value) for key, values in expected.items() for value in values]
+def test_a_store_replaces_appends_and_rewrites_months_only_once_published(spark, tmp_path):
+    schema, january, february = "trade_date date, value bigint", date(2020, 1, 5), date(2020, 2, 5)
+
+    def write(store: Store, rows: list[tuple], replaced: list[int] | None) -> None:
+        store.write_months("table", spark.createDataFrame(to_table(rows, schema)), replaced)
+
+    def stored() -> list[int]:
+        return sorted(row.value for row in Store(spark, str(tmp_path)).read("table", schema).collect())
+
+    store, stale = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    write(store, [(january, 1), (february, 2), (None, 3)], None)
+    store.publish()
+    before = Store(spark, str(tmp_path))
+    write(store, [(january, 4)], [202001, 0])
+    write(store, [(january, 5)], [])
+    assert stored() == [1, 2, 3]
+
+    store.publish()
+    assert stored() == [2, 4, 5]
+    assert rewritten_parts(before, store, "table") == [0, 202001]
+    assert store.read("table", schema, [202002]).count() == 1
     with pytest.raises(FileExistsError):
-        Store(spark, str(tmp_path), 5).commit()
+        stale.publish()
+
+
+def test_the_ledger_tells_new_files_from_known_changed_and_lost_ones(spark, tmp_path):
+    landing, store = tmp_path / "in", Store(spark, str(tmp_path / "out"))
+    (landing / "deeper").mkdir(parents=True)
+
+    def take(mirror: bool = True) -> tuple[list[str], bool]:
+        found = arrivals.take_new_files(store, "ledger", str(landing), mirror)
+        texts = spark.read.text(found.paths).collect() if found.paths else []
+        return sorted(row.value for row in texts), found.replace_all
+
+    (landing / "a [1].txt").write_text("a")
+    (landing / "_SUCCESS").write_text("marker")
+    assert take() == (["a"], True)
+    (landing / "deeper/b.txt").write_text("b")
+    assert take() == (["b"], False)
+    assert take() == ([], False)
+
+    (landing / "deeper/b.txt").write_text("changed")
+    with pytest.raises(ValueError, match="b.txt has changed"):
+        take(mirror=False)
+    assert take() == (["a", "changed"], True)
+    landing = landing / "deeper"
+    assert take(mirror=False) == ([], False)
+    assert take() == (["changed"], True)
+
+
+# These records are corrupted on purpose.
+DAMAGED_RECORDS = {
+    '" A, ""b"" ",2016-03-07,0.30000000000000004': ("loaded", ' A, "b" ', date(2016, 3, 7), 0.1 + 0.2),
+    " é ,3/8/2016,-1.0E-7": ("loaded", " é ", date(2016, 3, 8), -1e-7),
+    "#1,2016-03-09,": ("loaded", "#1", date(2016, 3, 9), None),
+    ",,": ("empty",),
+    '"",,,,': ("empty",),
+    "A,2016-03-07": ("malformed",),
+    "A,2016-03-07,1,": ("malformed",),
+    '"unclosed,2016-03-07,1': ("malformed",),
+    "A,2016-02-30,1": ("malformed",),
+    ",2016-03-07,#VALUE!": ("malformed",),
+    "A,2016-03-07,NaN": ("malformed",),
+    "A,2016-03-07,1e999": ("malformed",),
+    "symbol,trade_date,adj_close": ("malformed",),
+    ",2016-03-07,1": ("keyless",),
+    " A,,1": ("keyless",),
+}
+
+
+def test_an_import_accounts_for_every_record_and_takes_a_file_once(spark, tmp_path):
+    lines = ["Ticker,Day,Close", *DAMAGED_RECORDS]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/first.csv").write_text("\r\n".join(lines), encoding="utf-8", newline="")
+    job = partial(price_files.import_price_files, spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    with pytest.raises(Stopped), stop_at_write(2):
+        job()
+    job()
+
+    expected = [(*outcome, None, None, None)[:4] for outcome in DAMAGED_RECORDS.values()]
+    assert Counter(row[1:] for row in job().collect()) == Counter(expected)
+    store = Store(spark, str(tmp_path / "out"))
+    quarantined = price_files.quarantined_records(store).collect()
+    assert {row.text: (row.outcome,) for row in quarantined}.items() < DAMAGED_RECORDS.items()
+    assert len(quarantined) == 12 and all(row.file.endswith("first.csv") for row in quarantined)
+    schemas.require_columns(price_files.imported_quotes(store), schemas.QUOTES, "the imported quotes")
+
+    (tmp_path / "in/second.csv").write_text("Ticker,Day,Close\nB,2016-03-07,2\n")
+    assert job().count() == len(expected) + 1
+
+
+def test_an_import_follows_the_callers_layout(spark, tmp_path):
+    (tmp_path / "own.csv").write_text('Day;Volume;Close;Name\n2016-03-07;5;1.5;"two\nlines"\n;7;;\n1;2;3\n')
+    records = price_files.import_price_files(
+        spark, str(tmp_path / "own.csv"), columns="trade_date,volume,adj_close,symbol", separator=";", multi_line=True
+    )
+    assert sorted(row[1:3] for row in records.collect()) == [("keyless", None), ("loaded", "two\nlines"), ("malformed", None)]
+
+
+def test_downloads_keep_their_line_numbers_across_tasks(spark, tmp_path):
+    (tmp_path / "files/2016 a+b").mkdir(parents=True)
+    (tmp_path / "files/2016 a+b/long.csv").write_text("\n".join(f"line {no}" for no in range(1, 3001)))
+    (tmp_path / "files/short.csv").write_text("line 1\r\n\r\nline 3\r\n", newline="")
+    manifest = 'file,file_id,symbol\n2016 a+b/long.csv,7," IX,A"\n'
+    (tmp_path / "manifest.csv").write_text(manifest)
+    with pytest.raises(ValueError, match="no file_id for short.csv"):
+        index_files.read_downloads(spark, str(tmp_path))
+
+    (tmp_path / "manifest.csv").write_text(manifest + "short.csv,8,\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    try:
+        lines = index_files.read_downloads(spark, str(tmp_path)).orderBy("file_id", "line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    expected = [(7, " IX,A", no, f"line {no}") for no in range(1, 3001)]
+    assert list(map(tuple, lines)) == expected + [(8, None, 1, "line 1"), (8, None, 2, ""), (8, None, 3, "line 3")]

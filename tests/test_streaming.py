@@ -14,7 +14,7 @@ from closebell.sources import schemas
 from closebell.sources.folders import finished_versions
 from closebell.sources.store import Store
 from closebell.streaming import feeds
-from tests.support import Stopped, calendar_rows, stop_at_write, to_table, write_market
+from tests.support import Stopped, calendar_rows, rewritten_parts, stop_at_write, to_table, write_market
 
 THURSDAY, FRIDAY, MONDAY, TUESDAY = date(2021, 1, 28), date(2021, 1, 29), date(2021, 2, 1), date(2021, 2, 2)
 EARLY, LATE = datetime(2021, 2, 2, 22), datetime(2021, 3, 1, 9)
@@ -69,16 +69,16 @@ def test_ingest_keeps_the_latest_delivery_and_counts_all(spark, tmp_path):
     assert sorted(logged(spark, f"{tmp_path}/quarantined_quotes", "loaded_at")) == [EARLY, LATE]
 
 
-def test_a_batch_that_committed_before_the_stop_is_not_applied_twice(spark, tmp_path, monkeypatch):
+def test_a_batch_that_was_published_before_the_stop_is_not_applied_twice(spark, tmp_path, monkeypatch):
     (tmp_path / "in").mkdir()
     pq.write_table(to_table(FIRST_FILE, schemas.QUOTES), tmp_path / "in/0.parquet")
-    commit = Store.commit
+    publish = Store.publish
 
-    def commit_and_stop(store: Store) -> None:
-        commit(store)
+    def publish_and_stop(store: Store) -> None:
+        publish(store)
         raise Stopped
 
-    monkeypatch.setattr(Store, "commit", commit_and_stop)
+    monkeypatch.setattr(Store, "publish", publish_and_stop)
     with pytest.raises(Exception, match=Stopped.__name__):
         feeds.ingest_quotes(spark, f"{tmp_path}/in", str(tmp_path))
 
@@ -86,19 +86,26 @@ def test_a_batch_that_committed_before_the_stop_is_not_applied_twice(spark, tmp_
     assert [row.n_deliveries for row in prices] == [1] * 4
 
 
-def test_one_late_quote_rewrites_only_its_own_price_and_two_returns(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("day", "price_months", "return_months", "revised"),
+    [(TUESDAY, [202102], [202102], [1.0]), (FRIDAY, [202101], [202101, 202102], [1.0, -0.5])],
+)
+def test_one_late_quote_rewrites_only_the_months_of_its_price_and_returns(
+    spark, tmp_path, day, price_months, return_months, revised
+):
     folder = write_market(tmp_path / "tables", custom_calendar=CALENDAR)
     job = partial(feeds.maintain_daily_returns, spark, folder, f"{tmp_path}/in", str(tmp_path))
-    market = [
-        (f"T{no}", day, 10.0, EARLY) for no in range(500) for day in (THURSDAY, FRIDAY, MONDAY, TUESDAY)
-    ]
+    market = [(f"T{no}", each, 10.0, EARLY) for no in range(500) for each in (THURSDAY, FRIDAY, MONDAY, TUESDAY)]
+    feed(job, tmp_path / "in", [market], schemas.QUOTES, 2)
+    before = Store(spark, str(tmp_path))
 
-    _, returns = feed(job, tmp_path / "in", [market, [("T7", FRIDAY, 20.0, LATE)]], schemas.QUOTES, 2)
+    pq.write_table(to_table([("T7", day, 20.0, LATE)], schemas.QUOTES), tmp_path / "in/late.parquet")
+    returns = sorted(job().collect())
 
-    newest = {name: table["layers"][-1] for name, table in Store(spark, str(tmp_path)).tables.items()}
-    written = {name: pq.read_table(tmp_path / layer).num_rows for name, layer in newest.items()}
-    assert written == {"latest_prices": 1, "daily_returns": 2}
-    assert len(returns) == 1500 and [row[3] for row in returns if row[3]] == [1.0, -0.5]
+    after = Store(spark, str(tmp_path))
+    assert rewritten_parts(before, after, "latest_prices") == price_months
+    assert rewritten_parts(before, after, "daily_returns") == return_months
+    assert len(returns) == 1500 and [row.ret for row in returns if row.ret] == revised
 
 
 def test_a_late_price_revises_its_own_and_the_next_return(spark, tmp_path):
@@ -165,5 +172,5 @@ def test_an_older_message_never_revives_a_withdrawn_quote(spark, tmp_path):
     assert sorted(row.adj_close for row in table.collect() if row.update_id is None) == [9.0, 10.0, 30.0]
 
     write_market(tmp_path / "tables", eod_quotes=FIRST_FILE + THIRD_FILE)
-    with pytest.raises(ValueError, match="the quotes have changed"):
+    with pytest.raises(ValueError, match="has changed since it was taken in"):
         job()

@@ -1,20 +1,24 @@
 """The warehouse, the review of its screens, the vendor's corrections and the sample report."""
 
+import re
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import date, timedelta
 from itertools import count, product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from closebell import Study
-from closebell.operators import corrections, corrections_sql
-from closebell.plans import reports, screen_review, warehouse, warehouse_sql
+from closebell.functions import partitioning
+from closebell.operators import corrections, corrections_sql, screening
+from closebell.plans import reports, screen_review, upkeep, warehouse, warehouse_sql
 from closebell.sources import schemas, sources_sql
 from closebell.sources.folders import latest_version
 from closebell.sources.store import Store
@@ -23,13 +27,18 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
+    assert_warehouse_holds,
     calendar_rows,
     index_rows,
+    land,
     open_days,
     quote_rows,
+    recorded_plans,
+    rewritten_parts,
     run_sql,
     stop_at_write,
     to_table,
+    with_corrections,
     write_market,
 )
 
@@ -43,8 +52,8 @@ DEFINITIONS = {
     warehouse.export_daily_returns: warehouse_sql.EXPORT_DAILY_RETURNS,
     warehouse.snapshot_refresh_audit: warehouse_sql.SNAPSHOT_REFRESH_AUDIT,
     warehouse.warehouse_build: warehouse_sql.WAREHOUSE_ACCOUNT,
-    warehouse.incremental_warehouse_refresh: warehouse_sql.INCREMENTAL_WAREHOUSE_REFRESH,
-    warehouse.manual_exclusion_refresh: warehouse_sql.MANUAL_EXCLUSION_REFRESH,
+    upkeep.incremental_warehouse_refresh: warehouse_sql.INCREMENTAL_WAREHOUSE_REFRESH,
+    upkeep.manual_exclusion_refresh: warehouse_sql.MANUAL_EXCLUSION_REFRESH,
     warehouse.snapshot_exports: warehouse_sql.EXPORT_ACCOUNT,
     warehouse.snapshot_lookup: warehouse_sql.SNAPSHOT_LOOKUP,
     screen_review.return_summary: warehouse_sql.RETURN_SUMMARY,
@@ -79,23 +88,6 @@ def test_a_second_run_changes_nothing(spark, awkward, tmp_path, job):
     assert_same_rows(job(spark, awkward.folder, str(tmp_path)), run_sql(DEFINITIONS[job], awkward.folder))
 
 
-def assert_warehouse_holds(store: Store, folder: str) -> None:
-    """The three stored tables equal a full rebuild from the input tables in the folder."""
-    assert_same_rows(
-        store.read("exclusions", warehouse.EXCLUSIONS), run_sql(warehouse_sql.EXCLUSION_LIST, folder)
-    )
-    assert_same_rows(store.read("prices", warehouse.PRICES), run_sql(warehouse_sql.CLEAN_PRICES, folder))
-    assert_same_rows(
-        store.read("returns", warehouse.RETURNS), run_sql(warehouse_sql.CALENDAR_RETURNS, folder)
-    )
-
-
-def with_corrections(folder: str, copy) -> str:
-    shutil.copytree(folder, copy)
-    pq.write_table(run_sql(warehouse_sql.CORRECTED_QUOTES, folder), copy / "eod_quotes.parquet")
-    return str(copy)
-
-
 WEEK = calendar_rows(date(2015, 1, 5), date(2015, 1, 9))
 DAYS = open_days(WEEK)
 WEEK_QUOTES = [
@@ -111,23 +103,24 @@ def test_a_stop_at_any_write_leaves_the_last_complete_state(spark, tmp_path, job
     folder = write_market(tmp_path / "in", eod_quotes=WEEK_QUOTES, custom_calendar=WEEK)
     out_dir = str(tmp_path / "out")
     warehouse.calendar_returns(spark, earlier, out_dir)
+    first_version = Store(spark, out_dir).version
 
     for write_no in count(1):
         with suppress(Stopped), stop_at_write(write_no):
             job(spark, folder, out_dir)
-        if Store(spark, out_dir).number > 1:
+        if Store(spark, out_dir).version != first_version:
             break
         assert_warehouse_holds(Store(spark, out_dir), earlier)
     listed = Store(spark, out_dir).read("exclusions", warehouse.EXCLUSIONS)
 
     assert write_no > 2
     assert_same_rows(listed, run_sql(warehouse_sql.EXCLUSION_LIST, folder))
-    warehouse.incremental_warehouse_refresh(spark, folder, out_dir)
+    upkeep.incremental_warehouse_refresh(spark, folder, out_dir)
     assert_warehouse_holds(Store(spark, out_dir), folder)
 
 
 def test_a_stopped_build_restarts_without_lost_or_doubled_rows(spark, awkward, tmp_path):
-    for write_no in (4, 7, 10):
+    for write_no in (4, 7, 10, 12):
         with pytest.raises(Stopped), stop_at_write(write_no):
             warehouse.warehouse_build(spark, awkward.folder, str(tmp_path))
     warehouse.warehouse_build(spark, awkward.folder, str(tmp_path))
@@ -141,9 +134,40 @@ def test_a_stopped_build_restarts_without_lost_or_doubled_rows(spark, awkward, t
         stored = spark.read.parquet(latest_version(spark, f"{tmp_path}/{table}"))
         assert_same_rows(stored, run_sql(sql, awkward.folder))
     for name in warehouse.SNAPSHOTS:
-        (layer,) = Store(spark, str(tmp_path)).tables[name]["layers"]
-        keys = pq.read_table(tmp_path / layer, columns=["symbol", "trade_date"])
-        assert keys.equals(keys.sort_by([("symbol", "ascending"), ("trade_date", "ascending")]))
+        for file in (file for _, folder in Store(spark, str(tmp_path)).tables[name] for file in (tmp_path / folder).glob("*.parquet")):
+            keys = pq.read_table(file, columns=["symbol", "trade_date"])
+            assert keys.equals(keys.sort_by([("symbol", "ascending"), ("trade_date", "ascending")]))
+
+
+def test_the_prices_are_shuffled_by_symbol_once_and_the_returns_not_at_all(spark, given, tmp_path):
+    with recorded_plans() as plans:
+        warehouse.calendar_returns(spark, given.folder, str(tmp_path))
+
+    assert "rangepartitioning" not in plans["prices"]
+    assert len(re.findall(r"hashpartitioning\(symbol#\d+, \d+\)", plans["prices"])) == 1
+    assert "SortMergeJoin" in plans["returns"] and "partitioning(" not in plans["returns"]
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("closebell_")]
+
+
+def test_the_exclusion_list_writes_no_more_than_its_findings(spark, given, tmp_path, monkeypatch):
+    write, sizes = DataFrameWriter.parquet, []
+
+    def write_and_count(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    n_listed = warehouse.exclusion_list(spark, given.folder, str(tmp_path)).count()
+    assert 0 < max(sizes) <= n_listed
+
+
+def test_a_lookup_opens_one_bucket(spark, awkward, tmp_path):
+    warehouse.calendar_returns(spark, awkward.folder, str(tmp_path))
+    store = Store(spark, str(tmp_path))
+
+    rows = warehouse.read_symbol(store, "prices", "two\nlines")
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 1 < len(store.tables["prices"])
+    assert rows.count() == store.read("prices", warehouse.PRICES).where(F.col("symbol") == "two\nlines").count() > 0
 
 
 def test_a_stopped_refresh_leaves_the_earlier_snapshot(spark, given, awkward, tmp_path):
@@ -157,10 +181,10 @@ def test_a_stopped_refresh_leaves_the_earlier_snapshot(spark, given, awkward, tm
 
 
 def test_a_restarted_incremental_refresh_equals_a_full_rebuild(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(corrections, "MAX_BROADCAST_MESSAGES", 0)
-    with pytest.raises(Stopped), stop_at_write(9):
-        warehouse.incremental_warehouse_refresh(spark, awkward.folder, str(tmp_path))
-    account = warehouse.incremental_warehouse_refresh(spark, awkward.folder, str(tmp_path))
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 0)
+    with pytest.raises(Stopped), stop_at_write(17):
+        upkeep.incremental_warehouse_refresh(spark, awkward.folder, str(tmp_path))
+    account = upkeep.incremental_warehouse_refresh(spark, awkward.folder, str(tmp_path))
 
     assert_same_rows(account, run_sql(warehouse_sql.INCREMENTAL_WAREHOUSE_REFRESH, awkward.folder))
     assert_warehouse_holds(
@@ -169,7 +193,7 @@ def test_a_restarted_incremental_refresh_equals_a_full_rebuild(spark, awkward, t
 
 
 @pytest.mark.parametrize(
-    "job", [corrections.quote_price_update, corrections.quote_upsert, warehouse.incremental_warehouse_refresh]
+    "job", [corrections.quote_price_update, corrections.quote_upsert, upkeep.incremental_warehouse_refresh]
 )
 def test_messages_and_quotes_may_be_split_over_runs_in_any_order(spark, tmp_path, job):
     newer = [(1, "A", DAYS[1], 20.0, False, EVENING), (2, "SPIKE", DAYS[1], 10.5, False, EVENING)]
@@ -191,7 +215,7 @@ def test_messages_and_quotes_may_be_split_over_runs_in_any_order(spark, tmp_path
             pq.write_table(to_table(WEEK_QUOTES, schemas.QUOTES), f"{folder}/eod_quotes.parquet")
 
         assert_same_rows(job(spark, folder, out_dir), run_sql(DEFINITIONS[job], whole))
-        if job is warehouse.incremental_warehouse_refresh:
+        if job is upkeep.incremental_warehouse_refresh:
             assert_warehouse_holds(Store(spark, out_dir), corrected)
 
     cases = [
@@ -201,17 +225,30 @@ def test_messages_and_quotes_may_be_split_over_runs_in_any_order(spark, tmp_path
         list(pool.map(run_twice, *zip(*cases)))
 
 
-def test_a_later_price_update_writes_only_the_rows_that_it_matches(spark, tmp_path):
-    first, second = (1, "SPIKE", DAYS[1], 10.5, False, EVENING), (2, "A", DAYS[0], None, True, EVENING)
-    folder = write_market(tmp_path / "in", eod_quotes=WEEK_QUOTES * 2, quote_updates=[first])
-    corrections.quote_price_update(spark, folder, str(tmp_path))
-    pq.write_table(to_table([first, second], schemas.QUOTE_UPDATES), f"{folder}/quote_updates.parquet")
-
-    updated = corrections.quote_price_update(spark, folder, str(tmp_path))
+@pytest.mark.parametrize(
+    ("job", "table"), [(corrections.quote_price_update, "updated_quotes"), (corrections.quote_upsert, "current_prices")]
+)
+def test_later_messages_and_files_rewrite_only_their_months(spark, tmp_path, job, table):
+    march, april = date(2015, 3, 2), date(2015, 4, 1)
+    quotes, late = WEEK_QUOTES * 2 + [("A", march, 15.0, EVENING)], [("B", april, 1.0, EVENING)]
+    first = [(1, "SPIKE", DAYS[1], 10.5, False, EVENING), (2, "B", april, 2.0, False, EVENING)]
+    messages = [*first, (3, "A", march, None, True, EVENING)]
+    folder, out_dir = write_market(tmp_path / "in", quote_updates=first, split=True), str(tmp_path / "out")
+    land(folder, "early", quotes)
+    job(spark, folder, out_dir)
+
+    def rerun() -> list[int]:
+        before = Store(spark, out_dir)
+        job(spark, folder, out_dir)
+        return rewritten_parts(before, Store(spark, out_dir), table)
 
-    layers = Store(spark, str(tmp_path)).tables["quotes"]["layers"]
-    assert [pq.read_table(tmp_path / layer).num_rows for layer in layers] == [28, 2, 2]
-    assert_same_rows(updated, run_sql(corrections_sql.QUOTE_PRICE_UPDATE, folder))
+    pq.write_table(to_table(messages, schemas.QUOTE_UPDATES), f"{folder}/quote_updates.parquet")
+    assert rerun() == [201503]
+    land(folder, "late", late)
+    assert rerun() == [201504]
+    assert rerun() == []
+    whole = write_market(tmp_path / "whole", eod_quotes=quotes + late, quote_updates=messages)
+    assert_same_rows(job(spark, folder, out_dir), run_sql(DEFINITIONS[job], whole))
 
 
 def test_stored_tables_serve_hand_entries_exports_and_corrections(spark, tmp_path):
@@ -224,9 +261,9 @@ def test_stored_tables_serve_hand_entries_exports_and_corrections(spark, tmp_pat
     )
     calendar_only, out_dir = write_market(tmp_path / "bare", custom_calendar=WEEK), str(tmp_path / "out")
 
-    warehouse.manual_exclusion_refresh(spark, folder, out_dir)
-    again = warehouse.manual_exclusion_refresh(spark, folder, out_dir).orderBy("symbol").collect()
-    (corrected,) = warehouse.incremental_warehouse_refresh(spark, folder, out_dir).collect()
+    upkeep.manual_exclusion_refresh(spark, folder, out_dir)
+    again = upkeep.manual_exclusion_refresh(spark, folder, out_dir).orderBy("symbol").collect()
+    (corrected,) = upkeep.incremental_warehouse_refresh(spark, folder, out_dir).collect()
     exported = warehouse.snapshot_exports(spark, calendar_only, out_dir).collect()
 
     assert list(map(tuple, again[:2])) == [("A", "kept", None, 5, 4, 5, 4), ("B", "hand", None, 0, 0, 0, 0)]
@@ -234,17 +271,32 @@ def test_stored_tables_serve_hand_entries_exports_and_corrections(spark, tmp_pat
     assert sum(row.n_values for row in exported) == 5 + 1 + 4
 
 
-def test_two_days_with_many_prices_are_paired_in_many_tasks(spark):
+def test_two_days_with_many_prices_are_paired_in_many_tasks(spark, tmp_path):
     rows = [("A", day, float(price)) for day in DAYS[:2] for price in range(1, 2001)]
-    prices = spark.createDataFrame(to_table(rows, warehouse.PRICES))
+    rows += [("B", day, 1.0) for day in DAYS]
     calendar = spark.createDataFrame(to_table(WEEK, schemas.CALENDAR))
+    store = Store(spark, str(tmp_path))
+    store.notes["n_buckets"] = 4
+    store.write_buckets("prices", spark.createDataFrame(to_table(rows, warehouse.PRICES)))
 
-    sizes = dict(warehouse.pair_prices(prices, calendar).groupBy(F.spark_partition_id()).count().collect())
+    with store.bucketed("prices", warehouse.PRICES) as prices:
+        pairs = screening.pair_prices(prices, calendar)
+        sizes = dict(pairs.groupBy(F.spark_partition_id()).count().collect())
 
-    assert sum(sizes.values()) == 2000**2
+    assert sum(sizes.values()) == 2000**2 + 4
     assert max(sizes.values()) < 2000**2 / 2
 
 
+def test_a_quote_without_a_load_time_is_known_to_no_earlier_year(spark, tmp_path):
+    calendar = calendar_rows(date(2015, 1, 1), date(2020, 12, 31))
+    quotes = [("UNTIMED", day, 1.0, None) for day in DAYS]
+    folder = write_market(tmp_path, eod_quotes=quotes, eod_indices=index_rows("IX", DAYS, [1.0] * 5), custom_calendar=calendar)
+
+    found = screen_review.survivorship_bias(spark, folder)
+    assert {row.symbol for row in found.collect()} == {"IX"}
+    assert_same_rows(found, run_sql(warehouse_sql.SURVIVORSHIP_BIAS, folder))
+
+
 def test_each_market_is_screened_as_the_warehouse_would_with_its_calendar(spark, awkward, empty, tmp_path):
     found = screen_review.market_calendar_screen(spark, awkward.folder)
     calendars = run_sql(sources_sql.MARKET_CALENDARS, awkward.folder).to_pandas()
@@ -345,7 +397,7 @@ def test_return_quantiles_are_within_their_rank_error(spark, market):
     "job", [corrections.quote_price_update, corrections.quote_upsert, corrections.correction_history]
 )
 def test_a_flood_for_one_quote_is_split_and_kept_whole(spark, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(corrections, "MAX_BROADCAST_MESSAGES", 1000)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 1000)
     day = date(2015, 1, 2)
     quotes = [("A", day, 1.0, EVENING), (None, None, 2.0, EVENING)] * 20_000 + [("B", day, 3.0, EVENING)]
     updates = [
