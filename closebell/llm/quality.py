@@ -7,6 +7,7 @@ the mean of these, weighted by line length. The measurements use no word lists,
 all languages that separate their words.
 """
 
+import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -110,8 +111,11 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def minimise(loss_and_gradient: Callable, n_parameters: int, max_steps: int = 120) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, from zero, for a smooth and strictly convex loss."""
+def minimise(loss_and_gradient: Callable, n_parameters: int, max_steps: int = 500) -> np.ndarray:
+    """Limited-memory BFGS with backtracking, from zero, for a smooth and strictly convex loss.
+
+    It warns if the loss is still falling after the last step.
+    """
     point, history = np.zeros(n_parameters), []
     loss, gradient = loss_and_gradient(point)
     for _ in range(max_steps):
@@ -133,6 +137,8 @@ def minimise(loss_and_gradient: Callable, n_parameters: int, max_steps: int = 12
             break
         history = [*history[-19:], (direction, new_gradient - gradient)]
         point, loss, gradient = point + direction, new_loss, new_gradient
+    else:
+        warnings.warn(f"the fit has not converged in {max_steps} steps", RuntimeWarning, stacklevel=2)
     return point
 
 
@@ -159,12 +165,18 @@ def fit_chains(terms: np.ndarray, good: np.ndarray, first: np.ndarray, penalty:
 
 
 def train_line_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 5_000, penalty: float = 0.1
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 5_000,
+    max_chains: int = 10_000,
+    penalty: float = 0.1,
 ) -> LineModel:
     """Fit the field to documents that ``labels`` (doc_id, quality) marks as good (1) or bad (0).
 
     The fit uses a sample of at most ``max_documents`` labelled documents, drawn by a hash of the id.
-    Only their measurements reach the driver, in at most twice as many chains of up to 64 lines.
+    Their whole texts are cut into chains of up to 64 lines. At most ``max_chains`` of those, drawn by a
+    hash of the id and the chain's number, reach the driver as measurements. A late line is thus as likely
+    to be learned from as an early one.
 
     Lines inherit their document's label. Bad documents often hold sound lines too, such as a header,
     so a first fit without context relabels those. The second fit thus sees where quality changes
@@ -197,8 +209,8 @@ def train_line_model(
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", "good", F.posexplode_outer(measure_chains("text")).alias("chain_no", "measures"))
         .distinct()
-        .orderBy("chain_no", "doc_id", "measures")
-        .limit(2 * max_documents)
+        .orderBy(F.xxhash64("doc_id", "chain_no"), "doc_id", "chain_no", "measures")
+        .limit(max_chains)
         .toArrow()
     )
     n_lines = pc.list_value_length(chains["measures"]).to_numpy() // N_MEASURES

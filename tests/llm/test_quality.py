@@ -4,6 +4,7 @@ from itertools import product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from closebell.llm import quality
@@ -128,3 +129,36 @@ def test_a_score_is_the_share_of_the_whole_text_that_is_good(spark):
 def test_without_labels_every_text_scores_one_half(spark, tmp_path, rows):
     scored = quality.document_quality(spark, write_tables(tmp_path, documents=rows, labels=[])).collect()
     assert [row[1:] for row in scored] == [(False, 0.5, 1)] * len(rows)
+
+
+def test_the_late_lines_of_long_documents_are_learned_from(spark):
+    labels = frame(spark, "labels", [(number, number % 2) for number in range(20)])
+
+    def train(ending: str) -> quality.LineModel:
+        rows = [(no, prose(no, 4_000) + "\n" + (prose(no, 4_000) if no % 2 else ending)) for no in range(20)]
+        return quality.train_line_model(frame(spark, "documents", rows), labels, max_documents=20, max_chains=40)
+
+    assert not np.allclose(train(junk(0, 4_000)).weights, train(junk(1, 4_000)).weights, atol=0.01)
+
+
+def test_a_score_equals_the_sum_over_all_labellings(spark):
+    n_terms = 2 * quality.N_MEASURES + 1
+    model = quality.LineModel(np.random.default_rng(0).normal(0, 0.3, (n_terms, 3)), 0.7)
+    lines = [prose(1, 20), junk(1, 20), "", prose(2, 9), junk(2, 30), "12 34"]
+
+    docs = frame(spark, "documents", [(1, "\n".join(lines))])
+    (score,) = docs.select(quality.quality_score("text", model)).first()
+
+    lines = "\n".join(lines).split("\n")
+    by_role = quality.line_terms(quality.measure_lines(pa.array(["\n".join(lines)]))[0]) @ model.weights
+    evidence = by_role[:, 1] + np.append(0, by_role[:-1, 0]) + np.append(by_role[1:, 2], 0)
+    labellings = np.array(list(product([0, 1], repeat=len(lines))))
+    odds = np.exp(labellings @ evidence + 0.7 * (np.diff(labellings) == 0).sum(axis=1))
+    lengths = np.array([len(line) + 1 for line in lines])
+    assert score == pytest.approx(odds @ labellings @ lengths / odds.sum() / lengths.sum())
+
+
+def test_a_fit_that_runs_out_of_steps_says_so():
+    scales = np.logspace(0, 6, 30)
+    with pytest.warns(RuntimeWarning, match="has not converged"):
+        quality.minimise(lambda point: (scales @ (point - 1) ** 2, 2 * scales * (point - 1)), 30, max_steps=2)
