@@ -9,9 +9,12 @@ A shingle that no item has cannot add to any overlap. That lets the scan discard
 corpus before the first shuffle.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebell.llm.words import UNSPACED
 from closebell.sources.folders import ensure_checkpoint_folder
 
 WORD = r"[\p{L}\p{N}]+"
@@ -19,15 +22,20 @@ MAX_BROADCAST_ROWS = 2_000_000
 STARTS_PER_SECTION = 1_024
 
 
-def place_shingles(texts: DataFrame, key: Column, shingle_words: int) -> DataFrame:
-    """One row (key, position, shingle) per run of words, ignoring case and punctuation."""
+def words_of(text: str) -> Column:
+    """A text's words, ignoring case and punctuation. In a script without spaces, each character is one."""
+    # Upper case, unlike lower case, makes "ß" equal to "SS".
+    return F.regexp_extract_all(F.regexp_replace(F.upper(text), UNSPACED, " $0 "), F.lit(WORD), 0)
+
+
+def place_shingles(texts: DataFrame, key: Column, shingle_words: int, keep_short: bool = False) -> DataFrame:
+    """One row (key, position, shingle) per run of words. With ``keep_short``, a shorter text is one run."""
     words, position = F.col("words"), F.col("position")
-    slots = F.array_repeat(F.lit(0), F.size(words) - (shingle_words - 1))
+    n_slots = F.greatest(F.size(words) - (shingle_words - 1), F.least(F.size(words), F.lit(int(keep_short))))
     return (
-        # Upper case, unlike lower case, makes "ß" equal to "SS".
-        texts.select(key.alias("key"), F.regexp_extract_all(F.upper("text"), F.lit(WORD), 0).alias("words"))
-        .select("key", words, F.posexplode(slots).alias("position", "slot"))
-        .withColumn("shingle", F.xxhash64(*[words[position + step] for step in range(shingle_words)]))
+        texts.select(key.alias("key"), words_of("text").alias("words"))
+        .select("key", words, F.posexplode(F.array_repeat(F.lit(0), n_slots)).alias("position", "slot"))
+        .withColumn("shingle", F.xxhash64(*[F.get(words, position + step) for step in range(shingle_words)]))
         .select("key", "position", "shingle")
     )
 
@@ -113,37 +121,36 @@ def find_benchmark_passages(
     a window that reaches ``min_similarity`` is found. A window starts on one of the item's shingles,
     and the earliest wins a tie.
 
-    Null and empty texts, and items with fewer words than a shingle, match nothing. A window may run
-    over the end of a text, and the missing shingles then count as different. Repeated rows count
-    once, and null is an id like any other. Other columns are ignored, and if either table is empty
-    then so is the result.
+    An item with fewer words than a shingle matches wherever all its words stand together, so take items
+    such as "yes" out of the benchmark first. Null texts and those without words match nothing, and whole
+    texts of any length are searched. A window may run over the end of a text, and the missing shingles
+    then count as different. Repeated rows count once, and null is an id like any other. Other columns are
+    ignored, and if either table is empty then so is the result.
     """
     ensure_checkpoint_folder(docs.sparkSession)
     text_hash = F.xxhash64("text").alias("text_hash")
 
     distinct_items = benchmark.select("item_id", "text").distinct()
+    item = F.struct("item_id", text_hash, F.size(words_of("text")).alias("n_words"))
     item_shingles = (
-        place_shingles(distinct_items, F.struct("item_id", text_hash), shingle_words)
+        place_shingles(distinct_items, item, shingle_words, keep_short=True)
         .groupBy(F.col("key").alias("item"), "shingle")
         .agg(F.count("*").alias("item_weight"))
         .withColumn("size", F.sum("item_weight").over(Window.partitionBy("item")).cast("int"))
         .checkpoint()
     )
-    n_rows, longest = item_shingles.agg(F.count("*"), F.max("size")).fillna(1).first()
+    lengths = F.collect_set(F.least("item.n_words", F.lit(shingle_words)))
+    n_rows, longest, lengths = item_shingles.agg(F.count("*"), F.max("size"), lengths).fillna(1).first()
     is_small = n_rows <= MAX_BROADCAST_ROWS
     index = F.broadcast(item_shingles) if is_small else item_shingles
 
-    hits = (
-        place_shingles(docs, F.struct("doc_id", text_hash), shingle_words)
-        .join(index, "shingle", "left_semi")
-        .distinct()
-        .checkpoint()
-    )
+    placed = [place_shingles(docs, F.struct("doc_id", text_hash), length) for length in lengths or [shingle_words]]
+    hits = reduce(lambda some, more: some.union(more), placed).join(index, "shingle", "left_semi").distinct().checkpoint()
     probes = choose_probes(hits, item_shingles, min_similarity)
     if is_small:
         probes = F.broadcast(probes)
 
-    start, size = F.col("start"), F.col("size")
+    start = F.col("start")
     best_first = Window.partitionBy("key", "item").orderBy(F.desc("similarity"), start)
     return (
         score_windows(hits, index, probes, longest)
@@ -154,7 +161,7 @@ def find_benchmark_passages(
             "key.*",
             "item.item_id",
             start.alias("first_word"),
-            (size + (shingle_words - 1)).alias("n_words"),
+            "item.n_words",
             "similarity",
         )
     )

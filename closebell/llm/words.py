@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 
 BYTES_PER_SLICE = 2 << 20
 
+# A character of a script that is written without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+
 # The ASCII characters that separate words, under three definitions of a word.
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())

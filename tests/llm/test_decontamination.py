@@ -10,9 +10,9 @@ from closebell.llm import decontamination
 from tests.llm.corpus import frame, prose, words, write_tables
 
 
-def shingles_of(spark, rows: list[tuple]) -> dict[int, list[int]]:
-    placed = decontamination.place_shingles(frame(spark, "documents", rows), F.col("doc_id"), 3)
-    return placed.toPandas().sort_values("position").groupby("key").shingle.agg(list).to_dict()
+def shingles_of(rows: list[tuple]) -> dict[int, list[tuple]]:
+    """The texts here are lower-case words with single spaces."""
+    return {key: list(zip(*(text.split()[step:] for step in range(3)))) for key, text in rows}
 
 
 @pytest.mark.parametrize(
@@ -40,9 +40,9 @@ def test_every_window_that_reaches_the_threshold_is_found(
         frame(spark, "documents", documents), frame(spark, "benchmark", items)
     )
 
-    item_shingles, best = shingles_of(spark, items), {}
+    item_shingles, best = shingles_of(items), {}
     known = {shingle for shingles in item_shingles.values() for shingle in shingles}
-    for doc_id, shingles in shingles_of(spark, documents).items():
+    for doc_id, shingles in shingles_of(documents).items():
         for item_id, item in item_shingles.items():
             for start in (start for start, shingle in enumerate(shingles) if shingle in known):
                 window = [shingle for shingle in shingles[start : start + len(item)] if shingle in known]
@@ -90,16 +90,29 @@ def test_a_document_full_of_one_passage_is_spread_over_tasks(spark):
     assert len(windows) == hits.count()
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # These characters are drawn at random and mean nothing.
+    han = "".join(map(chr, random.Random(1).sample(range(0x4E00, 0x9000), 200)))
+    items = [(1, "Forty two"), (2, "Xyzzy"), (3, han[:60]), (4, "a b c d e")]
+    documents = [(1, "forty-two"), (2, "It is forty two, xyzzy!"), (3, "two forty xyzzys"), (4, han[60:] + han[:60])]
+    documents += [(5, han[:30] + "。" + han[31:60]), (6, han[60:]), (7, "a b")]
+
+    found = decontamination.find_benchmark_passages(frame(spark, "documents", documents), frame(spark, "benchmark", items))
+
+    places = sorted((row.doc_id, row.item_id, row.first_word, row.n_words) for row in found.collect())
+    assert places == [(1, 1, 0, 2), (2, 1, 2, 2), (2, 2, 4, 1), (4, 3, 140, 60), (5, 3, 0, 60)]
+
+
 def test_odd_rows_have_defined_results(spark, tmp_path):
     item = "Große Frage: " + prose(1, 30)
-    items = [(1, item), (1, item), (2, item), (None, prose(2, 15)), (3, None), (4, ""), (5, "an be")]
+    items = [(1, item), (1, item), (2, item), (None, prose(2, 15)), (3, None), (4, ""), (5, "?!")]
     documents = [
         (1, prose(10, 100_000) + " " + item.upper().replace(" ", "!!\n")),
         (2, item),
         (2, item),
         (2, prose(11, 50)),
         (None, prose(2, 15)),
-        (None, "an be"),
+        (None, "?!"),
         (3, None),
         (4, ""),
     ]
