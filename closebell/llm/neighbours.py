@@ -74,28 +74,29 @@ def add_permutations(vectors: DataFrame, pivots: np.ndarray, prefix_length: int)
 
 
 def build_index(embeddings: DataFrame, n_pivots: int = 2_048, prefix_length: int = 128) -> PermutationIndex:
-    """Index every usable vector of ``embeddings`` (vec_id, embedding) that has the most common length.
+    """Index every usable vector of ``embeddings`` (vec_id, embedding). They must all have one length.
 
     The pivots are a sample of at most ``n_pivots`` different vectors, drawn by a hash of the id.
     """
     if n_pivots > np.iinfo(np.int16).max:
         raise ValueError("pivots are numbered in 16 bits")
     vectors = usable_vectors(embeddings)
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
+    n_vectors, shortest, longest = vectors.agg(F.count("*"), F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        raise ValueError(f"vectors of lengths {shortest} and {longest} cannot share an index")
+    if not n_vectors:
         pivots = np.ones((1, 1))
     else:
         # The filter leaves about twice the sample, so the tasks do not each send a sample of their own.
         draw = F.xxhash64("vec_id")
-        likely = (F.size("vector") == commonest.length) & (F.pmod(draw, commonest["count"]) < 2 * n_pivots)
+        likely = F.pmod(draw, n_vectors) < 2 * n_pivots
         drawn = vectors.where(likely).orderBy(draw, "vector").limit(n_pivots).toArrow()
         pivots = np.unique(as_matrix(drawn["vector"]).astype(np.float64), axis=0)
         pivots /= np.abs(pivots).max(axis=1, keepdims=True)
         pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     prefix_length = min(prefix_length, len(pivots))
     entries = add_permutations(vectors, pivots, prefix_length)
-    return PermutationIndex(pivots, prefix_length, entries, commonest["count"] if commonest else 0)
+    return PermutationIndex(pivots, prefix_length, entries, n_vectors)
 
 
 def inverted_files(permutations: np.ndarray, n_pivots: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -138,20 +139,28 @@ def rerank(
     return order[best], scores[best]
 
 
-def search(index: PermutationIndex, queries: DataFrame, k: int = 20, shard_size: int = 16_384) -> DataFrame:
+def search(
+    index: PermutationIndex, queries: DataFrame, k: int = 20, shard_size: int = 16_384, exact: bool = False
+) -> DataFrame:
     """The k largest inner products found for each row of ``queries`` (vec_id, embedding).
 
     Returns query_id, rank (from 1), vec_id and score, the exact inner product in double precision.
     Ties go to the smaller id, and a query never finds its own id. Queries are cut into blocks, and
     one task searches one shard for one block; both hold about ``shard_size`` vectors at most.
+    With ``exact``, every vector is reranked, so that no neighbour can be missed.
 
-    Unusable vectors (see ``usable_vectors``) and those of another length are neither queries nor
-    candidates. Other columns are ignored, and without queries or candidates the result is empty.
+    Unusable vectors (see ``usable_vectors``) are neither queries nor candidates, and a query of another
+    length than the index raises ValueError. Other columns are ignored, and without queries or candidates
+    the result is empty.
     """
+    fits = F.size("vector") == index.pivots.shape[1]
+    n_queries, all_fit = usable_vectors(queries).agg(F.count("*"), F.bool_and(fits)).first()
+    if index.n_vectors and all_fit is False:
+        raise ValueError(f"the index takes only queries of length {index.pivots.shape[1]}")
     probes = add_permutations(usable_vectors(queries), index.pivots, index.prefix_length)
     n_shards = max(1, math.ceil(index.n_vectors / shard_size))
     n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(1, math.ceil(queries.count() / shard_size), n_cores // n_shards)
+    n_blocks = max(1, math.ceil(n_queries / shard_size), n_cores // n_shards)
     n_pivots = len(index.pivots)
     found_schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -161,7 +170,8 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 20, shard_size:
         shard = shard.sort_by("vec_id")
         ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["vector"]).astype(np.float64)
         files = inverted_files(as_matrix(shard["permutation"]), n_pivots)
-        squared_norms = (vectors * vectors).sum(axis=1)
+        squared_norms = (vectors * vectors).sum(axis=1).clip(np.finfo(float).tiny)
+        depth = len(ids) if exact else 5 * k
 
         found = []
         query_ids, query_vectors = block["vec_id"].to_numpy(), as_matrix(block["vector"]).astype(np.float64)
@@ -170,7 +180,7 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 20, shard_size:
             # the squared norm restores the advantage that a long vector has in an inner product.
             farthest = len(permutation) * (len(permutation) + 1)
             closeness = farthest + 1 - footrule_distances(files, permutation, len(ids))
-            rows, scores = rerank(vectors, query, closeness * squared_norms * (ids != query_id), k, 5 * k)
+            rows, scores = rerank(vectors, query, closeness * squared_norms * (ids != query_id), k, depth)
             found.append((np.full(len(rows), query_id), ids[rows], scores))
         return pa.table([np.concatenate(column) for column in zip(*found)], schema=found_schema)
 
@@ -195,7 +205,19 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 20, shard_size:
     )
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int = 20, k: int = 20) -> DataFrame:
-    """Index all embeddings, and search them for every row whose id is divisible by ``query_every``."""
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, query_every: int = 20, k: int = 20, exact: bool = False
+) -> DataFrame:
+    """Index all embeddings, and search them for every row whose id is divisible by ``query_every``.
+
+    Vectors of different lengths have no inner product, so each length is indexed and searched by itself.
+    """
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % query_every == 0), k)
+    lengths = usable_vectors(embeddings).select(F.size("vector")).distinct().collect()
+
+    found = None
+    for (length,) in lengths or [(1,)]:
+        own = embeddings.where(F.size("embedding") == length)
+        more = search(build_index(own), own.where(F.col("vec_id") % query_every == 0), k, exact=exact)
+        found = more if found is None else found.unionByName(more)
+    return found

@@ -45,10 +45,36 @@ def test_recall_reaches_nine_tenths_and_scores_are_exact(spark, tmp_path, shape)
     np.testing.assert_allclose(found.score, np.take_along_axis(scores, ids, axis=1).ravel(), rtol=1e-12)
 
 
+@pytest.mark.parametrize(("exact", "least_recall"), [(False, 0.9), (True, 1.0)])
+def test_recall_holds_over_several_shards_and_the_exact_mode_misses_nothing(spark, exact, least_recall):
+    vectors = np.random.default_rng(2).normal(size=(4000, 32)).astype(np.float32).astype(np.float64)
+    embeddings = frame(spark, "embeddings", list(enumerate(vectors.tolist())))
+    index = neighbours.build_index(embeddings, *((8, 2) if exact else ()))
+
+    found = neighbours.search(index, embeddings.where("vec_id < 100"), shard_size=900, exact=exact).collect()
+
+    scores = vectors[:100] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    truth = {(query, int(other)) for query in range(100) for other in np.argsort(-scores[query])[:20]}
+    assert len({(row.query_id, row.vec_id) for row in found} & truth) >= least_recall * len(truth)
+
+
+def test_each_length_of_vector_is_searched_and_none_is_ignored(spark, tmp_path):
+    rows = [(number, [1.0 + number] * (2 if number < 29 else 3)) for number in range(70)]
+    found = neighbours.nearest_neighbours(spark, write_tables(tmp_path, embeddings=rows), k=1).collect()
+    assert sorted((row.query_id, row.vec_id) for row in found) == [(0, 28), (20, 28), (40, 69), (60, 69)]
+
+    embeddings = frame(spark, "embeddings", rows)
+    with pytest.raises(ValueError, match="cannot share an index"):
+        neighbours.build_index(embeddings)
+    with pytest.raises(ValueError, match="only queries of length 2"):
+        neighbours.search(neighbours.build_index(embeddings.where("vec_id < 29")), embeddings)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (9, [2.0, 1.0]), (9, [2.0, 1.0]), (5, [2.0, -1.0])]
     usable += [(7, [-3.0, 0.0]), (7, [-4.0, 0.0])]
-    odd = [None, [], [0.0, -0.0], [None, 9.0], [math.nan, 9.0], [9.0, -math.inf], [9.0, 9.0, 9.0]]
+    odd = [None, [], [0.0, -0.0], [None, 9.0], [math.nan, 9.0], [9.0, -math.inf]]
     embeddings = frame(spark, "embeddings", [*usable, *enumerate(odd, 20), (None, [9.0, 9.0])])
 
     found = neighbours.search(neighbours.build_index(embeddings), embeddings, shard_size=2).collect()
