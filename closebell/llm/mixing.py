@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.partitioning import number_rows
-from closebell.sources.folders import scratch_folder
+from closebell.functions.partitioning import add_first_position, number_rows
+from closebell.sources.folders import scratch_folder, scratch_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_SOURCES = 100_000
+REPEATS_PER_RUN = 10_000
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1)) -> DataFrame:
@@ -73,19 +74,19 @@ def duel(state: Column, challenger: Column) -> Column:
 def round_in_tree(leaves: DataFrame, n_leaves: int, fan_in: int, seed: int) -> DataFrame:
     """Run the duels in each ``node`` of a source, then among the residuals of every fan_in nodes.
 
-    Returns (source_key, doc_id, size, mass), where all masses but one per source are 0 or the size.
+    Returns (source_key, row, size, mass), where all masses but one per source are 0 or the size.
     """
-    columns = ["source_key", "doc_id", "size", "mass"]
+    columns = ["source_key", "row", "size", "mass"]
     undecided, decided, n_nodes = leaves, [], n_leaves
     while True:
-        bits = F.xxhash64("doc_id", "source_key", F.lit(seed), F.lit(len(decided)))
+        bits = F.xxhash64("row", "source_key", F.lit(seed), F.lit(len(decided)))
         draw = F.shiftrightunsigned(bits, 11) / 2**53
         entrants = F.col("entrants")
         opening = F.struct(entrants[0].alias("residual"), F.slice(entrants, 1, 0).alias("decided"))
         nodes = (
             undecided.withColumn("draw", draw)
             .groupBy("source_key", "node")
-            .agg(F.sort_array(F.collect_list(F.struct("doc_id", "size", "mass", "draw"))).alias("entrants"))
+            .agg(F.sort_array(F.collect_list(F.struct("row", "size", "mass", "draw"))).alias("entrants"))
             .withColumn("outcome", F.aggregate(F.slice(entrants, 2, F.size(entrants)), opening, duel))
             .select("source_key", "node", "outcome.*")
             .checkpoint()
@@ -114,14 +115,15 @@ def plan_mix(
 
     ``weights`` has the columns source and weight, and the mix holds ``budget_share`` times the
     corpus's words. Returns doc_id, size (words), source_size, target (the source's words in the
-    mix), taken (size times copies), source and copies. A source's last undecided document is
-    rounded to the nearer side, so each source is within half a document of its target. The result
-    depends on the rows and the seed, and not on their order or partitioning.
-
-    Null is a source, and an id, like any other. Rows that share both are one document, with their
-    sizes added. A null text has no words. A source without a positive weight gets no copies, and
-    one that is listed twice has the larger weight. Other columns are ignored, and an empty table
-    gives an empty plan.
+    mix), taken (size times copies), source and copies for every row. Its text_hash (xxhash64) and
+    repeat_no, which numbers equal rows from 1, tell rows with one id apart. A source's last undecided
+    document is rounded to the nearer side, so each source is within half a document of its target.
+    The result depends on the rows and the seed, and not on their order or partitioning.
+
+    Null is a source, and an id, like any other. Every row is rounded on its own, repeated ones too.
+    A null text has no words, and a very long one is taken whole or not at all. A source without a
+    positive weight gets no copies, and one that is listed twice has the larger weight. Other columns
+    are ignored, and an empty table gives an empty plan.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -130,7 +132,15 @@ def plan_mix(
     # A struct equals itself even when its field is null, so the null source joins like the others.
     source_key = F.struct("source").alias("source_key")
     n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    sizes = docs.groupBy(source_key, "doc_id").agg(F.sum(n_words).alias("size")).checkpoint()
+    first, n_rows = F.col("first"), F.col("n_rows")
+    sizes = (
+        docs.groupBy(source_key, "doc_id", F.xxhash64("text").alias("text_hash"))
+        .agg(F.max(n_words).cast("long").alias("size"), F.count("*").alias("n_rows"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), n_rows, F.lit(REPEATS_PER_RUN).cast("long"))))
+        .withColumn("repeat_no", F.explode(F.sequence(first, F.least(first + REPEATS_PER_RUN - 1, n_rows))))
+        .select("source_key", F.struct("doc_id", "text_hash", "repeat_no").alias("row"), "size")
+        .checkpoint()
+    )
 
     weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
     sources = (
@@ -156,7 +166,7 @@ def plan_mix(
     leaves = sizes.join(targets, "source_key").withColumns(
         {
             "mass": F.col("size") * (rate - F.floor(rate)),
-            "node": F.pmod(F.xxhash64("doc_id", F.lit(seed)), "n_leaves"),
+            "node": F.pmod(F.xxhash64("row", F.lit(seed)), "n_leaves"),
         }
     )
     copies = F.floor(rate) + (2 * F.col("mass") > F.col("size")).cast("int")
@@ -164,23 +174,39 @@ def plan_mix(
         round_in_tree(leaves, n_leaves or 1, fan_in, seed)
         .join(targets, "source_key")
         .select(
-            "doc_id",
+            "row.doc_id",
             "size",
             "source_size",
             "target",
             (copies * F.col("size")).alias("taken"),
             "source_key.source",
             copies.cast("int").alias("copies"),
+            "row.text_hash",
+            "row.repeat_no",
         )
     )
 
 
 def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Repeat or drop every row as the plan says. Copies keep all their columns, the id included."""
-    key = F.struct("doc_id", "source").alias("key")
+    """Repeat or drop every row as the plan says. Copies keep all their columns, the id included.
+
+    Rows that agree in id, source and text are numbered as in the plan, in the order of their other columns.
+    """
+    plan = plan.select(F.struct("doc_id", "source", "text_hash").alias("key"), "repeat_no", "copies")
+    plan = scratch_table(plan, "mix-plan")
+    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row"), F.lit(1).cast("long").alias("repeat_no"))
+
+    repeated = plan.where(F.col("repeat_no") == 2).select("key")
+    if not repeated.isEmpty():
+        # A number for each row as it is stored breaks the last ties, so that equal rows spread over tasks.
+        repeats = rows.join(repeated, "key", "left_semi").withColumn("stored_no", F.monotonically_increasing_id())
+        order = ["key", F.xxhash64(F.to_json("row")), "stored_no"]
+        numbered = add_first_position(number_rows(scratch_table(repeats, "repeated-rows"), order), ["key"])
+        numbered = numbered.select("key", "row", F.col("position") - F.col("first_position") + 1)
+        rows = rows.join(repeated, "key", "left_anti").union(numbered)
     return (
-        docs.select(key, F.struct("*").alias("row"))
-        .join(plan.where(F.col("copies") > 0).select(key, "copies"), "key")
+        rows.join(plan.where(F.col("copies") > 0), ["key", "repeat_no"])
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
     )

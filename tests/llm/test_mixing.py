@@ -67,6 +67,41 @@ def test_short_and_long_documents_are_taken_equally_often_in_any_partitioning(sp
     assert not first.equals(other_seed)
 
 
+def test_rows_without_an_id_and_repeated_rows_are_rounded_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "REPEATS_PER_RUN", 70)
+    rows = [(None, f"five words in row {no}", "a") for no in range(500)] + [(7, "one and the same row", "b")] * 500
+    docs = frame(spark, "documents", rows)
+    weights = spark.createDataFrame([("a", 3.0), ("b", 5.0)], "source string, weight double")
+
+    plan = mixing.plan_mix(docs, weights)
+
+    assert plan.count() == 1000
+    assert dict(plan.groupBy("source").agg(F.sum("taken")).collect()) == {"a": 1875, "b": 3125}
+    assert dict(mixing.mix_documents(docs, plan).groupBy("source").count().collect()) == {"a": 375, "b": 625}
+
+
+def test_the_duels_match_a_sequential_rounding(spark):
+    draw = random.Random(4)
+    sizes = [draw.randint(1, 50) for _ in range(60)]
+    entrants = [(number, size, size * draw.random(), draw.random()) for number, size in enumerate(sizes)]
+
+    masses, holder = [entrant[2] for entrant in entrants], 0
+    for challenger, size, mass, luck in entrants[1:]:
+        pool = masses[holder] + mass
+        most, least = min(sizes[holder], pool), max(pool - size, 0.0)
+        masses[holder] = most if luck * (most - least) < masses[holder] - least else least
+        masses[challenger] = pool - masses[holder]
+        if min(masses[holder], sizes[holder] - masses[holder]) < 1e-9:
+            holder = challenger
+
+    schema = "entrants array<struct<row: int, size: long, mass: double, draw: double>>"
+    listed = F.col("entrants")
+    opening = F.struct(listed[0].alias("residual"), F.slice(listed, 1, 0).alias("decided"))
+    (outcome,) = spark.createDataFrame([(entrants,)], schema).select(F.aggregate(F.slice(listed, 2, 60), opening, mixing.duel)).first()
+    assert outcome.residual.row == holder
+    assert [entrant.mass for entrant in sorted([outcome.residual, *outcome.decided])] == pytest.approx(masses)
+
+
 def test_the_mix_repeats_whole_rows_and_drops_unweighted_sources(spark):
     rows = [(1, "a b", None), (1, "a b", None), (None, "c d", None), (2, "e " * 10, "off"), (3, "f g", "nan")]
     docs = frame(spark, "documents", rows)
