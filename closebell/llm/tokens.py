@@ -4,7 +4,6 @@ Both jobs take a vocabulary file of the ``tokenizers`` library and give exactly
 result, without added special tokens, truncation or padding.
 """
 
-import math
 import os
 import re
 import string
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from closebell.sources.folders import scratch_folder
+from closebell.sources.folders import scratch_folder, scratch_table
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 BYTES_PER_SLICE = 2 << 20
@@ -209,6 +208,36 @@ def count_tokens(
     )
 
 
+def deal_into_shards(docs: DataFrame, bytes_per_shard: int) -> DataFrame:
+    """Partition and sort ``docs`` (doc_id, text) into shards that follow each other in doc_id order.
+
+    The cuts come from a running sum of the texts' bytes, taken within ranges and then across them. So a
+    shard exceeds its size by at most its last document, with any repeats of that. Only lengths are
+    shuffled for this, and each text then finds its shard by a binary search among the cuts.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    docs, n_bytes = docs.withColumn("key", key), F.col("n_bytes")
+    sizes = docs.groupBy("key").agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1).alias("n_bytes"))
+    ranges = scratch_table(sizes.repartitionByRange("key").withColumn("range_no", F.spark_partition_id()), "text-sizes")
+
+    # A small corpus gets smaller shards, so that all cores have one.
+    total = ranges.agg(F.zeroifnull(F.sum(n_bytes))).first()[0]
+    bytes_per_shard = min(bytes_per_shard, total // docs.sparkSession.sparkContext.defaultParallelism + 1)
+    earlier_ranges = ranges.groupBy("range_no").agg(F.sum(n_bytes).alias("n_bytes")).select(
+        "range_no", (F.sum(n_bytes).over(Window.orderBy("range_no")) - n_bytes).alias("before")
+    )
+    start = F.col("before") + F.sum(n_bytes).over(Window.partitionBy("range_no").orderBy("key")) - n_bytes
+    firsts = ranges.join(F.broadcast(earlier_ranges), "range_no").withColumn("shard", F.floor(start / bytes_per_shard))
+    firsts = scratch_table(firsts.groupBy("shard").agg(F.min("key").alias("first")), "shard-cuts")
+
+    n_shards, shard = max(firsts.count(), 1), F.col("shard")
+    docs = docs.withColumns({"cuts": firsts.agg(F.sort_array(F.collect_list("first"))).scalar(), "shard": F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(n_shards.bit_length()))):
+        is_past = F.get("cuts", shard + step) <= F.col("key")
+        docs = docs.withColumn("shard", F.when(is_past, shard + step).otherwise(shard))
+    return docs.drop("cuts").repartitionById(n_shards, "shard").sortWithinPartitions("key").select("doc_id", "text")
+
+
 def write_token_shards(
     docs: DataFrame,
     out_dir: str,
@@ -228,7 +257,7 @@ def write_token_shards(
 
     Every input row is written, repeated ones included. A null text is empty and gets only the end
     id. Null ids come last, and equal ids are ordered by a hash of the text. Other columns are
-    ignored, and an empty table gives an empty dataset.
+    ignored, and an empty table gives an empty dataset. A very long text is encoded whole, in one shard.
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
@@ -249,13 +278,8 @@ def write_token_shards(
             )
             n_written += len(ids)
 
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / text_bytes_per_shard))
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     tokens = (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(n_shards, *order)
-        .sortWithinPartitions(*order)
+        deal_into_shards(docs.select(F.col("doc_id").cast("long"), "text"), text_bytes_per_shard)
         .mapInArrow(encode, "doc_id long, offset long, n_tokens long, token_ids array<int>")
         .withColumn("shard", F.spark_partition_id())
     )

@@ -2,7 +2,7 @@
 
 import os
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, groupby
 from pathlib import Path
 from zlib import crc32
 
@@ -115,6 +115,16 @@ def test_shards_are_laid_out_for_selective_reads(spark, tmp_path):
     assert one.first().token_ids == encode(rows[4321][1], BYTES) + [50256]
 
 
+def test_no_shard_exceeds_its_bytes_by_more_than_one_document(spark):
+    rows = [(number, "x" * (10 if number < 900 else 3_000)) for number in range(1_000)] + [(None, None), (5, "y")]
+    dealt = tokens.deal_into_shards(frame(spark, "documents", rows).select("doc_id", "text"), 10_000)
+    found = dealt.withColumn("shard", F.spark_partition_id()).collect()
+
+    assert [row.doc_id for row in found] == [*range(6), *range(5, 1_000), None]
+    for _, own in groupby(found, key=lambda row: row.shard):
+        assert sum(len(row.text or "") for row in list(own)[:-1]) <= 10_000
+
+
 def test_an_empty_table_has_no_counts_and_no_shards(spark, tmp_path):
     folder = write_tables(tmp_path, documents=[])
     assert tokens.token_counts(spark, folder).collect() == []
