@@ -15,6 +15,7 @@ Aggregates are written before they are joined back, which lets Spark split the j
 """
 
 import math
+import re
 from collections.abc import Iterator
 from itertools import count
 
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from closebell.functions.partitioning import connect
-from closebell.sources.folders import scratch_folder
+from closebell.functions.partitioning import broadcast_if_small, connect
+from closebell.llm.words import UNSPACED
+from closebell.sources.folders import scratch_folder, scratch_table
 
 # A tile holds up to two blocks. A short text is charged as a longer one, which bounds their number too.
 SHINGLES_PER_BLOCK = 250_000
@@ -48,10 +50,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def unit_columns(text: str | None, shingle_words: int) -> np.ndarray:
     """The text's regions, cut into columns of width one: a hash for each occurrence of each shingle.
 
-    Words are lower-cased and split at white space. A text shorter than a shingle is one shingle. The
-    plain Jaccard index of two texts' columns is the weighted one of their shingles.
+    Words are lower-cased and split at white space, and in a script without spaces each character is one.
+    A text shorter than a shingle is one shingle. The plain Jaccard index of two texts' columns is the
+    weighted one of their shingles.
     """
-    words = (text or "").lower().encode().split()
+    text = (text or "").lower()
+    words = (text if text.isascii() else re.sub(UNSPACED, r" \g<0> ", text)).encode().split()
     words += [b""] * (shingle_words - len(words))
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     n_shingles = len(words) - shingle_words + 1
@@ -309,16 +313,22 @@ def find_duplicates(
 
 
 def drop_duplicates(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
-    """Keep one row, with all its columns, of each class's first document, and all rows without an id."""
-    doc_id = F.col("doc_id")
-    firsts = (
-        docs.where(doc_id.isNotNull())
-        .select(doc_id, F.struct("*").alias("row"))
-        .join(duplicates, "doc_id", "left_anti")
-        .withColumn("row_no", F.row_number().over(Window.partitionBy(doc_id).orderBy("row.text")))
-        .where(F.col("row_no") == 1)
-    )
-    return firsts.select("row.*").union(docs.where(doc_id.isNull()))
+    """Keep one row, with all its columns, of each class's first document, and all rows without an id.
+
+    Of the rows that share an id, the first by text stays, and then the first by all columns as JSON. Only
+    those rows are shuffled for that.
+    """
+    dropped = broadcast_if_small(scratch_table(duplicates.select("doc_id"), "duplicates"))
+    kept = docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
+    repeated = docs.groupBy("doc_id").count().where(F.col("doc_id").isNotNull() & (F.col("count") > 1))
+    repeated = scratch_table(repeated.select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept.select("row.*")
+
+    repeated = broadcast_if_small(repeated)
+    row_no = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text", F.to_json("row")))
+    firsts = kept.join(repeated, "doc_id", "left_semi").withColumn("row_no", row_no).where(F.col("row_no") == 1)
+    return kept.join(repeated, "doc_id", "left_anti").select("row.*").union(firsts.select("row.*"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,5 +129,20 @@ def test_odd_rows_have_defined_results(spark, tmp_path):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 6, 7, 9, None, None])
 
 
+def test_texts_without_spaces_are_linked(spark):
+    # These characters only count upwards and mean nothing.
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 2_000)))
+    docs = frame(spark, "documents", [(1, text), (2, text[:-1] + "あ"), (3, text[::-1])])
+    assert list(map(tuple, near_duplicates.find_duplicates(docs).collect())) == [(2, 1)]
+
+
+def test_the_same_row_of_a_repeated_id_stays_in_any_order(spark):
+    rows = [(1, "text", source) for source in "cab"] + [(2, "z", "a"), (2, "y", "b"), (3, "gone", "a")]
+    duplicates = spark.createDataFrame([(3, 1)], "doc_id long, class_id long")
+    for ordered in (rows, rows[::-1]):
+        kept = near_duplicates.drop_duplicates(frame(spark, "documents", ordered), duplicates)
+        assert sorted(row[:3] for row in kept.collect()) == [(1, "text", "a"), (2, "y", "b")]
+
+
 def test_an_empty_table_has_no_classes(spark, tmp_path):
     assert near_duplicates.near_duplicate_classes(spark, write_tables(tmp_path, documents=[])).collect() == []
