@@ -1,9 +1,10 @@
 """Find license notices in texts, by an exact set-similarity join against templates.
 
-A text is cut into overlapping blocks of words, sized for each template. A block matches when it
-contains at least a threshold share of the template's distinct words, so line wrapping, punctuation
-and small insertions do not matter. Words are ordered by their frequency in the whole corpus, and the
-prefix, length and positional filters of Xiao et al. (2008) discard blocks without losing a match.
+A text is cut into overlapping blocks of words, sized for each template. The tokens of both are shingles
+of two words, so word order counts, while line wrapping, punctuation and small edits do not. A block
+matches when it contains at least a threshold share of the template's distinct tokens. Tokens are ordered
+by their frequency in the whole corpus, and the prefix, length and positional filters of Xiao et al. (2008)
+discard blocks without losing a match.
 """
 
 from collections.abc import Sequence
@@ -24,13 +25,29 @@ NOTICES = [
     ("agpl", "GNU Affero General Public License"),
     ("all-rights-reserved", "All rights reserved"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
+    (
+        "apache",
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. "
+        "See the NOTICE file distributed with this work for additional information regarding copyright "
+        "ownership.",
+    ),
     ("apache", "SPDX-License-Identifier: Apache-2.0"),
+    (
+        "boost",
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt",
+    ),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ),
-    ("bsd", "SPDX-License-Identifier: BSD Clause"),
+    (
+        "bsd",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+        "and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.",
+    ),
+    ("bsd", "SPDX-License-Identifier: BSD"),
     ("cc-by", "Creative Commons Attribution"),
     ("cc-by", "Licensed under CC BY"),
     ("cc-nc", "Attribution-NonCommercial"),
@@ -40,6 +57,12 @@ NOTICES = [
     ("cc-sa", "Attribution-ShareAlike"),
     ("cc-sa", "CC BY-SA"),
     ("cc0", "CC0 1.0 Universal"),
+    (
+        "epl",
+        "This program and the accompanying materials are made available under the terms of the Eclipse "
+        "Public License",
+    ),
+    ("epl", "SPDX-License-Identifier: EPL"),
     ("gpl", "Licensed under the GNU General Public License"),
     ("gpl", "SPDX-License-Identifier: GPL"),
     (
@@ -50,7 +73,8 @@ NOTICES = [
     (
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-        "fee is hereby granted",
+        "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+        "in all copies.",
     ),
     ("lgpl", "GNU Lesser General Public License"),
     ("mit", "Released under the MIT License"),
@@ -60,8 +84,18 @@ NOTICES = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
+    (
+        "mit",
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
+    ),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
+    (
+        "zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial "
+        "applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    ),
 ]
 
 
@@ -70,18 +104,26 @@ def words_of(text: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
 
 
+def with_shingles(texts: DataFrame) -> DataFrame:
+    """A row for every two neighbours in the column ``words``, with their ``position`` and ``shingle``."""
+    words, position = F.col("words"), F.col("position")
+    slots = F.posexplode(F.array_repeat(F.lit(0), F.size(words) - 1)).alias("position", "slot")
+    return texts.select("*", slots).withColumn("shingle", F.xxhash64(words[position], words[position + 1]))
+
+
 def find_notices(
-    docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, threshold: float = 0.9
+    docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, threshold: float = 0.8
 ) -> DataFrame:
-    """Every block that contains at least ``threshold`` of a notice's distinct words.
+    """Every block that contains at least ``threshold`` of a notice's distinct shingles.
 
     ``notices`` are pairs of label and wording. For a notice of n words a block starts every
     n + n // 4 + 1 words and is twice that long, so a copy with a quarter more words still lies in one.
     Returns doc_id, text_hash (the text's xxhash64, which tells rows with one id apart), notice_no,
     label, block_start (in words from 0) and containment.
 
-    Null and empty texts, and notices without words, match nothing. Repeated rows count once, and null
-    is an id like any other. Other columns are ignored, and an empty table gives an empty result.
+    Null and empty texts, and notices of fewer than two words, match nothing. Whole texts of any length
+    are scanned. Repeated rows count once, and null is an id like any other. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     ensure_checkpoint_folder(spark)
@@ -90,42 +132,47 @@ def find_notices(
 
     # All that is broadcast below has at most one row per word of the notices.
     numbered = [(number, *notice) for number, notice in enumerate(notices)]
-    notice_words = (
-        spark.createDataFrame(numbered, "notice_no int, label string, wording string")
-        .withColumn("stride", F.floor(F.size(words_of("wording")) * 1.25 + 1).cast("int"))
-        .withColumn("word", F.explode(F.array_distinct(words_of("wording"))))
+    wordings = spark.createDataFrame(numbered, "notice_no int, label string, wording string")
+    notice_shingles = (
+        with_shingles(wordings.withColumn("words", words_of("wording")))
+        .select("notice_no", "label", F.floor(F.size("words") * 1.25 + 1).cast("int").alias("stride"), "shingle")
+        .distinct()
     )
-    vocabulary = notice_words.select("word").distinct()
-    # A token is a word with its corpus frequency in front, so that tokens sort rarest first.
+    vocabulary = notice_shingles.select("shingle").distinct()
+    # A token is a shingle with its corpus frequency in front, so that tokens sort rarest first.
     ordering = (
-        docs.select(F.explode(words_of("text")).alias("word"))
-        .join(F.broadcast(vocabulary), "word")
+        with_shingles(texts)
+        .select("shingle")
+        .join(F.broadcast(vocabulary), "shingle")
         .unionByName(vocabulary)
-        .groupBy("word")
-        .agg(F.struct(F.count("*").alias("frequency"), "word").alias("token"))
+        .groupBy("shingle")
+        .agg(F.struct(F.count("*").alias("frequency"), "shingle").alias("token"))
         .checkpoint()
     )
     needed, tokens = F.col("needed"), F.col("tokens")
     templates = (
-        notice_words.join(F.broadcast(ordering), "word")
+        notice_shingles.join(F.broadcast(ordering), "shingle")
         .groupBy("notice_no", "label", "stride")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         .withColumn("needed", F.ceil(F.size(tokens) * threshold - 1e-9).cast("int"))
         .checkpoint()
     )
 
-    # Prefix filter: a block that lacks all of a template's size - needed + 1 rarest words cannot match.
+    # Prefix filter: a block that lacks all of a template's size - needed + 1 rarest tokens cannot match.
     prefix = F.slice(tokens, 1, F.size(tokens) - needed + 1)
-    prefixes = templates.select("notice_no", "stride", F.explode(prefix["word"]).alias("word"))
+    prefixes = templates.select("notice_no", "stride", F.explode(prefix["shingle"]).alias("shingle"))
     stride, block_start = F.col("stride"), F.col("block_start")
     own_start = F.col("position") - F.col("position") % stride
-    blocks = (
-        texts.select("key", "words", F.posexplode_outer("words").alias("position", "word"))
-        .join(F.broadcast(prefixes), "word")
+    candidates = (
+        with_shingles(texts)
+        .join(F.broadcast(prefixes), "shingle")
         .withColumn("block_start", F.explode(F.array(own_start - stride, own_start)))
         .where(block_start >= 0)
-        .withColumn("word", F.explode(F.slice("words", block_start + 1, 2 * stride)))
-        .join(F.broadcast(ordering), "word")
+        .select("key", "notice_no", "block_start", F.slice("words", block_start + 1, 2 * stride).alias("words"))
+    )
+    blocks = (
+        with_shingles(candidates)
+        .join(F.broadcast(ordering), "shingle")
         .groupBy("key", "notice_no", "block_start")
         .agg(F.sort_array(F.collect_set("token")).alias("block"))
     )
