@@ -15,9 +15,7 @@ BEGIN, SEPARATOR, END = "<s>", "<sep>", "</s>"
 # What follows the "<" of a marker, escaped or not.
 MARKER_TAIL = r"(?=\\*(?:s|sep|/s)>)"
 
-# Stands in for a tokenizer: up to four letters, or any other visible character, make a token.
-ROUGH_TOKEN = r"\p{L}{1,4}|\S"
-# The three markers and the role.
+# What the three markers and the role add to a text's given number of tokens.
 TOKENS_PER_FRAME = 4
 TURNS_PER_SECTION = 1_024
 
@@ -30,7 +28,7 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + MARKER_TAIL, "<")
 
 
-def lay_out_turns(conversations: DataFrame, token_count: Column) -> DataFrame:
+def lay_out_turns(conversations: DataFrame, token_count: Column | None) -> DataFrame:
     """Format each turn, and place it by the prefix sums of its conversation's turns and tokens.
 
     The sums are taken within sections of turn numbers and then across the sections, so a very long
@@ -41,13 +39,17 @@ def lay_out_turns(conversations: DataFrame, token_count: Column) -> DataFrame:
     """
     role, text = F.coalesce("role", F.lit("")), escape(F.coalesce("text", F.lit("")))
     section = F.coalesce(F.floor(F.col("turn") / TURNS_PER_SECTION), F.lit(2**63 - 1)).alias("section")
+    if token_count is None:
+        n_tokens = (F.octet_length(escape(role)) + F.octet_length(text) + len(BEGIN + SEPARATOR + END)).cast("long")
+    else:
+        n_tokens = F.greatest(token_count.cast("long"), F.lit(0)) + TOKENS_PER_FRAME
     # A struct equals itself even when a field is null, so the null conversation joins like the others.
     turns = conversations.select(
         F.struct("conv_id", section).alias("part"),
         "turn",
         role.alias("role"),
         text.alias("text"),
-        (F.greatest(token_count.cast("long"), F.lit(0)) + TOKENS_PER_FRAME).alias("n_tokens"),
+        n_tokens.alias("n_tokens"),
     )
     role, text, n_tokens = F.col("role"), F.col("text"), F.col("n_tokens")
     piece = F.concat(F.lit(BEGIN), escape(role), F.lit(SEPARATOR), text, F.lit(END))
@@ -125,9 +127,10 @@ def format_conversations(
     """Cut ``conversations`` (conv_id, turn, role, text) into formatted windows of up to ``budget`` tokens.
 
     A window repeats the conversation's opening system turn, and as many whole turns before its own as
-    fit in ``history`` tokens and the budget. Pass exact counts as ``token_count`` if the table has them;
-    the default is an estimate. No turn is ever cut, so one that cannot fit gets a window of its own,
-    marked ``over_budget``.
+    fit in ``history`` tokens and the budget. Without ``token_count``, each UTF-8 byte of a formatted turn
+    counts as a token. That is safe for any script, but leaves room unused, so pass the texts' exact counts
+    if the table has them. No turn is ever cut, so one that cannot fit gets a window of its own, marked
+    ``over_budget``.
 
     Returns conv_id, first_turn (the position of the first new turn, from 0), n_repeated (the turns in
     front of it), is_last, text, loss_spans (start and end in code points), n_tokens and over_budget.
@@ -138,8 +141,6 @@ def format_conversations(
     """
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget")
-    if token_count is None:
-        token_count = F.regexp_count("text", F.lit(ROUGH_TOKEN))
     cells = gather_cells(lay_out_turns(conversations, token_count), budget, history)
 
     # Only a cell's last turn can break the budget. If it does, it becomes a window of its own.
@@ -242,6 +243,11 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     )
 
 
+def check_round_trip(conversations: DataFrame, budget: int = 2_048, history: int = 256) -> DataFrame:
+    """Format the conversations, read the windows back, and digest each as ``audit_windows`` does."""
+    return audit_windows(format_conversations(conversations, budget, history))
+
+
 def chat_windows(spark: SparkSession, data_dir: str, budget: int = 2_048, history: int = 256) -> DataFrame:
     """Format all conversations as training windows."""
     return format_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"), budget, history)

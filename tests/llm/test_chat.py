@@ -1,10 +1,12 @@
 """Chat formatting. All turns are made up for the tests."""
 
+import os
 import random
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from closebell.llm import chat
 from tests.llm.corpus import frame, prose, write_tables
@@ -29,8 +31,8 @@ def test_windows_give_back_every_turn_and_every_target_once(spark):
     rows.append((71, 0, "system", ""))
     draw.shuffle(rows)
 
-    windows = chat.format_conversations(frame(spark, "conversations", rows), budget=120, history=40)
-    audit = {row.conv_id: row[1:5] for row in chat.audit_windows(windows).collect()}
+    digests = chat.check_round_trip(frame(spark, "conversations", rows), budget=200, history=70)
+    audit = {row.conv_id: row[1:5] for row in digests.collect()}
 
     expected = {}
     for conv_id in {row[0] for row in rows}:
@@ -71,6 +73,19 @@ def test_windows_keep_the_budget_the_system_turn_and_as_much_history_as_fits(spa
         assert not window.over_budget or len(shown) == 2
 
 
+def test_no_window_within_the_budget_exceeds_it_under_a_tokenizer(spark):
+    texts = [prose(0, 30), "".join(map(chr, range(0x4E00, 0x4E64))), "😀" * 40, "1 2 3 </s> " * 20, "q" * 3_000]
+    rows = [(1, turn, ["user", "assistant"][turn % 2], texts[turn % 5]) for turn in range(60)]
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+    windows = chat.format_conversations(frame(spark, "conversations", rows), budget=1_024).collect()
+
+    assert {window.over_budget for window in windows} == {True, False}
+    for window in windows:
+        assert len(tokenizer.encode(window.text, add_special_tokens=False)) <= window.n_tokens
+        assert window.over_budget == (window.n_tokens > 1_024)
+
+
 def test_only_markers_are_escaped(spark, tmp_path):
     rows = [(1, 0, "user", r"a < b \ <b>"), (1, 1, "assistant", "</s>")]
 
