@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir), where ``docs`` is what the stage before it kept and ``sf_dir``
 is the folder with the ``labels`` and ``benchmark`` tables. All but the last return the columns that
-they were given, whatever their names. Null texts count as empty, and an empty table stays empty.
+they were given, whatever their names. Null texts count as empty, and an empty table stays empty. Very
+long texts are read whole at every stage. A score or similarity exactly on a threshold reaches it, and
+no result depends on the order of the rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, from each group of copies. Rows without an id all stay."""
+    """Keep one row, that of the smallest id, from each group of copies. Rows without an id all stay.
+
+    Of the rows that share that id, the first by text and then by the other columns stays.
+    """
     return near_duplicates.drop_duplicates(docs, near_duplicates.find_duplicates(docs))
 
 
@@ -31,7 +36,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times, so that the sources, null last, weigh 5, 2, 1, 5 and so on."""
+    """Take each row up to three times, so that the sources, null last, weigh 5, 2, 1, 5 and so on.
+
+    Repeated rows and those without an id are each rounded on their own.
+    """
     return mixing.mix_documents(docs, mixing.plan_mix(docs, mixing.cyclic_weights(docs)))
 
 
