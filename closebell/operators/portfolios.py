@@ -14,6 +14,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -223,6 +224,55 @@ def solve_long_only(means: np.ndarray, covariance: np.ndarray, target: float) ->
         held[gain.argmax()] = True
 
 
+def solve_within_limits(
+    means: np.ndarray, covariance: np.ndarray, target: float, lowest: float, highest: float
+) -> np.ndarray | None:
+    """The least-variance weights that earn exactly the target, each between two limits.
+
+    This is the dual method of Goldfarb and Idnani (1983), which needs no feasible start. From the optimum
+    without limits, it moves the weight that is farthest outside onto its limit. On the way it releases any
+    limit whose price falls to 0. If nothing can move that weight, no weights exist.
+    """
+    excess = np.where(np.abs(means - target) <= MEAN_TOLERANCE, 0.0, means - target)
+    if excess.any() and np.ptp(excess) <= MEAN_TOLERANCE:
+        return None
+
+    # After this change of coordinates the variance is a squared length, and each step a projection.
+    whiten = np.linalg.inv(np.linalg.cholesky(covariance / covariance.diagonal().mean()))
+    normals = [whiten.sum(axis=1)] + ([whiten @ excess / np.ptp(excess)] if excess.any() else [])
+    n_equalities, prices = len(normals), np.zeros(len(normals))
+    weights = whiten.T @ np.linalg.lstsq(np.array(normals), [1.0, 0.0][:n_equalities], rcond=None)[0]
+
+    asset = None
+    for _ in range(100 * len(means)):
+        if asset is None:
+            outside = np.maximum(lowest - weights, weights - highest)
+            if outside.max() <= 1e-10:
+                return weights.clip(lowest, highest)
+            asset, price = outside.argmax(), 0.0
+            limit, sign = (lowest, 1) if weights[asset] < lowest else (highest, -1)
+
+        normal, binding = sign * whiten[:, asset], np.array(normals).T
+        shares = np.linalg.lstsq(binding, normal, rcond=None)[0]
+        direction = normal - binding @ shares
+        can_move = direction @ direction > 1e-18 * (normal @ normal)
+        to_limit = sign * (limit - weights[asset]) / (direction @ direction) if can_move else math.inf
+        can_release = (shares > 1e-12) & (np.arange(len(shares)) >= n_equalities)
+        to_release = np.divide(prices, shares, out=np.full(len(shares), math.inf), where=can_release)
+        step = min(to_limit, to_release.min())
+        if step == math.inf:
+            return None
+
+        weights = weights + can_move * step * (whiten.T @ direction)
+        prices, price = prices - step * shares, price + step
+        if step == to_limit:
+            normals, prices, asset = [*normals, normal], np.append(prices, price), None
+        else:
+            del normals[to_release.argmin()]
+            prices = np.delete(prices, to_release.argmin())
+    raise ArithmeticError("rounding keeps the limited weights from their optimum")
+
+
 def in_bounded_groups(holdings: DataFrame) -> GroupedData:
     """Group holdings by portfolio, such that no group has many more assets than there are days.
 
@@ -328,11 +378,26 @@ def floor_target_weights(spark: SparkSession, data_dir: str, study: Study = Stud
     return fits.select("portfolio_id", "symbol", "weight", "target_binds", "status")
 
 
-def long_only_weights(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
-    """Least-variance weights at the target without short selling, and the daily risk they leave."""
+def long_only_weights(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    min_weight: float = 0.0,
+    max_weight: float = 1.0,
+) -> DataFrame:
+    """Least-variance weights at the target without short selling, and the daily risk they leave.
+
+    Other limits hold every weight between ``min_weight`` and ``max_weight`` instead, for example to cap
+    a position at 20% or to allow small short ones. A portfolio that cannot keep them is ``infeasible``.
+    """
+    if not min_weight <= max_weight:
+        raise ValueError("min_weight must not be above max_weight")
+    solve = partial(solve_within_limits, lowest=min_weight, highest=max_weight)
+    if min_weight == 0 and max_weight >= 1:
+        solve = solve_long_only
     members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
     series = return_vectors(clean_returns(spark, data_dir, study))
-    fits = fit_portfolios(members, series, study, [Trial.holdout(solve_long_only, study)])
+    fits = fit_portfolios(members, series, study, [Trial.holdout(solve, study)])
     return fits.select("portfolio_id", "symbol", "weight", "portfolio_sd", "status")
 
 

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import replace
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -377,3 +377,46 @@ def test_an_empty_market_gives_no_rows(spark, empty, job):
 def test_an_empty_sample_still_reports_both_series(spark, empty):
     found = reports.sample_portfolio_backtest(spark, empty.folder, study=empty.study).collect()
     assert sorted(row[:3] for row in found) == [("benchmark", "ok", 0), ("portfolio", "empty", 0)]
+
+
+def limited_by_trial(means, covariance, target, lowest, highest) -> np.ndarray | None:
+    """The best of all ways to put each weight on one of its limits or leave it free."""
+    constraints, goals, candidates = np.array([np.ones(len(means)), means]), np.array([1.0, target]), []
+    for choice in product([lowest, highest, np.nan], repeat=len(means)):
+        weights, free = np.nan_to_num(choice), np.isnan(choice)
+        own = constraints[:, free]
+        system = np.block([[covariance[np.ix_(free, free)], own.T], [own, np.zeros((2, 2))]])
+        right = np.append(-(covariance @ weights)[free], goals - constraints @ weights)
+        weights[free] = np.linalg.lstsq(system, right, rcond=None)[0][:-2]
+        is_inside = lowest - 1e-9 <= weights.min() and weights.max() <= highest + 1e-9
+        if is_inside and np.allclose(constraints @ weights, goals, atol=1e-9, rtol=0):
+            candidates.append(weights)
+    return min(candidates, key=lambda weights: weights @ covariance @ weights, default=None)
+
+
+@pytest.mark.parametrize(("lowest", "highest"), [(0, 1), (0, 0.4), (-0.2, 0.6), (0.1, 0.5), (0.25, 0.25)])
+def test_limited_weights_are_the_best_of_all_ways_to_meet_the_limits(lowest, highest):
+    random, n_solved = np.random.default_rng(3), 0
+    for case in range(150):
+        n_assets = 1 + case % 5
+        means = random.integers(-2, 3, n_assets) / 4 if case % 2 else random.normal(size=n_assets)
+        target = [means.mean(), means[0], random.normal(0, 0.3)][case % 3]
+        factors = random.normal(size=(n_assets, n_assets + 2))
+        problem = (means, factors @ factors.T, target, lowest, highest)
+
+        found, expected = portfolios.solve_within_limits(*problem), limited_by_trial(*problem)
+
+        assert (found is None) == (expected is None)
+        if found is not None:
+            np.testing.assert_allclose(found, expected, atol=1e-7)
+            n_solved += 1
+    assert 5 < n_solved < 150
+
+
+def test_the_job_keeps_every_weight_within_the_limits_given(spark, awkward):
+    limited = portfolios.long_only_weights(spark, awkward.folder, awkward.study, -0.1, 0.3).toPandas()
+
+    solved = limited[limited.status == "ok"]
+    assert solved.weight.between(-0.1, 0.3).all() and solved.weight.max() == pytest.approx(0.3)
+    np.testing.assert_allclose(solved.groupby("portfolio_id").weight.sum(), 1)
+    assert set(limited.status[limited.portfolio_id == 4]) == {"infeasible"}
