@@ -37,7 +37,10 @@ def exact_sum(value: Column) -> Column:
     holds for up to 60 million values of a size between 1e-5 and 1e12. Beyond those bounds the sum is as
     accurate as an ordinary one.
     """
-    rounded = [F.when(F.abs(value) < 2**53 * unit, F.rint(value / unit) * unit).otherwise(value) for unit in PART_UNITS]
+    rounded = [
+        F.when(F.abs(value) < 2**53 * unit, F.rint(value / unit) * unit).otherwise(value)
+        for unit in PART_UNITS
+    ]
     parts = [finer - coarser for coarser, finer in zip([F.lit(0.0), *rounded], [*rounded, value])]
     return reduce(add, [F.sum(part) for part in reversed(parts)])
 

@@ -24,6 +24,8 @@ from closebell.sources.folders import next_version, scratch_folder, scratch_tabl
 from closebell.sources.store import Store, month_of, months_among
 
 KEY = ["ticker", "trade_date"]
+# Messages compare by these columns, in this order.
+MESSAGE = ["issued_at", "update_id", "is_present", "adj_close"]
 UPDATED_QUOTES = f"{schemas.QUOTES}, updated boolean"
 WINNING_MESSAGES = (
     "ticker string, trade_date date, issued_at timestamp_ntz, update_id bigint, "
@@ -40,8 +42,7 @@ CURRENT_PRICES = (
 
 def last_word(messages: DataFrame) -> DataFrame:
     """Of several ``WINNING_MESSAGES`` for a key, the one that wins."""
-    message = F.struct("issued_at", "update_id", "is_present", "adj_close")
-    return messages.groupBy(KEY).agg(F.max(message).alias("winner")).select(*KEY, "winner.*")
+    return messages.groupBy(KEY).agg(F.max(F.struct(MESSAGE)).alias("winner")).select(*KEY, "winner.*")
 
 
 def winning_messages(updates: DataFrame) -> DataFrame:
@@ -96,8 +97,9 @@ def settle_prices(rows: DataFrame) -> DataFrame:
     The latest delivery of a key counts, then its highest price. Any message beats all deliveries.
     """
     delivery = F.when(F.col("was_present"), F.struct("loaded_at", "old_adj_close"))
-    message = F.when(F.col("update_id").isNotNull(), F.struct("issued_at", "update_id", "is_present", "adj_close"))
+    message = F.when(F.col("update_id").isNotNull(), F.struct(MESSAGE))
     is_corrected = F.col("message").isNotNull()
+    price = F.when(is_corrected, F.col("message.adj_close")).otherwise(F.col("delivery.old_adj_close"))
     return (
         rows.groupBy(KEY)
         .agg(F.max(delivery).alias("delivery"), F.max(message).alias("message"))
@@ -108,7 +110,7 @@ def settle_prices(rows: DataFrame) -> DataFrame:
             "message.issued_at",
             "message.update_id",
             (~is_corrected | F.col("message.is_present")).alias("is_present"),
-            F.when(is_corrected, F.col("message.adj_close")).otherwise(F.col("delivery.old_adj_close")).alias("adj_close"),
+            price.alias("adj_close"),
         )
     )
 
@@ -148,7 +150,8 @@ def quote_price_update(spark: SparkSession, data_dir: str, out_dir: str | None =
     months = {month for (month,) in winners.select(month_of("trade_date")).distinct().collect()}
     if months:
         # Both sides come from files, so Spark can split the join of a quote that has very many copies.
-        matched = store.read("updated_quotes", UPDATED_QUOTES, months).join(broadcast_if_small(winners), KEY, "left")
+        stored = store.read("updated_quotes", UPDATED_QUOTES, months)
+        matched = stored.join(broadcast_if_small(winners), KEY, "left")
         updated = F.col("winner").isNotNull()
         price = F.when(updated, F.col("winner.adj_close")).otherwise(F.col("adj_close"))
         corrected = matched.select(*KEY, price.alias("adj_close"), "loaded_at", updated.alias("updated"))

@@ -34,7 +34,9 @@ def counted_rows(quotes: DataFrame, indices: DataFrame, study: Study) -> DataFra
 def linked_days(calendar: DataFrame) -> DataFrame:
     """Each day as ``trade_date``, with ``trading`` and ``prev_date``. A linked calendar is taken as it is."""
     linked = calendar if "prev_trading_day" in calendar.columns else link_trading_days(calendar)
-    return linked.select(F.col("cal_date").alias("trade_date"), "trading", F.col("prev_trading_day").alias("prev_date"))
+    return linked.select(
+        F.col("cal_date").alias("trade_date"), "trading", F.col("prev_trading_day").alias("prev_date")
+    )
 
 
 def total_by_symbol(rows: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -145,7 +147,8 @@ def pair_prices(prices: DataFrame, calendar: DataFrame) -> DataFrame:
         return pair(later, earlier, key)
 
     crowded = broadcast_if_small(scratch_table(crowded, "crowded-months"))
-    salted = later.join(crowded, ["symbol", "month"]).withColumn("salt", F.pmod(F.xxhash64("adj_close"), "n_salts"))
+    salted = later.join(crowded, ["symbol", "month"])
+    salted = salted.withColumn("salt", F.pmod(F.xxhash64("adj_close"), "n_salts"))
     copies = earlier.select("*", month).join(crowded, ["symbol", "month"])
     copies = copies.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_salts") - 1)))
 

@@ -278,12 +278,13 @@ def survivorship_bias(spark: SparkSession, data_dir: str, study: Study = Study()
     ensure_checkpoint_folder(spark)
     test_year, known_from = F.col("test_year"), F.col("known_from")
     has_arrived = F.col("is_quote").isNull() | F.col("loaded_at").isNotNull()
+    year_of_arrival = F.when(has_arrived, F.greatest(F.year("trade_date"), F.year("loaded_at")))
     rows = (
         quotes.withColumnRenamed("ticker", "symbol")
         .withColumn("is_quote", F.lit(True))
         .unionByName(indices, allowMissingColumns=True)
         .dropna(subset=["symbol", "trade_date"])
-        .withColumn("known_from", F.when(has_arrived, F.greatest(F.year("trade_date"), F.year("loaded_at")) + 1))
+        .withColumn("known_from", year_of_arrival + 1)
         .groupBy("symbol", "trade_date", finite("adj_close").alias("adj_close"), known_from)
         .agg(F.count("is_quote").alias("n_copies"))
         .checkpoint()

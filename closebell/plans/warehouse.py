@@ -60,10 +60,13 @@ class Warehouse(Store):
         super().__init__(spark, out_dir or scratch_folder(spark, "warehouse"))
         self.data_dir, self.study = data_dir, study
 
+    def read_input(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{table}.parquet")
+
     @cached_property
     def calendar(self) -> DataFrame:
         """The linked calendar. It has one row per day, and is worked out once for all steps."""
-        days = self.spark.read.schema(schemas.CALENDAR).parquet(f"{self.data_dir}/custom_calendar.parquet")
+        days = self.read_input("custom_calendar", schemas.CALENDAR)
         return self.spark.createDataFrame(link_trading_days(days).toArrow())
 
     def publish(self) -> None:
@@ -100,8 +103,8 @@ class Warehouse(Store):
 
     def delivered_rows(self) -> DataFrame:
         """The period's counted rows, straight from the delivered files."""
-        quotes = self.spark.read.schema(schemas.QUOTES).parquet(f"{self.data_dir}/eod_quotes.parquet")
-        indices = self.spark.read.schema(schemas.INDICES).parquet(f"{self.data_dir}/eod_indices.parquet")
+        quotes = self.read_input("eod_quotes", schemas.QUOTES)
+        indices = self.read_input("eod_indices", schemas.INDICES)
         if "index_bars" in self.tables:
             downloaded = self.read("index_bars", INDEX_BARS).where(F.col("file_id").isNotNull())
             downloaded = downloaded.join(indices, ["symbol", "trade_date"], "left_anti")
@@ -167,7 +170,8 @@ class Warehouse(Store):
         elif redone.buckets:
             with self.bucketed(snapshot, SNAPSHOTS[snapshot], redone.buckets) as stored:
                 others = stored.join(redone.symbols, "symbol", "left_anti")
-                self.write_buckets(snapshot, others if rows is None else others.unionByName(rows), redone.buckets)
+                rows = others if rows is None else others.unionByName(rows)
+                self.write_buckets(snapshot, rows, redone.buckets)
 
     def build(self, with_returns: bool = True) -> None:
         """Screen the delivered rows, refresh the snapshots in order, and publish them."""

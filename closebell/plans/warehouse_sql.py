@@ -232,10 +232,12 @@ LEFT JOIN ({SYMBOL_STANDINGS.replace("eod_quotes", "corrected_quotes")}) new ON
 STORED_STANDINGS = f"""
 WITH {TABLES}
 SELECT symbol, exclusions.symbol IS NOT NULL AS excluded, reason,
-    coalesce(price_rows, 0) AS price_rows, coalesce(return_rows, 0) AS return_rows, mean_price, mean_ret, max_ret
+    coalesce(price_rows, 0) AS price_rows, coalesce(return_rows, 0) AS return_rows,
+    mean_price, mean_ret, max_ret
 FROM (SELECT symbol, count(*) AS price_rows, avg(adj_close) AS mean_price FROM prices GROUP BY symbol)
 LEFT JOIN (
-    SELECT symbol, count(*) AS return_rows, avg(ret) AS mean_ret, max(ret) AS max_ret FROM returns GROUP BY symbol
+    SELECT symbol, count(*) AS return_rows, avg(ret) AS mean_ret, max(ret) AS max_ret
+    FROM returns GROUP BY symbol
 ) USING (symbol)
 FULL JOIN exclusions USING (symbol)
 """

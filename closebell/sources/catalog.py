@@ -48,7 +48,9 @@ def create_table(
         CREATE TABLE {table} ({schema}, folder_no int) USING parquet
         PARTITIONED BY (folder_no) {buckets if n_buckets else ""} LOCATION {as_literal(root)}
     """)
-    partitions = [f"PARTITION (folder_no = {no}) LOCATION {as_literal(path)}" for no, path in enumerate(folders)]
+    partitions = [
+        f"PARTITION (folder_no = {no}) LOCATION {as_literal(path)}" for no, path in enumerate(folders)
+    ]
     if partitions:
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
 
@@ -74,7 +76,13 @@ def open_bucketed(
 
 
 def publish_name(
-    spark: SparkSession, database: str, name: str, schema: str, root: str, folders: list[str], n_buckets: int | None
+    spark: SparkSession,
+    database: str,
+    name: str,
+    schema: str,
+    root: str,
+    folders: list[str],
+    n_buckets: int | None,
 ) -> None:
     """Let ``database.name`` show the folders' rows to every session that shares the catalog.
 

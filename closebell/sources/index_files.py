@@ -46,7 +46,9 @@ def read_downloads(spark: SparkSession, download_dir: str) -> DataFrame:
     A large file is read by many tasks. Each numbers its own lines, and their counts give the offsets.
     """
     root = f"{full_path(spark, download_dir)}/files/"
-    manifest = spark.read.csv(f"{download_dir}/manifest.csv", MANIFEST, mode="FAILFAST", **schemas.CSV_READ_OPTIONS)
+    manifest = spark.read.csv(
+        f"{download_dir}/manifest.csv", MANIFEST, mode="FAILFAST", **schemas.CSV_READ_OPTIONS
+    )
     schemas.require_key(manifest, ["file"], "the manifest")
 
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

@@ -93,20 +93,22 @@ class Store:
     def write_buckets(self, name: str, rows: DataFrame, replaced: Parts = None) -> None:
         """Write rows by bucket, without a shuffle. Each task writes one file per bucket that it holds."""
         path = next_version(self.spark, f"{self.folder}/{name}")
-        catalog.write_bucketed(rows.withColumn("part", self.bucket_of("symbol")), path, self.notes["n_buckets"])
+        rows = rows.withColumn("part", self.bucket_of("symbol"))
+        catalog.write_bucketed(rows, path, self.notes["n_buckets"])
         self._record(name, self._parts_in(path), replaced)
 
     def bucketed(self, name: str, schema: str, parts: Parts = None) -> AbstractContextManager[DataFrame]:
         """Open a bucketed table for work that needs no shuffle; see ``catalog.open_bucketed``."""
-        folders = self.folders(name, parts)
-        return catalog.open_bucketed(self.spark, schema, f"{self.folder}/{name}", folders, self.notes["n_buckets"])
+        root, folders = f"{self.folder}/{name}", self.folders(name, parts)
+        return catalog.open_bucketed(self.spark, schema, root, folders, self.notes["n_buckets"])
 
     def _parts_in(self, path: str) -> dict[int, str]:
         names = (name for name in names_in(self.spark, path) if name.startswith("part="))
         return {int(name.removeprefix("part=")): f"{path}/{name}" for name in names}
 
     def _record(self, name: str, written: dict[int, str], replaced: Parts) -> list[int]:
-        kept = [entry for entry in self.tables.get(name, []) if replaced is not None and entry[0] not in replaced]
+        listed = [] if replaced is None else self.tables.get(name, [])
+        kept = [(part, folder) for part, folder in listed if part not in replaced]
         added = [(part, path.removeprefix(f"{self.folder}/")) for part, path in sorted(written.items())]
         self.tables[name] = kept + added
         return sorted(written)

@@ -116,7 +116,9 @@ def merge_latest_prices(store: Store, batch: DataFrame) -> set[date]:
 def merge_distinct_prices(store: Store, batch: DataFrame) -> set[date]:
     """Add the finite prices to the table ``distinct_prices``, and return their days."""
     arrivals = batch.select(*KEY, finite("adj_close").alias("adj_close")).dropna()
-    return merge_into_months(store, "distinct_prices", DISTINCT_PRICES, arrivals, lambda rows: rows.distinct())
+    return merge_into_months(
+        store, "distinct_prices", DISTINCT_PRICES, arrivals, lambda rows: rows.distinct()
+    )
 
 
 def ingest_quotes(
@@ -224,12 +226,14 @@ def monitor_exclusions(
     def screen(store: Store, batch: DataFrame) -> None:
         needed = {day for pair in revised_pairs(pairs, merge_distinct_prices(store, batch)) for day in pair}
         prices = store.read("distinct_prices", DISTINCT_PRICES, months_among(needed))
-        prices = prices.where(F.col("trade_date").between(min(needed, default=None), max(needed, default=None)))
+        if needed:
+            prices = prices.where(F.col("trade_date").between(min(needed), max(needed)))
         returns = summarize_daily_returns(prices.withColumnRenamed("ticker", "symbol"), calendar)
 
         earlier = store.read("standings", STANDINGS)
+        new_rows = batch.select("ticker", F.lit(1).alias("price_count"))
         standings = (
-            earlier.unionByName(batch.select("ticker", F.lit(1).alias("price_count")), allowMissingColumns=True)
+            earlier.unionByName(new_rows, allowMissingColumns=True)
             .unionByName(returns.select(F.col("symbol").alias("ticker"), "max_ret"), allowMissingColumns=True)
             .groupBy("ticker")
             .agg(F.sum("price_count").alias("price_count"), F.max("max_ret").alias("max_ret"))

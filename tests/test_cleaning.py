@@ -233,12 +233,16 @@ def test_a_sum_of_many_prices_is_exact_in_any_order(spark):
     (total,) = sums
     assert total == pytest.approx(math.fsum(prices), rel=4e-16)
     singles = [1e-300, 0.1 + 0.2, -123456.789, 1.7e308, 0.0]
-    alone = spark.createDataFrame(pa.table({"price": singles})).groupBy("price").agg(exact_sum(F.col("price")))
+    alone = spark.createDataFrame(
+        pa.table({"price": singles})
+    ).groupBy("price").agg(exact_sum(F.col("price")))
     assert all(price == total for price, total in alone.collect())
 
 
 def test_conflicting_prices_are_added_up_before_the_shuffle_by_symbol(spark, given):
     daily, _ = cleaning.fetch_daily_prices(spark, given.folder, Study())
     plan = plan_of(daily)
-    by_day, by_symbol = (re.search(rf"hashpartitioning\(symbol#\d+, {key}\d+\)", plan) for key in (r"trade_date#\d+, ", ""))
+    by_day, by_symbol = (
+        re.search(rf"hashpartitioning\(symbol#\d+, {key}\d+\)", plan) for key in (r"trade_date#\d+, ", "")
+    )
     assert plan.index("partial_sum") < by_day.start() < by_symbol.start()

@@ -103,7 +103,9 @@ def test_loading_index_files_again_adds_only_new_bars(spark, tmp_path):
     bars = index_files.index_file_load(spark, both, str(tmp_path)).orderBy("trade_date").collect()
 
     assert [(bar.trade_date.day, bar.adj_close, bar.volume) for bar in bars] == [(7, 1, 0), (8, 2000, None)]
-    quarantined = Store(spark, str(tmp_path)).read("quarantined_lines", index_files.QUARANTINED_LINES).toPandas()
+    quarantined = Store(spark, str(tmp_path)).read(
+        "quarantined_lines", index_files.QUARANTINED_LINES
+    ).toPandas()
     reasons = sorted(zip(quarantined.file_id, quarantined.line_no, quarantined.reason))
     assert reasons == [(3, 2, "duplicate"), (7, 3, "bad_date")]
 
@@ -274,9 +276,13 @@ def test_an_import_accounts_for_every_record_and_takes_a_file_once(spark, tmp_pa
 def test_an_import_follows_the_callers_layout(spark, tmp_path):
     (tmp_path / "own.csv").write_text('Day;Volume;Close;Name\n2016-03-07;5;1.5;"two\nlines"\n;7;;\n1;2;3\n')
     records = price_files.import_price_files(
-        spark, str(tmp_path / "own.csv"), columns="trade_date,volume,adj_close,symbol", separator=";", multi_line=True
+        spark, str(
+            tmp_path / "own.csv"
+        ), columns="trade_date,volume,adj_close,symbol", separator=";", multi_line=True
     )
-    assert sorted(row[1:3] for row in records.collect()) == [("keyless", None), ("loaded", "two\nlines"), ("malformed", None)]
+    assert sorted(row[1:3] for row in records.collect()) == [
+        ("keyless", None), ("loaded", "two\nlines"), ("malformed", None)
+    ]
 
 
 def test_downloads_keep_their_line_numbers_across_tasks(spark, tmp_path):
@@ -296,4 +302,6 @@ def test_downloads_keep_their_line_numbers_across_tasks(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
     expected = [(7, " IX,A", no, f"line {no}") for no in range(1, 3001)]
-    assert list(map(tuple, lines)) == expected + [(8, None, 1, "line 1"), (8, None, 2, ""), (8, None, 3, "line 3")]
+    assert list(map(tuple, lines)) == expected + [
+        (8, None, 1, "line 1"), (8, None, 2, ""), (8, None, 3, "line 3")
+    ]

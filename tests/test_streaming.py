@@ -95,7 +95,9 @@ def test_one_late_quote_rewrites_only_the_months_of_its_price_and_returns(
 ):
     folder = write_market(tmp_path / "tables", custom_calendar=CALENDAR)
     job = partial(feeds.maintain_daily_returns, spark, folder, f"{tmp_path}/in", str(tmp_path))
-    market = [(f"T{no}", each, 10.0, EARLY) for no in range(500) for each in (THURSDAY, FRIDAY, MONDAY, TUESDAY)]
+    market = [
+        (f"T{no}", each, 10.0, EARLY) for no in range(500) for each in (THURSDAY, FRIDAY, MONDAY, TUESDAY)
+    ]
     feed(job, tmp_path / "in", [market], schemas.QUOTES, 2)
     before = Store(spark, str(tmp_path))
 

@@ -42,11 +42,15 @@ SPIKE = quote_rows("SPIKE", DAYS, [10.0, 50.0, *[10.0] * 8])
 
 
 def buckets_of(store: Store, *symbols: str) -> list[int]:
-    return sorted({store.spark.range(1).select(store.bucket_of(F.lit(symbol))).first()[0] for symbol in symbols})
+    return sorted(
+        {store.spark.range(1).select(store.bucket_of(F.lit(symbol))).first()[0] for symbol in symbols}
+    )
 
 
 def test_one_new_file_redoes_only_its_tickers_without_a_shuffle_of_the_stored_rows(spark, tmp_path):
-    folder, out_dir = write_market(tmp_path / "in", split=True, custom_calendar=CALENDAR), str(tmp_path / "out")
+    folder, out_dir = write_market(
+        tmp_path / "in", split=True, custom_calendar=CALENDAR
+    ), str(tmp_path / "out")
     early = STEADY + SPIKE + quote_rows("THIN", DAYS, [5.0] * 9)
     late = [("THIN", DAYS[9], 5.5, EVENING), ("T3", DAYS[4], 99.0, EVENING), ("T4", DAYS[4], 14.5, EVENING)]
     late += [("SPIKE", DAYS[5], 10.5, EVENING), ("T5", date(2021, 1, 4), 1.0, EVENING)]
@@ -59,7 +63,9 @@ def test_one_new_file_redoes_only_its_tickers_without_a_shuffle_of_the_stored_ro
         upkeep.roll_forward(spark, folder, out_dir)
 
     after = Store(spark, out_dir)
-    assert_warehouse_holds(after, write_market(tmp_path / "whole", eod_quotes=early + late, custom_calendar=CALENDAR))
+    assert_warehouse_holds(
+        after, write_market(tmp_path / "whole", eod_quotes=early + late, custom_calendar=CALENDAR)
+    )
     for snapshot in warehouse.SNAPSHOTS:
         assert rewritten_parts(before, after, snapshot) == buckets_of(after, "THIN", "T3", "T4")
     assert set(map(tuple, before.tables["quotes"])) < set(map(tuple, after.tables["quotes"]))
@@ -72,7 +78,9 @@ def test_one_new_file_redoes_only_its_tickers_without_a_shuffle_of_the_stored_ro
 
 
 def test_a_longer_period_moves_symbols_on_and_off_the_list(spark, tmp_path):
-    quotes = STEADY[:20] + quote_rows("STOPS", DAYS, [5.0] * 5) + quote_rows("STARTS", DAYS, [..., *[7.0] * 9])
+    quotes = STEADY[:20] + quote_rows("STOPS", DAYS, [5.0] * 5) + quote_rows(
+        "STARTS", DAYS, [..., *[7.0] * 9]
+    )
     bars = index_rows("IX", DAYS, [1.0] * 9 + [3.0])
     folder = write_market(tmp_path / "in", eod_quotes=quotes, eod_indices=bars, custom_calendar=CALENDAR)
 
@@ -96,7 +104,9 @@ def test_changed_indices_and_calendars_are_taken_in(spark, tmp_path):
     job = partial(upkeep.roll_forward, spark, folder, str(tmp_path / "out"))
     job()
 
-    pq.write_table(to_table(index_rows("NEW", DAYS, [2.0] * 10), schemas.INDICES), f"{folder}/eod_indices.parquet")
+    pq.write_table(
+        to_table(index_rows("NEW", DAYS, [2.0] * 10), schemas.INDICES), f"{folder}/eod_indices.parquet"
+    )
     job()
     assert_warehouse_holds(Store(spark, str(tmp_path / "out")), folder)
     with_holiday = calendar_rows(DAYS[0], DAYS[-1], (DAYS[3],))
@@ -106,8 +116,12 @@ def test_changed_indices_and_calendars_are_taken_in(spark, tmp_path):
 
 
 def test_a_stopped_nightly_run_takes_its_file_in_exactly_once(spark, tmp_path):
-    folder, out_dir = write_market(tmp_path / "in", split=True, custom_calendar=CALENDAR), str(tmp_path / "out")
-    early, late = STEADY[:10] + quote_rows("THIN", DAYS, [5.0] * 8), [("THIN", DAYS[8], 5.0, EVENING), *STEADY[10:20]]
+    folder, out_dir = write_market(
+        tmp_path / "in", split=True, custom_calendar=CALENDAR
+    ), str(tmp_path / "out")
+    early, late = STEADY[:10] + quote_rows("THIN", DAYS, [5.0] * 8), [
+        ("THIN", DAYS[8], 5.0, EVENING), *STEADY[10:20]
+    ]
     land(folder, "early", early)
     upkeep.roll_forward(spark, folder, out_dir)
     first_version = Store(spark, out_dir).version
@@ -135,7 +149,9 @@ def test_a_stopped_nightly_run_takes_its_file_in_exactly_once(spark, tmp_path):
 )
 def test_no_refresh_undoes_a_correction_or_a_hand_entry(spark, tmp_path, jobs):
     messages = [(1, "SPIKE", DAYS[1], 10.5, False, EVENING), (2, "T0", DAYS[1], 90.0, False, EVENING)]
-    tables = {"eod_quotes": STEADY[:30] + SPIKE, "quote_updates": messages, "prior_exclusions": [("T1", "Merged")]}
+    tables = {
+        "eod_quotes": STEADY[:30] + SPIKE, "quote_updates": messages, "prior_exclusions": [("T1", "Merged")]
+    }
     folder, out_dir = write_market(tmp_path / "in", custom_calendar=CALENDAR, **tables), str(tmp_path / "out")
     for job in jobs:
         job(spark, folder, out_dir)
@@ -151,24 +167,33 @@ def test_downloads_are_loaded_screened_and_quarantined_once(spark, tmp_path):
     delivered = index_rows("IX", DAYS, [1.0, 1.1])
     folder = write_market(tmp_path / "in", eod_quotes=STEADY, eod_indices=delivered, custom_calendar=CALENDAR)
     # The first file repeats a delivered day, and has a line that is corrupted on purpose.
-    files = {"IX": ["1/6/2015,9,9,9,9,9", "1/7/2015,1,1,1,1,1.65", "Error"], "JUMPY": ["1/5/2015,1,1,1,1,1", "1/6/2015,1,1,1,1,3"]}
+    files = {
+        "IX": ["1/6/2015,9,9,9,9,9", "1/7/2015,1,1,1,1,1.65", "Error"],
+        "JUMPY": ["1/5/2015,1,1,1,1,1", "1/6/2015,1,1,1,1,3"],
+    }
     (tmp_path / "files").mkdir()
     for symbol, lines in files.items():
-        (tmp_path / f"files/{symbol}.csv").write_text("\n".join(["Date,Open,High,Low,Close,Adj Close", *lines]))
+        (tmp_path / f"files/{symbol}.csv").write_text(
+            "\n".join(["Date,Open,High,Low,Close,Adj Close", *lines])
+        )
     (tmp_path / "manifest.csv").write_text("file,file_id,symbol\nIX.csv,1,IX\nJUMPY.csv,2,JUMPY\n")
     out_dir = str(tmp_path / "out")
     upkeep.roll_forward(spark, folder, out_dir)
     stores = [Store(spark, out_dir)]
 
     for _ in range(2):
-        account = upkeep.refresh_from_downloads(spark, folder, str(tmp_path), out_dir).orderBy("symbol").collect()
+        account = upkeep.refresh_from_downloads(
+            spark, folder, str(tmp_path), out_dir
+        ).orderBy("symbol").collect()
         stores.append(Store(spark, out_dir))
         assert list(map(tuple, account)) == [
             ("IX", 3, 1, None, 3, 2, pytest.approx(0.5)),
             ("JUMPY", 2, 2, "Return higher than 100%", 0, 0, None),
         ]
         quarantined = stores[-1].read("quarantined_lines", index_files.QUARANTINED_LINES).collect()
-        assert sorted((row.line_no, row.reason) for row in quarantined) == [(2, "duplicate"), (4, "malformed_record")]
+        assert sorted(
+            (row.line_no, row.reason) for row in quarantined
+        ) == [(2, "duplicate"), (4, "malformed_record")]
 
     assert rewritten_parts(*stores[:2], "prices") == buckets_of(stores[0], "IX", "JUMPY")
     assert rewritten_parts(*stores[1:], "prices") == []
@@ -183,7 +208,9 @@ def test_the_named_tables_match_their_sql_at_every_stage(spark, markets):
 
 
 def test_another_session_reads_the_current_rows_by_name(spark, tmp_path):
-    folder, out_dir = write_market(tmp_path / "in", split=True, custom_calendar=CALENDAR), str(tmp_path / "it's out")
+    folder, out_dir = write_market(
+        tmp_path / "in", split=True, custom_calendar=CALENDAR
+    ), str(tmp_path / "it's out")
     land(folder, "early", STEADY)
     upkeep.roll_forward(spark, folder, out_dir)
     warehouse.register_warehouse(spark, out_dir, "market")

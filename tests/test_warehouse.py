@@ -134,7 +134,11 @@ def test_a_stopped_build_restarts_without_lost_or_doubled_rows(spark, awkward, t
         stored = spark.read.parquet(latest_version(spark, f"{tmp_path}/{table}"))
         assert_same_rows(stored, run_sql(sql, awkward.folder))
     for name in warehouse.SNAPSHOTS:
-        for file in (file for _, folder in Store(spark, str(tmp_path)).tables[name] for file in (tmp_path / folder).glob("*.parquet")):
+        for file in (
+            file
+            for _, folder in Store(spark, str(tmp_path)).tables[name]
+            for file in (tmp_path / folder).glob("*.parquet")
+        ):
             keys = pq.read_table(file, columns=["symbol", "trade_date"])
             assert keys.equals(keys.sort_by([("symbol", "ascending"), ("trade_date", "ascending")]))
 
@@ -167,7 +171,9 @@ def test_a_lookup_opens_one_bucket(spark, awkward, tmp_path):
 
     rows = warehouse.read_symbol(store, "prices", "two\nlines")
     assert len({Path(file).parent for file in rows.inputFiles()}) == 1 < len(store.tables["prices"])
-    assert rows.count() == store.read("prices", warehouse.PRICES).where(F.col("symbol") == "two\nlines").count() > 0
+    assert rows.count() == store.read("prices", warehouse.PRICES).where(
+        F.col("symbol") == "two\nlines"
+    ).count() > 0
 
 
 def test_a_stopped_refresh_leaves_the_earlier_snapshot(spark, given, awkward, tmp_path):
@@ -226,7 +232,9 @@ def test_messages_and_quotes_may_be_split_over_runs_in_any_order(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(corrections.quote_price_update, "updated_quotes"), (corrections.quote_upsert, "current_prices")]
+    ("job", "table"), [
+        (corrections.quote_price_update, "updated_quotes"), (corrections.quote_upsert, "current_prices")
+    ]
 )
 def test_later_messages_and_files_rewrite_only_their_months(spark, tmp_path, job, table):
     march, april = date(2015, 3, 2), date(2015, 4, 1)
@@ -290,7 +298,9 @@ def test_two_days_with_many_prices_are_paired_in_many_tasks(spark, tmp_path):
 def test_a_quote_without_a_load_time_is_known_to_no_earlier_year(spark, tmp_path):
     calendar = calendar_rows(date(2015, 1, 1), date(2020, 12, 31))
     quotes = [("UNTIMED", day, 1.0, None) for day in DAYS]
-    folder = write_market(tmp_path, eod_quotes=quotes, eod_indices=index_rows("IX", DAYS, [1.0] * 5), custom_calendar=calendar)
+    folder = write_market(
+        tmp_path, eod_quotes=quotes, eod_indices=index_rows("IX", DAYS, [1.0] * 5), custom_calendar=calendar
+    )
 
     found = screen_review.survivorship_bias(spark, folder)
     assert {row.symbol for row in found.collect()} == {"IX"}
