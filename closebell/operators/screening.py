@@ -117,16 +117,17 @@ def find_incomplete(rows: DataFrame, symbol: str, calendar: DataFrame, study: St
     return apply_screens(totals, calendar, study)
 
 
-def pair_prices(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+def pair_prices(prices: DataFrame, calendar: DataFrame, bases: DataFrame | None = None) -> DataFrame:
     """Each of the stored prices beside each of its symbol's on the previous trading day, with ``ret``.
 
-    On a bucketed table this is a join within each bucket. But two days with k prices each form k * k pairs
-    from little input, which Spark would not split. So a symbol's month with very many prices takes another
-    way, a salted shuffle: each later price gets one salt, and each earlier price all of them.
+    The earlier prices come from ``bases`` if it is given. On bucketed tables this is a join within each
+    bucket. But two days with k prices each form k * k pairs from little input, which Spark would not split.
+    So a symbol's month with very many prices takes another way, a salted shuffle: each later price gets one
+    salt, and each earlier price all of them.
     """
     key, month = ["symbol", "prev_date"], F.trunc("prev_date", "month").alias("month")
     later = prices.join(F.broadcast(linked_days(calendar).drop("trading")), "trade_date").select("*", month)
-    earlier = prices.select(
+    earlier = (prices if bases is None else bases).select(
         "symbol", F.col("trade_date").alias("prev_date"), F.col("adj_close").alias("prev_adj_close")
     )
 

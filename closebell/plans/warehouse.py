@@ -37,8 +37,10 @@ PRICES = "symbol string, trade_date date, adj_close double"
 RETURNS = "symbol string, trade_date date, ret double"
 SNAPSHOTS = {"prices": PRICES, "returns": RETURNS}
 
-# A new warehouse gets a bucket for this many bytes of quote files, and at least one for each core.
-BYTES_PER_BUCKET = 64 << 20
+# A new warehouse gets a bucket for this many bytes of quote files, and at least one for each core. Beyond
+# the largest number the buckets grow instead, since each is a folder and a partition in the catalog.
+BYTES_PER_BUCKET = 128 << 20
+MAX_BUCKETS = 20_000
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class Warehouse(Store):
     def choose_buckets(self, n_bytes: int) -> None:
         """Fix the number of buckets, unless the folder has one already."""
         n_buckets = max(self.spark.sparkContext.defaultParallelism, math.ceil(n_bytes / BYTES_PER_BUCKET))
-        self.notes.setdefault("n_buckets", n_buckets)
+        self.notes.setdefault("n_buckets", min(n_buckets, MAX_BUCKETS))
 
     def gather_by_bucket(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into the buckets' layout. Spark splits a bucket that one symbol has made large."""
@@ -89,17 +91,22 @@ class Warehouse(Store):
         buckets = stored.select(self.bucket_of("symbol")).distinct().collect()
         return Selection(broadcast_if_small(stored), sorted(bucket for (bucket,) in buckets))
 
-    def apply_messages(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The counted rows that no stored message overrules, and the rows that the messages put in."""
+    def drop_overruled(self, rows: DataFrame) -> DataFrame:
+        """The rows without the delivered quotes, marked by ``is_quote``, that a message overrules."""
         if "messages" not in self.tables:
-            return rows, rows.limit(0)
-        keys = self.read("messages", "ticker string, trade_date date").toDF("symbol", "trade_date")
-        replacements = corrections.stored_winners(self, "messages").where(F.col("is_present"))
+            return rows
+        keys = broadcast_if_small(self.read("messages", "ticker string, trade_date date"))
+        keys = keys.select(F.col("ticker").alias("symbol"), "trade_date", F.lit(True).alias("is_quote"))
+        return rows.join(keys, keys.columns, "left_anti")
+
+    def corrected_rows(self) -> DataFrame:
+        """The counted rows that the stored messages put in."""
+        winners = corrections.stored_winners(self, "messages").where(F.col("is_present"))
         n_copies = F.lit(1).cast("long").alias("n_copies")
-        return (
-            rows.join(broadcast_if_small(keys), ["symbol", "trade_date"], "left_anti"),
-            replacements.select(F.col("ticker").alias("symbol"), "trade_date", "adj_close", n_copies),
-        )
+        return winners.select(F.col("ticker").alias("symbol"), "trade_date", "adj_close", n_copies)
+
+    def in_period(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("trade_date").between(self.study.start, self.study.end))
 
     def delivered_rows(self) -> DataFrame:
         """The period's counted rows, straight from the delivered files."""
@@ -110,10 +117,11 @@ class Warehouse(Store):
             downloaded = downloaded.join(indices, ["symbol", "trade_date"], "left_anti")
             indices = indices.unionByName(downloaded.select(indices.columns))
 
-        kept, put_in = self.apply_messages(screening.counted_rows(quotes, indices.limit(0), self.study))
-        in_period = F.col("trade_date").between(self.study.start, self.study.end)
-        bars = screening.counted_rows(quotes.limit(0), indices, self.study)
-        return kept.unionByName(put_in.where(in_period)).unionByName(bars)
+        rows = screening.counted_rows(quotes, indices, self.study)
+        if "messages" in self.tables:
+            rows = self.drop_overruled(rows.withColumn("is_quote", F.col("n_copies") > 0)).drop("is_quote")
+            rows = rows.unionByName(self.in_period(self.corrected_rows()))
+        return rows
 
     def list_symbols(self, findings: DataFrame, append: bool = False) -> DataFrame:
         """Start the list ``exclusions`` with a screen's findings or add them to it, and return them."""

@@ -90,16 +90,24 @@ class Store:
         """A symbol's partition, which is also its bucket in Spark. The note ``n_buckets`` must be set."""
         return F.pmod(F.hash(symbol), F.lit(self.notes["n_buckets"]))
 
-    def write_buckets(self, name: str, rows: DataFrame, replaced: Parts = None) -> None:
-        """Write rows by bucket, without a shuffle. Each task writes one file per bucket that it holds."""
+    def write_buckets(self, name: str, rows: DataFrame, replaced: Parts = None) -> list[str]:
+        """Write rows by bucket, without a shuffle, and return the new folders.
+
+        Each task writes one file for each bucket that it holds rows of.
+        """
         path = next_version(self.spark, f"{self.folder}/{name}")
         rows = rows.withColumn("part", self.bucket_of("symbol"))
         catalog.write_bucketed(rows, path, self.notes["n_buckets"])
-        self._record(name, self._parts_in(path), replaced)
+        written = self._parts_in(path)
+        self._record(name, written, replaced)
+        return list(written.values())
 
     def bucketed(self, name: str, schema: str, parts: Parts = None) -> AbstractContextManager[DataFrame]:
         """Open a bucketed table for work that needs no shuffle; see ``catalog.open_bucketed``."""
-        root, folders = f"{self.folder}/{name}", self.folders(name, parts)
+        return self.open_folders(name, schema, self.folders(name, parts))
+
+    def open_folders(self, name: str, schema: str, folders: list[str]) -> AbstractContextManager[DataFrame]:
+        root = f"{self.folder}/{name}"
         return catalog.open_bucketed(self.spark, schema, root, folders, self.notes["n_buckets"])
 
     def _parts_in(self, path: str) -> dict[int, str]:

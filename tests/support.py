@@ -154,12 +154,12 @@ def rewritten_parts(before: Store, after: Store, table: str) -> list[int]:
 
 @contextmanager
 def recorded_plans() -> Iterator[dict[str, str]]:
-    """The physical plan of the rows of each bucketed table that is written inside the block."""
+    """The physical plans of the rows that are written to each bucketed table inside the block."""
     plans, write = {}, Store.write_buckets
 
-    def record(store: Store, name: str, rows: DataFrame, *replaced: object) -> None:
-        plans[name] = plan_of(rows)
-        write(store, name, rows, *replaced)
+    def record(store: Store, name: str, rows: DataFrame, *replaced: object, **options: object) -> list[str]:
+        plans[name] = plans.get(name, "") + plan_of(rows)
+        return write(store, name, rows, *replaced, **options)
 
     with mock.patch.object(Store, "write_buckets", record):
         yield plans

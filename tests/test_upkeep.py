@@ -69,14 +69,40 @@ def test_one_new_file_redoes_only_its_tickers_without_a_shuffle_of_the_stored_ro
     for snapshot in warehouse.SNAPSHOTS:
         assert rewritten_parts(before, after, snapshot) == buckets_of(after, "THIN", "T3", "T4")
     assert set(map(tuple, before.tables["quotes"])) < set(map(tuple, after.tables["quotes"]))
-    assert "partitioning(" not in plans["returns"] and "adj_close#" not in "".join(
-        line for line in plans["prices"].splitlines() if "partitioning(" in line
-    )
+    assert "partitioning(" not in plans["prices"] + plans["returns"]
 
     upkeep.roll_forward(spark, folder, out_dir)
     assert Store(spark, out_dir).version == after.version
 
 
+def test_an_ordinary_night_appends_its_rows_and_rewrites_nothing(spark, tmp_path):
+    folder = write_market(tmp_path / "in", split=True, custom_calendar=CALENDAR)
+    job = partial(upkeep.roll_forward, spark, folder, str(tmp_path / "out"))
+    early = [row for row in STEADY if row[1] < DAYS[9]] + [("T2", DAYS[3], None, EVENING)]
+    # Every ticker's next day, a late second price, and repeats of a price and of a missing one.
+    late = [row for row in STEADY if row[1] == DAYS[9]] + [
+        ("T1", DAYS[4], 14.5, EVENING), early[0], early[-1]
+    ]
+    land(folder, "early", early)
+    job(Study(end=DAYS[8]))
+    before = Store(spark, str(tmp_path / "out"))
+
+    land(folder, "late", late)
+    job(Study(end=DAYS[9]))
+
+    after = Store(spark, str(tmp_path / "out"))
+    whole = write_market(tmp_path / "whole", eod_quotes=early + late, custom_calendar=CALENDAR)
+    assert_warehouse_holds(after, whole)
+    for snapshot, n_new_rows in (("prices", 31), ("returns", 32)):
+        old_folders, folders = set(before.folders(snapshot)), set(after.folders(snapshot))
+        assert old_folders < folders and spark.read.parquet(*folders - old_folders).count() == n_new_rows
+
+    job(Study(end=DAYS[9]), rebuild=True)
+    rebuilt = Store(spark, str(tmp_path / "out"))
+    assert_warehouse_holds(rebuilt, whole)
+    assert len(rebuilt.folders("quotes")) == len(before.folders("quotes"))
+
+
 def test_a_longer_period_moves_symbols_on_and_off_the_list(spark, tmp_path):
     quotes = STEADY[:20] + quote_rows("STOPS", DAYS, [5.0] * 5) + quote_rows(
         "STARTS", DAYS, [..., *[7.0] * 9]
