@@ -4,8 +4,6 @@ Throughout the library an undefined value is null, never NaN, infinity or an err
 """
 
 import math
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +13,7 @@ from closebell.study import Study
 # Compounding leaves residues of about 1e-16 where the exact result is zero.
 NOISE = 1e-10
 
-# The units of the parts into which ``exact_sum`` cuts a number, 28 bits apart.
+# The units of the parts into which ``exact_mean`` cuts a number, 28 bits apart.
 PART_UNITS = [2.0**14, 2.0**-14, 2.0**-42]
 
 
@@ -29,20 +27,27 @@ def without_noise(value: Column) -> Column:
     return F.when(F.abs(value) < NOISE, 0.0).otherwise(value)
 
 
-def exact_sum(value: Column) -> Column:
-    """Aggregate: a sum that is the same to the last bit however its rows are ordered and partitioned.
+def round_to(value: Column, unit: float) -> Column:
+    """The nearest multiple of a power of two. A value too large to divide safely is one already."""
+    return F.when(F.abs(value) < 2**53 * unit, F.rint(value / unit) * unit).otherwise(value)
+
+
+def exact_mean(value: Column) -> Column:
+    """Aggregate: a mean that is the same to the last bit however its rows are ordered and partitioned.
 
     Each value is cut, without any rounding, into whole multiples of a few fixed units. Sums of such parts
     have bits to spare, so they are exact and Spark may add them up in any order, on the map side too. That
-    holds for up to 60 million values of a size between 1e-5 and 1e12. Beyond those bounds the sum is as
+    holds for up to 60 million values of a size between 1e-5 and 1e12. Beyond those bounds the mean is as
     accurate as an ordinary one.
     """
-    rounded = [
-        F.when(F.abs(value) < 2**53 * unit, F.rint(value / unit) * unit).otherwise(value)
-        for unit in PART_UNITS
-    ]
+    rounded = [round_to(value, unit) for unit in PART_UNITS]
     parts = [finer - coarser for coarser, finer in zip([F.lit(0.0), *rounded], [*rounded, value])]
-    return reduce(add, [F.sum(part) for part in reversed(parts)])
+    highest, high, low, lowest = map(F.sum, parts)
+
+    # The high parts are divided with a remainder, so the total is not rounded before the mean is.
+    n_values = F.nullif(F.count(value), F.lit(0))
+    coarse = round_to((highest + high) / n_values, PART_UNITS[1])
+    return coarse + ((highest + high - coarse * n_values) + (low + lowest)) / n_values
 
 
 def compound_rate(ret: Column, periods: int) -> Column:

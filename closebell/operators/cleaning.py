@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.measures import exact_sum, finite
+from closebell.functions.measures import exact_mean, finite
 from closebell.sources import schemas
 from closebell.sources.calendars import number_days, trading_days
 from closebell.sources.folders import (
@@ -69,7 +69,7 @@ def average_by_day(rows: DataFrame, required_rows: int) -> DataFrame:
         .agg(
             n_rows.alias("n_rows"),
             (n_rows - F.count(price)).alias("n_missing"),
-            F.when(F.count(price) == n_rows, exact_sum(price) / n_rows).alias("price"),
+            F.when(F.count(price) == n_rows, exact_mean(price)).alias("price"),
         )
         .withColumns(
             {

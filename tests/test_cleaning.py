@@ -1,9 +1,9 @@
 """The analyst's cleaning job, and the profiles of the raw prices."""
 
-import math
 import re
 from dataclasses import replace
 from datetime import date
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebell import Study
-from closebell.functions.measures import exact_sum
+from closebell.functions.measures import exact_mean
 from closebell.operators import cleaning, cleaning_sql, profiling, profiling_sql, repairs, repairs_sql
 from closebell.sources import schemas
 from closebell.sources.folders import latest_version
@@ -225,18 +225,22 @@ def test_a_study_rejects_impossible_settings():
     assert Study(min_complete=0.07).required_rows(100) == 7
 
 
-def test_a_sum_of_many_prices_is_exact_in_any_order(spark):
-    prices = np.exp(np.random.default_rng(1).uniform(-11, 27, 20_000)) * ([1, -1] * 10_000)
-    rows = spark.createDataFrame(pa.table({"price": prices}))
+def test_a_mean_of_many_prices_is_exact_in_any_order(spark):
+    random = np.random.default_rng(1)
+    days = [np.exp(random.uniform(-11, 27, 20_000)) * ([1, -1] * 10_000)]
+    days += [random.uniform(1, 900, 2 + day % 7).round(2) for day in range(300)]
+    days += [[price] for price in (1e-300, 0.1 + 0.2, -123456.789, 1.7e308, 0.0)]
+    numbers = np.repeat(np.arange(len(days)), list(map(len, days)))
+    rows = spark.createDataFrame(pa.table({"day": numbers, "price": np.concatenate(days)}))
 
-    sums = {rows.repartition(n).agg(exact_sum(F.col("price"))).first()[0] for n in (1, 3, 16)}
-    (total,) = sums
-    assert total == pytest.approx(math.fsum(prices), rel=4e-16)
-    singles = [1e-300, 0.1 + 0.2, -123456.789, 1.7e308, 0.0]
-    alone = spark.createDataFrame(
-        pa.table({"price": singles})
-    ).groupBy("price").agg(exact_sum(F.col("price")))
-    assert all(price == total for price, total in alone.collect())
+    first, *others = (
+        [mean for _, mean in sorted(rows.repartition(n).groupBy("day").agg(exact_mean(rows.price)).collect())]
+        for n in (1, 3, 16)
+    )
+
+    expected = [float(sum(map(Fraction, prices)) / len(prices)) for prices in days]
+    assert others == [first, first] and first[1:] == expected[1:]
+    assert first[0] == pytest.approx(expected[0], rel=4e-16)
 
 
 def test_conflicting_prices_are_added_up_before_the_shuffle_by_symbol(spark, given):
