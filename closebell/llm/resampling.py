@@ -12,8 +12,8 @@ exact buckets, so the size of the head changes the cost and never the result.
 import math
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,8 @@ MIN_HEAD_REPEATS = 4
 MAX_HEAD_BYTES = 64
 
 
-@dataclass(frozen=True)
-class Head:
-    """Frequent words and pairs with their CRC states. A pair is the places of its two words, as one number."""
+class Head(NamedTuple):
+    """Frequent words and pairs with their CRC states. A pair is its two words' places, as one number."""
 
     words: pa.Array
     word_states: np.ndarray
@@ -104,7 +103,9 @@ def hash_runs(words: Words, head: Head, max_words: int) -> Iterator[tuple[np.nda
             in_tail = head.pairs[found] != pairs
             states[~in_tail] = head.pair_states[found[~in_tail]]
         rests = vocabulary.take(endings[in_tail]).to_pylist()
-        states[in_tail] = [zlib.crc32(b" " + rest, state) for rest, state in zip(rests, states[in_tail].tolist())]
+        states[in_tail] = [
+            zlib.crc32(b" " + rest, state) for rest, state in zip(rests, states[in_tail].tolist())
+        ]
         yield words.text_of[lasts], states[run_of]
 
 
@@ -114,7 +115,8 @@ def bucket_totals(texts: DataFrame, head: Broadcast, max_words: int, n_buckets:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(n_buckets, np.int64)
         for some_texts in (piece for batch in batches for piece in in_slices(batch)):
-            for _, states in hash_runs(split_words(some_texts["text"], NOT_ALPHANUMERIC), head.value, max_words):
+            words = split_words(some_texts["text"], NOT_ALPHANUMERIC)
+            for _, states in hash_runs(words, Head(*head.value), max_words):
                 totals += np.bincount(states % n_buckets, minlength=n_buckets)
         yield pa.record_batch({"bucket": np.arange(n_buckets), "n": totals}).filter(totals > 0)
 
@@ -163,14 +165,15 @@ def score_importance(
     columns are ignored. An empty target is uniform, and an empty corpus gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    head = docs.sparkSession.sparkContext.broadcast(find_head(docs, head_size, with_pairs=max_words > 1))
+    # As a plain tuple, the head can be read by workers that get this package only inside their tasks.
+    head = docs.sparkSession.sparkContext.broadcast(tuple(find_head(docs, head_size, max_words > 1)))
     gains = bucket_gains(*(bucket_totals(texts, head, max_words, n_buckets) for texts in (docs, target)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some_docs in (piece for batch in batches for piece in in_slices(batch)):
             words = split_words(some_docs["text"], NOT_ALPHANUMERIC)
             n_features, sums = np.zeros((2, len(some_docs)), np.int64)
-            for text_of, states in hash_runs(words, head.value, max_words):
+            for text_of, states in hash_runs(words, Head(*head.value), max_words):
                 n_features += np.bincount(text_of, minlength=len(sums))
                 sums += np.bincount(text_of, gains[states % n_buckets], len(sums)).astype(np.int64)
             measures = {
@@ -178,7 +181,9 @@ def score_importance(
                 "n_features": n_features,
                 "weight": sums // np.maximum(n_features, 1),
             }
-            yield pa.record_batch({"doc_id": some_docs["doc_id"], "text_hash": some_docs["text_hash"], **measures})
+            yield pa.record_batch(
+                {"doc_id": some_docs["doc_id"], "text_hash": some_docs["text_hash"], **measures}
+            )
 
     weighed = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         weigh, "doc_id long, text_hash long, is_long boolean, n_features long, weight long"
