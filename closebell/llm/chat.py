@@ -40,7 +40,8 @@ def lay_out_turns(conversations: DataFrame, token_count: Column | None) -> DataF
     role, text = F.coalesce("role", F.lit("")), escape(F.coalesce("text", F.lit("")))
     section = F.coalesce(F.floor(F.col("turn") / TURNS_PER_SECTION), F.lit(2**63 - 1)).alias("section")
     if token_count is None:
-        n_tokens = (F.octet_length(escape(role)) + F.octet_length(text) + len(BEGIN + SEPARATOR + END)).cast("long")
+        n_bytes = F.octet_length(escape(role)) + F.octet_length(text)
+        n_tokens = n_bytes.cast("long") + len(BEGIN + SEPARATOR + END)
     else:
         n_tokens = F.greatest(token_count.cast("long"), F.lit(0)) + TOKENS_PER_FRAME
     # A struct equals itself even when a field is null, so the null conversation joins like the others.

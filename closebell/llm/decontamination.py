@@ -144,8 +144,10 @@ def find_benchmark_passages(
     is_small = n_rows <= MAX_BROADCAST_ROWS
     index = F.broadcast(item_shingles) if is_small else item_shingles
 
-    placed = [place_shingles(docs, F.struct("doc_id", text_hash), length) for length in lengths or [shingle_words]]
-    hits = reduce(lambda some, more: some.union(more), placed).join(index, "shingle", "left_semi").distinct().checkpoint()
+    key = F.struct("doc_id", text_hash)
+    placed = [place_shingles(docs, key, length) for length in lengths or [shingle_words]]
+    all_lengths = reduce(lambda some, more: some.union(more), placed)
+    hits = all_lengths.join(index, "shingle", "left_semi").distinct().checkpoint()
     probes = choose_probes(hits, item_shingles, min_similarity)
     if is_small:
         probes = F.broadcast(probes)

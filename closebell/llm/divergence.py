@@ -55,7 +55,8 @@ def count_cells(docs: pa.RecordBatch) -> pa.Table:
 def add_up(cells: list[pa.Table]) -> pa.Table:
     """One cell for each language, term and source."""
     key = ["lang", "term", "source"]
-    sums = pa.concat_tables(cells).group_by(key, use_threads=False).aggregate([("n_docs", "sum"), ("n", "sum")])
+    by_key = pa.concat_tables(cells).group_by(key, use_threads=False)
+    sums = by_key.aggregate([("n_docs", "sum"), ("n", "sum")])
     return sums.select([*key, "n_docs_sum", "n_sum"]).rename_columns(CELLS.names)
 
 
@@ -161,9 +162,8 @@ def audit_sources(
     source without terms is still compared, and without kept terms all distances are 0. Other columns are
     ignored, and an empty table gives an empty result. The last two parameters only bound memory.
     """
-    docs = docs.select("lang", "source", "text").select(
-        *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")]
-    )
+    names = ["lang", "source", "text"]
+    docs = docs.select([F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in names])
     stripes = scratch_table(count_stripes(docs, min_documents, cells_per_spill), "term-stripes")
 
     cells = stripes.select("lang", F.inline(F.arrays_zip("sources", "counts"))).toDF("lang", "source", "n")

@@ -125,10 +125,10 @@ def find_prefixes(docs: DataFrame, shingle_words: int, threshold: Fraction, chun
 
         n_unique, prefixes = [], []
         for own, own_levels in zip(sets, np.split(levels, np.cumsum(sizes))):
-            length = len(own) + 1 + threshold.numerator * len(own) // -threshold.denominator
+            length = len(own) - math.ceil(threshold * len(own)) + 1
             n_unique.append(len(own) - np.count_nonzero(own_levels))
-            rarest = np.argsort(own_levels, kind="stable")[n_unique[-1] : length] if n_unique[-1] < length else []
-            prefixes.append(own[rarest].view(np.int64))
+            rarest_first = np.argsort(own_levels, kind="stable") if n_unique[-1] < length else []
+            prefixes.append(own[rarest_first[n_unique[-1] : length]].view(np.int64))
         return pa.table(
             {
                 "doc_id": chunk["doc_id"],
@@ -139,7 +139,8 @@ def find_prefixes(docs: DataFrame, shingle_words: int, threshold: Fraction, chun
             }
         )
 
-    chunks = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(n_chunks))).repartition(n_chunks, "chunk")
+    chunks = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(n_chunks)))
+    chunks = chunks.repartition(n_chunks, "chunk")
     answers = (
         chunks.groupBy("chunk")
         .applyInArrow(count_in_chunk, "chunk long, range long, keys array<int>, counts array<tinyint>")
@@ -257,8 +258,8 @@ def pair_units(postings: DataFrame, threshold: Fraction) -> DataFrame:
         "contested-shingles",
     )
     posting = F.struct("group", "component", "block", "size", "position")
-    contested = postings.join(broadcast_if_small(lists), "shingle").select(
-        "shingle", "n_salts", (F.col("component") == F.col("settled")).alias("is_settled"), posting.alias("one")
+    contested = postings.join(broadcast_if_small(lists), "shingle").withColumns(
+        {"is_settled": F.col("component") == F.col("settled"), "one": posting}
     )
     one, other = F.col("one"), F.col("other")
     indexed = (
@@ -267,7 +268,9 @@ def pair_units(postings: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
         .select("shingle", F.col("meets").alias("is_settled"), "salt", one)
     )
-    probing = contested.select("shingle", is_settled, F.pmod(F.xxhash64(one), "n_salts").alias("salt"), one.alias("other"))
+    probing = contested.select(
+        "shingle", is_settled, F.pmod(F.xxhash64(one), "n_salts").alias("salt"), one.alias("other")
+    )
 
     # The rows multiply after this shuffle, so Spark should not merge its partitions for being small.
     key = ["shingle", "is_settled", "salt"]
@@ -314,12 +317,12 @@ def join_similar(
 
     # Equal sets are reduced to their first document, and equal prefixes of equal size to their first set.
     shared, shape = prefixes.where(F.size("prefix") > 0), F.xxhash64("size", "n_unique", "prefix")
-    sets = scratch_table(
-        shared.groupBy("digest", shape.alias("shape")).agg(F.min("doc_id").alias("set_id"), F.max("size").alias("size")),
-        "distinct-sets",
-    )
+    sets = shared.groupBy("digest", "size", shape.alias("shape")).agg(F.min("doc_id").alias("set_id"))
+    sets = scratch_table(sets, "distinct-sets")
     members = prefixes.join(broadcast_if_small(sets.select("digest", "set_id")), "digest", "left").select(
-        "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("set_id", "doc_id").alias("set_id")
+        "doc_id",
+        F.col("size").cast("long").alias("n_shingles"),
+        F.coalesce("set_id", "doc_id").alias("set_id"),
     )
     charge = F.sum(F.greatest("size", F.lit(MIN_CHARGE))).alias("group_charge")
     groups = scratch_table(sets.groupBy("shape").agg(F.min("set_id").alias("first_set"), charge), "groups")
@@ -327,14 +330,16 @@ def join_similar(
         shared.select(shape.alias("group"), F.col("doc_id").alias("first_set"), "size", "n_unique", "prefix")
         .join(broadcast_if_small(groups.withColumnRenamed("shape", "group")), ["group", "first_set"])
         .select("*", F.posexplode("prefix").alias("place", "shingle"))
-        .select("shingle", "group", "group_charge", "size", (F.col("n_unique") + F.col("place")).alias("position"))
+        .withColumn("position", F.col("n_unique") + F.col("place"))
+        .select("shingle", "group", "group_charge", "size", "position")
     )
     grouped = sets.select(F.col("set_id").alias("doc_id"), F.col("shape").alias("group"))
     blocks = scratch_table(pack_into_blocks(grouped, postings, ratio, block_size), "blocks")
 
     # The first pass takes each block with the first sets of its guests, which tie the blocks of a crowd.
     firsts = groups.select(F.col("shape").alias("guest"), F.col("first_set").alias("doc_id"))
-    guests = blocks.select("block", F.explode("guests").alias("guest")).join(broadcast_if_small(firsts), "guest")
+    guests = blocks.select("block", F.explode("guests").alias("guest"))
+    guests = guests.join(broadcast_if_small(firsts), "guest")
     tiles = (
         blocks.unionByName(guests, allowMissingColumns=True)
         .groupBy(F.col("block").alias("tile"))
@@ -348,7 +353,8 @@ def join_similar(
     # The second pass pairs the groups, expands them, and verifies the tiles of two blocks that hold a pair.
     unit = ["group", "component", "block"]
     component = F.col("doc_id") if all_links else F.coalesce("root", "doc_id")
-    placed = scratch_table(blocks.join(components, "doc_id", "left").withColumn("component", component), "units")
+    placed = blocks.join(components, "doc_id", "left").withColumn("component", component)
+    placed = scratch_table(placed, "units")
     paired = pair_units(placed.select(unit).distinct().join(postings, "group"), ratio)
     tile = F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block"))
     tiles = placed.join(paired, unit).select(tile.alias("tile"), "doc_id")
@@ -357,13 +363,15 @@ def join_similar(
     # Rows that share an id can have several sets, which the id then connects.
     copies = members.where(F.col("set_id") < F.col("doc_id")).select("doc_id", F.col("set_id").alias("root"))
     edges = components.unionByName(further.drop("jaccard")).unionByName(copies)
-    return SimilarityJoin(members, links.unionByName(further).distinct(), connect(edges.distinct().checkpoint(), "doc_id"))
+    components = connect(edges.distinct().checkpoint(), "doc_id")
+    return SimilarityJoin(members, links.unionByName(further).distinct(), components)
 
 
 def count_links(join: SimilarityJoin) -> DataFrame:
-    """Each member's doc_id with ``n_links``, the number of others that it is similar to. Needs ``all_links``."""
+    """Each member's doc_id and ``n_links``, the number of others similar to it. Needs ``all_links``."""
     sizes = scratch_table(join.members.groupBy("set_id").agg(F.count("*").alias("n_members")), "set-sizes")
-    ends = join.links.select("doc_id", "root").union(join.links.select("root", "doc_id")).toDF("own", "set_id")
+    links = join.links.select("doc_id", "root")
+    ends = links.union(links.select("root", "doc_id")).toDF("own", "set_id")
     totals = (
         ends.join(sizes, "set_id")
         .select(F.col("own").alias("set_id"), "n_members")

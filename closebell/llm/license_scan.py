@@ -135,7 +135,8 @@ def find_notices(
     wordings = spark.createDataFrame(numbered, "notice_no int, label string, wording string")
     notice_shingles = (
         with_shingles(wordings.withColumn("words", words_of("wording")))
-        .select("notice_no", "label", F.floor(F.size("words") * 1.25 + 1).cast("int").alias("stride"), "shingle")
+        .withColumn("stride", F.floor(F.size("words") * 1.25 + 1).cast("int"))
+        .select("notice_no", "label", "stride", "shingle")
         .distinct()
     )
     vocabulary = notice_shingles.select("shingle").distinct()
@@ -168,7 +169,8 @@ def find_notices(
         .join(F.broadcast(prefixes), "shingle")
         .withColumn("block_start", F.explode(F.array(own_start - stride, own_start)))
         .where(block_start >= 0)
-        .select("key", "notice_no", "block_start", F.slice("words", block_start + 1, 2 * stride).alias("words"))
+        .withColumn("words", F.slice("words", block_start + 1, 2 * stride))
+        .select("key", "notice_no", "block_start", "words")
     )
     blocks = (
         with_shingles(candidates)

@@ -132,11 +132,11 @@ def plan_mix(
     # A struct equals itself even when its field is null, so the null source joins like the others.
     source_key = F.struct("source").alias("source_key")
     n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    first, n_rows = F.col("first"), F.col("n_rows")
+    first, n_rows, one = F.col("first"), F.col("n_rows"), F.lit(1).cast("long")
     sizes = (
         docs.groupBy(source_key, "doc_id", F.xxhash64("text").alias("text_hash"))
         .agg(F.max(n_words).cast("long").alias("size"), F.count("*").alias("n_rows"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), n_rows, F.lit(REPEATS_PER_RUN).cast("long"))))
+        .withColumn("first", F.explode(F.sequence(one, n_rows, one * REPEATS_PER_RUN)))
         .withColumn("repeat_no", F.explode(F.sequence(first, F.least(first + REPEATS_PER_RUN - 1, n_rows))))
         .select("source_key", F.struct("doc_id", "text_hash", "repeat_no").alias("row"), "size")
         .checkpoint()
@@ -200,9 +200,10 @@ def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     repeated = plan.where(F.col("repeat_no") == 2).select("key")
     if not repeated.isEmpty():
         # A number for each row as it is stored breaks the last ties, so that equal rows spread over tasks.
-        repeats = rows.join(repeated, "key", "left_semi").withColumn("stored_no", F.monotonically_increasing_id())
+        repeats = rows.join(repeated, "key", "left_semi")
+        repeats = scratch_table(repeats.withColumn("stored_no", F.monotonically_increasing_id()), "repeats")
         order = ["key", F.xxhash64(F.to_json("row")), "stored_no"]
-        numbered = add_first_position(number_rows(scratch_table(repeats, "repeated-rows"), order), ["key"])
+        numbered = add_first_position(number_rows(repeats, order), ["key"])
         numbered = numbered.select("key", "row", F.col("position") - F.col("first_position") + 1)
         rows = rows.join(repeated, "key", "left_anti").union(numbered)
     return (

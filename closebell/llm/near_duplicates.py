@@ -327,7 +327,8 @@ def drop_duplicates(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
 
     repeated = broadcast_if_small(repeated)
     row_no = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text", F.to_json("row")))
-    firsts = kept.join(repeated, "doc_id", "left_semi").withColumn("row_no", row_no).where(F.col("row_no") == 1)
+    numbered = kept.join(repeated, "doc_id", "left_semi").withColumn("row_no", row_no)
+    firsts = numbered.where(F.col("row_no") == 1)
     return kept.join(repeated, "doc_id", "left_anti").select("row.*").union(firsts.select("row.*"))
 
 

@@ -81,7 +81,8 @@ def build_index(embeddings: DataFrame, n_pivots: int = 2_048, prefix_length: int
     if n_pivots > np.iinfo(np.int16).max:
         raise ValueError("pivots are numbered in 16 bits")
     vectors = usable_vectors(embeddings)
-    n_vectors, shortest, longest = vectors.agg(F.count("*"), F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    length = F.size("vector")
+    n_vectors, shortest, longest = vectors.agg(F.count("*"), F.min(length), F.max(length)).first()
     if shortest != longest:
         raise ValueError(f"vectors of lengths {shortest} and {longest} cannot share an index")
     if not n_vectors:

@@ -128,7 +128,8 @@ def find_secrets(docs: DataFrame, model: DataFrame, min_log_ratio: float = 12.0)
     under several kinds. ``text_hash`` is the text's xxhash64, which tells rows with one id apart.
 
     Null and empty texts hold no secrets. Repeated rows count once, and null is an id like any other.
-    Other columns are ignored, and an empty table gives an empty result.
+    Whole texts of any length are scanned. Other columns are ignored, and an empty table gives an empty
+    result.
     """
 
     # Spark gives no offsets for matches. They follow from the lengths of the matches and their gaps.

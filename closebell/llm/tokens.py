@@ -151,7 +151,8 @@ def count_tokens(
     more of those than that number. Only the rare ones are shuffled.
 
     There is one row per input row, whether ids are null or repeated or not. A null text is empty
-    and has no tokens. Other columns are ignored, and an empty table gives an empty result.
+    and has no tokens, and a very long one is counted whole. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
@@ -218,7 +219,8 @@ def deal_into_shards(docs: DataFrame, bytes_per_shard: int) -> DataFrame:
     key = F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", F.xxhash64("text").alias("text_hash"))
     docs, n_bytes = docs.withColumn("key", key), F.col("n_bytes")
     sizes = docs.groupBy("key").agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1).alias("n_bytes"))
-    ranges = scratch_table(sizes.repartitionByRange("key").withColumn("range_no", F.spark_partition_id()), "text-sizes")
+    ranges = sizes.repartitionByRange("key").withColumn("range_no", F.spark_partition_id())
+    ranges = scratch_table(ranges, "text-sizes")
 
     # A small corpus gets smaller shards, so that all cores have one.
     total = ranges.agg(F.zeroifnull(F.sum(n_bytes))).first()[0]
@@ -227,15 +229,22 @@ def deal_into_shards(docs: DataFrame, bytes_per_shard: int) -> DataFrame:
         "range_no", (F.sum(n_bytes).over(Window.orderBy("range_no")) - n_bytes).alias("before")
     )
     start = F.col("before") + F.sum(n_bytes).over(Window.partitionBy("range_no").orderBy("key")) - n_bytes
-    firsts = ranges.join(F.broadcast(earlier_ranges), "range_no").withColumn("shard", F.floor(start / bytes_per_shard))
-    firsts = scratch_table(firsts.groupBy("shard").agg(F.min("key").alias("first")), "shard-cuts")
+    firsts = scratch_table(
+        ranges.join(F.broadcast(earlier_ranges), "range_no")
+        .withColumn("shard", F.floor(start / bytes_per_shard))
+        .groupBy("shard")
+        .agg(F.min("key").alias("first")),
+        "shard-cuts",
+    )
 
     n_shards, shard = max(firsts.count(), 1), F.col("shard")
-    docs = docs.withColumns({"cuts": firsts.agg(F.sort_array(F.collect_list("first"))).scalar(), "shard": F.lit(0)})
+    cuts = firsts.agg(F.sort_array(F.collect_list("first"))).scalar()
+    docs = docs.withColumns({"cuts": cuts, "shard": F.lit(0)})
     for step in (1 << bit for bit in reversed(range(n_shards.bit_length()))):
         is_past = F.get("cuts", shard + step) <= F.col("key")
         docs = docs.withColumn("shard", F.when(is_past, shard + step).otherwise(shard))
-    return docs.drop("cuts").repartitionById(n_shards, "shard").sortWithinPartitions("key").select("doc_id", "text")
+    shards = docs.drop("cuts").repartitionById(n_shards, "shard")
+    return shards.sortWithinPartitions("key").select("doc_id", "text")
 
 
 def write_token_shards(

@@ -10,7 +10,9 @@ import pyarrow.compute as pc
 BYTES_PER_SLICE = 2 << 20
 
 # A character of a script that is written without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
-UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+UNSPACED = (
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
 
 # The ASCII characters that separate words, under three definitions of a word.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -52,7 +54,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes) -> Words:
 
 
 def in_slices(rows: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Table]:
-    """The rows in runs of about ``BYTES_PER_SLICE`` of ``text``, which bounds the memory of the work on one."""
+    """The rows in runs of about ``BYTES_PER_SLICE`` of ``text``, which bounds the memory that one takes."""
     ends = np.cumsum(pc.binary_length(rows["text"]).fill_null(0).to_numpy(), dtype=np.int64)
     firsts = np.flatnonzero(np.diff(ends // BYTES_PER_SLICE, prepend=-1))
     for first, end in zip(firsts, [*firsts[1:], len(rows)]):

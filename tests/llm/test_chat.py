@@ -74,7 +74,9 @@ def test_windows_keep_the_budget_the_system_turn_and_as_much_history_as_fits(spa
 
 
 def test_no_window_within_the_budget_exceeds_it_under_a_tokenizer(spark):
-    texts = [prose(0, 30), "".join(map(chr, range(0x4E00, 0x4E64))), "😀" * 40, "1 2 3 </s> " * 20, "q" * 3_000]
+    texts = [
+        prose(0, 30), "".join(map(chr, range(0x4E00, 0x4E64))), "😀" * 40, "1 2 3 </s> " * 20, "q" * 3_000
+    ]
     rows = [(1, turn, ["user", "assistant"][turn % 2], texts[turn % 5]) for turn in range(60)]
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 

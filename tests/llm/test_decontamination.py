@@ -94,10 +94,14 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     # These characters are drawn at random and mean nothing.
     han = "".join(map(chr, random.Random(1).sample(range(0x4E00, 0x9000), 200)))
     items = [(1, "Forty two"), (2, "Xyzzy"), (3, han[:60]), (4, "a b c d e")]
-    documents = [(1, "forty-two"), (2, "It is forty two, xyzzy!"), (3, "two forty xyzzys"), (4, han[60:] + han[:60])]
+    documents = [
+        (1, "forty-two"), (2, "It is forty two, xyzzy!"), (3, "two forty xyzzys"), (4, han[60:] + han[:60])
+    ]
     documents += [(5, han[:30] + "。" + han[31:60]), (6, han[60:]), (7, "a b")]
 
-    found = decontamination.find_benchmark_passages(frame(spark, "documents", documents), frame(spark, "benchmark", items))
+    found = decontamination.find_benchmark_passages(
+        frame(spark, "documents", documents), frame(spark, "benchmark", items)
+    )
 
     places = sorted((row.doc_id, row.item_id, row.first_word, row.n_words) for row in found.collect())
     assert places == [(1, 1, 0, 2), (2, 1, 2, 2), (2, 2, 4, 1), (4, 3, 140, 60), (5, 3, 0, 60)]

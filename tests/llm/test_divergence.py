@@ -31,11 +31,17 @@ def audit_directly(rows: list[tuple], min_documents: int, n_terms: int) -> list[
         overall = shares(sum(sources.values(), Counter()))
         by_source = {source: shares(own) for source, own in sources.items()}
         for source, p in by_source.items():
-            pairs = {other: sum(abs(p[t] - q[t]) for t in kept) for other, q in by_source.items() if other != source}
+            pairs = {
+                other: sum(abs(p[t] - q[t]) for t in kept)
+                for other, q in by_source.items()
+                if other != source
+            }
             terms = {t: p[t] - overall[t] for t in kept if sources[source][t] and p[t] > overall[t]}
             for part, values, limit in (("pair", pairs, None), ("term", terms, n_terms)):
                 ranked = sorted(values, key=lambda item: (-values[item], item.encode()))[:limit]
-                found += [(lang, source, part, item, values[item], rank) for rank, item in enumerate(ranked, 1)]
+                found += [
+                    (lang, source, part, item, values[item], rank) for rank, item in enumerate(ranked, 1)
+                ]
     return sorted(found)
 
 
@@ -43,10 +49,17 @@ def corpus() -> list[tuple]:
     draw = random.Random(3)
     vocabulary = [*words(1, 150), "ÉTÉ", "été", "Été", "x9y", "a_b", "😀", "￮", "no break"]
     rows = [
-        (no, " ".join(draw.choices(vocabulary[no % 5 * 9 :], k=40)).title(), f"s{no % 5}", ["en", "fr"][no % 3 > 0])
+        (
+            no,
+            " ".join(draw.choices(vocabulary[no % 5 * 9 :], k=40)).title(),
+            f"s{no % 5}",
+            ["en", "fr"][no % 3 > 0],
+        )
         for no in range(240)
     ]
-    odd = [(None, None, None, None), (1, "", "silent", "en"), (2, "12 -- 34", None, "fr"), (3, "few", "a", "xx")]
+    odd = [
+        (None, None, None, None), (1, "", "silent", "en"), (2, "12 -- 34", None, "fr"), (3, "few", "a", "xx")
+    ]
     odd += [(4, "few more", "b", "xx"), (5, " ".join(vocabulary * 3000), "long", "en"), (6, "ÉTÉ", "", "fr")]
     return rows + rows[:7] + odd
 
@@ -63,7 +76,9 @@ def test_spills_shards_and_partitions_change_nothing(spark):
     previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     try:
-        found = divergence.audit_sources(docs, 2, n_terms=3, cells_per_spill=100, cells_per_shard=200).collect()
+        found = divergence.audit_sources(
+            docs, 2, n_terms=3, cells_per_spill=100, cells_per_shard=200
+        ).collect()
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
 

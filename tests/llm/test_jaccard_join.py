@@ -72,16 +72,22 @@ def test_tiny_blocks_chunks_and_salts_lose_no_connection(spark, monkeypatch, siz
     join = jaccard_join.join_similar(docs, size, float(threshold), block_size=1_200, chunk_bytes=9_000)
 
     roots = dict(join.components.collect())
-    found = [(row.doc_id, row.n_shingles, roots.get(row.doc_id, row.doc_id)) for row in join.members.collect()]
+    found = [
+        (row.doc_id, row.n_shingles, roots.get(row.doc_id, row.doc_id)) for row in join.members.collect()
+    ]
     assert sorted(found) == components_directly(corpus(), size, threshold)
 
 
 def test_all_links_are_the_similar_pairs_of_different_sets(spark):
     rows = corpus()
-    join = jaccard_join.join_similar(frame(spark, "documents", rows), 3, 0.85, all_links=True, block_size=4_000)
+    join = jaccard_join.join_similar(
+        frame(spark, "documents", rows), 3, 0.85, all_links=True, block_size=4_000
+    )
 
     pairs, set_of = similar_pairs(rows, 3, "0.85"), dict(join.members.select("doc_id", "set_id").collect())
-    expected = {frozenset((set_of[one], set_of[other])) for one, other in pairs if set_of[one] != set_of[other]}
+    expected = {
+        frozenset((set_of[one], set_of[other])) for one, other in pairs if set_of[one] != set_of[other]
+    }
     links = join.links.collect()
     assert len(links) == len(expected) and {frozenset(link[:2]) for link in links} == expected
     assert min(link.jaccard for link in links) >= 0.85

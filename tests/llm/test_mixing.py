@@ -69,7 +69,9 @@ def test_short_and_long_documents_are_taken_equally_often_in_any_partitioning(sp
 
 def test_rows_without_an_id_and_repeated_rows_are_rounded_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(mixing, "REPEATS_PER_RUN", 70)
-    rows = [(None, f"five words in row {no}", "a") for no in range(500)] + [(7, "one and the same row", "b")] * 500
+    rows = [
+        (None, f"five words in row {no}", "a") for no in range(500)
+    ] + [(7, "one and the same row", "b")] * 500
     docs = frame(spark, "documents", rows)
     weights = spark.createDataFrame([("a", 3.0), ("b", 5.0)], "source string, weight double")
 
@@ -97,7 +99,9 @@ def test_the_duels_match_a_sequential_rounding(spark):
     schema = "entrants array<struct<row: int, size: long, mass: double, draw: double>>"
     listed = F.col("entrants")
     opening = F.struct(listed[0].alias("residual"), F.slice(listed, 1, 0).alias("decided"))
-    (outcome,) = spark.createDataFrame([(entrants,)], schema).select(F.aggregate(F.slice(listed, 2, 60), opening, mixing.duel)).first()
+    (outcome,) = spark.createDataFrame([(entrants,)], schema).select(
+        F.aggregate(F.slice(listed, 2, 60), opening, mixing.duel)
+    ).first()
     assert outcome.residual.row == holder
     assert [entrant.mass for entrant in sorted([outcome.residual, *outcome.decided])] == pytest.approx(masses)
 

@@ -136,7 +136,9 @@ def test_the_late_lines_of_long_documents_are_learned_from(spark):
 
     def train(ending: str) -> quality.LineModel:
         rows = [(no, prose(no, 4_000) + "\n" + (prose(no, 4_000) if no % 2 else ending)) for no in range(20)]
-        return quality.train_line_model(frame(spark, "documents", rows), labels, max_documents=20, max_chains=40)
+        return quality.train_line_model(
+            frame(spark, "documents", rows), labels, max_documents=20, max_chains=40
+        )
 
     assert not np.allclose(train(junk(0, 4_000)).weights, train(junk(1, 4_000)).weights, atol=0.01)
 

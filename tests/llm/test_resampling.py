@@ -61,7 +61,9 @@ def test_the_size_of_the_head_changes_nothing(spark, max_words, head_size):
 
 
 def test_the_head_holds_the_commonest_words_and_pairs(spark):
-    head = resampling.find_head(frame(spark, "documents", [(1, "New York " * 9 + "once")]), 3, with_pairs=True)
+    head = resampling.find_head(
+        frame(spark, "documents", [(1, "New York " * 9 + "once")]), 3, with_pairs=True
+    )
 
     assert head.words.to_pylist() == ["new", "york"]
     assert head.pair_states.tolist() == [zlib.crc32(b"new york")]

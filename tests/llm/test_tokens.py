@@ -116,7 +116,9 @@ def test_shards_are_laid_out_for_selective_reads(spark, tmp_path):
 
 
 def test_no_shard_exceeds_its_bytes_by_more_than_one_document(spark):
-    rows = [(number, "x" * (10 if number < 900 else 3_000)) for number in range(1_000)] + [(None, None), (5, "y")]
+    rows = [
+        (number, "x" * (10 if number < 900 else 3_000)) for number in range(1_000)
+    ] + [(None, None), (5, "y")]
     dealt = tokens.deal_into_shards(frame(spark, "documents", rows).select("doc_id", "text"), 10_000)
     found = dealt.withColumn("shard", F.spark_partition_id()).collect()
 
