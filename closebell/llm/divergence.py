@@ -32,6 +32,8 @@ CELLS = pa.schema(
 CELLS_PER_SPILL = 1_000_000
 CELLS_PER_SHARD = 500_000
 SOURCES_PER_BLOCK = 256
+# A small vocabulary is still dealt over the shuffle partitions, in shards of no fewer terms than this.
+MIN_TERMS_PER_SHARD = 100
 
 
 def count_cells(docs: pa.RecordBatch) -> pa.Table:
@@ -175,12 +177,14 @@ def audit_sources(
         "source-sizes",
     )
     n_sources, n_kept = F.col("n_sources"), F.col("n_kept")
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fewest_shards = F.least(F.floor(n_kept / MIN_TERMS_PER_SHARD) + 1, F.lit(n_partitions))
     langs = scratch_table(
         groups.select("lang", "source")
         .unionByName(stripes.select("lang", "term"), allowMissingColumns=True)
         .groupBy("lang")
         .agg(F.count("source").alias("n_sources"), F.count("term").alias("n_kept"))
-        .withColumn("n_shards", F.greatest(F.ceil(n_kept * n_sources / cells_per_shard), F.lit(1)))
+        .withColumn("n_shards", F.greatest(F.ceil(n_kept * n_sources / cells_per_shard), fewest_shards))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.ceil(n_sources / SOURCES_PER_BLOCK) - 1))),
         "language-blocks",
     )
