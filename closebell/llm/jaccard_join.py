@@ -33,7 +33,7 @@ from closebell.sources.folders import scratch_table
 BYTES_PER_CHUNK = 12 << 20
 SHINGLES_PER_BLOCK = 200_000
 MIN_CHARGE = 400
-POSTINGS_PER_SALT = 1_000
+POSTINGS_PER_SALT = 200
 
 PREFIXES = "doc_id long, size int, digest binary, n_unique int, prefix array<long>"
 LINKS = "doc_id long, root long, jaccard double"
@@ -215,11 +215,12 @@ def pack_into_blocks(sets: DataFrame, postings: DataFrame, threshold: Fraction,
     in one block, unless they fill several. The guests are the first and the last such leader.
     """
     posting = F.struct("position", "group", "size")
-    leading = scratch_table(postings.groupBy("shingle").agg(F.min(posting).alias("leading")), "leaders")
+    leading = postings.groupBy("shingle").agg(F.min(posting).alias("leading"), F.count("*").alias("n_groups"))
+    leading = scratch_table(leading.where(F.col("n_groups") > 1).drop("n_groups"), "leaders")
     fitting = F.when(may_match(F.col("leading"), posting, threshold), F.col("leading"))
     first, last = (F.coalesce(pick(fitting)["group"], "group") for pick in (F.min, F.max))
     groups = scratch_table(
-        postings.join(broadcast_if_small(leading), "shingle")
+        postings.join(broadcast_if_small(leading), "shingle", "left")
         .groupBy("group", "group_charge")
         .agg(first.alias("leader"), F.array(first, last).alias("guests")),
         "followers",
