@@ -55,8 +55,8 @@ BOARD = (
 )
 
 
-def read_arrivals(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def run_batches(arrivals: DataFrame, out_dir: str, step: Callable[[Store, DataFrame], None]) -> Store:
