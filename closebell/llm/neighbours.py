@@ -5,8 +5,10 @@ that rank in each of those pivots' inverted files (Amato et al., 2014). A query
 its own nearest pivots, which gives its Spearman footrule distance to every vector, and the best by
 that distance are reranked by their exact inner product.
 
-The index is split into shards of vectors, not by pivot. So a popular pivot, or a crowd of equal
-vectors, is spread over all shards.
+Across tasks the index is keyed by pivot too. A vector's home is its nearest pivot, the homes of similar
+pivots lie side by side, and that sequence is cut into shards of one size, which splits a crowded home.
+A query is sent only to the homes of its nearest pivots. How many it needs depends on the data, so that
+is measured, on a sample of the queries against brute force.
 """
 
 import math
@@ -16,10 +18,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 1_024
+from closebell.functions.partitioning import broadcast_if_small
+from closebell.sources.folders import scratch_table
+
+# An index has the square root of its size in pivots, within these bounds. They fit 16-bit numbers.
+MIN_PIVOTS, MAX_PIVOTS = 2_048, 16_384
+PRODUCTS_PER_SLICE = 2 << 20
+# A query's homes hold, and a shard reranks, at least this many vectors for each one that is asked for.
+CANDIDATES_PER_RESULT = 5
+NO_LIMITS = (math.inf, math.inf)
 # Reranking goes on to twice the depth of the least promising result, and to this share of its promise.
 PROMISE_MARGIN = 0.85
 
@@ -28,13 +38,13 @@ PROMISE_MARGIN = 0.85
 class PermutationIndex:
     """Unit pivots, and one entry (vec_id, vector, permutation) for every usable vector.
 
-    The entries are computed when they are searched. Checkpoint them to search more than once.
+    The entries are stored, and ``home_sizes`` counts those that begin with each pivot.
     """
 
     pivots: np.ndarray
     prefix_length: int
     entries: DataFrame
-    n_vectors: int
+    home_sizes: np.ndarray
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -50,6 +60,23 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
+def matrix_slices(lists: pa.Array, n_columns: int) -> Iterator[np.ndarray]:
+    """The vectors in doubles, so few at a time that their products with ``n_columns`` others stay small."""
+    n_rows = max(1, PRODUCTS_PER_SLICE // n_columns)
+    for row in range(0, len(lists), n_rows):
+        yield as_matrix(lists.slice(row, n_rows)).astype(np.float64)
+
+
+def line_up(pivots: np.ndarray) -> np.ndarray:
+    """The pivots with similar ones side by side, by halving them along the line between two far ones."""
+    if len(pivots) <= 2:
+        return pivots
+    one = pivots[np.argmin(pivots @ pivots[0])]
+    other = pivots[np.argmin(pivots @ one)]
+    halves = np.array_split(pivots[np.argsort(pivots @ (one - other))], 2)
+    return np.concatenate([line_up(half) for half in halves])
+
+
 def add_permutations(vectors: DataFrame, pivots: np.ndarray, prefix_length: int) -> DataFrame:
     """Keep the vectors of the pivots' length, and add their nearest pivots by angle, nearest first.
 
@@ -60,8 +87,8 @@ def add_permutations(vectors: DataFrame, pivots: np.ndarray, prefix_length: int)
     @F.arrow_udf("array<smallint>")
     def nearest_pivots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for row in range(0, len(batch), ROWS_PER_SLICE):
-                distances = -as_matrix(batch.slice(row, ROWS_PER_SLICE)) @ shared_pivots.value.T
+            for some_vectors in matrix_slices(batch, len(shared_pivots.value)):
+                distances = -some_vectors @ shared_pivots.value.T
                 nearest = np.argpartition(distances, prefix_length - 1)[:, :prefix_length]
                 order = np.argsort(np.take_along_axis(distances, nearest, axis=1))
                 prefixes = np.take_along_axis(nearest, order, axis=1).astype(np.int16).ravel()
@@ -73,18 +100,21 @@ def add_permutations(vectors: DataFrame, pivots: np.ndarray, prefix_length: int)
     return one_per_id.withColumn("permutation", nearest_pivots("vector"))
 
 
-def build_index(embeddings: DataFrame, n_pivots: int = 2_048, prefix_length: int = 128) -> PermutationIndex:
+def build_index(
+    embeddings: DataFrame, n_pivots: int | None = None, prefix_length: int = 128
+) -> PermutationIndex:
     """Index every usable vector of ``embeddings`` (vec_id, embedding). They must all have one length.
 
     The pivots are a sample of at most ``n_pivots`` different vectors, drawn by a hash of the id.
     """
-    if n_pivots > np.iinfo(np.int16).max:
-        raise ValueError("pivots are numbered in 16 bits")
+    if n_pivots and n_pivots > MAX_PIVOTS:
+        raise ValueError(f"an index has at most {MAX_PIVOTS} pivots")
     vectors = usable_vectors(embeddings)
     length = F.size("vector")
     n_vectors, shortest, longest = vectors.agg(F.count("*"), F.min(length), F.max(length)).first()
     if shortest != longest:
         raise ValueError(f"vectors of lengths {shortest} and {longest} cannot share an index")
+    n_pivots = n_pivots or min(max(math.isqrt(n_vectors), MIN_PIVOTS), MAX_PIVOTS)
     if not n_vectors:
         pivots = np.ones((1, 1))
     else:
@@ -94,10 +124,113 @@ def build_index(embeddings: DataFrame, n_pivots: int = 2_048, prefix_length: int
         drawn = vectors.where(likely).orderBy(draw, "vector").limit(n_pivots).toArrow()
         pivots = np.unique(as_matrix(drawn["vector"]).astype(np.float64), axis=0)
         pivots /= np.abs(pivots).max(axis=1, keepdims=True)
-        pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+        pivots = line_up(pivots / np.linalg.norm(pivots, axis=1, keepdims=True))
     prefix_length = min(prefix_length, len(pivots))
-    entries = add_permutations(vectors, pivots, prefix_length)
-    return PermutationIndex(pivots, prefix_length, entries, n_vectors)
+    entries = scratch_table(add_permutations(vectors, pivots, prefix_length), "permutation-index")
+    counts = entries.groupBy(F.col("permutation")[0].alias("home")).count().toArrow()
+    home_sizes = np.zeros(len(pivots), np.int64)
+    home_sizes[counts["home"].to_numpy()] = counts["count"].to_numpy()
+    return PermutationIndex(pivots, prefix_length, entries, home_sizes)
+
+
+def rank_homes(
+    queries: np.ndarray, pivots: np.ndarray, home_sizes: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query and pivot, the pivot's place by angle, from 1, and its reach.
+
+    The reach is its cosine distance, as a multiple of the least that takes in enough candidates.
+    """
+    queries = queries / np.abs(queries).max(axis=1, keepdims=True)
+    distances = (1 - (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ pivots.T).clip(1e-12)
+    order = np.argsort(distances)
+    n_short = (np.cumsum(home_sizes[order], axis=1) <= CANDIDATES_PER_RESULT * k).sum(axis=1, keepdims=True)
+    radius = np.take_along_axis(distances, np.take_along_axis(order, n_short.clip(max=len(pivots) - 1), 1), 1)
+    places = np.empty_like(order)
+    np.put_along_axis(places, order, np.arange(1, len(pivots) + 1), 1)
+    return places, distances / radius
+
+
+def fit_limits(
+    index: PermutationIndex, queries: DataFrame, k: int, coverage: float, n_trials: int
+) -> tuple[float, float]:
+    """The place and the reach within which the homes hold the share ``coverage`` of the true k neighbours.
+
+    The place stops a query inside a dense crowd, and the reach stops one at the edge of a small cluster.
+    At most ``n_trials`` of the queries (vec_id, vector), drawn by a hash of the id, are compared with all
+    entries in one scan. A task sends on only its own best k for each.
+    """
+    trials = queries.select("vec_id", "vector").orderBy(F.xxhash64("vec_id")).limit(n_trials).toArrow()
+    if not len(trials):
+        return NO_LIMITS
+    trial_ids, trial_vectors = trials["vec_id"].to_numpy(), as_matrix(trials["vector"]).astype(np.float64)
+
+    def best_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, homes = np.full((len(trial_ids), k), -np.inf), np.zeros((len(trial_ids), k), np.int16)
+        for batch in filter(len, batches):
+            more = trial_vectors @ as_matrix(batch["vector"]).T
+            more[trial_ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
+            scores = np.hstack([scores, more])
+            homes = np.hstack([homes, np.broadcast_to(batch["home"].to_numpy(), more.shape)])
+            best = np.argpartition(-scores, k - 1)[:, :k]
+            scores, homes = np.take_along_axis(scores, best, 1), np.take_along_axis(homes, best, 1)
+        found = scores > -np.inf
+        yield pa.record_batch({"trial": np.nonzero(found)[0], "home": homes[found], "score": scores[found]})
+
+    nearest_first = Window.partitionBy("trial").orderBy(F.desc("score"), "home")
+    truth = (
+        index.entries.select("vec_id", "vector", F.col("permutation")[0].alias("home"))
+        .mapInArrow(best_homes, "trial long, home smallint, score double")
+        .withColumn("rank", F.row_number().over(nearest_first))
+        .where(F.col("rank") <= k)
+        .toArrow()
+    )
+    if not len(truth):
+        return NO_LIMITS
+    needed = truth["trial"].to_numpy(), truth["home"].to_numpy()
+    measures = rank_homes(trial_vectors, index.pivots, index.home_sizes, k)
+    return tuple(float(np.quantile(each[needed], (1 + coverage) / 2, method="higher")) for each in measures)
+
+
+def shard_of_entry(index: PermutationIndex, shard_size: int) -> Column:
+    """The shard of an entry, whose id picks it a place within its home's stretch of the index."""
+    home = F.col("permutation")[0]
+    sizes, starts = index.home_sizes, np.cumsum(index.home_sizes) - index.home_sizes
+    size, start = (F.from_json(F.lit(str(each.tolist())), "array<long>")[home] for each in (sizes, starts))
+    return F.floor((start + F.pmod(F.xxhash64("vec_id"), size)) / shard_size)
+
+
+def route_queries(
+    index: PermutationIndex, queries: DataFrame, k: int, limits: tuple[float, float], shard_size: int
+) -> DataFrame:
+    """Add to each query its ``homes`` (a bit per pivot), the ``n_candidates`` there and their ``shards``.
+
+    The homes are those within both ``limits``, and more if they hold too few vectors.
+    """
+    shared = queries.sparkSession.sparkContext.broadcast((index.pivots, index.home_sizes))
+
+    def route(vectors: np.ndarray, pivots: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        places, reaches = rank_homes(vectors, pivots, sizes, k)
+        is_probed = ((reaches <= 1) | (places <= limits[0]) & (reaches <= limits[1])) & (sizes > 0)
+
+        # A home stretches over consecutive shards, of which it may share the first with the one before.
+        query_of, homes = np.nonzero(is_probed)
+        ends = np.cumsum(sizes)[homes]
+        firsts, lasts = (ends - sizes[homes]) // shard_size, (ends - 1) // shard_size
+        firsts += (np.diff(query_of, prepend=-1) == 0) & (firsts == np.roll(lasts, 1))
+        spans = lasts + 1 - firsts
+        shards = np.repeat(lasts + 1 - np.cumsum(spans), spans) + np.arange(spans.sum())
+        offsets = np.append(0, np.cumsum(np.bincount(query_of, spans, len(vectors)))).astype(np.int32)
+        bits = pa.array(map(bytes, np.packbits(is_probed, axis=1)), pa.binary())
+        fields = [bits, pa.array(is_probed @ sizes), pa.ListArray.from_arrays(offsets, shards)]
+        return pa.StructArray.from_arrays(fields, ["homes", "n_candidates", "shards"])
+
+    @F.arrow_udf("homes binary, n_candidates long, shards array<long>")
+    def routes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for some_vectors in matrix_slices(batch, len(shared.value[0])):
+                yield route(some_vectors, *shared.value)
+
+    return queries.withColumn("route", routes("vector")).select(*queries.columns, "route.*")
 
 
 def inverted_files(permutations: np.ndarray, n_pivots: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -129,7 +262,8 @@ def rerank(
     After the first ``n_candidates`` the results set the depth. So the search reads on where
     permutations say little, as inside a crowd of nearly equal vectors, or behind one.
     """
-    order = np.argsort(-promise)[: np.count_nonzero(promise > 0)]
+    order = np.flatnonzero(promise > 0)
+    order = order[np.argsort(-promise[order])]
     scores, best = np.empty(0), order[:0]
     while len(scores) < min(n_candidates, len(order)):
         scores = np.append(scores, np.einsum("ij,j->i", vectors[order[len(scores) : n_candidates]], query))
@@ -141,28 +275,39 @@ def rerank(
 
 
 def search(
-    index: PermutationIndex, queries: DataFrame, k: int = 20, shard_size: int = 16_384, exact: bool = False
+    index: PermutationIndex,
+    queries: DataFrame,
+    k: int = 20,
+    shard_size: int = 16_384,
+    exact: bool = False,
+    coverage: float = 0.98,
+    n_trials: int = 256,
 ) -> DataFrame:
     """The k largest inner products found for each row of ``queries`` (vec_id, embedding).
 
     Returns query_id, rank (from 1), vec_id and score, the exact inner product in double precision.
-    Ties go to the smaller id, and a query never finds its own id. Queries are cut into blocks, and
-    one task searches one shard for one block; both hold about ``shard_size`` vectors at most.
-    With ``exact``, every vector is reranked, so that no neighbour can be missed.
+    Ties go to the smaller id, and a query never finds its own id. A query visits as many homes as held
+    the share ``coverage`` of the true neighbours for a sample of at most ``n_trials`` queries. A shard's
+    visitors are cut into blocks, and one task searches one shard for one block; both hold about
+    ``shard_size`` vectors at most. With ``exact``, every vector is reranked, so that none can be missed.
 
     Unusable vectors (see ``usable_vectors``) are neither queries nor candidates, and a query of another
     length than the index raises ValueError. Other columns are ignored, and without queries or candidates
     the result is empty.
     """
     fits = F.size("vector") == index.pivots.shape[1]
-    n_queries, all_fit = usable_vectors(queries).agg(F.count("*"), F.bool_and(fits)).first()
-    if index.n_vectors and all_fit is False:
+    n_vectors, n_pivots = int(index.home_sizes.sum()), len(index.pivots)
+    if n_vectors and not usable_vectors(queries).where(~fits).isEmpty():
         raise ValueError(f"the index takes only queries of length {index.pivots.shape[1]}")
     probes = add_permutations(usable_vectors(queries), index.pivots, index.prefix_length)
-    n_shards = max(1, math.ceil(index.n_vectors / shard_size))
+    limits = NO_LIMITS if exact else fit_limits(index, probes, k, coverage, n_trials)
+    routed = route_queries(index, probes, k, limits, shard_size)
+    visits = scratch_table(routed, "routed-queries").withColumn("shard", F.explode("shards")).drop("shards")
+
     n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(1, math.ceil(n_queries / shard_size), n_cores // n_shards)
-    n_pivots = len(index.pivots)
+    fewest_blocks = max(1, n_cores // max(1, math.ceil(n_vectors / shard_size)))
+    n_blocks = F.greatest(F.ceil(F.count("*") / shard_size), F.lit(fewest_blocks)).alias("n_blocks")
+    demand = broadcast_if_small(scratch_table(visits.groupBy("shard").agg(n_blocks), "shard-demand"))
     found_schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -170,31 +315,35 @@ def search(
             return found_schema.empty_table()
         shard = shard.sort_by("vec_id")
         ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["vector"]).astype(np.float64)
-        files = inverted_files(as_matrix(shard["permutation"]), n_pivots)
+        permutations = as_matrix(shard["permutation"])
+        files, home_of = inverted_files(permutations, n_pivots), permutations[:, 0].astype(np.intp)
         squared_norms = (vectors * vectors).sum(axis=1).clip(np.finfo(float).tiny)
-        depth = len(ids) if exact else 5 * k
+        depth = len(ids) if exact else CANDIDATES_PER_RESULT * k
 
         found = []
         query_ids, query_vectors = block["vec_id"].to_numpy(), as_matrix(block["vector"]).astype(np.float64)
-        for query_id, query, permutation in zip(query_ids, query_vectors, as_matrix(block["permutation"])):
+        for query_id, query, permutation, homes in zip(
+            query_ids, query_vectors, as_matrix(block["permutation"]), block["homes"].to_pylist()
+        ):
+            is_candidate = np.unpackbits(np.frombuffer(homes, np.uint8))[home_of] & (ids != query_id)
             # The footrule sees only angles. Its closeness grows roughly as the squared cosine, so
             # the squared norm restores the advantage that a long vector has in an inner product.
             farthest = len(permutation) * (len(permutation) + 1)
             closeness = farthest + 1 - footrule_distances(files, permutation, len(ids))
-            rows, scores = rerank(vectors, query, closeness * squared_norms * (ids != query_id), k, depth)
+            rows, scores = rerank(vectors, query, closeness * squared_norms * is_candidate, k, depth)
             found.append((np.full(len(rows), query_id), ids[rows], scores))
         return pa.table([np.concatenate(column) for column in zip(*found)], schema=found_schema)
 
-    draw = F.xxhash64("vec_id")
-    shards = index.entries.select(
-        "*",
-        F.pmod(draw, F.lit(n_shards)).cast("int").alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
+    shards = (
+        index.entries.withColumn("shard", shard_of_entry(index, shard_size))
+        .join(demand, "shard")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .select("shard", "block", "vec_id", "vector", "permutation")
     )
-    blocks = probes.select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"),
-        F.pmod(draw, F.lit(n_blocks)).cast("int").alias("block"),
+    blocks = (
+        visits.join(demand, "shard")
+        .withColumn("block", F.pmod(F.xxhash64("vec_id"), "n_blocks"))
+        .select("shard", "block", "vec_id", "vector", "permutation", "homes")
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

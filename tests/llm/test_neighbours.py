@@ -59,6 +59,49 @@ def test_recall_holds_over_several_shards_and_the_exact_mode_misses_nothing(spar
     assert len({(row.query_id, row.vec_id) for row in found} & truth) >= least_recall * len(truth)
 
 
+def around_centres(n_vectors: int) -> np.ndarray:
+    """Unit vectors in 40 clusters, of which the first holds a third."""
+    random = np.random.default_rng(3)
+    clusters = np.where(np.arange(n_vectors) % 3, random.integers(1, 40, n_vectors), 0)
+    vectors = random.normal(size=(40, 16))[clusters] + random.normal(0, 0.2, (n_vectors, 16))
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).astype(np.float64)
+
+
+def test_queries_visit_only_the_shards_of_their_homes_and_a_smaller_share_of_a_larger_index(spark):
+    shares = []
+    for n_vectors in (1000, 8000):
+        vectors = around_centres(n_vectors)
+        embeddings = frame(spark, "embeddings", list(enumerate(vectors.tolist())))
+        index, queries = neighbours.build_index(embeddings), embeddings.where("vec_id < 300")
+        usable = neighbours.usable_vectors(queries)
+        limits = neighbours.fit_limits(index, usable, 20, 0.98, 100)
+        routes = neighbours.route_queries(index, usable, 20, limits, 250).toPandas()
+        shares.append(routes.n_candidates.mean() / n_vectors)
+    assert shares[1] < shares[0] / 2 and shares[1] < 0.1
+    assert routes.shards.map(len).mean() < 32 / 2
+
+    entries = index.entries.withColumn("shard", neighbours.shard_of_entry(index, 250)).toPandas()
+    home_of = entries.permutation.str[0].to_numpy(int)
+    for route in routes.itertuples():
+        is_candidate = np.unpackbits(np.frombuffer(route.homes, np.uint8))[home_of] == 1
+        assert is_candidate.sum() == route.n_candidates
+        assert set(entries.shard[is_candidate]) <= set(route.shards)
+        assert len(set(route.shards)) == len(route.shards)
+
+    found = neighbours.search(index, queries, shard_size=250, n_trials=100).collect()
+    scores = vectors[:300] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    truth = {(query, int(other)) for query in range(300) for other in np.argsort(-scores[query])[:20]}
+    assert len({(row.query_id, row.vec_id) for row in found} & truth) >= 0.9 * len(truth)
+
+
+def test_a_crowded_home_is_split_over_shards(spark):
+    embeddings = frame(spark, "embeddings", [(number, [1.0, 2.0]) for number in range(1000)])
+    index = neighbours.build_index(embeddings)
+    sizes = index.entries.groupBy(neighbours.shard_of_entry(index, 100)).count().toPandas()["count"]
+    assert index.home_sizes.tolist() == [1000] and len(sizes) == 10 and sizes.max() < 150
+
+
 def test_each_length_of_vector_is_searched_and_none_is_ignored(spark, tmp_path):
     rows = [(number, [1.0 + number] * (2 if number < 29 else 3)) for number in range(70)]
     found = neighbours.nearest_neighbours(spark, write_tables(tmp_path, embeddings=rows), k=1).collect()
