@@ -30,6 +30,9 @@ CLEAN_RETURNS = "symbol string, trade_date date, day_no int, days_left int, ret
 # The settings that shape the cleaned returns. They are stored with them, and checked on every read.
 CLEANING_SETTINGS = "start end anchor benchmark benchmark_base min_complete max_gap max_return monthly"
 
+# One task can take this many price rows, should they all belong to one symbol.
+MAX_ROWS_PER_TASK = 5_000_000
+
 
 def pool_prices(
     quotes: DataFrame, indices: DataFrame, period: tuple[date, date] | None = None
@@ -49,7 +52,7 @@ def pool_prices(
     )
 
 
-def average_by_day(rows: DataFrame, required_rows: int) -> DataFrame:
+def average_by_day(rows: DataFrame, required_rows: int, fits_one_task: bool = False) -> DataFrame:
     """Reduce price rows to one per symbol and date, partitioned by symbol and sorted by date.
 
     ``n_rows`` and ``n_missing`` count a day's distinct and missing prices, and ``price`` is their
@@ -59,13 +62,16 @@ def average_by_day(rows: DataFrame, required_rows: int) -> DataFrame:
     Repeats are removed and conflicts added up on the map side, so neither a fund that comes with every
     delivery nor a day with very many prices swamps a task. The window sees one row per symbol and day.
     The sum is exact, so the mean is the same to the last bit in whatever order the prices came.
+
+    Adding up on the map side costs a shuffle. If even the whole input ``fits_one_task``, no symbol can
+    swamp one, so the sums wait for the shuffle by symbol. The result is the same.
     """
     price, n_rows = F.col("adj_close"), F.count("*")
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
     whole_series = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    prices = rows.distinct().repartition("symbol") if fits_one_task else rows.distinct()
     return (
-        rows.distinct()
-        .groupBy("symbol", "trade_date")
+        prices.groupBy("symbol", "trade_date")
         .agg(
             n_rows.alias("n_rows"),
             (n_rows - F.count(price)).alias("n_missing"),
@@ -100,7 +106,10 @@ def fetch_daily_prices(spark: SparkSession, data_dir: str, study: Study) -> tupl
             F.lit(True).alias("is_base"),
         )
         rows = rows.unionByName(base)
-    return average_by_day(rows, study.required_rows(len(days))), days
+
+    # This count reads no column, only the files' footers.
+    n_rows = quotes.select().union(indices.select()).count()
+    return average_by_day(rows, study.required_rows(len(days)), n_rows <= MAX_ROWS_PER_TASK), days
 
 
 def align_and_fill(daily: DataFrame, days: list[date], study: Study) -> DataFrame:
