@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from closebell import Study
-from closebell.operators import market as market_jobs
+from closebell.operators import cleaning, market as market_jobs
 from closebell.operators import models, performance, performance_sql
 from tests.support import (
     assert_matches_sql,
@@ -64,6 +64,16 @@ def test_cleaning_and_analysis_share_one_scan_and_one_shuffle_by_symbol(spark, g
     assert plan.count("FileScan parquet [ticker") == 1
 
 
+def test_a_large_market_adds_up_its_days_before_the_shuffle_by_symbol(spark, given, monkeypatch):
+    as_small = cleaning.filled_price_panel(spark, given.folder)
+    monkeypatch.setattr(cleaning, "MAX_ROWS_PER_TASK", 0)
+    as_large = cleaning.filled_price_panel(spark, given.folder)
+
+    by_day = r"hashpartitioning\(symbol#\d+, trade_date#\d+, \d+\)"
+    assert re.search(by_day, plan_of(as_large)) and not re.search(by_day, plan_of(as_small))
+    assert set(as_large.collect()) == set(as_small.collect())
+
+
 def test_six_months_worked_by_hand(spark, tmp_path):
     returns = pd.DataFrame(
         {"A": [-0.02, 0.03, 0.01, -0.01, 0.04, -0.03], "BENCH": [-0.01, 0.02, 0.01, -0.02, 0.03, -0.01]}
