@@ -10,8 +10,8 @@ import pandas as pd
 import pytest
 
 from closebell import Study
-from closebell.operators import cleaning, market as market_jobs
-from closebell.operators import models, performance, performance_sql
+from closebell.operators import market as market_jobs
+from closebell.operators import cleaning, models, performance, performance_sql
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
