@@ -243,8 +243,18 @@ def test_a_mean_of_many_prices_is_exact_in_any_order(spark):
     assert first[0] == pytest.approx(expected[0], rel=4e-16)
 
 
-def test_conflicting_prices_are_added_up_before_the_shuffle_by_symbol(spark, given):
-    daily, _ = cleaning.fetch_daily_prices(spark, given.folder, Study())
+def test_conflicting_prices_are_added_up_before_the_shuffle_by_symbol(spark, tmp_path):
+    # One symbol has more rows on a single day than a task should take, with the prices 1 to 1,000.
+    day, n_rows = date(2015, 1, 2), cleaning.MAX_ROWS_PER_TASK + 1
+    folder = write_market(tmp_path, split=True, custom_calendar=calendar_rows(day, day))
+    spark.range(n_rows).select(
+        F.lit("FUND").alias("ticker"),
+        F.lit(day).alias("trade_date"),
+        (F.col("id") % 1000 + 1.0).alias("adj_close"),
+    ).write.mode("append").parquet(f"{folder}/eod_quotes.parquet")
+
+    daily, _ = cleaning.fetch_daily_prices(spark, folder, Study())
+    assert daily.where("symbol = 'FUND'").select("n_rows", "price").collect() == [(1000, 500.5)]
     plan = plan_of(daily)
     by_day, by_symbol = (
         re.search(rf"hashpartitioning\(symbol#\d+, {key}\d+\)", plan) for key in (r"trade_date#\d+, ", "")
