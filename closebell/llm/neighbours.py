@@ -33,6 +33,8 @@ NO_LIMITS = (math.inf, math.inf)
 # Reranking goes on to twice the depth of the least promising result, and to this share of its promise.
 PROMISE_MARGIN = 0.85
 
+FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -233,45 +235,89 @@ def route_queries(
     return queries.withColumn("route", routes("vector")).select(*queries.columns, "route.*")
 
 
-def inverted_files(permutations: np.ndarray, n_pivots: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each pivot, the rows that have it in their permutation, and at which rank."""
-    pivots = permutations.ravel()
-    rows, ranks = np.divmod(np.argsort(pivots, kind="stable").astype(np.int32), permutations.shape[1])
-    ends = np.cumsum(np.bincount(pivots, minlength=n_pivots))[:-1]
-    return list(zip(np.split(rows, ends), np.split(ranks.astype(np.int16), ends)))
+def inverted_files(permutations: np.ndarray) -> np.ndarray:
+    """All pivots' files as one sorted array. A posting packs its pivot, row and rank into 16, 32, 16 bits."""
+    rows, ranks = np.ogrid[: len(permutations), : permutations.shape[1]]
+    return np.sort(permutations.astype(np.int64) << 48 | rows << 16 | ranks, axis=None)
 
 
-def footrule_distances(files: list, permutation: np.ndarray, n_rows: int) -> np.ndarray:
-    """The sum of rank differences between a permutation and each row's. Unlisted pivots rank last.
+def footrule_distances(files: np.ndarray, permutation: np.ndarray, end: int, first: int = 0) -> np.ndarray:
+    """The sum of rank differences between a permutation and the rows from ``first`` up to ``end``.
 
-    Prefixes of length n with nothing in common are n(n + 1) apart, and each pivot that they share
-    takes 2(n - its later rank) off that. So only the permutation's own pivots' files are read.
+    Unlisted pivots rank last. So prefixes of length n with nothing in common are n(n + 1) apart, and each
+    pivot that they share takes 2(n - its later rank) off that. Only the permutation's own pivots' files
+    are read, and of those only the stretch that holds these rows.
     """
-    length = len(permutation)
-    rows, ranks = zip(*(files[pivot] for pivot in permutation.tolist()))
-    own_ranks = np.repeat(np.arange(length, dtype=np.int16), [len(posted) for posted in rows])
-    savings = length - np.maximum(np.concatenate(ranks), own_ranks)
-    return length * (length + 1) - 2 * np.bincount(np.concatenate(rows), savings, n_rows)
+    length, pivots = len(permutation), permutation.astype(np.int64) << 48
+    starts, stops = (np.searchsorted(files, pivots | row << 16) for row in (first, end))
+    postings = np.concatenate([files[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())])
+    own_ranks = np.repeat(np.arange(length, dtype=np.int16), stops - starts)
+    savings = length - np.maximum(postings.astype(np.int16), own_ranks)
+    postings >>= 16
+    postings &= 0xFFFFFFFF
+    postings -= first
+    return length * (length + 1) - 2 * np.bincount(postings, savings, end - first)
 
 
 def rerank(
-    vectors: np.ndarray, query: np.ndarray, promise: np.ndarray, k: int, n_candidates: int
+    ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, promise: np.ndarray, k: int, n_candidates: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and scores of the k largest inner products, trying rows of positive promise, best first.
+    """The ids and scores of the k largest inner products, trying rows of positive promise, best first.
 
     After the first ``n_candidates`` the results set the depth. So the search reads on where
-    permutations say little, as inside a crowd of nearly equal vectors, or behind one.
+    permutations say little, as inside a crowd of nearly equal vectors, or behind one. Rows of equal
+    promise are tried together, so their order does not matter.
     """
-    order = np.flatnonzero(promise > 0)
-    order = order[np.argsort(-promise[order])]
-    scores, best = np.empty(0), order[:0]
-    while len(scores) < min(n_candidates, len(order)):
-        scores = np.append(scores, np.einsum("ij,j->i", vectors[order[len(scores) : n_candidates]], query))
+    is_untried = promise > 0
+    levels = np.sort(promise[is_untried])
+    best, scores, n_tried = np.empty(0, np.intp), np.empty(0), 0
+    while n_tried < min(n_candidates, len(levels)):
+        more = np.flatnonzero(is_untried & (promise >= levels[max(0, len(levels) - n_candidates)]))
+        is_untried[more], n_tried = False, n_tried + len(more)
+        rows, scores = np.append(best, more), np.append(scores, np.einsum("ij,j->i", vectors[more], query))
         leaders = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
-        best = leaders[np.lexsort((order[leaders], -scores[leaders]))[:k]]
-        depth = best.max()
-        n_candidates = max(2 * depth, np.count_nonzero(promise >= PROMISE_MARGIN * promise[order[depth]]))
-    return order[best], scores[best]
+        leaders = leaders[np.lexsort((ids[rows[leaders]], -scores[leaders]))[:k]]
+        best, scores = rows[leaders], scores[leaders]
+        least = promise[best].min()
+        depth, n_close = len(levels) - np.searchsorted(levels, [least, PROMISE_MARGIN * least])
+        n_candidates = max(2 * depth, n_close)
+    return ids[best], scores
+
+
+def search_in_shard(shard: pa.Table, block: pa.Table, k: int, exact: bool) -> pa.Table:
+    """``FOUND`` rows: the best k entries of a shard for each routed query of a block.
+
+    The entries are laid out by home, and a query reads only the stretch from its first home to its last.
+    So a visit to one small home costs little, however large the shard is.
+    """
+    if not len(shard) or not len(block):
+        return FOUND.empty_table()
+    shard = shard.take(pc.sort_indices(pc.list_element(shard["permutation"], 0)))
+    ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["vector"]).astype(np.float64)
+    permutations = as_matrix(shard["permutation"])
+    files = inverted_files(permutations)
+    homes, starts, sizes = np.unique(permutations[:, 0], return_index=True, return_counts=True)
+    squared_norms = (vectors * vectors).sum(axis=1).clip(np.finfo(float).tiny)
+    depth = len(ids) if exact else CANDIDATES_PER_RESULT * k
+
+    found = []
+    query_ids, query_vectors = block["vec_id"].to_numpy(), as_matrix(block["vector"]).astype(np.float64)
+    for query_id, query, permutation, bits in zip(
+        query_ids, query_vectors, as_matrix(block["permutation"]), block["homes"].to_pylist()
+    ):
+        is_probed = np.unpackbits(np.frombuffer(bits, np.uint8))[homes]
+        # A home that is split over shards may have left no entry in this one.
+        low, high = np.flatnonzero(is_probed)[[0, -1]] if is_probed.any() else (0, 0)
+        span = slice(int(starts[low]), int(starts[high] + sizes[high]))
+        is_candidate = np.repeat(is_probed[low : high + 1], sizes[low : high + 1]) & (ids[span] != query_id)
+        # The footrule sees only angles. Its closeness grows roughly as the squared cosine, so
+        # the squared norm restores the advantage that a long vector has in an inner product.
+        farthest = len(permutation) * (len(permutation) + 1)
+        closeness = farthest + 1 - footrule_distances(files, permutation, span.stop, span.start)
+        promise = closeness * squared_norms[span] * is_candidate
+        nearest, scores = rerank(ids[span], vectors[span], query, promise, k, depth)
+        found.append((np.full(len(nearest), query_id), nearest, scores))
+    return pa.table([np.concatenate(column) for column in zip(*found)], schema=FOUND)
 
 
 def search(
@@ -296,7 +342,7 @@ def search(
     the result is empty.
     """
     fits = F.size("vector") == index.pivots.shape[1]
-    n_vectors, n_pivots = int(index.home_sizes.sum()), len(index.pivots)
+    n_vectors = int(index.home_sizes.sum())
     if n_vectors and not usable_vectors(queries).where(~fits).isEmpty():
         raise ValueError(f"the index takes only queries of length {index.pivots.shape[1]}")
     probes = add_permutations(usable_vectors(queries), index.pivots, index.prefix_length)
@@ -308,31 +354,9 @@ def search(
     fewest_blocks = max(1, n_cores // max(1, math.ceil(n_vectors / shard_size)))
     n_blocks = F.greatest(F.ceil(F.count("*") / shard_size), F.lit(fewest_blocks)).alias("n_blocks")
     demand = broadcast_if_small(scratch_table(visits.groupBy("shard").agg(n_blocks), "shard-demand"))
-    found_schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return found_schema.empty_table()
-        shard = shard.sort_by("vec_id")
-        ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["vector"]).astype(np.float64)
-        permutations = as_matrix(shard["permutation"])
-        files, home_of = inverted_files(permutations, n_pivots), permutations[:, 0].astype(np.intp)
-        squared_norms = (vectors * vectors).sum(axis=1).clip(np.finfo(float).tiny)
-        depth = len(ids) if exact else CANDIDATES_PER_RESULT * k
-
-        found = []
-        query_ids, query_vectors = block["vec_id"].to_numpy(), as_matrix(block["vector"]).astype(np.float64)
-        for query_id, query, permutation, homes in zip(
-            query_ids, query_vectors, as_matrix(block["permutation"]), block["homes"].to_pylist()
-        ):
-            is_candidate = np.unpackbits(np.frombuffer(homes, np.uint8))[home_of] & (ids != query_id)
-            # The footrule sees only angles. Its closeness grows roughly as the squared cosine, so
-            # the squared norm restores the advantage that a long vector has in an inner product.
-            farthest = len(permutation) * (len(permutation) + 1)
-            closeness = farthest + 1 - footrule_distances(files, permutation, len(ids))
-            rows, scores = rerank(vectors, query, closeness * squared_norms * is_candidate, k, depth)
-            found.append((np.full(len(rows), query_id), ids[rows], scores))
-        return pa.table([np.concatenate(column) for column in zip(*found)], schema=found_schema)
+        return search_in_shard(shard, block, k, exact)
 
     shards = (
         index.entries.withColumn("shard", shard_of_entry(index, shard_size))

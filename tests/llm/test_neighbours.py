@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from closebell.llm import neighbours
@@ -15,10 +16,33 @@ def test_inverted_files_give_the_footrule_distance():
     ranks = np.full((50, 30), 8)
     np.put_along_axis(ranks, permutations, np.arange(8), axis=1)
 
-    files = neighbours.inverted_files(permutations, 30)
+    files = neighbours.inverted_files(permutations)
 
     expected = np.abs(ranks - ranks[7]).sum(axis=1)
     np.testing.assert_array_equal(neighbours.footrule_distances(files, permutations[7], 50), expected)
+    for first, end in ((0, 1), (5, 20), (49, 50)):
+        stretch = neighbours.footrule_distances(files, permutations[7], end, first)
+        np.testing.assert_array_equal(stretch, expected[first:end])
+
+
+def test_a_shard_is_searched_only_in_the_homes_of_each_query():
+    random = np.random.default_rng(4)
+    ids, vectors = random.permutation(300), random.integers(1, 4, (300, 3)).astype(float)
+    permutations = np.array([random.permutation(15)[:4] for _ in ids], dtype=np.int16)
+    shard = pa.table({"vec_id": ids, "vector": list(vectors), "permutation": list(permutations)})
+    # No entry is at home in 15. The small whole numbers make many scores tie.
+    probed = [[3], [0, 14], [15], list(range(16))]
+    bits = [np.packbits(np.isin(np.arange(16), homes)).tobytes() for homes in probed]
+    block = shard.slice(0, len(probed)).append_column("homes", pa.array(bits))
+
+    found = neighbours.search_in_shard(shard, block, k=5, exact=True)
+
+    expected = []
+    for query_id, query, homes in zip(ids, vectors, probed):
+        rows = np.flatnonzero(np.isin(permutations[:, 0], homes) & (ids != query_id))
+        best = sorted(rows, key=lambda row: (-vectors[row] @ query, ids[row]))[:5]
+        expected += [(query_id, ids[row], vectors[row] @ query) for row in best]
+    assert list(zip(*found.to_pydict().values())) == expected
 
 
 @pytest.mark.parametrize("shape", ["uniform", "uneven_norms", "crowd", "copies"])
