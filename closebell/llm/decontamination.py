@@ -1,9 +1,10 @@
-"""Find benchmark items inside documents, by an exact similarity search over item-sized windows.
+"""Find benchmark items inside documents, by a SimHash search over item-sized windows.
 
 A window is a run of as many consecutive word shingles as an item has. Shingles are weighted by how
 often they occur, and a window matches an item when their weighted Jaccard index reaches a threshold.
-A prefix filter (Chaudhuri et al., 2006) pairs documents with items by an equi-join and loses no match.
-A running sum then gives the exact similarity of each window.
+A document is paired with the items whose fingerprints lie within a Hamming radius of one of its
+windows'. A running sum then gives the exact similarity of each window. The exact mode pairs them by a
+prefix filter (Chaudhuri et al., 2006) instead, which leaves nothing to chance.
 
 A shingle that no item has cannot add to any overlap. That lets the scan discard nearly all of the
 corpus before the first shuffle.
@@ -14,12 +15,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebell.functions.partitioning import broadcast_if_small
+from closebell.llm import simhash
 from closebell.llm.words import UNSPACED
-from closebell.sources.folders import ensure_checkpoint_folder
+from closebell.sources.folders import ensure_checkpoint_folder, scratch_table
 
 WORD = r"[\p{L}\p{N}]+"
 MAX_BROADCAST_ROWS = 2_000_000
 STARTS_PER_SECTION = 1_024
+# The default radius is wide enough to miss this share of the edited items that lie right on the threshold.
+MISS_RATE = 1e-4
+
+PAIR = ["key", "section", "item"]
 
 
 def words_of(text: str) -> Column:
@@ -61,51 +68,92 @@ def choose_probes(hits: DataFrame, item_shingles: DataFrame, min_similarity: flo
     )
 
 
-def score_windows(hits: DataFrame, item_shingles: DataFrame, probes: DataFrame, longest: int) -> DataFrame:
-    """The windows (key, item, start, size, similarity) in the parts of documents that hold an item's probe.
-
-    ``hits`` are the documents' shingles that some item has. Only windows that start on one of the item's
-    shingles are formed, since moving a window forward to the first of them loses no overlap.
+def cut_sections(hits: DataFrame, longest: int) -> DataFrame:
+    """Copy each of the ``hits``, the documents' shingles that some item has, to the sections that need it.
 
     A document's starts are divided into sections, and a hit goes to every section whose windows can
     reach it. So a long document that is full of hits is spread over many tasks.
     """
-    position, start, section, size = F.col("position"), F.col("start"), F.col("section"), F.col("size")
+    position = F.col("position")
     own_section = F.floor(position / STARTS_PER_SECTION)
     first_section = F.floor(F.greatest(position - longest + 1, F.lit(0)) / STARTS_PER_SECTION)
 
     # The rows multiply after this shuffle, so Spark should not merge its partitions for being small.
     n_partitions = int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sections = hits.withColumn("section", F.explode(F.sequence(first_section, own_section)))
-    sections = sections.repartition(n_partitions, "key", section)
+    return sections.repartition(n_partitions, "key", "section")
 
-    pair = ["key", "section", "item"]
-    candidates = sections.join(probes, "shingle").select(pair).distinct()
-    shared = sections.join(candidates, ["key", "section"]).join(item_shingles, ["item", "shingle"])
 
-    # If an item has a shingle w times, only a window's first w copies count. So a copy counts in the
-    # windows that reach it and start after the copy w places before it, its predecessor in the same slot.
-    copies = Window.partitionBy(*pair, "shingle").orderBy(position)
-    same_slot = Window.partitionBy(*pair, "shingle", "slot").orderBy(position)
-    first_start = F.greatest(position - size, F.lag(position).over(same_slot)) + 1
+def slide(hits: DataFrame, group: list[str], amounts: dict[str, Column]) -> DataFrame:
+    """Sum the amounts over the window that has its ``start`` on each hit of a section.
 
-    # As the window slides, a copy enters the overlap at its first start and leaves after its own position.
-    # The running sum just before it leaves is the overlap of the window that starts on it.
+    As the window slides, a hit enters at its ``first_start`` and leaves after its own position. The running
+    sum just before it leaves is that of the window that starts on it.
+    """
+    start, step = F.col("start"), F.col("step")
     steps = F.array(
         F.struct(F.col("first_start").alias("start"), F.lit(1).alias("step")),
-        F.struct(position.alias("start"), F.lit(-1).alias("step")),
-    )
-    earlier_steps = (
-        Window.partitionBy(*pair).orderBy(start, F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+        F.struct(F.col("position").alias("start"), F.lit(-1).alias("step")),
     )
+    earlier = Window.partitionBy(group).orderBy(start, step.desc()).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        shared.withColumn("slot", F.row_number().over(copies) % F.col("item_weight"))
-        .withColumn("first_start", first_start)
-        .select(*pair, size, F.inline(steps))
-        .withColumn("overlap", F.sum("step").over(earlier_steps))
-        .where((F.col("step") == -1) & (F.floor(start / STARTS_PER_SECTION) == section))
-        .select("key", "item", start, size, jaccard(F.col("overlap"), size).alias("similarity"))
+        hits.select(*group, "size", "shingle", F.inline(steps))
+        .withColumns({name: F.sum(step * amount).over(earlier) for name, amount in amounts.items()})
+        .where((step == -1) & (F.floor(start / STARTS_PER_SECTION) == F.col("section")))
+    )
+
+
+def default_radius(min_similarity: float) -> int:
+    """The radius for a window that has kept just enough of an item's shingles, and gained no known one."""
+    kept_share = 2 * min_similarity / (1 + min_similarity)
+    return simhash.radius_for(kept_share**0.5, MISS_RATE)
+
+
+def pair_by_fingerprint(
+    sections: DataFrame, item_shingles: DataFrame, longest: int, min_similarity: float, radius: int
+) -> DataFrame:
+    """Each ``PAIR`` of a section and an item that has a window of its length within the radius.
+
+    A window's voters are its shingles that some item of that length has, each copy once. The others
+    would only be noise, and a window with too few voters to reach the threshold is not looked up.
+    """
+    ballot = simhash.Ballot(longest)
+    votes, n_words = ballot.cast("shingle"), F.col("item.n_words").alias("n_words")
+    items = (
+        item_shingles.groupBy("item")
+        .agg(*[F.sum(F.col("item_weight") * vote).alias(name) for name, vote in votes.items()])
+        .select("item", n_words, ballot.fingerprint())
     )
+    voters = item_shingles.select("shingle", n_words, "size").distinct()
+    voting = sections.join(broadcast_if_small(scratch_table(voters, "voters")), "shingle")
+    voting = voting.withColumn("first_start", F.col("position") - F.col("size") + 1)
+    windows = (
+        slide(voting, ["key", "section", "n_words"], votes)
+        .where(jaccard(F.col("n_votes"), F.col("size")) >= min_similarity)
+        .select("key", "section", "n_words", ballot.fingerprint())
+        .distinct()
+    )
+    return simhash.join_within(windows, items, ["n_words"], radius).select(PAIR).distinct()
+
+
+def score_windows(sections: DataFrame, candidates: DataFrame, item_shingles: DataFrame) -> DataFrame:
+    """The windows (key, item, start, size, similarity) of each ``PAIR`` among the candidates.
+
+    Only windows that start on one of the item's shingles are formed, since moving a window forward to
+    the first of them loses no overlap.
+    """
+    position, size = F.col("position"), F.col("size")
+    shared = sections.join(candidates, ["key", "section"]).join(item_shingles, ["item", "shingle"])
+
+    # If an item has a shingle w times, only a window's first w copies count. So a copy counts in the
+    # windows that reach it and start after the copy w places before it, its predecessor in the same slot.
+    copies = Window.partitionBy(*PAIR, "shingle").orderBy(position)
+    same_slot = Window.partitionBy(*PAIR, "shingle", "slot").orderBy(position)
+    first_start = F.greatest(position - size, F.lag(position).over(same_slot)) + 1
+
+    slotted = shared.withColumn("slot", F.row_number().over(copies) % F.col("item_weight"))
+    windows = slide(slotted.withColumn("first_start", first_start), PAIR, {"overlap": F.lit(1)})
+    return windows.select("key", "item", "start", size, jaccard(F.col("overlap"), size).alias("similarity"))
 
 
 def find_benchmark_passages(
@@ -113,13 +161,20 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     shingle_words: int = 3,
     min_similarity: float = 0.5,
+    radius: int | None = None,
+    exact: bool = False,
 ) -> DataFrame:
     """Find where documents hold items of ``benchmark`` (item_id, text), verbatim or lightly edited.
 
     Returns the best window of each document and item: doc_id, text_hash (xxhash64 of the text, which
-    tells rows with one id apart), item_id, first_word (from 0), n_words and similarity. Every pair with
-    a window that reaches ``min_similarity`` is found. A window starts on one of the item's shingles,
-    and the earliest wins a tie.
+    tells rows with one id apart), item_id, first_word (from 0), n_words and similarity, which is exact
+    and at least ``min_similarity``. A window starts on one of the item's shingles, and the earliest wins
+    a tie.
+
+    A verbatim item is always found, and an edited one if its fingerprint stays within ``radius`` of 60
+    bits. The default follows from the threshold, and is 24 at 0.5. That misses about ``MISS_RATE`` of the
+    long items right on the threshold; more if they are very short, repeat themselves, or are mixed with
+    other items. With ``exact``, every pair with a window that reaches the threshold is found.
 
     An item with fewer words than a shingle matches wherever all its words stand together, so take items
     such as "yes" out of the benchmark first. Null texts and those without words match nothing, and whole
@@ -127,6 +182,8 @@ def find_benchmark_passages(
     then count as different. Repeated rows count once, and null is an id like any other. Other columns are
     ignored, and if either table is empty then so is the result.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     ensure_checkpoint_folder(docs.sparkSession)
     text_hash = F.xxhash64("text").alias("text_hash")
 
@@ -148,14 +205,19 @@ def find_benchmark_passages(
     placed = [place_shingles(docs, key, length) for length in lengths or [shingle_words]]
     all_lengths = reduce(lambda some, more: some.union(more), placed)
     hits = all_lengths.join(index, "shingle", "left_semi").distinct().checkpoint()
-    probes = choose_probes(hits, item_shingles, min_similarity)
-    if is_small:
-        probes = F.broadcast(probes)
+    sections = cut_sections(hits, longest)
+    if exact:
+        probes = choose_probes(hits, item_shingles, min_similarity)
+        probes = F.broadcast(probes) if is_small else probes
+        candidates = sections.join(probes, "shingle").select(PAIR).distinct()
+    else:
+        radius = default_radius(min_similarity) if radius is None else radius
+        candidates = pair_by_fingerprint(sections, item_shingles, longest, min_similarity, radius)
 
     start = F.col("start")
     best_first = Window.partitionBy("key", "item").orderBy(F.desc("similarity"), start)
     return (
-        score_windows(hits, index, probes, longest)
+        score_windows(sections, candidates, index)
         .where(F.col("similarity") >= min_similarity)
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") == 1)
@@ -178,12 +240,12 @@ def drop_contaminated(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return docs.join(found, key == found["key"], "left_anti")
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
     """Say for every document whether it holds benchmark items, which ones, and how similar the best is."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     found = (
-        find_benchmark_passages(docs, benchmark)
+        find_benchmark_passages(docs, benchmark, exact=exact)
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
         .agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("similarity").alias("similarity"))
     )

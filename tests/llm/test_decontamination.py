@@ -18,8 +18,9 @@ def shingles_of(rows: list[tuple]) -> dict[int, list[tuple]]:
 @pytest.mark.parametrize(
     "seed, max_broadcast_rows, starts_per_section", [(14, 10**6, 1024), (14, 10**6, 7), (9, 0, 1024)]
 )
+@pytest.mark.parametrize("exact", [False, True])
 def test_every_window_that_reaches_the_threshold_is_found(
-    spark, monkeypatch, seed, max_broadcast_rows, starts_per_section
+    spark, monkeypatch, exact, seed, max_broadcast_rows, starts_per_section
 ):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     monkeypatch.setattr(decontamination, "STARTS_PER_SECTION", starts_per_section)
@@ -37,7 +38,7 @@ def test_every_window_that_reaches_the_threshold_is_found(
         documents.append((number, " ".join(around[:12] + passage + around[12:])))
 
     found = decontamination.find_benchmark_passages(
-        frame(spark, "documents", documents), frame(spark, "benchmark", items)
+        frame(spark, "documents", documents), frame(spark, "benchmark", items), exact=exact
     )
 
     item_shingles, best = shingles_of(items), {}
@@ -82,7 +83,9 @@ def test_a_document_full_of_one_passage_is_spread_over_tasks(spark):
         F.lit(1).alias("item"), "shingle", F.lit(1).alias("item_weight"), F.lit(10).alias("size")
     )
 
-    windows = decontamination.score_windows(hits, item_shingles, item_shingles.select("item", "shingle"), 10)
+    sections = decontamination.cut_sections(hits, 10)
+    candidates = sections.join(item_shingles, "shingle").select(decontamination.PAIR).distinct()
+    windows = decontamination.score_windows(sections, candidates, item_shingles)
     windows = windows.withColumn("task", F.spark_partition_id()).toPandas()
 
     assert sorted(windows.start[windows.similarity == 1.0]) == list(range(36_000 - 11))
