@@ -22,32 +22,41 @@ N_BITS = N_BLOCKS * BLOCK_BITS
 
 
 class Ballot:
-    """The votes of bags of up to ``most`` shingles, with as many counters packed into a long as fit."""
+    """The votes of bags of up to ``most`` shingles, with as many counters packed into a long as fit.
+
+    A long counts bits of the hash that lie one counter's width apart. So one shift and one mask cast all
+    its votes, and one addition decides them. Going bit by bit would make the generated code so large that
+    compiling it strains an executor's memory.
+    """
 
     def __init__(self, most: int) -> None:
         self.width = most.bit_length()
-        self.n_lanes = 63 // self.width
-        self.names = [f"votes_{number}" for number in range(math.ceil(N_BITS / self.n_lanes))]
+        span = 63 // self.width * self.width
+        # For each long, by the first bit that it counts: a mask with the lowest bit of each counter.
+        self.masks = {
+            first: sum(1 << bit - first for bit in range(first, min(start + span, N_BITS), self.width))
+            for start in range(0, N_BITS, span)
+            for first in range(start, min(start + self.width, N_BITS))
+        }
 
     def cast(self, shingle: str) -> dict[str, Column]:
         """One shingle's votes, which are the bits of its hash, and a count of 1 as ``n_votes``."""
-        lanes = {name: [] for name in self.names}
-        for bit in range(N_BITS):
-            name, offset = self.counter_of(bit)
-            lanes[name].append(f"shiftleft(shiftright({shingle}, {bit}) & 1, {offset})")
-        return {"n_votes": F.lit(1), **{name: F.expr(" | ".join(terms)) for name, terms in lanes.items()}}
+        votes = {
+            f"votes_{first}": F.shiftright(shingle, first).bitwiseAND(F.lit(mask).cast("long"))
+            for first, mask in self.masks.items()
+        }
+        return {"n_votes": F.lit(1), **votes}
 
     def fingerprint(self) -> Column:
         """The bits for which more than half of the summed votes were cast."""
-        bits = []
-        for bit in range(N_BITS):
-            name, offset = self.counter_of(bit)
-            ayes = f"(shiftright({name}, {offset}) & {2**self.width - 1})"
-            bits.append(f"if(2 * {ayes} > n_votes, {1 << bit}L, 0L)")
-        return F.expr(" | ".join(bits)).alias("fingerprint")
-
-    def counter_of(self, bit: int) -> tuple[str, int]:
-        return self.names[bit // self.n_lanes], bit % self.n_lanes * self.width
+        # With this added, a counter reaches its top bit just when it holds a majority.
+        top = self.width - 1
+        head_start = (1 << top) - 1 - F.shiftright(F.col("n_votes").cast("long"), 1)
+        fingerprint = F.lit(0)
+        for first, mask in self.masks.items():
+            majorities = F.shiftright(F.col(f"votes_{first}") + head_start * mask, top).bitwiseAND(mask)
+            fingerprint = fingerprint.bitwiseOR(F.shiftleft(majorities, first))
+        return fingerprint.alias("fingerprint")
 
 
 def radius_for(cosine: float, miss_rate: float) -> int:

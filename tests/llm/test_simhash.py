@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from closebell.llm import decontamination, simhash
 
 
-@pytest.mark.parametrize("most", [7, 100_000])
+@pytest.mark.parametrize("most", [7, 127, 255, 100_000])
 def test_packed_votes_give_each_bit_to_its_majority(spark, most):
     draw = random.Random(1)
     bags = [[draw.getrandbits(64) - 2**63 for _ in range(size)] for size in range(1, 8)] + [[-1] * 7]
+    # Full counters and ties, where a carry would spill into the next counter.
+    full = min(most, 255)
+    bags += [[-1] * full, [0] * full, [-1, 0] * (full // 2), [-1, 0] * (full // 2) + [-1]]
     rows = [(number, shingle) for number, bag in enumerate(bags) for shingle in bag]
     ballot = simhash.Ballot(most)
 
