@@ -1,5 +1,7 @@
 """Ways to spread work that would otherwise land in a single task."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,12 +12,47 @@ ROWS_PER_CHUNK = 10_000
 # A million narrow rows make a broadcast table of about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A task can group and sort this many price rows in memory.
+ROWS_PER_TASK = 1_000_000
+# A symbol with more rows than this has far more than one a day.
+CROWDED_SYMBOL_ROWS = 50_000
+
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Count a stored table of narrow rows, and have it broadcast if they are few or shuffled if not."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
 
 
+def thin_repeats(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Merge the repeated rows of crowded symbols, adding up any ``n_copies``; and count the rows given.
+
+    Other symbols keep their repeats, since merging those would shuffle the whole market for little gain.
+    """
+    crowded_symbol = F.when(F.col("count") > CROWDED_SYMBOL_ROWS, F.col("symbol"))
+    sizes = rows.groupBy("symbol").count()
+    n_rows, crowded = sizes.agg(F.zeroifnull(F.sum("count")), F.collect_list(crowded_symbol)).first()
+    if not crowded:
+        return rows, n_rows
+
+    is_crowded = F.col("symbol").isNotNull() & F.col("symbol").isin(crowded)
+    if "n_copies" in rows.columns:
+        repeats = rows.where(is_crowded).groupBy(rows.drop("n_copies").columns)
+        merged = repeats.agg(F.sum("n_copies").alias("n_copies"))
+    else:
+        merged = rows.where(is_crowded).distinct()
+    return rows.where(~is_crowded).unionByName(merged), n_rows
+
+
+def gather_by_symbol(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Shuffle price rows by symbol while they are narrow, into as many tasks as their number calls for.
+
+    Later groups and windows within a symbol need no shuffle. Repeats may be merged; see ``thin_repeats``.
+    """
+    thinned, n_rows = thin_repeats(rows)
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
+    return thinned.repartition(n_tasks, "symbol")
+
+
 def number_rows(rows: DataFrame, order: list[Column | str]) -> DataFrame:
     """Give all rows a ``position`` 1, 2, 3, ... in the given order, without sorting them in one task.
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import finite, without_noise
-from closebell.functions.partitioning import number_rows
-from closebell.operators.cleaning import clean_returns, pool_prices
+from closebell.functions.partitioning import gather_by_symbol, number_rows
+from closebell.operators.cleaning import clean_returns, pool_prices, return_vectors
 from closebell.operators.screening import (
     counted_rows,
     find_exclusions,
@@ -24,7 +24,7 @@ from closebell.operators.screening import (
 )
 from closebell.plans.warehouse import calendar_returns
 from closebell.sources import schemas
-from closebell.sources.calendars import build_market_calendars, link_trading_days, trading_days
+from closebell.sources.calendars import build_market_calendars, link_trading_days, number_days, trading_days
 from closebell.sources.folders import ensure_checkpoint_folder, scratch_folder, scratch_table
 from closebell.sources.store import Store
 from closebell.study import Study
@@ -374,14 +374,24 @@ def return_path_reconciliation(
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
 
     prices = pool_prices(quotes, indices, (study.start, study.end))
-    calendar_days = summarize_daily_returns(prices, calendar)
-    filled_days = clean_returns(spark, data_dir, study)
+    calendar_days = summarize_daily_returns(gather_by_symbol(prices), calendar)
+
+    # The filled returns come as one array per symbol, so the two paths meet without a shuffle by day.
+    series = return_vectors(clean_returns(spark, data_dir, study))
+    day_numbers = number_days(spark, trading_days(calendar, study, study.monthly), study)
+    filled_totals = series.select(
+        "symbol",
+        F.size(F.array_compact("rets")).cast("long").alias("filled_days"),
+        F.lit(True).alias("in_filled"),
+    )
 
     # All of a day's warehouse returns are near the filled one if their two extremes are.
-    ret, min_ret, max_ret = F.col("ret"), F.col("min_ret"), F.col("max_ret")
+    ret, min_ret, max_ret = F.get("rets", F.col("day_no") - 1), F.col("min_ret"), F.col("max_ret")
     distance = F.greatest(F.abs(max_ret - ret), F.abs(min_ret - ret))
+    calendar_counts = ["paired_days", "calendar_days", "agreeing_days", "differing_days"]
     symbols = (
-        calendar_days.join(filled_days, ["symbol", "trade_date"], "full")
+        calendar_days.join(F.broadcast(day_numbers), "trade_date", "left")
+        .join(series.hint("merge"), "symbol", "left")
         .groupBy("symbol")
         .agg(
             F.count("n_pairs").alias("paired_days"),
@@ -389,14 +399,13 @@ def return_path_reconciliation(
             F.count_if(distance <= tolerance).alias("agreeing_days"),
             F.count_if(distance > tolerance).alias("differing_days"),
             F.max(max_ret).alias("max_ret"),
-            F.count(ret).alias("filled_days"),
-            (F.count("day_no") > 0).alias("in_filled"),
         )
+        .join(filled_totals, "symbol", "full")
+        .fillna({"in_filled": False, "filled_days": 0, **dict.fromkeys(calendar_counts, 0)})
     )
 
     # The warehouse's screens are applied to these totals, which spares them a pass of their own.
     excluded = F.col("reason").isNotNull() | (max_ret > study.max_return)
-    calendar_counts = ["paired_days", "calendar_days", "agreeing_days", "differing_days"]
     shared_days = F.col("agreeing_days") + F.col("differing_days")
     return (
         symbols.join(find_incomplete(quotes, "ticker", calendar, study), "symbol", "left")
