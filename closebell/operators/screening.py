@@ -39,16 +39,17 @@ def linked_days(calendar: DataFrame) -> DataFrame:
     )
 
 
-def total_by_symbol(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+def total_by_symbol(rows: DataFrame, calendar: DataFrame, *view: str) -> DataFrame:
     """All that the screens need of each symbol: ``n_quotes``, and ``max_ret``, its highest return.
 
     Only two nonzero prices of the same sign can form a gain, and it is highest from the smallest earlier
     one to the largest later one. So repeats and conflicts are reduced on the map side to a day's count
-    and extremes, no pair is formed, and the window sees one row per symbol and day.
+    and extremes, no pair is formed, and the window sees one row per symbol and day. With view columns,
+    each view of a symbol is a series of its own.
     """
     price = F.col("adj_close")
     positive, negative = F.when(price > 0, price), F.when(price < 0, -price)
-    days = rows.groupBy("symbol", "trade_date").agg(
+    days = rows.groupBy("symbol", *view, "trade_date").agg(
         F.sum("n_copies").alias("n_quotes"),
         F.min(positive).alias("low"),
         F.max(positive).alias("high"),
@@ -57,13 +58,14 @@ def total_by_symbol(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
     # The base is the symbol's latest earlier trading day, if that is the calendar's previous one.
-    earlier = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    by_date = Window.partitionBy("symbol", *view).orderBy("trade_date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     as_base = F.when(F.col("trading") == 1, F.struct("trade_date", "low", "negative_low"))
     ratio = F.greatest(F.col("high") / F.col("base.low"), F.col("negative_high") / F.col("base.negative_low"))
     return (
         days.join(F.broadcast(linked_days(calendar)), "trade_date", "left")
         .withColumn("base", F.last(as_base, ignorenulls=True).over(earlier))
-        .groupBy("symbol")
+        .groupBy("symbol", *view)
         .agg(
             F.sum("n_quotes").alias("n_quotes"),
             F.max(F.when(F.col("base.trade_date") == F.col("prev_date"), ratio - 1)).alias("max_ret"),
@@ -71,9 +73,9 @@ def total_by_symbol(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def highest_gains(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+def highest_gains(prices: DataFrame, calendar: DataFrame, *view: str) -> DataFrame:
     """Per symbol, ``max_ret``: its highest return between two nonzero prices of the same sign."""
-    return total_by_symbol(prices.withColumn("n_copies", F.lit(0)), calendar).drop("n_quotes")
+    return total_by_symbol(prices.withColumn("n_copies", F.lit(0)), calendar, *view).drop("n_quotes")
 
 
 def incomplete_reason(study: Study) -> str:

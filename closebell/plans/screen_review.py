@@ -4,6 +4,7 @@ The jobs apply the rules of ``closebell.operators.screening`` to the raw tables
 alone, so a threshold can be tried before the warehouse is rebuilt with it.
 """
 
+import math
 from dataclasses import replace
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import finite, without_noise
-from closebell.functions.partitioning import gather_by_symbol, number_rows
+from closebell.functions.partitioning import ROWS_PER_TASK, gather_by_symbol, number_rows, thin_repeats
 from closebell.operators.cleaning import clean_returns, pool_prices, return_vectors
 from closebell.operators.screening import (
     counted_rows,
@@ -22,10 +23,10 @@ from closebell.operators.screening import (
     outlier_reason,
     pair_prices,
 )
-from closebell.plans.warehouse import calendar_returns
+from closebell.plans.warehouse import MAX_BUCKETS, PRICES, calendar_returns
 from closebell.sources import schemas
 from closebell.sources.calendars import build_market_calendars, link_trading_days, number_days, trading_days
-from closebell.sources.folders import ensure_checkpoint_folder, scratch_folder, scratch_table
+from closebell.sources.folders import scratch_folder, scratch_table
 from closebell.sources.store import Store
 from closebell.study import Study
 
@@ -263,40 +264,16 @@ def market_calendar_screen(
     return stored
 
 
-def survivorship_bias(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
-    """Compare the symbols that passed both screens at each year's start with those that pass in the end.
-
-    A year's screens see only the rows that were dated and loaded before it, and so no quote without a
-    load time. ``later_reason`` tells why a symbol is excluded with hindsight. ``universe_return`` is the
-    year's mean return of all that one could have chosen, and ``survivor_return`` that of the survivors;
-    their difference is the bias.
-    """
-    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
-    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
-    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
-
-    ensure_checkpoint_folder(spark)
+def returns_of_chosen(rows: DataFrame, calendar: DataFrame, study: Study) -> DataFrame:
+    """Per year, the return and later reason of the symbols that pass on the counted rows known by then."""
     test_year, known_from = F.col("test_year"), F.col("known_from")
-    has_arrived = F.col("is_quote").isNull() | F.col("loaded_at").isNotNull()
-    year_of_arrival = F.when(has_arrived, F.greatest(F.year("trade_date"), F.year("loaded_at")))
-    rows = (
-        quotes.withColumnRenamed("ticker", "symbol")
-        .withColumn("is_quote", F.lit(True))
-        .unionByName(indices, allowMissingColumns=True)
-        .dropna(subset=["symbol", "trade_date"])
-        .withColumn("known_from", year_of_arrival + 1)
-        .groupBy("symbol", "trade_date", finite("adj_close").alias("adj_close"), known_from)
-        .agg(F.count("is_quote").alias("n_copies"))
-        .checkpoint()
-    )
     in_period = rows.where(F.col("trade_date").between(study.start, study.end))
     known = in_period.where(known_from <= study.end.year).withColumn(
         "test_year", F.explode(F.sequence(known_from, F.lit(study.end.year)))
     )
 
     # For the outlier screen, each year's view of a symbol is a series of its own.
-    views = known.select(F.struct(test_year, "symbol").alias("symbol"), "trade_date", "adj_close")
-    outliers = highest_gains(views, calendar).where(F.col("max_ret") > study.max_return).select("symbol.*")
+    outliers = highest_gains(known, calendar, "test_year").where(F.col("max_ret") > study.max_return)
     days, years = trading_days(calendar, study), range(study.start.year, study.end.year + 1)
     required_rows = F.lit([study.required_rows(sum(day.year < year for day in days)) for year in years])
     chosen = (
@@ -316,16 +293,54 @@ def survivorship_bias(spark: SparkSession, data_dir: str, study: Study = Study()
     year = F.col("year")
     closing, opening = (F.max_by("price", F.when(own, year)) for own in (year == test_year, year < test_year))
     later = find_exclusions(in_period, calendar, study).withColumnRenamed("reason", "later_reason")
-    returns = (
+    return (
         chosen.join(year_ends, "symbol", "left")
         .groupBy(test_year, "symbol")
         .agg(without_noise(closing / opening - 1).alias("year_return"))
         .join(later, "symbol", "left")
         .select(test_year, "symbol", "later_reason", "year_return")
-        .checkpoint()
     )
+
+
+def survivorship_bias(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """Compare the symbols that passed both screens at each year's start with those that pass in the end.
+
+    A year's screens see only the rows that were dated and loaded before it, and so no quote without a
+    load time. ``later_reason`` tells why a symbol is excluded with hindsight. ``universe_return`` is the
+    year's mean return of all that one could have chosen, and ``survivor_return`` that of the survivors;
+    their difference is the bias.
+    """
+    quotes = spark.read.schema(schemas.QUOTES).parquet(f"{data_dir}/eod_quotes.parquet")
+    indices = spark.read.schema(schemas.INDICES).parquet(f"{data_dir}/eod_indices.parquet")
+    calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
+
+    has_arrived = F.col("is_quote").isNull() | F.col("loaded_at").isNotNull()
+    year_of_arrival = F.when(has_arrived, F.greatest(F.year("trade_date"), F.year("loaded_at")))
+    rows = (
+        quotes.withColumnRenamed("ticker", "symbol")
+        .withColumn("is_quote", F.lit(True))
+        .unionByName(indices, allowMissingColumns=True)
+        .dropna(subset=["symbol", "trade_date"])
+        .select(
+            "symbol",
+            "trade_date",
+            finite("adj_close").alias("adj_close"),
+            (year_of_arrival + 1).alias("known_from"),
+            F.col("is_quote").isNotNull().cast("long").alias("n_copies"),
+        )
+    )
+
+    # The rows are read several times, and each once per later year. Stored in buckets, they need no shuffle.
+    thinned, n_rows = thin_repeats(rows)
+    n_views = n_rows * (study.end.year - study.start.year + 1) / 2
+    n_buckets = max(spark.sparkContext.defaultParallelism, math.ceil(n_views / ROWS_PER_TASK))
+    store = Store(spark, scratch_folder(spark, "known-prices"))
+    store.notes["n_buckets"] = min(n_buckets, MAX_BUCKETS)
+    store.write_buckets("prices", thinned.repartition(store.notes["n_buckets"], "symbol"))
+    with store.bucketed("prices", f"{PRICES}, known_from int, n_copies bigint") as stored:
+        returns = returns_of_chosen(stored, calendar, study).checkpoint()
     of_survivors = F.when(F.col("later_reason").isNull(), F.col("year_return"))
-    means = returns.groupBy(test_year).agg(
+    means = returns.groupBy("test_year").agg(
         without_noise(F.avg("year_return")).alias("universe_return"),
         without_noise(F.avg(of_survivors)).alias("survivor_return"),
     )
