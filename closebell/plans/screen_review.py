@@ -41,6 +41,16 @@ def summarize_daily_returns(prices: DataFrame, calendar: DataFrame, *market: str
     days = link_trading_days(calendar, *market).select(
         *market, F.col("cal_date").alias("trade_date"), "trading", "prev_trading_day"
     )
+    order = ["trade_date"]
+    if market:
+        # Calendars mostly agree, so each link between two days is worked out once for all that share it.
+        # A trading day gets one more row, as a base, which sorts just before the days that link to it.
+        order = ["prev_trading_day", "trade_date"]
+        links = days.groupBy(order).agg(F.collect_list(F.struct(*market)).alias("markets"))
+        bases = days.where(F.col("trading") == 1).select("trade_date", "trading").distinct()
+        bases = bases.withColumn("prev_trading_day", F.col("trade_date"))
+        days = links.unionByName(bases, allowMissingColumns=True)
+
     price = F.col("adj_close")
     positive, negative = F.when(price > 0, price), F.when(price < 0, price)
     inverse = F.try_divide(F.lit(1.0), price)
@@ -56,11 +66,11 @@ def summarize_daily_returns(prices: DataFrame, calendar: DataFrame, *market: str
             F.sum(inverse).alias("sum_inverses"),
             F.array(F.min(negative), F.max(negative), F.min(positive), F.max(positive)).alias("divisors"),
         )
-        .join(days if market else F.broadcast(days), "trade_date")
+        .join(F.broadcast(days), "trade_date")
     )
 
     # The base is the symbol's latest earlier trading day, if that is the calendar's previous one.
-    by_date = Window.partitionBy(*market, "symbol").orderBy("trade_date")
+    by_date = Window.partitionBy("symbol").orderBy(*order)
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     as_base = F.struct("trade_date", "n_rows", "n_inverses", "sum_inverses", "divisors")
     base = F.last(F.when(F.col("trading") == 1, as_base), ignorenulls=True).over(earlier)
@@ -69,8 +79,8 @@ def summarize_daily_returns(prices: DataFrame, calendar: DataFrame, *market: str
     # A quotient is monotonic on either side of zero, so its extremes lie at these corners.
     corners = [F.col(end) / F.col("base.divisors")[place] for end in ("low", "high") for place in range(4)]
     n_returns = F.col("n_prices") * F.col("base.n_inverses")
-    return paired.select(
-        *market,
+    figures = paired.select(
+        *(["markets"] if market else []),
         "symbol",
         "trade_date",
         (F.col("n_rows") * F.col("base.n_rows")).alias("n_pairs"),
@@ -79,6 +89,7 @@ def summarize_daily_returns(prices: DataFrame, calendar: DataFrame, *market: str
         (F.least(*corners) - 1).alias("min_ret"),
         (F.greatest(*corners) - 1).alias("max_ret"),
     )
+    return figures.select(F.inline("markets"), *figures.columns[1:]) if market else figures
 
 
 def return_summary(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
@@ -239,8 +250,10 @@ def market_calendar_screen(
         .agg(F.sum("n_copies").alias("n_quotes"), F.min("trade_date").alias("cal_date"))
         .join(calendars.select("market", "cal_date", n_days.alias("trading_days")), "cal_date")
     )
+    # A day is sorted at least twice, as a base and as a link, so a task takes half the usual rows.
+    prices = gather_by_symbol(counted.drop("n_copies"), ROWS_PER_TASK // 2).distinct()
     returns = (
-        summarize_daily_returns(counted.drop("n_copies").distinct(), calendars, "market")
+        summarize_daily_returns(prices, calendars, "market")
         .groupBy("market", "symbol")
         .agg(F.sum("n_pairs").alias("n_pairs"), F.max("max_ret").alias("max_ret"))
     )
