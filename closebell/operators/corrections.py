@@ -9,6 +9,7 @@ The tables are partitioned by month. A run rewrites only the months that a new w
 file touches.
 """
 
+import math
 from collections.abc import Callable
 from datetime import date
 
@@ -77,7 +78,8 @@ def merge_into_months(
     """Rewrite the months that the changes touch, and return the days that they touch.
 
     ``combine`` turns all rows of some keys, stored and new, into the rows to keep. If the changes are few,
-    their keys are broadcast, and the other rows of those months are merely copied.
+    their keys are broadcast, and the other rows of those months are merely copied. Otherwise all rows are
+    shuffled once, into ranges of days and tickers, which serve both the merge and the layout by month.
     """
     n_changes = dict(changes.groupBy("trade_date").count().collect())
     months = months_among(n_changes)
@@ -87,7 +89,11 @@ def merge_into_months(
         merged = combine(stored.join(keys, KEY, "left_semi").unionByName(changes, allowMissingColumns=True))
         store.write_months(table, stored.join(keys, KEY, "left_anti").unionByName(merged), months)
     elif months:
-        store.write_months(table, combine(stored.unionByName(changes, allowMissingColumns=True)), months)
+        n_tasks = math.ceil((stored.count() + sum(n_changes.values())) / partitioning.ROWS_PER_TASK)
+        n_tasks = max(n_tasks, min(len(months), store.spark.sparkContext.defaultParallelism))
+        rows = stored.unionByName(changes, allowMissingColumns=True)
+        merged = combine(rows.repartitionByRange(n_tasks, "trade_date", "ticker"))
+        store.write_parts(table, merged.withColumn("part", month_of("trade_date")), months)
     return set(n_changes)
 
 
