@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import finite
+from closebell.functions.partitioning import gather_by_symbol
 from closebell.operators.corrections import (
     CURRENT_PRICES,
     KEY,
@@ -228,7 +229,8 @@ def monitor_exclusions(
         prices = store.read("distinct_prices", DISTINCT_PRICES, months_among(needed))
         if needed:
             prices = prices.where(F.col("trade_date").between(min(needed), max(needed)))
-        returns = summarize_daily_returns(prices.withColumnRenamed("ticker", "symbol"), calendar)
+        prices = gather_by_symbol(prices.withColumnRenamed("ticker", "symbol"))
+        returns = summarize_daily_returns(prices, calendar)
 
         earlier = store.read("standings", STANDINGS)
         new_rows = batch.select("ticker", F.lit(1).alias("price_count"))
