@@ -22,7 +22,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.partitioning import ROWS_PER_TASK, broadcast_if_small, number_rows, thin_repeats
+from closebell.functions.partitioning import (
+    ROWS_PER_TASK,
+    broadcast_if_small,
+    gather_by_symbol,
+    number_rows,
+    thin_repeats,
+)
 from closebell.operators import corrections, screening
 from closebell.sources import catalog, schemas
 from closebell.sources.calendars import complete_calendar, link_trading_days
@@ -149,8 +155,9 @@ class Warehouse(Store):
         return self.delivered_rows()
 
     def screen(self, rows: DataFrame) -> None:
-        """Write the incomplete tickers as a new list, then append the outliers. One scan finds both."""
-        findings = scratch_table(screening.find_exclusions(rows, self.calendar, self.study), "findings")
+        """Write the incomplete tickers as a new list, then append the outliers. One shuffle finds both."""
+        findings = screening.find_exclusions(gather_by_symbol(rows), self.calendar, self.study)
+        findings = scratch_table(findings, "findings")
         is_outlier = F.col("reason") == screening.outlier_reason(self.study)
         self.list_symbols(findings.where(~is_outlier))
         self.list_symbols(findings.where(is_outlier), append=True)
