@@ -25,6 +25,8 @@ from closebell.sources.folders import next_version, scratch_folder, scratch_tabl
 from closebell.sources.store import Store, month_of, months_among
 
 KEY = ["ticker", "trade_date"]
+# The key behind its month. Rows that are gathered by month can be grouped by this without a shuffle.
+MONTH_KEY = ["part", *KEY]
 # Messages compare by these columns, in this order.
 MESSAGE = ["issued_at", "update_id", "is_present", "adj_close"]
 UPDATED_QUOTES = f"{schemas.QUOTES}, updated boolean"
@@ -72,33 +74,44 @@ def remember_messages(store: Store, table: str, updates: DataFrame) -> DataFrame
     return None if news.isEmpty() else store.write(table, news, append=True)
 
 
+def gather_by_month(rows: DataFrame, n_rows: int, n_months: int) -> DataFrame:
+    """Shuffle rows into ranges of ``part`` and ticker, as many as their number calls for.
+
+    A task then writes few months. A ticker's days of a month stay together, so they compress as well in a
+    large market as in a small one.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_rows / partitioning.ROWS_PER_TASK), min(n_months, n_cores))
+    return rows.repartitionByRange(n_tasks, "part", "ticker")
+
+
 def merge_into_months(
     store: Store, table: str, schema: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> set[date]:
     """Rewrite the months that the changes touch, and return the days that they touch.
 
-    ``combine`` turns all rows of some keys, stored and new, into the rows to keep. If the changes are few,
-    their keys are broadcast, and the other rows of those months are merely copied. Otherwise all rows are
-    shuffled once, into ranges of days and tickers, which serve both the merge and the layout by month.
+    ``combine`` turns rows of some ``MONTH_KEY``, be they stored, new or combined before, into the rows to
+    keep. The rows are shuffled once, into ranges that serve both the merge and the layout by month. Those
+    of a crowded ticker are combined before that as well, so that they swamp no range.
     """
     n_changes = dict(changes.groupBy("trade_date").count().collect())
-    months = months_among(n_changes)
+    months, n_new = months_among(n_changes), sum(n_changes.values())
+    if not months:
+        return set()
     stored = store.read(table, schema, months)
-    if store.folders(table, months) and sum(n_changes.values()) <= partitioning.MAX_BROADCAST_ROWS // 10:
-        keys = F.broadcast(changes.select(KEY))
-        merged = combine(stored.join(keys, KEY, "left_semi").unionByName(changes, allowMissingColumns=True))
-        store.write_months(table, stored.join(keys, KEY, "left_anti").unionByName(merged), months)
-    elif months:
-        n_tasks = math.ceil((stored.count() + sum(n_changes.values())) / partitioning.ROWS_PER_TASK)
-        n_tasks = max(n_tasks, min(len(months), store.spark.sparkContext.defaultParallelism))
-        rows = stored.unionByName(changes, allowMissingColumns=True)
-        merged = combine(rows.repartitionByRange(n_tasks, "trade_date", "ticker"))
-        store.write_parts(table, merged.withColumn("part", month_of("trade_date")), months)
+    n_stored = stored.count()
+
+    rows = stored.unionByName(changes, allowMissingColumns=True).withColumn("part", month_of("trade_date"))
+    if n_new > partitioning.ROWS_PER_TASK:
+        is_crowded = F.col("ticker").isin(partitioning.find_crowded(changes, "ticker")[1])
+        rows = rows.where(~is_crowded).unionByName(combine(rows.where(is_crowded)))
+    merged = combine(gather_by_month(rows, n_stored + n_new, len(months)))
+    store.write_parts(table, merged, months)
     return set(n_changes)
 
 
 def settle_prices(rows: DataFrame) -> DataFrame:
-    """``CURRENT_PRICES`` from any mix of such rows, ``deliveries`` and ``WINNING_MESSAGES``.
+    """``CURRENT_PRICES`` from any mix of such rows, ``deliveries`` and ``WINNING_MESSAGES``, by ``part``.
 
     The latest delivery of a key counts, then its highest price. Any message beats all deliveries.
     """
@@ -107,10 +120,10 @@ def settle_prices(rows: DataFrame) -> DataFrame:
     is_corrected = F.col("message").isNotNull()
     price = F.when(is_corrected, F.col("message.adj_close")).otherwise(F.col("delivery.old_adj_close"))
     return (
-        rows.groupBy(KEY)
+        rows.groupBy(MONTH_KEY)
         .agg(F.max(delivery).alias("delivery"), F.max(message).alias("message"))
         .select(
-            *KEY,
+            *MONTH_KEY,
             F.col("delivery").isNotNull().alias("was_present"),
             "delivery.*",
             "message.issued_at",

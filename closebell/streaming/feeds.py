@@ -23,7 +23,9 @@ from closebell.functions.partitioning import gather_by_symbol
 from closebell.operators.corrections import (
     CURRENT_PRICES,
     KEY,
+    MONTH_KEY,
     deliveries,
+    gather_by_month,
     merge_current_prices,
     merge_into_months,
     winning_messages,
@@ -108,8 +110,8 @@ def merge_latest_prices(store: Store, batch: DataFrame) -> set[date]:
 
     def keep_latest(rows: DataFrame) -> DataFrame:
         winner = F.max(F.struct("last_loaded_at", "adj_close")).alias("winner")
-        totals = rows.groupBy(KEY).agg(winner, F.sum("n_deliveries").alias("n_deliveries"))
-        return totals.select(*KEY, "winner.*", "n_deliveries")
+        totals = rows.groupBy(MONTH_KEY).agg(winner, F.sum("n_deliveries").alias("n_deliveries"))
+        return totals.select(*MONTH_KEY, "winner.*", "n_deliveries")
 
     return merge_into_months(store, "latest_prices", LATEST_PRICES, arrivals, keep_latest)
 
@@ -177,27 +179,31 @@ def maintain_daily_returns(
 ) -> DataFrame:
     """Keep ``daily_returns`` current: each trading day's latest price against the day before's.
 
-    A late or restated price revises its own return and the next trading day's.
+    A late or restated price revises its own return and the next trading day's. A month's last prices are
+    also sent to the next month as its bases, so one shuffle serves the returns and their layout by month.
     """
     calendar = spark.read.schema(schemas.CALENDAR).parquet(f"{data_dir}/custom_calendar.parquet")
     days = linked_days(calendar.where(F.col("trading") == 1)).drop("trading")
     days = spark.createDataFrame(days.toArrow())
     pairs = [tuple(pair) for pair in days.dropna().collect()]
-    by_date = Window.partitionBy("ticker").orderBy("trade_date")
+    month, by_date = month_of("trade_date"), Window.partitionBy("part", "ticker").orderBy("trade_date")
 
     def revise(store: Store, batch: DataFrame) -> None:
         months = months_among([day for day, _ in revised_pairs(pairs, merge_latest_prices(store, batch))])
         if not months:
             return
         bases = months_among([before for day, before in pairs if months_among([day]) <= months])
+        prices = store.read("latest_prices", DISTINCT_PRICES, months | bases)
+        uses = days.select(month.alias("part"), F.explode(F.array(days.columns)).alias("trade_date"))
+        used = prices.join(F.broadcast(uses.where(F.col("part").isin(months)).distinct()), "trade_date")
         returns = (
-            store.read("latest_prices", DISTINCT_PRICES, months | bases)
-            .join(F.broadcast(days), "trade_date")
+            gather_by_month(used, prices.count(), len(months))
             .withColumn("before", F.lag(F.struct("trade_date", "adj_close")).over(by_date))
-            .where((F.col("before.trade_date") == F.col("prev_date")) & month_of("trade_date").isin(months))
-            .select(*KEY, "prev_date", (F.try_divide("adj_close", "before.adj_close") - 1).alias("ret"))
+            .join(F.broadcast(days), "trade_date")
+            .where((F.col("before.trade_date") == F.col("prev_date")) & (month == F.col("part")))
+            .select(*MONTH_KEY, "prev_date", (F.try_divide("adj_close", "before.adj_close") - 1).alias("ret"))
         )
-        store.write_months("daily_returns", returns, months)
+        store.write_parts("daily_returns", returns, months)
 
     arrivals = read_arrivals(spark, landing_dir, schemas.QUOTES, files_per_batch)
     return run_batches(arrivals, out_dir, revise).read("daily_returns", DAILY_RETURNS)
