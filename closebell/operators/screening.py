@@ -110,9 +110,9 @@ def apply_screens(totals: DataFrame, calendar: DataFrame, study: Study) -> DataF
     return totals.select("symbol", screen_reason(calendar, study).alias("reason")).dropna(subset="reason")
 
 
-def find_exclusions(rows: DataFrame, calendar: DataFrame, study: Study) -> DataFrame:
-    """Both screens, in one scan of the period's ``counted_rows``."""
-    return apply_screens(total_by_symbol(rows, calendar), calendar, study)
+def find_exclusions(rows: DataFrame, calendar: DataFrame, study: Study, gathered: bool = False) -> DataFrame:
+    """Both screens, in one scan of the period's ``counted_rows``, which may be ``gathered`` by symbol."""
+    return apply_screens(total_by_symbol(rows, calendar, gathered=gathered), calendar, study)
 
 
 def find_incomplete(rows: DataFrame, symbol: str, calendar: DataFrame, study: Study) -> DataFrame:

@@ -157,7 +157,7 @@ class Warehouse(Store):
 
     def screen(self, rows: DataFrame) -> None:
         """Write the incomplete tickers as a new list, then append the outliers. One shuffle finds both."""
-        findings = screening.find_exclusions(gather_by_symbol(rows), self.calendar, self.study)
+        findings = screening.find_exclusions(gather_by_symbol(rows), self.calendar, self.study, gathered=True)
         findings = scratch_table(findings, "findings")
         is_outlier = F.col("reason") == screening.outlier_reason(self.study)
         self.list_symbols(findings.where(~is_outlier))
