@@ -1,8 +1,10 @@
 """Ways to spread work that would otherwise land in a single task."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.sources.folders import scratch_folder
@@ -23,6 +25,28 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys and those that have none, told apart without a shuffle.
+
+    If there are too many keys to broadcast, all rows are of the first kind.
+    """
+    keys = keys.distinct()
+    if keys.count() > MAX_BROADCAST_ROWS:
+        return rows, rows.limit(0)
+    return tuple(rows.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti"))
+
+
+@contextmanager
+def setting_at_least(spark: SparkSession, key: str, least: int) -> Iterator[None]:
+    """Raise a number among the session's settings for the jobs that run inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, max(int(before), least))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def tasks_for(rows: DataFrame, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
     """How many tasks this number of rows calls for. There is at least one for each core."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions import partitioning
-from closebell.functions.measures import finite
+from closebell.functions.measures import day_bits, day_span, finite
 from closebell.functions.partitioning import add_first_position, broadcast_if_small, number_rows
 from closebell.sources import schemas
 from closebell.sources.arrivals import take_new_files
@@ -92,21 +92,27 @@ def merge_into_months(
 
     ``combine`` turns rows of some ``MONTH_KEY``, be they stored, new or combined before, into the rows to
     keep. The rows are shuffled once, into ranges that serve both the merge and the layout by month. Those
-    of a crowded ticker are combined before that as well, so that they swamp no range.
+    of a crowded ticker are combined before that as well, so that they swamp no range. Where the stored
+    rows outnumber the changes, those of other tickers, or of other keys if the changes are few, are merely
+    copied.
     """
     n_changes = dict(changes.groupBy("trade_date").count().collect())
     months, n_new = months_among(n_changes), sum(n_changes.values())
     if not months:
         return set()
     stored = store.read(table, schema, months)
-    n_stored = stored.count()
+    n_stored, untouched = stored.count(), stored.limit(0)
+    if n_stored > n_new:
+        are_few = n_new <= partitioning.MAX_BROADCAST_ROWS // 10
+        stored, untouched = partitioning.split_by_keys(stored, changes.select(KEY if are_few else "ticker"))
+        n_stored = n_new if are_few else stored.count()
 
     rows = stored.unionByName(changes, allowMissingColumns=True).withColumn("part", month_of("trade_date"))
     if n_new > partitioning.ROWS_PER_TASK:
         is_crowded = F.col("ticker").isin(partitioning.find_crowded(changes, "ticker")[1])
         rows = rows.where(~is_crowded).unionByName(combine(rows.where(is_crowded)))
     merged = combine(gather_by_month(rows, n_stored + n_new, len(months)))
-    store.write_parts(table, merged, months)
+    store.write_parts(table, merged.unionByName(untouched.withColumn("part", month_of("trade_date"))), months)
     return set(n_changes)
 
 
@@ -146,6 +152,18 @@ def merge_current_prices(store: Store, changes: DataFrame) -> None:
     merge_into_months(store, "current_prices", CURRENT_PRICES, changes, settle_prices)
 
 
+def require_one_price_a_day(prices: DataFrame, name: str) -> None:
+    """Raise ValueError if a ticker and date are ever null or repeated.
+
+    A ticker's days are counted as bits, so a sound table costs a shuffle of one row for many days.
+    """
+    spans = prices.groupBy("ticker", day_span("trade_date")).agg(
+        (F.count("*") == F.zeroifnull(F.bit_count(day_bits("trade_date")))).alias("is_sound")
+    )
+    if not spans.where(F.col("ticker").isNull() | ~F.col("is_sound")).isEmpty():
+        schemas.require_key(prices, KEY, name)
+
+
 def quote_price_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite the prices in the stored table ``updated_quotes`` wherever a message matches a row.
 
@@ -206,7 +224,7 @@ def quote_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     store.write("quarantined_messages", unseen, append=True)
 
     merged = store.read("current_prices", CURRENT_PRICES)
-    schemas.require_key(merged, KEY, "the merged price table")
+    require_one_price_a_day(merged, "the merged price table")
     store.publish()
     origin = (
         F.when(F.col("update_id").isNull(), "kept")

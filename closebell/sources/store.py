@@ -17,11 +17,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.functions.partitioning import setting_at_least
 from closebell.sources import catalog
 from closebell.sources.folders import full_path, latest_version, names_in, next_version
 
 Parts = Collection[int] | None
 
+# A task writes this many partitions side by side, and buffers a row group for each. Spark sorts the rest.
+MAX_OPEN_PARTS = 100
+ROW_GROUP_BYTES = 8 * 2**20
+
 
 def month_of(day: Column | str) -> Column:
     """A date's partition, such as 202012. Rows without a date are in partition 0."""
@@ -74,9 +79,13 @@ class Store:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_parts(self, name: str, rows: DataFrame, replaced: Parts = None) -> list[int]:
-        """Write the rows to the partitions that their column ``part`` names. Returns those partitions."""
+        """Write the rows to the partitions that their column ``part`` names. Returns those partitions.
+
+        The rows are neither shuffled nor sorted, so a task may copy any number of them.
+        """
         path = next_version(self.spark, f"{self.folder}/{name}")
-        rows.write.partitionBy("part").parquet(path)
+        with setting_at_least(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_PARTS):
+            rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("part").parquet(path)
         return self._record(name, self._parts_in(path), replaced)
 
     def write_months(
