@@ -169,6 +169,7 @@ def quote_price_update(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     No row is added or removed: a withdrawal or a null price sets the price to null. Quote files that are
     new since the last run are appended to the table first, and get the earlier corrections too.
+    Only the rows of the tickers that have a message are shuffled.
     """
     store = Store(spark, out_dir or scratch_folder(spark, "price-update"))
     updates = spark.read.schema(schemas.QUOTE_UPDATES).parquet(f"{data_dir}/quote_updates.parquet")
@@ -177,7 +178,10 @@ def quote_price_update(spark: SparkSession, data_dir: str, out_dir: str | None =
     if arrivals:
         quotes = spark.read.schema(schemas.QUOTES).parquet(*arrivals.paths)
         quotes = quotes.withColumns({"adj_close": finite("adj_close"), "updated": F.lit(False)})
-        months = set(store.write_months("updated_quotes", quotes, None if arrivals.replace_all else []))
+        # Each task writes a file for each month, so it should have many rows.
+        n_tasks = max(math.ceil(quotes.count() / partitioning.ROWS_PER_TASK), 1)
+        by_month = quotes.coalesce(n_tasks).withColumn("part", month_of("trade_date"))
+        months = set(store.write_parts("updated_quotes", by_month, None if arrivals.replace_all else []))
     news = remember_messages(store, "price_messages", updates)
     if news is not None:
         months |= {month for (month,) in news.select(month_of("trade_date")).distinct().collect()}
@@ -188,11 +192,16 @@ def quote_price_update(spark: SparkSession, data_dir: str, out_dir: str | None =
     if months:
         # Both sides come from files, so Spark can split the join of a quote that has very many copies.
         stored = store.read("updated_quotes", UPDATED_QUOTES, months)
-        matched = stored.join(broadcast_if_small(winners), KEY, "left")
+        touched, untouched = partitioning.split_by_keys(stored, winners.select("ticker"))
+        matched = touched.join(broadcast_if_small(winners), KEY, "left")
         updated = F.col("winner").isNotNull()
         price = F.when(updated, F.col("winner.adj_close")).otherwise(F.col("adj_close"))
         corrected = matched.select(*KEY, price.alias("adj_close"), "loaded_at", updated.alias("updated"))
-        store.write_months("updated_quotes", corrected, months)
+        corrected = corrected.withColumn("part", month_of("trade_date")).hint("rebalance", "part")
+        rows = corrected.unionByName(untouched.withColumn("part", month_of("trade_date")))
+        n_tasks = partitioning.tasks_for(touched, touched.count())
+        with partitioning.setting_at_least(spark, "spark.sql.shuffle.partitions", n_tasks):
+            store.write_parts("updated_quotes", rows, months)
     if arrivals or news is not None:
         store.publish()
     return store.read("updated_quotes", UPDATED_QUOTES)
