@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import annual_measures, compound_rate, finite, without_noise
-from closebell.functions.partitioning import spread_over_tiles
+from closebell.functions.partitioning import spread_over_tiles, tasks_for
 from closebell.operators.cleaning import align_and_fill, clean_returns, fetch_daily_prices, return_vectors
 from closebell.sources import schemas
 from closebell.sources.calendars import number_days, trading_days
@@ -35,10 +35,11 @@ SINGULAR_RATIO = 1e-10
 # Mean returns that are closer than this differ only by the order in which they were summed.
 MEAN_TOLERANCE = 1e-15
 
-# These two only size the tasks: how many holders share a copy of a series, and how many assets of
-# a large portfolio are handled together.
+# These only size the tasks: how many holders share a copy of a series, how many assets of a large
+# portfolio are handled together, and how many holdings a task sorts with their series.
 HOLDERS_PER_COPY = 200
 ASSETS_PER_BLOCK = 500
+HOLDINGS_PER_TASK = 10_000
 
 # Takes the means, the covariance matrix and the target; gives weights, or None if there are none.
 Solver = Callable[[np.ndarray, np.ndarray, float], np.ndarray | None]
@@ -557,19 +558,36 @@ def held_portfolio_returns(spark: SparkSession, data_dir: str, study: Study = St
     )
 
 
-def portfolio_risk_shares(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
-    """Each asset's share in the training variance of its portfolio as held.
+def covary_whole(holdings: DataFrame, n_holdings: int) -> DataFrame:
+    """Each holding's ``weight``, its portfolio's ``variance`` and its ``covariance`` with the portfolio.
 
-    An asset contributes its weight times its covariance with the portfolio's own return. That
-    equals the usual sum over the covariance matrix, but takes no pairs of assets.
+    A task takes whole portfolios, so each holding's series is shuffled once.
     """
-    members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
-    series = return_vectors(clean_returns(spark, data_dir, study))
 
-    block = F.pmod(F.xxhash64("symbol"), F.ceil(F.col("n_assets") / ASSETS_PER_BLOCK))
-    holdings = load_holdings(members, series.withColumn("rets", training_returns(study))).withColumn(
-        "weight", F.coalesce("held_weight", F.lit(0.0))
+    def covary(portfolio: pa.Table) -> pa.Table:
+        returns = np.stack(portfolio["rets"].to_numpy())
+        usable = returns[:, ~np.isnan(returns).any(axis=0)]
+        moments = pa.nulls(len(portfolio) + 1, pa.float64())
+        if usable.shape[1] > 1:
+            # Unlike a matrix product, rounded products let a perfect hedge cancel exactly.
+            own_returns = (portfolio["weight"].to_numpy()[:, None] * usable).sum(axis=0)
+            deviations = centre(np.vstack([own_returns, usable]))
+            moments = pa.array(deviations @ deviations[0] / (usable.shape[1] - 1))
+        assets = portfolio.drop_columns("rets").append_column("covariance", moments[1:])
+        return assets.append_column("variance", pa.repeat(moments[0], len(portfolio)))
+
+    schema = "portfolio_id bigint, symbol string, weight double, covariance double, variance double"
+    return (
+        holdings.select("portfolio_id", "symbol", "weight", "rets")
+        .repartition(tasks_for(holdings, n_holdings, HOLDINGS_PER_TASK), "portfolio_id")
+        .groupBy("portfolio_id")
+        .applyInArrow(covary, schema)
     )
+
+
+def covary_in_blocks(holdings: DataFrame) -> DataFrame:
+    """The figures of ``covary_whole`` for portfolios of any size, whose returns are added up by block."""
+    block = F.pmod(F.xxhash64("symbol"), F.ceil(F.col("n_assets") / ASSETS_PER_BLOCK))
     portfolios = (
         weigh_returns(holdings.repartition("portfolio_id", block), "portfolio_id")
         .groupBy("portfolio_id")
@@ -587,13 +605,33 @@ def portfolio_risk_shares(spark: SparkSession, data_dir: str, study: Study = Stu
             F.first("variance").alias("variance"),
             F.covar_samp("asset_ret", F.get("portfolio_rets", "index")).alias("covariance"),
         )
-        .select(
-            "portfolio_id",
-            "symbol",
-            "weight",
-            F.try_divide(F.col("weight") * F.col("covariance"), "variance").alias("risk_share"),
-            F.sqrt(study.periods_per_year * F.col("variance")).alias("portfolio_ann_sd"),
-        )
+    )
+
+
+def portfolio_risk_shares(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """Each asset's share in the training variance of its portfolio as held.
+
+    An asset contributes its weight times its covariance with the portfolio's own return. That
+    equals the usual sum over the covariance matrix, but takes no pairs of assets.
+    """
+    members = spark.read.schema(schemas.MEMBERS).parquet(f"{data_dir}/portfolio_members.parquet")
+    series = return_vectors(clean_returns(spark, data_dir, study))
+
+    holdings = load_holdings(members, series.withColumn("rets", training_returns(study))).withColumn(
+        "weight", F.coalesce("held_weight", F.lit(0.0))
+    )
+    sizes = members.groupBy("portfolio_id").count()
+    n_lots, most_lots = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    is_large = F.col("n_assets") > ASSETS_PER_BLOCK
+    moments = covary_whole(holdings.where(~is_large), n_lots)
+    if most_lots > ASSETS_PER_BLOCK:
+        moments = moments.unionByName(covary_in_blocks(holdings.where(is_large)))
+    return moments.select(
+        "portfolio_id",
+        "symbol",
+        "weight",
+        F.try_divide(F.col("weight") * F.col("covariance"), "variance").alias("risk_share"),
+        F.sqrt(study.periods_per_year * F.col("variance")).alias("portfolio_ann_sd"),
     )
 
 
