@@ -86,19 +86,21 @@ def gather_by_symbol(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Dat
     return thinned.repartition(tasks_for(rows, n_rows, rows_per_task), "symbol")
 
 
-def number_rows(rows: DataFrame, order: list[Column | str]) -> DataFrame:
+def number_rows(rows: DataFrame, order: list[Column | str], n_rows: int | None = None) -> DataFrame:
     """Give all rows a ``position`` 1, 2, 3, ... in the given order, without sorting them in one task.
 
     The rows are sorted into ranges and given ids that rise by one within each range. A row's
     position is its id minus the first id of its range, plus the size of all earlier ranges. The
-    order should be close to unique, since equal rows share a range.
+    order should be close to unique, since equal rows share a range. Given ``n_rows``, about how many
+    there are, the ranges are small enough to be sorted in memory.
 
     Range bounds come from a sample and may differ when a lost task is run again, so the sorted
     rows are written once and everything else is derived from that table.
     """
     spark = rows.sparkSession
+    n_ranges = [] if n_rows is None else [tasks_for(rows, n_rows)]
     ranges = (
-        rows.repartitionByRange(*order)
+        rows.repartitionByRange(*n_ranges, *order)
         .sortWithinPartitions(*order)
         .withColumns({"range_no": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()})
     )
