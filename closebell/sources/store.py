@@ -84,8 +84,9 @@ class Store:
         The rows are neither shuffled nor sorted, so a task may copy any number of them.
         """
         path = next_version(self.spark, f"{self.folder}/{name}")
+        writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES).option("compression", "zstd")
         with setting_at_least(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_PARTS):
-            rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("part").parquet(path)
+            writer.partitionBy("part").parquet(path)
         return self._record(name, self._parts_in(path), replaced)
 
     def write_months(
