@@ -18,6 +18,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_TASK = 1_000_000
 # A symbol with more rows than this has far more than one a day.
 CROWDED_SYMBOL_ROWS = 50_000
+# A quote takes as little as five bytes in a file, so this is up to six million of them.
+MAX_SPLIT_BYTES = 32 * 2**20
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -47,6 +49,22 @@ def setting_at_least(spark: SparkSession, key: str, least: int) -> Iterator[None
         spark.conf.set(key, before)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs and streams that start inside the block read their files in small pieces.
+
+    A task that shuffles into hundreds of partitions holds all its rows, and spills those that do not fit.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    n_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before)
+    spark.conf.set(key, min(n_bytes, MAX_SPLIT_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def tasks_for(rows: DataFrame, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
     """How many tasks this number of rows calls for. There is at least one for each core."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))

@@ -28,6 +28,8 @@ from closebell.functions.partitioning import (
     broadcast_if_small,
     gather_by_symbol,
     number_rows,
+    setting_at_least,
+    small_splits,
     thin_repeats,
 )
 from closebell.operators import corrections, screening
@@ -158,20 +160,29 @@ class Warehouse(Store):
     def screen(self, rows: DataFrame) -> None:
         """Write the incomplete tickers as a new list, then append the outliers. One shuffle finds both."""
         findings = screening.find_exclusions(gather_by_symbol(rows), self.calendar, self.study, gathered=True)
-        findings = scratch_table(findings, "findings")
+        with small_splits(self.spark):
+            findings = scratch_table(findings, "findings")
         is_outlier = F.col("reason") == screening.outlier_reason(self.study)
         self.list_symbols(findings.where(~is_outlier))
         self.list_symbols(findings.where(is_outlier), append=True)
         self.finish_list()
 
     def unlisted_prices(self, rows: DataFrame) -> DataFrame:
-        prices = rows.join(self.exclusions(), "symbol", "left_anti")
+        prices = rows.join(broadcast_if_small(self.exclusions().select("symbol")), "symbol", "left_anti")
         return prices.select("symbol", "trade_date", "adj_close").distinct()
 
     def write_prices(self, rows: DataFrame) -> None:
-        """Write the snapshot ``prices``: the distinct prices of the symbols that the list leaves."""
+        """Write the snapshot ``prices``: the distinct prices of the symbols that the list leaves.
+
+        Spark applies the list before it gathers the buckets. A list that is too long to broadcast thus takes
+        a shuffle of its own, which needs as many tasks as there are buckets.
+        """
         prices = self.gather_delivered(rows.select("symbol", "trade_date", "adj_close"))
-        self.write_buckets("prices", self.unlisted_prices(prices))
+        with (
+            small_splits(self.spark),
+            setting_at_least(self.spark, "spark.sql.shuffle.partitions", self.notes["n_buckets"]),
+        ):
+            self.write_buckets("prices", self.unlisted_prices(prices))
 
     def write_returns(self, redone: Selection | None = None) -> None:
         """Write the snapshot ``returns`` from the stored prices, for all symbols or the selected ones."""
