@@ -18,8 +18,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_TASK = 1_000_000
 # A symbol with more rows than this has far more than one a day.
 CROWDED_SYMBOL_ROWS = 50_000
-# A quote takes as little as five bytes in a file, so this is up to six million of them.
-MAX_SPLIT_BYTES = 32 * 2**20
+# A quote can take under four bytes in a file, so this is up to five million of them.
+MAX_SPLIT_BYTES = 16 * 2**20
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

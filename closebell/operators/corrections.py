@@ -10,8 +10,10 @@ file touches.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from closebell.functions.partitioning import add_first_position, broadcast_if_sm
 from closebell.sources import schemas
 from closebell.sources.arrivals import take_new_files
 from closebell.sources.folders import next_version, scratch_folder, scratch_table
-from closebell.sources.store import Store, month_of, months_among
+from closebell.sources.store import Store, month_of
 
 KEY = ["ticker", "trade_date"]
 # The key behind its month. Rows that are gathered by month can be grouped by this without a shuffle.
@@ -85,6 +87,32 @@ def gather_by_month(rows: DataFrame, n_rows: int, n_months: int) -> DataFrame:
     return rows.repartitionByRange(n_tasks, "part", "ticker")
 
 
+def split_stored(
+    store: Store, table: str, schema: str, changes: DataFrame, n_changes: Counter[int]
+) -> tuple[DataFrame, DataFrame, int]:
+    """The changed months' rows that need a merge, those that do not, and about how many the former are.
+
+    ``n_changes`` counts the changes by month. The months with the fewest are split by key, so a late quote
+    draws no other row into the merge, however large its batch. The other months are split by ticker if their
+    rows outnumber their changes.
+    """
+    months = sorted((month for month in n_changes if store.folders(table, [month])), key=n_changes.get)
+    totals = zip(months, accumulate(n_changes[month] for month in months))
+    quiet = {month for month, total in totals if total <= partitioning.MAX_BROADCAST_ROWS // 10}
+    n_quiet, is_quiet = sum(n_changes[month] for month in quiet), month_of("trade_date").isin(quiet)
+
+    touched = store.read(table, schema, set(months) - quiet)
+    n_touched, untouched = touched.count(), touched.limit(0)
+    if n_touched > n_changes.total() - n_quiet:
+        touched, untouched = partitioning.split_by_keys(touched, changes.where(~is_quiet).select("ticker"))
+        n_touched = touched.count()
+    if quiet:
+        keys = scratch_table(changes.where(is_quiet).select(KEY).distinct(), "changed-keys")
+        changed, unchanged = partitioning.split_by_keys(store.read(table, schema, quiet), keys)
+        touched, untouched = touched.unionByName(changed), untouched.unionByName(unchanged)
+    return touched, untouched, n_touched + n_quiet
+
+
 def merge_into_months(
     store: Store, table: str, schema: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> set[date]:
@@ -92,20 +120,15 @@ def merge_into_months(
 
     ``combine`` turns rows of some ``MONTH_KEY``, be they stored, new or combined before, into the rows to
     keep. The rows are shuffled once, into ranges that serve both the merge and the layout by month. Those
-    of a crowded ticker are combined before that as well, so that they swamp no range. Where the stored
-    rows outnumber the changes, those of other tickers, or of other keys if the changes are few, are merely
-    copied.
+    of a crowded ticker are combined before that as well, so that they swamp no range. Stored rows that
+    the changes cannot affect are merely copied; see ``split_stored``.
     """
-    n_changes = dict(changes.groupBy("trade_date").count().collect())
-    months, n_new = months_among(n_changes), sum(n_changes.values())
+    days = changes.groupBy("trade_date").count().withColumn("part", month_of("trade_date")).collect()
+    n_changes = sum((Counter({month: n_rows}) for _, n_rows, month in days), Counter())
+    months, n_new = set(n_changes), n_changes.total()
     if not months:
         return set()
-    stored = store.read(table, schema, months)
-    n_stored, untouched = stored.count(), stored.limit(0)
-    if n_stored > n_new:
-        are_few = n_new <= partitioning.MAX_BROADCAST_ROWS // 10
-        stored, untouched = partitioning.split_by_keys(stored, changes.select(KEY if are_few else "ticker"))
-        n_stored = n_new if are_few else stored.count()
+    stored, untouched, n_stored = split_stored(store, table, schema, changes, n_changes)
 
     rows = stored.unionByName(changes, allowMissingColumns=True).withColumn("part", month_of("trade_date"))
     if n_new > partitioning.ROWS_PER_TASK:
@@ -113,7 +136,7 @@ def merge_into_months(
         rows = rows.where(~is_crowded).unionByName(combine(rows.where(is_crowded)))
     merged = combine(gather_by_month(rows, n_stored + n_new, len(months)))
     store.write_parts(table, merged.unionByName(untouched.withColumn("part", month_of("trade_date"))), months)
-    return set(n_changes)
+    return {day.trade_date for day in days}
 
 
 def settle_prices(rows: DataFrame) -> DataFrame:

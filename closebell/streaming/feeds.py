@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import finite
-from closebell.functions.partitioning import gather_by_symbol
+from closebell.functions.partitioning import gather_by_symbol, small_splits
 from closebell.operators.corrections import (
     CURRENT_PRICES,
     KEY,
@@ -72,13 +72,9 @@ def run_batches(arrivals: DataFrame, out_dir: str, step: Callable[[Store, DataFr
             step(store, batch)
             store.publish()
 
-    (
-        arrivals.writeStream.foreachBatch(run)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    writer = arrivals.writeStream.foreachBatch(run).option("checkpointLocation", f"{out_dir}/checkpoint")
+    with small_splits(arrivals.sparkSession):
+        writer.trigger(availableNow=True).start().awaitTermination()
     return Store(arrivals.sparkSession, out_dir)
 
 
