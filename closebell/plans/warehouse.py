@@ -27,13 +27,13 @@ from closebell.functions.partitioning import (
     MAX_SPLIT_BYTES,
     ROWS_PER_TASK,
     broadcast_if_small,
-    gather_by_symbol,
     merge_repeats,
     number_rows,
     setting_at_least,
     size_at_most,
     small_splits,
     split_crowded,
+    tasks_for,
 )
 from closebell.operators import corrections, screening
 from closebell.sources import catalog, schemas
@@ -183,8 +183,15 @@ class Warehouse(Store):
         return self.delivered_rows()
 
     def screen(self, rows: DataFrame) -> None:
-        """Write the incomplete tickers as a new list, then append the outliers. One shuffle finds both."""
-        findings = screening.find_exclusions(gather_by_symbol(rows), self.calendar, self.study, gathered=True)
+        """Write the incomplete tickers as a new list, then append the outliers. One shuffle finds both.
+
+        A crowded symbol is reduced to its days' extremes first, so that no task sorts all of its prices.
+        """
+        ordinary, crowded, n_rows = split_crowded(rows)
+        gathered = ordinary.repartition(tasks_for(rows, n_rows), "symbol")
+        findings = screening.find_exclusions(gathered, self.calendar, self.study, gathered=True)
+        if crowded is not None:
+            findings = findings.unionByName(screening.find_exclusions(crowded, self.calendar, self.study))
         with small_splits(self.spark):
             findings = scratch_table(findings, "findings")
         is_outlier = F.col("reason") == screening.outlier_reason(self.study)
@@ -470,7 +477,7 @@ def look_up(spark: SparkSession, out_dir: str, symbol: str) -> DataFrame:
         raise FileNotFoundError(f"{out_dir} holds no snapshots")
     for name in SNAPSHOTS:
         rows = read_symbol(store, name, symbol).toDF("symbol", "trade_date", "amount")
-        numbered = number_rows(rows, ["trade_date", F.asc_nulls_last("amount")])
+        numbered = number_rows(rows, ["trade_date", F.asc_nulls_last("amount")], rows.count())
         numbered = numbered.withColumn("snapshot_name", F.lit(name))
         found = numbered if found is None else found.unionByName(numbered)
     return found.select("snapshot_name", "symbol", F.col("position").alias("place"), "trade_date", "amount")

@@ -2,12 +2,14 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from closebell.functions import partitioning
-from closebell.plans import upkeep, warehouse_sql
+from closebell.operators import screening
+from closebell.plans import upkeep, warehouse, warehouse_sql
 from closebell.sources.store import Store
 from tests.support import (
     assert_same_rows,
@@ -62,3 +64,22 @@ def test_a_hand_refresh_writes_a_crowded_symbol_in_several_tasks(session, folder
     sizes = fund_rows_per_file(tmp_path, Store(session, str(tmp_path)), "prices")
     assert sum(sizes) == N_TICKS + 5 and max(sizes) < N_TICKS / 2
     assert_same_rows(report, run_sql(warehouse_sql.MANUAL_EXCLUSION_REFRESH, folder))
+
+
+def test_the_spot_check_screens_and_numbers_a_crowded_symbol_in_pieces(session, folder, tmp_path):
+    with (
+        mock.patch.object(screening, "total_by_symbol", wraps=screening.total_by_symbol) as total,
+        mock.patch.object(warehouse, "number_rows", wraps=partitioning.number_rows) as number,
+    ):
+        found = warehouse.snapshot_lookup(session, folder, str(tmp_path))
+    (sorted_whole,) = [call.args[0] for call in total.call_args_list if call.kwargs["gathered"]]
+    assert sorted_whole.where("symbol = 'FUND'").count() == 0
+    assert max(call.args[2] for call in number.call_args_list) == 2 * (N_TICKS + 2)
+    assert_same_rows(found, run_sql(warehouse_sql.SNAPSHOT_LOOKUP, folder))
+
+
+def test_one_misprint_among_a_crowd_of_prices_excludes_its_symbol(spark, tmp_path):
+    quotes = ticks("SOUND", DAYS[0], N_TICKS) + quote_rows("SOUND", DAYS, [5.0, 10.0])
+    quotes += ticks("MISPRINT", DAYS[0], N_TICKS) + quote_rows("MISPRINT", DAYS, [4.9, 10.0])
+    market = write_market(tmp_path, eod_quotes=quotes, custom_calendar=CALENDAR)
+    assert warehouse.exclusion_list(spark, market).collect() == [("MISPRINT", "Return higher than 100%")]
