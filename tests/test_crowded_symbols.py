@@ -13,6 +13,7 @@ from closebell.plans import upkeep, warehouse, warehouse_sql
 from closebell.sources.store import Store
 from tests.support import (
     assert_same_rows,
+    assert_warehouse_holds,
     calendar_rows,
     open_days,
     quote_rows,
@@ -83,3 +84,15 @@ def test_one_misprint_among_a_crowd_of_prices_excludes_its_symbol(spark, tmp_pat
     quotes += ticks("MISPRINT", DAYS[0], N_TICKS) + quote_rows("MISPRINT", DAYS, [4.9, 10.0])
     market = write_market(tmp_path, eod_quotes=quotes, custom_calendar=CALENDAR)
     assert warehouse.exclusion_list(spark, market).collect() == [("MISPRINT", "Return higher than 100%")]
+
+
+def test_the_refresh_audit_rewrites_a_crowded_bucket_in_several_tasks(session, folder, tmp_path, monkeypatch):
+    # With two buckets, FUND shares its own with some of the outliers.
+    monkeypatch.setattr(warehouse, "MAX_BUCKETS", 2)
+    audit = warehouse.snapshot_refresh_audit(session, folder, str(tmp_path))
+    store = Store(session, str(tmp_path))
+    for snapshot in warehouse.SNAPSHOTS:
+        sizes = fund_rows_per_file(tmp_path, store, snapshot)
+        assert max(sizes) < sum(sizes) / 2
+    assert_same_rows(audit, run_sql(warehouse_sql.SNAPSHOT_REFRESH_AUDIT, folder))
+    assert_warehouse_holds(store, folder)
