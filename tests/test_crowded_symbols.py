@@ -6,10 +6,12 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from closebell.functions import partitioning
 from closebell.operators import screening
 from closebell.plans import upkeep, warehouse, warehouse_sql
+from closebell.sources import schemas
 from closebell.sources.store import Store
 from tests.support import (
     assert_same_rows,
@@ -18,6 +20,7 @@ from tests.support import (
     open_days,
     quote_rows,
     run_sql,
+    to_table,
     write_market,
 )
 
@@ -96,3 +99,38 @@ def test_the_refresh_audit_rewrites_a_crowded_bucket_in_several_tasks(session, f
         assert max(sizes) < sum(sizes) / 2
     assert_same_rows(audit, run_sql(warehouse_sql.SNAPSHOT_REFRESH_AUDIT, folder))
     assert_warehouse_holds(store, folder)
+
+
+def test_the_whole_build_copies_a_price_only_as_far_as_it_has_partners(spark, tmp_path):
+    quotes = ticks("FUND", DAYS[2], 5000) + quote_rows("FUND", DAYS, [10.0] * 5)
+    market = write_market(tmp_path, eod_quotes=quotes, custom_calendar=CALENDAR)
+    frame, shuffled = type(spark.range(0)), []
+    repartition = frame.repartition
+
+    def record(rows, *layout):
+        shuffled.append(rows.count())
+        return repartition(rows, *layout)
+
+    with mock.patch.object(frame, "repartition", record):
+        account = warehouse.warehouse_build(spark, market)
+    assert max(shuffled) < 2 * len(quotes)
+    assert_same_rows(account, run_sql(warehouse_sql.WAREHOUSE_ACCOUNT, market))
+
+
+def test_crowded_days_keep_every_pair(spark, tmp_path):
+    sizes = {"BOTH": [300, 600, 1, 0, 300], "TURN": [1, 0, 2, 700, 3], "FEW": [20, 20, 2, 1, 1]}
+    quotes = [row for name in sizes for day, n in zip(DAYS, sizes[name]) for row in ticks(name, day, n)]
+    quotes += quote_rows("BOTH", DAYS, [None, None, 0.0]) + ticks("TURN", date(2016, 4, 2), 300)
+    market = write_market(tmp_path / "in", eod_quotes=quotes, custom_calendar=CALENDAR)
+    warehouse.calendar_returns(spark, market, str(tmp_path / "out"))
+    assert_warehouse_holds(Store(spark, str(tmp_path / "out")), market)
+
+
+def test_one_new_price_is_paired_with_a_crowd_of_bases_in_several_tasks(spark):
+    new, bases = (
+        spark.createDataFrame(to_table(ticks("FUND", day, n_prices), warehouse.PRICES))
+        for day, n_prices in ((DAYS[1], 1), (DAYS[0], 10_000))
+    )
+    pairs = screening.pair_prices(new, spark.createDataFrame(to_table(CALENDAR, schemas.CALENDAR)), bases)
+    sizes = dict(pairs.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 10_000 and max(sizes) < 5000
